@@ -41,9 +41,9 @@ def _with_numbers(lines: DataFrame) -> DataFrame:
     field = _trimmed("field")
     number = f"""case when {field} = '' then null when {field} rlike {DECIMAL} then double({field})
                  when lower({field}) != 'nan' then double('nan') end"""
-    # Near 2^53 a double can no longer tell whether the text is whole or in range.
-    exact = f"try_cast({FIRST_FIELD} as decimal(38, 20))"
-    whole = f"if(numbers[0] = floor(numbers[0]) and {exact} = cast(floor(numbers[0]) as decimal(18, 0)), floor(numbers[0]), null)"
+    # Near 2^53 a double can no longer tell whether the text is whole or in range, but a decimal can.
+    exact = f"coalesce(try_cast({FIRST_FIELD} as decimal(38, 20)), cast(numbers[0] as decimal(38, 20)))"
+    whole = f"if({exact} % 1 = 0 and {exact} <= {MAX_ID}BD and numbers[0] % 1 = 0, bigint(numbers[0]), null)"
     return lines.selectExpr(
         "*",
         f"transform(split(line, ','), field -> {number}) as numbers",
