@@ -1,4 +1,4 @@
-"""Run one job from the command line: `python -m cardiomill JOB DATA_DIR --output DIR [--set name=value ...]`."""
+"""Run one job from the command line: `python -m cardiomill JOB DATA_DIR [--output DIR] [--set name=value ...]`."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from cardiomill import plans, streaming
+from cardiomill.runtime import output_folder
 from cardiomill.sources.store import publish
 
 
@@ -49,20 +50,22 @@ def main(arguments: Sequence[str] | None = None) -> None:
     )
     parser.add_argument("job", choices=jobs, metavar="JOB")
     parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder of input tables")
-    parser.add_argument("--output", required=True, help="the folder for the table `result` and all else the job writes")
-    parser.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a job's option")
+    parser.add_argument("--output", help="the folder for the table `result` and all else that the job writes")
+    parser.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a job option")
     options = parser.parse_args(arguments)
 
     job, settings = jobs[options.job], dict(options.set)
     accepted = [*inspect.signature(job).parameters][2:]
     if unknown := set(settings) - set(accepted):
         parser.error(f"{options.job} has no option {', '.join(sorted(unknown))}; it takes {accepted}")
-    if "output_dir" in accepted:
-        settings["output_dir"] = options.output
     spark = SparkSession.builder.appName(f"cardiomill {options.job}").getOrCreate()
+    folder = output_folder(spark, options.output)
+    if "output_dir" in accepted:
+        settings["output_dir"] = folder
     result = job(spark, options.data_dir, **settings)
     if result is not None:
-        publish(result, options.output, "result").show(10)
+        publish(result, folder, "result").show(10)
+        print(f"written to {folder}")
 
 
 if __name__ == "__main__":

@@ -31,12 +31,12 @@ def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
         return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
     if _is_binary(column.type):
         packed = column.cast(pa.binary(len(column[0].as_buffer())))
-        return np.frombuffer(packed.buffers()[1], np.uint8, len(column) * packed.type.byte_width).reshape(len(column), -1)
+        return np.ndarray((len(column), packed.type.byte_width), np.uint8, packed.buffers()[1])
     return column.to_numpy(zero_copy_only=False)
 
 
 def to_arrow(values: np.ndarray) -> pa.Array:
-    """A vector as a column, or a matrix as a column of lists or, if it holds bytes, of byte strings. NaN becomes null."""
+    """A vector as a column, or a matrix as a column of lists or of byte strings. NaN becomes null."""
     if values.dtype == np.uint8:
         return _result_column(values, pa.binary())
     flat = pa.array(values.ravel(), from_pandas=True)
@@ -169,8 +169,8 @@ def fit_in_tasks(rows: DataFrame, tasks: int, fit: Callable[..., Any]) -> dict[i
     return dict(_unpickled(results.toArrow().to_batches()))
 
 
-def local_table(spark: SparkSession, schema: str, *columns: Sequence) -> DataFrame:
-    """Model-sized columns, such as fitted weights, as a DataFrame. NaN becomes null."""
+def local_rows(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """Model-sized rows, such as fitted weights, as a DataFrame that needs no Python worker. NaN becomes null."""
     fields = StructType.fromDDL(schema)
-    arrays = [pa.array(values, from_pandas=True) for values in columns]
-    return spark.createDataFrame(pa.table(arrays, fields.names).cast(to_arrow_schema(fields)), fields)
+    records = pa.array(map(tuple, rows), pa.struct(to_arrow_schema(fields)), from_pandas=True)
+    return spark.createDataFrame(pa.Table.from_arrays(records.flatten(), fields.names), fields)

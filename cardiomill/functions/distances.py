@@ -1,75 +1,111 @@
-"""The comparison of some queries with one block of donors, as a task of the neighbour search runs it."""
+"""The comparison of some queries with one block of donors, as a task of the neighbour search runs it.
+
+Matrix products only rule donors out. The few that remain are measured directly, so order and ties are exact.
+"""
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 
-# Matrix products give distances with a relative error far below this; what they cannot tell apart is measured exactly.
+# Far above the rounding error of a matrix product, relative to the squares that enter it.
 PRODUCT_ERROR = 1e-11
-SHORTLIST_PER_NEIGHBOUR = 4
-CELLS_PER_STEP = 1 << 20
+# The first screen looks only at the widest columns, which together hold this share of the variance.
+SCREENED_VARIANCE = 0.98
+SHORTLIST_PER_NEIGHBOUR = 3
+CELLS_PER_STEP = 1 << 17
 
 
 def _steps(count: int, cells_each: int) -> list[np.ndarray]:
     return np.array_split(np.arange(count), count * cells_each // CELLS_PER_STEP + 1)
 
 
+class _Screen:
+    """Sums of squared differences to all donors over some columns, skipping gaps, as one matrix product."""
+
+    def __init__(self, centred: np.ndarray, columns: np.ndarray | slice):
+        self.columns = columns
+        part = np.nan_to_num(centred[:, columns])
+        self.terms = np.hstack([~np.isnan(centred[:, columns]), part**2, -2 * part])
+
+    def sums(self, centred: np.ndarray) -> np.ndarray:
+        part = np.nan_to_num(centred[:, self.columns])
+        return np.hstack([part**2, ~np.isnan(centred[:, self.columns]), part]) @ self.terms.T
+
+
 class DonorBlock:
-    """Vectors with NaN for gaps, and `gives[donor, slot]`: whether a donor can be a neighbour for that slot."""
+    """Vectors with NaN for gaps, and `gives[slot, donor]`: whether a donor can be a neighbour for that slot."""
 
     def __init__(self, vectors: np.ndarray, gives: np.ndarray):
-        self.vectors, self.gives = vectors, gives
-        present = ~np.isnan(vectors)
-        self.centre = np.nansum(vectors, axis=0) / np.maximum(present.sum(axis=0), 1)
-        centred = np.where(present, vectors - self.centre, 0)
-        self.terms = np.hstack([present, centred**2, -2 * centred])
-        self.present = present.astype(np.float32)
-
-    def nearest(self, queries: np.ndarray, row: np.ndarray, slot: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-        """For the requests `(row, slot)`, up to k `(request, donor, distance)` each, by distance and then donor."""
-        request, donor = self._contenders(queries, row, slot, min(k, len(self.vectors)))
-        pairs, pair_of = np.unique(row[request] * len(self.vectors) + donor, return_inverse=True)
-        squared = self._measure(queries, *np.divmod(pairs, len(self.vectors)))[pair_of]
-        order = np.lexsort((donor, squared, request))
-        order = order[np.arange(len(order)) - request[order].searchsorted(request[order]) < k]
-        return request[order], donor[order], np.sqrt(squared[order])
-
-    def _estimate(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Mean squared differences to all donors, infinite without a shared column, and each query's magnitude."""
-        present = ~np.isnan(queries)
-        centred = np.where(present, queries - self.centre, 0)
-        estimate = np.hstack([centred**2, present, centred]) @ self.terms.T
-        shared = present.astype(np.float32) @ self.present.T
-        estimate /= np.maximum(shared, 1)
-        estimate[shared == 0] = np.inf
-        return estimate, (centred**2).max(axis=1)
-
-    def _contenders(self, queries: np.ndarray, row: np.ndarray, slot: np.ndarray, k: int) -> np.ndarray:
-        """The `(request, donor)` pairs that may be among the k nearest, given the error of the estimates.
-
-        A query's few nearest donors settle most of its requests. The others look through the whole block.
-        """
-        estimate, magnitude = self._estimate(queries)
-
-        def within_reach(requests: np.ndarray, options: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            values = np.where(self.gives[options, slot[requests, None]], estimate[row[requests, None], options], np.inf)
-            kth = np.partition(values, k - 1)[:, k - 1]
-            reach = kth + PRODUCT_ERROR * (magnitude[row[requests]] + np.abs(kth))
-            return (values <= reach[:, None]) & (values < np.inf), reach
+        self.vectors, self.gives, self.offered = vectors, np.ascontiguousarray(gives), gives.any(axis=1)
+        self.present = np.ascontiguousarray(~np.isnan(vectors.T), np.min_scalar_type(vectors.shape[1]))
+        self.present_counts = self.present.sum(axis=0, dtype=self.present.dtype)
+        self.centre = np.nansum(vectors, axis=0) / np.maximum(self.present.sum(axis=1), 1)
+        centred = vectors - self.centre
+        spread = np.nansum(centred**2, axis=0)
+        widest = np.argsort(-spread)
+        needed = spread[widest].cumsum().searchsorted(SCREENED_VARIANCE * spread.sum()) + 1
+        self.coarse = _Screen(centred, widest[:needed])
 
+    @cached_property
+    def fine(self) -> _Screen:
+        return _Screen(self.vectors - self.centre, slice(None))
+
+    def nearest(self, queries: np.ndarray, row: np.ndarray, slot: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each request `(row, slot)`, k donors and their distances in order; infinite where there are fewer."""
+        k = min(k, len(self.vectors))
+        donors, squared, horizon = self._from_shortlists(queries, row, slot, k)
+        unsettled = np.flatnonzero((squared[:, -1] >= horizon) & (horizon < np.inf) & self.offered[slot])
+        if unsettled.size:
+            rows, row_of = np.unique(row[unsettled], return_inverse=True)
+            donors[unsettled], squared[unsettled] = self._from_whole_block(queries[rows], row_of, slot[unsettled], k)
+        return donors, np.sqrt(squared)
+
+    def _from_shortlists(self, queries: np.ndarray, row: np.ndarray, slot: np.ndarray, k: int) -> tuple:
+        """The best of each query's few most promising donors, and a distance below which no other donor can lie."""
+        bounds = self._means(self.coarse, queries)
         size = min(SHORTLIST_PER_NEIGHBOUR * k, len(self.vectors))
-        shortlist = np.argpartition(estimate, size - 1)[:, :size]
-        horizon = estimate[row, shortlist[row, -1]]
-        chosen, reach = within_reach(np.arange(len(row)), shortlist[row])
-        settled = (reach < horizon) | (horizon == np.inf) | ~self.gives.any(axis=0)[slot]
-        request, place = np.nonzero(chosen & settled[:, None])
-        found = [(request, shortlist[row[request], place])]
-        unsettled = np.flatnonzero(~settled)
-        for step in _steps(len(unsettled), len(self.vectors)):
-            request, donor = np.nonzero(within_reach(unsettled[step], np.arange(len(self.vectors)))[0])
-            found.append((unsettled[step][request], donor))
-        return np.hstack(found)
+        shortlist = np.sort(np.argpartition(bounds, size - 1)[:, :size])
+        horizon = np.take_along_axis(bounds, shortlist, 1).max(axis=1) * (1 - PRODUCT_ERROR) - self._slack(queries)
+        measured = self._measure(queries, np.arange(len(queries)).repeat(size), shortlist.ravel()).reshape(-1, size)
+        squared = np.where(self.gives[slot[:, None], shortlist[row]], measured[row], np.inf)
+        best = squared.argsort(kind="stable")[:, :k]
+        return shortlist[row[:, None], best], np.take_along_axis(squared, best, 1), horizon[row]
+
+    def _from_whole_block(self, queries: np.ndarray, row: np.ndarray, slot: np.ndarray, k: int) -> tuple:
+        """The best of all donors whose estimate over all columns is within rounding of a request's k-th lowest."""
+        estimates, slack, contenders = self._means(self.fine, queries), self._slack(queries), []
+        for step in _steps(len(row), len(self.vectors)):
+            values = np.where(self.gives[slot[step]], estimates[row[step]], np.inf)
+            reach = np.abs(np.partition(values, k - 1)[:, k - 1]) * (1 + PRODUCT_ERROR) + slack[row[step]]
+            place, donor = np.nonzero((values <= reach[:, None]) & (values < np.inf))
+            contenders.append((step[place], donor))
+        request, donor = np.hstack(contenders)
+        pairs, pair_of = np.unique(row[request] * len(self.vectors) + donor, return_inverse=True)
+        measured = self._measure(queries, *np.divmod(pairs, len(self.vectors)))[pair_of]
+        rank = np.arange(len(request)) - request.searchsorted(request)
+        best, target = np.lexsort((donor, measured, request))[rank < k], (request[rank < k], rank[rank < k])
+        donors, squared = np.zeros((len(row), k), np.intp), np.full((len(row), k), np.inf)
+        donors[target], squared[target] = donor[best], measured[best]
+        return donors, squared
+
+    def _means(self, screen: _Screen, queries: np.ndarray) -> np.ndarray:
+        """The screen's sums divided by the number of all shared columns; infinite where there is none."""
+        sums = screen.sums(queries - self.centre)
+        for line, gaps in zip(sums, np.isnan(queries)):
+            shared = self.present_counts - self.present[gaps].sum(axis=0, dtype=self.present.dtype)
+            line /= np.maximum(shared, 1)
+            line[shared == 0] = np.inf
+        return sums
+
+    def _slack(self, queries: np.ndarray) -> np.ndarray:
+        return PRODUCT_ERROR * np.fmax.reduce((queries - self.centre) ** 2, axis=1, initial=0)
 
     def _measure(self, queries: np.ndarray, row: np.ndarray, donor: np.ndarray) -> np.ndarray:
-        steps = _steps(len(row), queries.shape[1])
-        return np.concatenate([np.nanmean((queries[row[s]] - self.vectors[donor[s]]) ** 2, axis=1) for s in steps])
+        squared = np.empty(len(row))
+        for step in _steps(len(row), queries.shape[1]):
+            squares = np.square(queries[row[step]] - self.vectors[donor[step]])
+            shared = np.count_nonzero(squares >= 0, axis=1)
+            squared[step] = np.where(shared, np.fmax(squares, 0).sum(axis=1) / np.maximum(shared, 1), np.inf)
+        return squared

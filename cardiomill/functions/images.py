@@ -95,8 +95,8 @@ def turn_nearest(mask: np.ndarray, degrees: float) -> np.ndarray:
     """Turn a 256×256 mask by nearest pixel, looking only at the part of the frame that its set pixels can reach."""
     turned = np.zeros_like(mask)
     if extent := _extent(mask):
-        reached = (slice(max(int(ends.min()) - 1, 0), max(int(ends.max()) + 3, 0)) for ends in _sources(*extent, -degrees))
-        window = tuple(reached)
+        corners = _sources(*extent, -degrees)
+        window = tuple(slice(max(int(ends.min()) - 1, 0), max(int(ends.max()) + 3, 0)) for ends in corners)
         grids = (np.arange(FRAME_SIZE)[part] for part in window)
         row, column = ((source + 1.5).clip(0, FRAME_SIZE + 1).astype(np.intp) for source in _sources(*grids, degrees))
         turned[window] = np.pad(mask, 1).take(row * (FRAME_SIZE + 2) + column)

@@ -26,7 +26,8 @@ T_REACH = 135
 
 def _turning_point(signal: str, first: str, last: str, extreme: str) -> str:
     """The position of a window's first `extreme`; null if that is at either end or the window leaves the signal."""
-    offset = bind("part", f"slice({signal}, {first} + 1, {last} - {first} + 1)", f"array_position(part, {extreme}(part))")
+    window = f"slice({signal}, {first} + 1, {last} - {first} + 1)"
+    offset = bind("part", window, f"array_position(part, {extreme}(part))")
     inside = bind("found", f"int({first} + {offset} - 1)", f"if(found > {first} and found < {last}, found, null)")
     return f"if({first} >= 0 and {first} < {last} and {last} < size({signal}), {inside}, null)"
 
@@ -45,7 +46,8 @@ def interval_features(marks: str) -> str:
     measures = ", ".join(
         f"zip_with(marks, preceding, (beat, previous) -> {end} - {start})" for start, end in INTERVAL_MEASURES.values()
     )
-    lengths = bind("marks", marks, bind("preceding", "transform(marks, (_, k) -> get(marks, k - 1))", f"array({measures})"))
+    shifted = "transform(marks, (beat, k) -> get(marks, k - 1))"
+    lengths = bind("marks", marks, bind("preceding", shifted, f"array({measures})"))
     summaries = f"flatten(transform({lengths}, measure -> {array_summary('measure')}))"
     return f"transform({summaries}, length -> length / {SAMPLE_RATE})"
 

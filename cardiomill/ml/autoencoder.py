@@ -67,11 +67,8 @@ class Autoencoder(Learner):
         split = checkpoint(assign_holdout(rows.select("id", "features"), self.held_out_share, self.seed))
         training = split.where("role = 'fit'")
         shards = Shards(training, training.count(), ["id"], self.batch_size, self.seed)
-        state, losses, networks = Adam(whole.parameters), [], []
-        for epoch in range(1, self.epochs + 1):
-            state, loss = shards.run_epoch(state, epoch, ["features"], gradient, self.rate)
-            losses.append(loss)
-            networks.append(whole.with_parameters(state.weights))
+        states, losses = shards.train(Adam(whole.parameters), self.epochs, ["features"], gradient, self.rate)
+        networks = [whole.with_parameters(state.weights) for state in states]
 
         held_out = split.where("role = 'validation'").select("features")
         totals = reduce_batches(held_out, lambda x: (len(x), np.array([_errors(net, x).sum() for net in networks])))

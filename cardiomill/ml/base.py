@@ -52,6 +52,11 @@ class Regressor(Fitted):
         return rows.withColumn("prediction", matrix_column(self.predict, "double", "features"))
 
 
+def predict_with_each(models: Sequence[Regressor], x: np.ndarray) -> np.ndarray:
+    """One column of predictions per model."""
+    return np.column_stack([model.predict(x) for model in models])
+
+
 class FoldLearner(Learner):
     """A regression estimator that can fit several models, each without one `fold` of the rows, in shared passes."""
 

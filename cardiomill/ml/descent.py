@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from cardiomill.functions.arrow import reduce_partitions
 from cardiomill.functions.expressions import seeded_hash, uniform
 from cardiomill.runtime import checkpoint
 
+logger = logging.getLogger(__name__)
+
 # From flat weights and one mini-batch's columns to its mean loss and the gradient of that; None to skip the batch.
 Gradient = Callable[..., tuple[float, np.ndarray] | None]
 
@@ -47,10 +50,22 @@ class Shards:
         shard = F.expr(f"int(pmod({seeded_hash(seed, *keys)}, {shards}))")
         self.rows = checkpoint(examples.repartitionById(shards, shard).sortWithinPartitions(*keys))
 
-    def run_epoch(
-        self, start: Adam, epoch: int, columns: Sequence[str], gradient: Gradient, rate: float
-    ) -> tuple[Adam, float]:
-        """Visit every example once, in the epoch's own order. Gives the averaged state and the mean batch loss."""
+    def train(
+        self, state: Adam, epochs: int, columns: Sequence[str], gradient: Gradient, rate: float
+    ) -> tuple[list[Adam], list[float]]:
+        """The averaged state after each epoch, and its mean batch loss. `columns` are SQL, and may use `epoch`."""
+        states, losses = [], []
+        for epoch in range(1, epochs + 1):
+            numbered = self.rows.selectExpr("*", f"{epoch} as epoch")
+            drawn = numbered.selectExpr(uniform(self.seed, "epoch", *self.keys), *columns)
+            state, loss = self._run_epoch(drawn, state, gradient, rate)
+            states.append(state)
+            losses.append(loss)
+            logger.info("epoch %d of %d: mean batch loss %.6f", epoch, epochs, loss)
+        return states, losses
+
+    def _run_epoch(self, drawn: DataFrame, start: Adam, gradient: Gradient, rate: float) -> tuple[Adam, float]:
+        """Visit every example once, in the order of the first column."""
         batch_size = self.batch_size
 
         def walk(batches: Iterator[list[np.ndarray]]) -> Iterator[tuple]:
@@ -63,7 +78,7 @@ class Shards:
             if losses:
                 yield len(losses), sum(losses), [len(losses) * part for part in vars(state).values()]
 
-        totals = reduce_partitions(self.rows.selectExpr(uniform(self.seed, str(epoch), *self.keys), *columns), walk)
+        totals = reduce_partitions(drawn, walk)
         if totals is None:
             return start, math.nan
         batches, loss, weighted = totals

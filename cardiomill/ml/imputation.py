@@ -49,17 +49,20 @@ class KnnImputerModel(Fitted):
             )
         )
 
-    def fill(self, rows: DataFrame, neighbours: DataFrame, k: int) -> DataFrame:
-        """Complete the rows from the nearest k of their `neighbours`, so that one search can serve several k."""
+    def fill(self, rows: DataFrame, neighbours: DataFrame, *counts: int) -> DataFrame:
+        """Complete the rows from that many of their `neighbours`. Several counts give their vectors end to end."""
         patches = (
-            neighbours.selectExpr("id", "j", f"{self._donated(k)} as value")
+            neighbours.selectExpr("id", "j", f"array({', '.join(map(self._donated, counts))}) as values")
             .repartition("id")
             .groupBy("id")
-            .agg(F.expr("map_from_entries(collect_list((j, value))) as patch"))
+            .agg(F.expr("map_from_entries(collect_list((j, values))) as patch"))
+        )
+        means = array_literal(self.stats.mean)
+        versions = ", ".join(
+            f"transform(features, (cell, j) -> coalesce(cell, patch[j][{i}], {means}[j]))" for i in range(len(counts))
         )
         patched = rows.join(patches.hint("merge"), "id", "left")
-        filled = f"transform(features, (cell, j) -> coalesce(cell, patch[j], {array_literal(self.stats.mean)}[j]))"
-        return with_features(patched, filled, len(self.stats.mean)).select(rows.columns)
+        return with_features(patched, f"concat({versions})", len(counts) * len(self.stats.mean)).select(rows.columns)
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         """The completed rows, checkpointed so that later stages do not repeat the search."""

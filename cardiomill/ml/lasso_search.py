@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,8 +14,8 @@ from cardiomill.ml.imputation import KnnImputer
 from cardiomill.ml.linear import LinearModel, solve_lasso
 from cardiomill.ml.mixture import fit_mixtures
 from cardiomill.ml.outliers import USUAL_SHARE
-from cardiomill.ml.pca import PcaModel, leading_axes
-from cardiomill.operators.columns import Moments, column_quantiles, moments, with_features
+from cardiomill.ml.pca import standardised_pca
+from cardiomill.operators.columns import Moments, column_quantiles, with_features
 from cardiomill.runtime import checkpoint
 
 
@@ -32,45 +31,58 @@ class LassoGrid:
         return list(itertools.product(self.alphas, self.neighbors, self.clusters))
 
     def predict_fold(self, fit: DataFrame, held: DataFrame) -> DataFrame:
-        """`candidate`, `y` and `prediction` for the held rows. One neighbour search serves every neighbour count."""
+        """`candidate`, `y` and `prediction` for the held rows.
+
+        One search serves every neighbour count. A row then carries one filled version per count, end to end, so that
+        all of them share each later pass.
+        """
         imputer = KnnImputer(max(self.neighbors), approximate=True).fit(fit)
         both = fit.selectExpr("*", "false as held").unionByName(held.selectExpr("*", "true as held"))
-        found = checkpoint(imputer.neighbours(both))
-        parts = (self._predict(checkpoint(imputer.fill(both, found, k)), k) for k in self.neighbors)
-        return reduce(DataFrame.unionByName, parts)
-
-    def _predict(self, filled: DataFrame, k: int) -> DataFrame:
+        filled = checkpoint(imputer.fill(both, imputer.neighbours(both), *self.neighbors))
         models = self._fit(filled.where("not held"))
-        numbers = ", ".join(str(self.candidates.index((alpha, k, size))) for alpha, size in models)
-        lines = list(models.values())
-        predicted = matrix_column(lambda x: np.column_stack([line.predict(x) for line in lines]), "array<double>", "features")
-        return (
-            filled.where("held")
-            .select("y", predicted.alias("predicted"))
-            .selectExpr("y", f"inline_outer(arrays_zip(array({numbers}), predicted)) as (candidate, prediction)")
-        )
-
-    def _fit(self, rows: DataFrame) -> dict[tuple[float, int], LinearModel]:
-        """For each penalty and mixture size, the lasso on standardised rows less outliers, as a model of raw rows."""
-        summary = moments(rows)
-        scale = summary.inverse_deviations()
-        pca = PcaModel(summary.mean, scale[:, None] * leading_axes(summary.scaled(scale).scatter, 2))
-        points = checkpoint(pca.transform(rows.select("id", "features")))
-        mixtures = fit_mixtures(points, self.clusters, self.seed, summary.n)
 
-        def densities(point: np.ndarray) -> np.ndarray:
-            return np.column_stack([mixture.log_density(point) for mixture in mixtures])
+        def predict(x: np.ndarray) -> np.ndarray:
+            versions = self._versions(x)
+            return np.column_stack([models[alpha, k, size].predict(versions[k]) for alpha, k, size in self.candidates])
 
-        scored = with_features(points, matrix_column(densities, "array<double>", "features"), len(mixtures))
-        (thresholds,) = column_quantiles(checkpoint(scored), [USUAL_SHARE])
+        predicted = filled.where("held").select("y", matrix_column(predict, "array<double>", "features").alias("all"))
+        return predicted.selectExpr("y", "posexplode_outer(all) as (candidate, prediction)")
+
+    def _versions(self, x: np.ndarray) -> dict[int, np.ndarray]:
+        return dict(zip(self.neighbors, np.hsplit(x, len(self.neighbors))))
+
+    def _fit(self, rows: DataFrame) -> dict[tuple[float, int, int], LinearModel]:
+        """For each candidate, the lasso on standardised rows less outliers, expressed as a model of unscaled rows."""
+        summaries = reduce_batches(rows.select("features"), lambda x: [*map(Moments.of, self._versions(x).values())])
+        scales = {k: summary.inverse_deviations() for k, summary in zip(self.neighbors, summaries)}
+        cleanings = list(itertools.product(self.neighbors, self.clusters))
+        are_kept = self._outlier_rule(rows, summaries)
 
         def moments_of_kept(x: np.ndarray, y: np.ndarray) -> list[Moments]:
-            # The margin keeps a row that lies exactly on a threshold, however its density is rounded this time.
-            return [Moments.of(x[kept], y[kept]) for kept in (densities(pca.project(x)) >= thresholds - 1e-9).T]
+            return [Moments.of(self._versions(x)[k][kept], y[kept]) for (k, _), kept in zip(cleanings, are_kept(x).T)]
 
         models = {}
-        for size, kept in zip(self.clusters, reduce_batches(rows.select("features", "y"), moments_of_kept)):
+        for (k, size), kept in zip(cleanings, reduce_batches(rows.select("features", "y"), moments_of_kept)):
             for alpha in self.alphas:
-                line = solve_lasso(kept.scaled(np.append(scale, 1)), alpha)
-                models[alpha, size] = LinearModel(line.weights * scale, line.intercept)
+                line = solve_lasso(kept.scaled(np.append(scales[k], 1)), alpha)
+                models[alpha, k, size] = LinearModel(line.weights * scales[k], line.intercept)
         return models
+
+    def _outlier_rule(self, rows: DataFrame, summaries: list[Moments]) -> Callable[[np.ndarray], np.ndarray]:
+        """A function that says which rows are kept, with one column per neighbour count and mixture size."""
+        projections = [*map(standardised_pca, summaries)]
+        wanted = [(slice(2 * i, 2 * i + 2), size) for i in range(len(self.neighbors)) for size in self.clusters]
+
+        def project(x: np.ndarray) -> np.ndarray:
+            return np.hstack([pca.project(version) for pca, version in zip(projections, self._versions(x).values())])
+
+        points = checkpoint(rows.select("id", matrix_column(project, "array<double>", "features").alias("features")))
+        mixtures = fit_mixtures(points, wanted, self.seed, summaries[0].n)
+
+        def densities(point: np.ndarray) -> np.ndarray:
+            return np.column_stack([each.log_density(point[:, part]) for each, (part, _) in zip(mixtures, wanted)])
+
+        scored = with_features(points, matrix_column(densities, "array<double>", "features"), len(mixtures))
+        (thresholds,) = column_quantiles(checkpoint(scored), [USUAL_SHARE])
+        # The margin keeps a row that lies exactly on a threshold, however its density is rounded the second time.
+        return lambda x: densities(project(x)) >= thresholds - 1e-9

@@ -1,7 +1,7 @@
 """Gaussian mixtures with full covariances for low-dimensional points, used for their density.
 
 MLlib's mixture starts from a sample that depends on the partitioning and fits one size at a time. These are
-repeatable, and several sizes share their passes over the data.
+repeatable, and several of them share their passes over the data.
 """
 
 from __future__ import annotations
@@ -83,17 +83,24 @@ def _climb(mixtures: list[Mixture], expect: Callable[[list[Mixture]], list]) ->
     return mixtures
 
 
-def fit_mixtures(points: DataFrame, sizes: Sequence[int], seed: int, count: int) -> list[Mixture]:
-    """One mixture per size for `count` points. Each converges on a sample first, so all points need few passes."""
+def fit_mixtures(points: DataFrame, wanted: Sequence[tuple[slice, int]], seed: int, count: int) -> list[Mixture]:
+    """One mixture for each wanted `(columns, size)` of `count` points.
 
-    def start(task: int, x: np.ndarray) -> Mixture:
+    Each converges on a sample first, so that few passes over all points remain.
+    """
+    columns, sizes = zip(*wanted)
+    vectors = points.select("features")
+
+    def start(task: int, sample: np.ndarray) -> Mixture:
+        x = sample[:, columns[task]]
         first = _k_means_start(x, sizes[task], np.random.default_rng(seed))
         return _climb([first], lambda mixtures: [mixtures[0].expectations(x)])[0]
 
     def over_all_points(mixtures: list[Mixture]) -> list:
-        return reduce_batches(points.select("features"), lambda x: [mixture.expectations(x) for mixture in mixtures])
+        pairs = list(zip(mixtures, columns))
+        return reduce_batches(vectors, lambda x: [each.expectations(x[:, part]) for each, part in pairs])
 
-    sampling = {"samples": len(sizes), "size": START_SAMPLE_ROWS, "population": count, "seed": seed}
+    sampling = {"samples": len(wanted), "size": START_SAMPLE_ROWS, "population": count, "seed": seed}
     return _climb(fit_on_samples(points, ["features"], start, **sampling), over_all_points)
 
 
@@ -113,4 +120,4 @@ class GaussianMixture(Learner):
     seed: int = 42
 
     def _fit(self, rows: DataFrame) -> GaussianMixtureModel:
-        return GaussianMixtureModel(*fit_mixtures(rows, [self.components], self.seed, rows.count()))
+        return GaussianMixtureModel(*fit_mixtures(rows, [(slice(None), self.components)], self.seed, rows.count()))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from cardiomill.functions.arrow import matrix_column
 from cardiomill.ml.base import Fitted, Learner
-from cardiomill.operators.columns import moments, with_features
+from cardiomill.operators.columns import Moments, moments, with_features
 
 
 def leading_axes(scatter: np.ndarray, count: int) -> np.ndarray:
@@ -32,6 +32,12 @@ class PcaModel(Fitted):
         return with_features(rows, matrix_column(self.project, "array<double>", "features"), self.axes.shape[1])
 
 
+def standardised_pca(summary: Moments, components: int = 2) -> PcaModel:
+    """The model that standardising and then PCA would give, as one projection of the unscaled rows."""
+    scale = summary.inverse_deviations()
+    return PcaModel(summary.mean, scale[:, None] * leading_axes(summary.scaled(scale).scatter, components))
+
+
 @dataclass(eq=False)
 class Pca(Learner):
     components: int = 2

@@ -18,7 +18,7 @@ from cardiomill.operators.columns import by_column, cells, column_stats, moments
 
 @dataclass(eq=False)
 class Selection(Fitted):
-    """Keeps the `selected` columns in their original order. `scores` are what they were judged by; NaN if undefined."""
+    """Keeps the `selected` columns in their original order. `scores` are what they were rated by; NaN if undefined."""
 
     selected: np.ndarray
     scores: np.ndarray
@@ -52,7 +52,7 @@ def regression_f(rows: DataFrame) -> DataFrame:
 
 
 def anova_f(rows: DataFrame) -> DataFrame:
-    """Per column `j`, the one-way `f_score` by class `y` and its degrees of freedom. Gaps count as the column's mean."""
+    """Per column `j`, the one-way `f_score` by class `y` with its degrees of freedom. Gaps count as the mean."""
     per_class = cells(rows, "y").groupBy("j", "y").agg(
         F.expr("count(*) as size"),
         F.expr("count(value) as n"),
@@ -125,7 +125,7 @@ class SignificanceFilter(Learner):
 class CorrelationFilter(Learner):
     """Drops a column if it has a partner: an earlier column, dropped or not, correlated with it above the threshold.
 
-    The scores are the numbers of partners.
+    The scores are the numbers of partners, and `first_partners` the lowest partners, or -1.
     """
 
     threshold: float = 0.9
@@ -133,4 +133,4 @@ class CorrelationFilter(Learner):
     def _fit(self, rows: DataFrame) -> CorrelationSelection:
         partners = np.triu(absolute_correlations(rows) > self.threshold, 1)
         counts = partners.sum(axis=0)
-        return CorrelationSelection(counts == 0, counts, np.where(counts, partners.argmax(axis=0), np.nan))
+        return CorrelationSelection(counts == 0, counts, np.where(counts, partners.argmax(axis=0), -1))

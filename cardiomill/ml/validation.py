@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.ml import Estimator
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +25,9 @@ def per_fold(folded: DataFrame, work: Callable[[DataFrame, DataFrame], DataFrame
     return reduce(DataFrame.unionByName, concurrently(folded.sparkSession, run, folds))
 
 
-def held_out_predictions(estimator: Estimator, folded: DataFrame) -> DataFrame:
-    """`id`, `y`, `prediction` and `fold` of every row, from a fit of all the estimator's stages on the other folds."""
-    return per_fold(folded, lambda fit, held: estimator.fit(fit).transform(held).select("id", "y", "prediction"))
+def held_out_predictions(fit: Callable[[DataFrame], Transformer], folded: DataFrame) -> DataFrame:
+    """`id`, `y`, `prediction` and `fold` of every row, from a model that `fit` made of the other folds alone."""
+    return per_fold(folded, lambda others, held: fit(others).transform(held).select("id", "y", "prediction"))
 
 
 def with_fold_scores(predictions: DataFrame, scores: DataFrame, metrics: Sequence[str]) -> DataFrame:

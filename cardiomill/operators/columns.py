@@ -29,12 +29,13 @@ def width_of(rows: DataFrame) -> int:
 
 def assemble(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pack numeric columns into `features`, in the given order. NaN and infinite cells become missing."""
-    packed = table.selectExpr(*(name for name in table.columns if name not in columns), f"array({', '.join(columns)}) raw")
+    others = [name for name in table.columns if name not in columns]
+    packed = table.selectExpr(*others, f"array({', '.join(columns)}) as raw")
     return with_features(packed, f"transform(raw, cell -> {finite_or_null('cell')})", len(columns)).drop("raw")
 
 
 def conform(rows: DataFrame, width: int) -> DataFrame:
-    """Make stored vectors fit for modelling: non-finite cells become missing, as do all cells of a list of another width."""
+    """Make stored vectors fit for modelling. Non-finite cells become missing, as do lists of another width."""
     cleaned = f"transform(features, cell -> {finite_or_null('cell')})"
     return with_features(rows, f"if(size(features) = {width}, {cleaned}, array_repeat(double(null), {width}))", width)
 
@@ -103,7 +104,7 @@ def missing_counts(rows: DataFrame, key: str) -> DataFrame:
 
 
 def approximate_quartiles(rows: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """`n`, `q1`, `median` and `q3` of each column from one pass of mergeable sketches, exact to `rank_error · n` ranks."""
+    """Each column's `n`, `q1`, `median` and `q3` from one pass of sketches, to within `rank_error · n` ranks."""
     # Merging sketches loosens their bound somewhat, hence the margin.
     sketch = f"percentile_approx(value, array(0.25, 0.5, 0.75), {round(4 / rank_error)}) as quartiles"
     summary = cells(rows).groupBy("j").agg(F.expr("count(value) as n"), F.expr(sketch))
@@ -111,7 +112,7 @@ def approximate_quartiles(rows: DataFrame, rank_error: float = 0.001) -> DataFra
 
 
 def _tally(x: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Count, least and greatest of each column's values per bin. Bins end at `edges`; the first holds its edge alone."""
+    """Count, least and greatest value per column and bin. Bins end at `edges`; the first holds its edge alone."""
     ordered = np.sort(x.T)
     bounds = np.array(
         [

@@ -50,8 +50,8 @@ def usable_frames(frames: DataFrame, videos: DataFrame) -> DataFrame:
 def unusable_frames(frames: DataFrame, videos: DataFrame) -> DataFrame:
     """`name`, `t`, `split` and `reason` of the other frames, found without shuffling any pixels."""
     sizes = frames.selectExpr(*FRAME, "length(pixels) as n_bytes").distinct()
-    judged = sizes.join(videos.select("name", "split", "h", "w"), "name", "left")
-    return judged.selectExpr(*FRAME, "split", f"{_status('n_bytes')} as reason").where("reason != 'ok'")
+    rated = sizes.join(videos.select("name", "split", "h", "w"), "name", "left")
+    return rated.selectExpr(*FRAME, "split", f"{_status('n_bytes')} as reason").where("reason != 'ok'")
 
 
 def with_content_checks(checked: DataFrame) -> DataFrame:
@@ -62,9 +62,9 @@ def with_content_checks(checked: DataFrame) -> DataFrame:
 
     label_status = f"""case when status != 'ok' then null when label is null then 'none'
                        when {fits('label')} then 'ok' else 'bad_size' end"""
-    judged = checked.withColumn("label_status", F.expr(label_status))
+    rated = checked.withColumn("label_status", F.expr(label_status))
     inputs = ["pixels", "label", "label_status"]
-    return map_rows(judged, measure, inputs, "pixel_sum bigint, label_pixels int", judged.columns)
+    return map_rows(rated, measure, inputs, "pixel_sum bigint, label_pixels int", rated.columns)
 
 
 def catalog(frames: DataFrame, videos: DataFrame) -> DataFrame:

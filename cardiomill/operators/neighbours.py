@@ -22,7 +22,7 @@ from cardiomill.runtime import ship_package, task_slots
 BLOCK_CELLS = 1 << 22
 # Below this many comparisons a further task costs more than it saves.
 MIN_PAIRS_PER_TASK = 1 << 21
-QUERIES_PER_PRODUCT = 256
+QUERIES_PER_PRODUCT = 128
 RESULT = "id bigint, j int, donors array<struct<distance: double, id: bigint, value: double>>"
 
 # From a block of queries and one of donors to a boolean matrix of the slots `j` that each query wants neighbours
@@ -36,7 +36,7 @@ def missing_cells(queries: pa.Table, donors: pa.Table) -> tuple[np.ndarray, np.n
 
 
 def without_surplus_copies(donors: DataFrame, k: int) -> DataFrame:
-    """Of rows that are equal but for `id`, keep the k lowest ids. The others could never be among anyone's k nearest."""
+    """Of rows that are equal but for `id`, keep the k lowest ids. The others can never be among the k nearest."""
     content = ", ".join(name for name in donors.columns if name != "id")
     copy = F.expr(f"row_number() over (partition by xxhash64({content}), {content} order by id)")
     return donors.withColumn("copy", copy).where(f"copy <= {k}").drop("copy")
@@ -48,14 +48,15 @@ def _search_tile(queries: pa.Table, donors: pa.Table, k: int, slots: Slots) -> p
     donors = donors.sort_by("id")
     query_ids, donor_ids, vectors = to_numpy(queries["id"]), to_numpy(donors["id"]), to_numpy(queries["features"])
     wanted, offered = slots(queries, donors)
-    block = DonorBlock(to_numpy(donors["features"]), ~np.isnan(offered))
+    block = DonorBlock(to_numpy(donors["features"]), ~np.isnan(offered.T))
     results = []
     for start in range(0, len(vectors), QUERIES_PER_PRODUCT):
         part = slice(start, start + QUERIES_PER_PRODUCT)
         row, slot = np.nonzero(wanted[part])
-        request, donor, distance = block.nearest(vectors[part], row, slot, k)
-        fields = [distance, donor_ids[donor], offered[donor, slot[request]]]
-        offsets = request.searchsorted(np.arange(len(row) + 1)).astype(np.int32)
+        donor, distance = block.nearest(vectors[part], row, slot, k)
+        exists = distance < np.inf
+        fields = [values[exists] for values in (distance, donor_ids[donor], offered[donor, slot[:, None]])]
+        offsets = np.append(0, exists.sum(axis=1).cumsum()).astype(np.int32)
         found = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["distance", "id", "value"]))
         results.append(pa.table({"id": query_ids[part][row], "j": slot.astype(np.int32), "donors": found}))
     return pa.concat_tables(results)
@@ -99,7 +100,7 @@ def exact_neighbours(
     block_rows = max(block_cells // max(width_of(donors), 1), 1)
     donor_blocks = max(math.ceil(n_donors / block_rows), 1)
     useful_tasks = min(task_slots(queries.sparkSession), n_queries * n_donors // MIN_PAIRS_PER_TASK)
-    query_blocks = max(math.ceil(n_queries / block_rows), math.ceil(useful_tasks / donor_blocks), 1)
+    query_blocks = max(math.ceil(n_queries / block_rows), math.ceil(useful_tasks / donor_blocks), 2)
     sides = _tiled(queries, donors, query_blocks, donor_blocks)
     found = _search(*(side.repartitionById(query_blocks * donor_blocks, "tile") for side in sides), ["tile"], k, slots)
     return found if donor_blocks == 1 else merge_neighbours(found, k)

@@ -21,11 +21,13 @@ SLICES_PER_PARTITION = 4
 
 
 def range_slices(rows: DataFrame, *order: str) -> DataFrame:
-    """Cut rows into even slices along `order`: the group's keys first, and last a column that breaks large ties.
+    """Sort rows into even slices, and add a `place` that rises by one from row to row within a slice.
 
-    The cuts come from a sample and would move if they were computed again, so the result is checkpointed.
+    `order` lists the group's keys first, and last a column that breaks large ties. The cuts come from a sample and
+    would move if they were computed again, so the result is checkpointed.
     """
-    return checkpoint(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return checkpoint(ordered.withColumns({"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()}))
 
 
 def fixed_slices(rows: DataFrame, position: str, length: int) -> DataFrame:
@@ -44,23 +46,31 @@ def random_slices(rows: DataFrame, seed: int, *keys: str) -> DataFrame:
 def join_group_values(sliced: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join one row per group to all rows of the group. The slice serves as a salt that grows with the group."""
     per_slice = sliced.select(*keys, "slice").distinct().join(per_group, list(keys))
-    return sliced.join(per_slice, [*keys, "slice"], how)
+    return sliced.join(per_slice.hint("shuffle_hash"), [*keys, "slice"], how)
+
+
+def _slice_offsets(sliced: DataFrame, keys: Sequence[str], weight: str, *extra: Column) -> DataFrame:
+    """Per group and slice, the weight that is `ahead` in earlier slices and the whole group's weight `n`."""
+    group = f"partition by {', '.join(keys)}"
+    sizes = sliced.groupBy(*keys, "slice").agg(F.expr(f"sum({weight}) as size"), *extra)
+    totals = f"sum(size) over ({group} order by slice) - size as ahead", f"sum(size) over ({group}) as n"
+    return sizes.selectExpr("*", *totals).drop("size").hint("shuffle_hash")
+
+
+def with_sorted_ranks(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `rank`, from 0, and the group's size `n` to the result of `range_slices`, without sorting it again."""
+    offsets = _slice_offsets(sliced, keys, "1", F.expr("min(place) as first_place"))
+    ranked = sliced.join(offsets, [*keys, "slice"]).withColumn("rank", F.expr("ahead + place - first_place"))
+    return ranked.drop("ahead", "first_place")
 
 
 def with_ranks(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str = "1") -> DataFrame:
     """Add `rank`, the total weight of the group's earlier rows, and `n`, that of all its rows."""
-    group = Window.partitionBy(*keys)
-    earlier_slices = group.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        sliced.groupBy(*keys, "slice")
-        .agg(F.expr(f"sum({weight}) as size"))
-        .select(*keys, "slice", F.sum("size").over(earlier_slices).alias("ahead"), F.sum("size").over(group).alias("n"))
-    )
     so_far = Window.partitionBy(*keys, "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         sliced.withColumn("rank", F.expr(f"sum({weight})").over(so_far))
-        .join(offsets, [*keys, "slice"])
-        .withColumn("rank", F.expr(f"coalesce(ahead, 0) + rank - ({weight})"))
+        .join(_slice_offsets(sliced, keys, weight), [*keys, "slice"])
+        .withColumn("rank", F.expr(f"ahead + rank - ({weight})"))
         .drop("ahead")
     )
 
@@ -76,7 +86,7 @@ def with_global_ranks(sliced: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def quantile(value: str, probability: Fraction) -> Column:
-    """An aggregate over rows that `with_ranks` ordered by `value`: their exact, linearly interpolated quantile."""
+    """An aggregate over rows ranked by `value`: their exact, linearly interpolated quantile."""
     steps, scale = f"(n - 1) * {probability.numerator}", probability.denominator
     lower = f"max(if(rank <= {steps} div {scale}, {value}, null))"
     upper = f"max(if(rank <= {steps} div {scale} + 1, {value}, null))"

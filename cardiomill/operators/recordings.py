@@ -32,21 +32,32 @@ def _doubles(names: Sequence[str]) -> str:
     return ", ".join(f"{name} double" for name in names)
 
 
+def _on_signals(recordings: DataFrame, shortest: int, kernel: Callable, outputs: str, keep: Sequence[str]) -> DataFrame:
+    """A kernel's outputs for the signals of at least `shortest` samples."""
+
+    # Filtering the input instead would be pushed below `stripped`, and strip every recording twice.
+    def measure(signal: np.ndarray) -> list | None:
+        return [True, *kernel(signal)] if len(signal) >= shortest else None
+
+    results = map_rows(recordings, measure, ["signal"], f"measured boolean, {outputs}", keep)
+    return results.where("measured").drop("measured")
+
+
 def stripped(recordings: DataFrame) -> DataFrame:
-    """Replace `samples` with `signal`, its non-null values, and add `n_samples` and a `status`: 'short', 'flat' or 'ok'."""
+    """Replace `samples` with `signal`, its non-null values. Add `n_samples` and `status`: 'short', 'flat' or 'ok'."""
     status = f"""case when n_samples < {MIN_SAMPLES} then 'short'
                  when array_min(signal) = array_max(signal) then 'flat' else 'ok' end"""
     compact = recordings.withColumn("signal", F.expr("coalesce(array_compact(samples), array())")).drop("samples")
     return compact.selectExpr("*", "size(signal) as n_samples", f"{status} as status")
 
 
-def conditioned(raw: DataFrame, keep: Sequence[str]) -> DataFrame:
+def conditioned(raw: DataFrame, keep: Sequence[str], band: tuple[float, float] = PASS_BAND) -> DataFrame:
     """The band-passed, trimmed and upright `signal` of 'ok' recordings, and whether it had to be `inverted`."""
 
     def condition(signal: np.ndarray, status: str) -> tuple | None:
         if status != "ok":
             return None
-        clean = signals.band_pass(signal, *PASS_BAND)[TRIM_START:-TRIM_END]
+        clean = signals.band_pass(signal, *band)[TRIM_START:-TRIM_END]
         inverted = bool(abs(clean.min()) > clean.max())
         return inverted, clean * (-1 if inverted else 1)
 
@@ -70,6 +81,14 @@ def with_typical_beats(detected: DataFrame, keep: Sequence[str]) -> DataFrame:
     return map_rows(detected, summarise, ["signal", "r_peaks"], outputs, keep)
 
 
+def with_deviation_band(typical: DataFrame) -> DataFrame:
+    return typical.selectExpr(
+        "*",
+        "zip_with(mean_beat, std_beat, (mean, std) -> mean - std) as band_low",
+        "zip_with(mean_beat, std_beat, (mean, std) -> mean + std) as band_high",
+    )
+
+
 def beat_templates(detected: DataFrame) -> DataFrame:
     """One row per peak: its number `beat`, its position `r` and the samples around it, null unless all exist."""
     complete = f"r >= {BEAT_BEFORE} and r + {BEAT_LENGTH - BEAT_BEFORE} <= size(signal)"
@@ -100,7 +119,13 @@ def template_intervals(typical: DataFrame, keep: Sequence[str]) -> DataFrame:
         f"s_index + {S_TO_T_END} as t_end",
         "int(array_position(mean_beat, array_max(mean_beat)) - 1) as r_index",
     )
-    durations = {"mean_rr": "rr[0]", "std_rr": "rr[1]", "qrs": "s_index - q_index", "qt": "t_end - q_index", "pr": "q_index"}
+    durations = {
+        "mean_rr": "rr[0]",
+        "std_rr": "rr[1]",
+        "qrs": "s_index - q_index",
+        "qt": "t_end - q_index",
+        "pr": "q_index",
+    }
     seconds = (f"({length}) / {SAMPLE_RATE} as {name}" for name, length in durations.items())
     return located.selectExpr(*keep, *seconds, "q_index", "s_index", "t_end", "r_index")
 
@@ -113,35 +138,40 @@ def amplitude_statistics(recordings: DataFrame, keep: Sequence[str]) -> DataFram
 
 
 def power_spectra(recordings: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The density `power` from segments of half the signal's length. Signals need four samples or more."""
+    """The density `power` from segments of half the signal's length, for signals of four samples or more."""
 
     def estimate(signal: np.ndarray) -> tuple:
         segments = signals.welch_segments(signal, len(signal) // 2)
         return segments.shape[1], len(segments), signals.power_density(segments)
 
-    return map_rows(recordings, estimate, ["signal"], "segment_length int, n_segments int, power array<double>", keep)
+    outputs = "segment_length int, n_segments int, power array<double>"
+    return _on_signals(recordings, MIN_SPECTRUM_SAMPLES, estimate, outputs, keep)
 
 
 def spectral_statistics(recordings: DataFrame, keep: Sequence[str]) -> DataFrame:
     def measure(signal: np.ndarray) -> list:
         return signals.spectral_statistics(signal, len(signal) // 2)
 
-    return map_rows(recordings, measure, ["signal"], _doubles(signals.SPECTRAL_STATISTICS), keep)
+    return _on_signals(recordings, MIN_SPECTRUM_SAMPLES, measure, _doubles(signals.SPECTRAL_STATISTICS), keep)
 
 
 def wavelet_bands(recordings: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per non-empty signal and wavelet `band`."""
-    flat = map_rows(recordings, lambda signal: [signals.wavelet_statistics(signal)], ["signal"], "v array<double>", keep)
-    bands = ", ".join(f"'{band}', v[{3 * k}], v[{3 * k + 1}], v[{3 * k + 2}]" for k, band in enumerate(signals.WAVELET_BANDS))
-    names = ", ".join(signals.WAVELET_STATISTICS)
-    return flat.selectExpr(*keep, f"stack({len(signals.WAVELET_BANDS)}, {bands}) as (band, {names})")
+
+    def measure(signal: np.ndarray) -> list:
+        per_band = np.reshape(signals.wavelet_statistics(signal), (len(signals.WAVELET_BANDS), -1))
+        return [[(band, *values) for band, values in zip(signals.WAVELET_BANDS, per_band)]]
+
+    outputs = f"bands array<struct<band string, {_doubles(signals.WAVELET_STATISTICS)}>>"
+    return _on_signals(recordings, 1, measure, outputs, keep).selectExpr(*keep, "inline(bands)")
 
 
 def entropies(recordings: DataFrame, keep: Sequence[str]) -> DataFrame:
-    return map_rows(recordings, signals.entropies, ["signal"], _doubles(["sample_entropy", "approximate_entropy"]), keep)
+    """For the signals that are long enough for two windows of three samples."""
+    return _on_signals(recordings, 4, signals.entropies, _doubles(["sample_entropy", "approximate_entropy"]), keep)
 
 
 def autocorrelations(recordings: DataFrame, keep: Sequence[str], lags: int) -> DataFrame:
     """One row per non-empty signal and `lag`."""
-    series = map_rows(recordings, lambda signal: [signals.autocorrelation(signal, lags)], ["signal"], "v array<double>", keep)
-    return series.selectExpr(*keep, "posexplode(v) as (lag, autocorrelation)")
+    series = _on_signals(recordings, 1, lambda v: [signals.autocorrelation(v, lags)], "series array<double>", keep)
+    return series.selectExpr(*keep, "posexplode(series) as (lag, autocorrelation)")

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardiomill.functions.arrow import map_rows
 from cardiomill.functions.distributions import normal_quantile
-from cardiomill.operators.ordering import join_group_values, quantile, range_slices, with_ranks
+from cardiomill.operators.ordering import join_group_values, quantile, range_slices, with_sorted_ranks
 from cardiomill.runtime import checkpoint
 
+RESIDUALS_PER_CHUNK = 1024
+
 
 class Residuals:
     """The `residual` column of each group of rows, sorted into slices once for any number of diagnostics.
@@ -55,25 +60,31 @@ class Residuals:
             .agg(*self._extent(), F.expr("stddev_samp(residual) * pow(count(*), -0.2D) as bandwidth"))
             .where("span > 0 and bandwidth > 0")
         )
-        distinct = self.sliced.groupBy(*self.keys, "slice", "residual").count()
-        kernel_sum = "sum(count * exp(-0.5D * pow((x - residual) / bandwidth, 2)))"
+        chunks = self.sliced.groupBy(*self.keys, "slice", F.expr(f"place div {RESIDUALS_PER_CHUNK}")).agg(
+            F.expr("collect_list(residual) as residuals")
+        )
+
+        def share_of_density(residuals: np.ndarray, n: int, lowest: float, span: float, bandwidth: float) -> tuple:
+            values, counts = np.unique(residuals, return_counts=True)
+            gaps = (lowest + np.arange(points) * span / (points - 1) - values[:, None]) / bandwidth
+            return (counts @ np.exp(-0.5 * gaps**2) / (n * bandwidth * math.sqrt(2 * math.pi)),)
+
+        grid = ["lowest", "span", "bandwidth"]
+        shaped = join_group_values(chunks, shapes, self.keys)
         return (
-            join_group_values(distinct, shapes, self.keys)
-            .selectExpr("*", f"explode(sequence(0, {points - 1})) as k")
-            .withColumn("x", F.expr(f"lowest + k * span / {points - 1}"))
-            .groupBy(*self.keys, "k", "x", "bandwidth")
-            .agg(F.expr(f"{kernel_sum} / (max(n) * bandwidth * sqrt(2 * pi())) as density"))
+            map_rows(shaped, share_of_density, ["residuals", "n", *grid], "shares array<double>", [*self.keys, *grid])
+            .selectExpr("*", "posexplode(shares) as (k, share)")
+            .groupBy(*self.keys, "k", F.expr(f"lowest + k * span / {points - 1} as x"), "bandwidth")
+            .agg(F.expr("sum(share) as density"))
         )
 
     def normal_quantiles(self) -> DataFrame:
         """Sorted residuals against normal quantiles at Filliben's positions, with their least-squares line."""
         position = """case when rank = n - 1 then pow(0.5D, 1 / n) when rank = 0 then 1 - pow(0.5D, 1 / n)
                       else (rank + 1 - 0.3175D) / (n + 0.365D) end"""
-        points = checkpoint(
-            self._ranked()
-            .withColumn("p", F.expr(position))
-            .selectExpr(*self.keys, "slice", "rank + 1 as rank", "residual", f"{normal_quantile('p')} as quantile")
-        )
+        positions = self._ranked().withColumn("p", F.expr(position))
+        quantiles = f"{normal_quantile('p')} as quantile"
+        points = checkpoint(positions.selectExpr(*self.keys, "slice", "rank + 1 as rank", "residual", quantiles))
         lines = points.groupBy(*self.keys).agg(
             F.expr("regr_slope(residual, quantile) as slope"), F.expr("regr_intercept(residual, quantile) as intercept")
         )
@@ -99,7 +110,7 @@ class Residuals:
         )
 
     def _ranked(self) -> DataFrame:
-        return with_ranks(self.sliced, self.keys, ["residual", self.row_id])
+        return with_sorted_ranks(self.sliced, self.keys)
 
     @staticmethod
     def _extent():

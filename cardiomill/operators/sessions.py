@@ -1,4 +1,4 @@
-"""Rhythm statistics of monitoring sessions, from one row per marked beat: `session_id`, `r` and the waves `q`, `s`, `t`.
+"""Rhythm statistics of monitoring sessions, from one row per beat: `session_id` and the marks `r`, `q`, `s` and `t`.
 
 A session can run for any length of time, so it is processed in slices of about an hour.
 """
@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardiomill.functions.rhythm import INTERVAL_MEASURES, LARGE_CHANGE, PLAUSIBLE_RATES, SAMPLE_RATE
-from cardiomill.operators.ordering import fixed_slices, quantile, range_slices, with_neighbours, with_ranks
+from cardiomill.operators.ordering import (
+    fixed_slices,
+    quantile,
+    range_slices,
+    with_neighbours,
+    with_ranks,
+    with_sorted_ranks,
+)
 
 SLICE_SAMPLES = 1 << 20
 SESSION = ["session_id"]
@@ -70,7 +77,7 @@ def heart_rates(marks: DataFrame) -> DataFrame:
            / (nvl2(before, 1, 0) + 1 + nvl2(after, 1, 0)) as rate""",
     )
     summary = (
-        with_ranks(range_slices(smoothed, *SESSION, "rate", "r"), SESSION, ["rate", "r"])
+        with_sorted_ranks(range_slices(smoothed, *SESSION, "rate", "r"), SESSION)
         .groupBy(*SESSION)
         .agg(
             F.expr("count(*) as n_rates"),

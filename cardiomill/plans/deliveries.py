@@ -12,10 +12,12 @@ from cardiomill.sources.tables import read_table
 ORIGIN = [*LINE, "received_at"]
 
 
-def read_feature_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_feature_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, measurements: int = 240
+) -> DataFrame:
     """Parse feature and target files into the typed tables `features` and `targets`, and give every line's verdict."""
     folder = output_folder(spark, output_dir)
-    parsed = checkpoint(parse_tabular_lines(read_table(spark, data_dir, "csv_lines")))
+    parsed = checkpoint(parse_tabular_lines(read_table(spark, data_dir, "csv_lines"), measurements))
     good = parsed.where("status = 'ok'")
     publish(good.where("kind = 'features'").selectExpr("id", "cells as features", *ORIGIN), folder, "features")
     publish(good.where("kind = 'targets'").selectExpr("id", "cells[0] as y", *ORIGIN), folder, "targets")

@@ -1,4 +1,4 @@
-"""Jobs that judge models from what their searches and training runs logged."""
+"""Jobs that score models from what their searches and training runs logged."""
 
 from __future__ import annotations
 

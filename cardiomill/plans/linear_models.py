@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiomill.functions.arrow import local_table
+from cardiomill.functions.arrow import local_rows
 from cardiomill.ml import outliers
 from cardiomill.ml.base import load_pipeline, save_pipeline
 from cardiomill.ml.imputation import KnnImputer
@@ -37,8 +36,7 @@ def _standardised(spark: SparkSession, data_dir: str) -> DataFrame:
 def ridge_fit(spark: SparkSession, data_dir: str, penalty: float = 1.0) -> DataFrame:
     """Give the ridge weight of each standardised column `j`, and the intercept under `j` = -1."""
     model = Ridge(penalty).fit(_standardised(spark, data_dir))
-    weights = np.append(model.intercept, model.weights)
-    return local_table(spark, "j int, weight double", np.arange(len(weights)) - 1, weights)
+    return local_rows(spark, "j int, weight double", enumerate([model.intercept, *model.weights], -1))
 
 
 def lasso_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +46,7 @@ def lasso_fit(spark: SparkSession, data_dir: str) -> DataFrame:
         model = solve_lasso(summary, alpha)
         objective = lasso_objective(summary, model, alpha)
         rows += [(alpha, j, weight, objective) for j, weight in enumerate([model.intercept, *model.weights], -1)]
-    return local_table(spark, "alpha int, j int, weight double, objective double", *zip(*rows))
+    return local_rows(spark, "alpha int, j int, weight double, objective double", rows)
 
 
 def lasso_grid_search(
@@ -61,8 +59,8 @@ def lasso_grid_search(
     grid = LassoGrid(seed=seed)
     folded = checkpoint(assign_folds(labelled_measurements(spark, data_dir), folds, seed).drop("fold_size"))
     scores = regression_scores(per_fold(folded, grid.predict_fold), ["candidate", "fold"])
-    columns = range(len(grid.candidates)), *zip(*grid.candidates)
-    candidates = local_table(spark, "candidate int, alpha double, n_neighbors int, n_clusters int", *columns)
+    numbered = ((number, *values) for number, values in enumerate(grid.candidates))
+    candidates = local_rows(spark, "candidate int, alpha double, n_neighbors int, n_clusters int", numbered)
     results = search_results(candidates, scores, "r2")
     publish(results.where("is_best"), output_dir, "best_parameters")
     return results

@@ -12,16 +12,14 @@ from cardiomill.functions.beats import engzee_peaks
 from cardiomill.functions.rhythm import SAMPLE_RATE
 from cardiomill.operators import recordings
 from cardiomill.operators.feature_vectors import beat_features
-from cardiomill.operators.recordings import MIN_SPECTRUM_SAMPLES
 from cardiomill.runtime import spread
 from cardiomill.sources.tables import read_table
 
 EXAMPLE_POSITIONS = range(1000, 7000, 10)
 
 
-def _raw(spark: SparkSession, data_dir: str, min_samples: int = 0) -> DataFrame:
-    raw = recordings.stripped(spread(read_table(spark, data_dir, "ecg_recordings")))
-    return raw.where(f"n_samples >= {min_samples}") if min_samples else raw
+def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recordings.stripped(spread(read_table(spark, data_dir, "ecg_recordings")))
 
 
 def _detected(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +45,9 @@ def ecg_class_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ecg_condition(spark: SparkSession, data_dir: str) -> DataFrame:
+def ecg_condition(spark: SparkSession, data_dir: str, band: tuple[float, float] = recordings.PASS_BAND) -> DataFrame:
     """Band-pass, trim and turn each recording upright. One that is too short or flat only gets that status."""
-    return recordings.conditioned(_raw(spark, data_dir), ["id", "n_samples", "status"])
+    return recordings.conditioned(_raw(spark, data_dir), ["id", "n_samples", "status"], band)
 
 
 def ecg_temporal_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,27 +57,27 @@ def ecg_temporal_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ecg_power_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each unfiltered recording's power density by Welch's method."""
-    return recordings.power_spectra(_raw(spark, data_dir, MIN_SPECTRUM_SAMPLES), ["id"])
+    return recordings.power_spectra(_raw(spark, data_dir), ["id"])
 
 
 def ecg_spectral_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give thirteen band powers and shape statistics of each unfiltered recording's spectrum."""
-    return recordings.spectral_statistics(_raw(spark, data_dir, MIN_SPECTRUM_SAMPLES), ["id"])
+    return recordings.spectral_statistics(_raw(spark, data_dir), ["id"])
 
 
 def ecg_wavelet_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the four coarsest bands of each unfiltered recording's Daubechies-4 transform."""
-    return recordings.wavelet_bands(_raw(spark, data_dir, 1), ["id"])
+    return recordings.wavelet_bands(_raw(spark, data_dir), ["id"])
 
 
 def ecg_entropy_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the irregularity of each whole, unfiltered recording by sample and approximate entropy."""
-    return recordings.entropies(_raw(spark, data_dir, 4), ["id"])
+    return recordings.entropies(_raw(spark, data_dir), ["id"])
 
 
 def ecg_autocorrelation(spark: SparkSession, data_dir: str, lags: int = 50) -> DataFrame:
     """Give each unfiltered recording's normalised autocorrelation at its first lags."""
-    return recordings.autocorrelations(_raw(spark, data_dir, 1), ["id"], lags)
+    return recordings.autocorrelations(_raw(spark, data_dir), ["id"], lags)
 
 
 def ecg_r_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +87,19 @@ def ecg_r_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ecg_engzee_beats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the heartbeats of each unfiltered recording with the Engelse-Zeelenberg detector, and cut them out."""
-    return recordings.beat_templates(recordings.with_r_peaks(_raw(spark, data_dir, 1), ["id", "signal"], engzee_peaks))
+    return recordings.beat_templates(recordings.with_r_peaks(_raw(spark, data_dir), ["id", "signal"], engzee_peaks))
+
+
+def ecg_engzee_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the typical beats of each unfiltered recording in which Engelse-Zeelenberg finds two peaks or more."""
+    detected = recordings.with_r_peaks(_raw(spark, data_dir), ["id", "y", "signal"], engzee_peaks)
+    typical = recordings.with_typical_beats(detected.where("size(r_peaks) >= 2"), ["id", "y", "r_peaks"])
+    return recordings.with_deviation_band(typical.where("n_beats > 0"))
+
+
+def ecg_beats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every heartbeat that Hamilton's detector finds out of its conditioned recording."""
+    return recordings.beat_templates(_detected(spark, data_dir))
 
 
 def ecg_delineate_waves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,11 +109,7 @@ def ecg_delineate_waves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ecg_representative_beats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each recording's mean, deviation and median beat, and the band of one deviation around the mean."""
-    return _typical_beats(spark, data_dir).selectExpr(
-        "*",
-        "zip_with(mean_beat, std_beat, (mean, std) -> mean - std) as band_low",
-        "zip_with(mean_beat, std_beat, (mean, std) -> mean + std) as band_high",
-    )
+    return recordings.with_deviation_band(_typical_beats(spark, data_dir))
 
 
 def ecg_beat_features(spark: SparkSession, data_dir: str) -> DataFrame:

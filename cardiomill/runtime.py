@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
 import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
+import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,9 +62,24 @@ def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     return rows if splits > slots else rows.repartition(slots)
 
 
+@contextmanager
+def _single_threaded_blas() -> Iterator[None]:
+    """Keep NumPy's OpenBLAS to one thread. Its pool busy-waits, and many small solves at once would take all cores."""
+    library = ctypes.CDLL(np.linalg._umath_linalg.__file__)
+    if not hasattr(library, "scipy_openblas_set_num_threads64_"):
+        yield
+        return
+    threads = library.scipy_openblas_get_num_threads64_()
+    library.scipy_openblas_set_num_threads64_(1)
+    try:
+        yield
+    finally:
+        library.scipy_openblas_set_num_threads64_(threads)
+
+
 def concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Submit the Spark jobs of independent fits side by side. Results keep the order of `items`."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_FITS) as pool:
+    with _single_threaded_blas(), ThreadPoolExecutor(MAX_CONCURRENT_FITS) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [result.result() for result in pending]
 

@@ -11,13 +11,11 @@ from pyspark.sql import functions as F
 from cardiomill.functions.expressions import is_finite
 from cardiomill.operators.ordering import fixed_slices, join_group_values
 from cardiomill.runtime import spread
-from cardiomill.sources.tables import MEASUREMENT_COLUMNS
 
 LINE = ["path", "line_no"]
 LINES_PER_SLICE = 1024
 PADDING = r"' \r'"
 DECIMAL = r"'^[+-]?([0-9]++[.]?[0-9]*+|[.][0-9]++)([eE][+-]?[0-9]++)?\\z'"
-FIELD_COUNTS = {"features": 1 + len(MEASUREMENT_COLUMNS), "targets": 2}
 CLASSES = (0, 1, 2, 3)
 MAX_ID = 2**53
 MAX_SAMPLE = 32767
@@ -51,12 +49,12 @@ def _with_numbers(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_tabular_lines(lines: DataFrame) -> DataFrame:
+def parse_tabular_lines(lines: DataFrame, measurements: int) -> DataFrame:
     """Lines of kind 'features' and 'targets' with their `status` and, if that is 'ok', their `id` and `cells`."""
-    width = "case kind " + " ".join(f"when '{kind}' then {count}" for kind, count in FIELD_COUNTS.items()) + " end"
+    width = f"if(kind = 'features', {1 + measurements}, 2)"
     status = f"""case when size(numbers) != {width} then 'bad_width' when id is null then 'bad_id'
                  when exists(numbers, cell -> not {is_finite('cell')}) then 'bad_value' else 'ok' end"""
-    parsed = _with_numbers(_data_lines(lines.where(F.col("kind").isin(*FIELD_COUNTS))))
+    parsed = _with_numbers(_data_lines(lines.where("kind in ('features', 'targets')")))
     return parsed.withColumn("status", F.expr(status)).selectExpr(
         *LINE,
         "kind",

@@ -6,10 +6,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-MEASUREMENT_COLUMNS = tuple(f"x{j}" for j in range(240))
-
 SCHEMAS = {
-    "tabular_features": "id bigint, split string, " + ", ".join(f"{name} double" for name in MEASUREMENT_COLUMNS),
+    "tabular_features": "id bigint, split string",
     "tabular_targets": "id bigint, y double",
     "ecg_recordings": "id bigint, split string, y int, samples array<smallint>, received_at timestamp_ntz",
     "ecg_features": "id bigint, split string, y int, features array<float>",
@@ -34,6 +32,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`tabular_features` with its measurements `x0`, `x1` … as doubles, in that order. The files say how many."""
+    path = f"{data_dir}/tabular_features.parquet"
+    width = sum(bool(re.fullmatch(r"x\d+", name)) for name in spark.read.parquet(path).columns)
+    schema = ", ".join([SCHEMAS["tabular_features"], *(f"x{j} double" for j in range(width))])
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_footage(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The frames and the videos that they belong to."""
     return read_table(spark, data_dir, "video_frames"), read_table(spark, data_dir, "videos")

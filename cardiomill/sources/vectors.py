@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardiomill.functions.expressions import is_finite
 from cardiomill.operators.columns import assemble, conform
 from cardiomill.runtime import checkpoint
-from cardiomill.sources.tables import MEASUREMENT_COLUMNS, read_table
+from cardiomill.sources.tables import read_measurements, read_table
 
 TRAIN = "split = 'train'"
 TEST = "split = 'test'"
@@ -17,7 +17,8 @@ WELL_FORMED = f"size(features) = {ECG_FEATURE_COUNT}"
 
 def measurements(spark: SparkSession, data_dir: str, condition: str = "true") -> DataFrame:
     """`id`, `split` and `features` of the regression rows that meet a SQL condition."""
-    return assemble(read_table(spark, data_dir, "tabular_features").where(condition), MEASUREMENT_COLUMNS)
+    table = read_measurements(spark, data_dir)
+    return assemble(table.where(condition), [name for name in table.columns if name not in ("id", "split")])
 
 
 def targets(spark: SparkSession, data_dir: str) -> DataFrame:

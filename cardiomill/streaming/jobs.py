@@ -9,9 +9,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardiomill.ml.networks import load_networks
+from cardiomill.ml.networks import saved_models
 from cardiomill.operators.feature_vectors import FEATURE_NAMES
-from cardiomill.operators.frames import FRAME, unusable_frames, usable_frames
+from cardiomill.operators.frames import FRAME, unusable_frames
 from cardiomill.plans.feature_store import FeatureStore
 from cardiomill.plans.segmentation import mask_store, store_new_masks
 from cardiomill.runtime import output_folder
@@ -55,13 +55,13 @@ def stream_frame_segmentation(
 ) -> DataFrame:
     """Segment frames as they arrive, each once, into the table `masks`. Unusable frames go to `set_aside`."""
     folder = output_folder(spark, output_dir)
-    networks = load_networks(read_table(spark, data_dir, "saved_networks"), "locator", "segmenter")
+    networks = saved_models(spark, data_dir)
     masks, set_aside = mask_store(spark, folder), StoredTable(spark, f"{folder}/set_aside", FRAME)
 
     def segment(frames: DataFrame) -> None:
         videos = read_table(spark, data_dir, "videos")
         set_aside.upsert(unusable_frames(frames, videos))
-        store_new_masks(usable_frames(frames, videos), masks, *networks)
+        store_new_masks(frames, videos, networks, masks)
 
     consume(stream_table(spark, data_dir, "video_frames"), segment, f"{folder}/progress/video_frames", interval)
     return masks.read().select(*FRAME, "set_pixels", "mask_md5")

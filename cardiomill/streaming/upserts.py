@@ -29,7 +29,8 @@ def upsert_intervals(marks: DataFrame, table: StoredTable) -> None:
         table.upsert(rr_intervals(marks))
         return
     spans = marks.groupBy(*SESSION).agg(F.expr("min(r) as first"), F.expr("max(r) as last"))
-    stored = join_group_values(fixed_slices(table.read_with_superseded().select(*BEAT), "r", SLICE_SAMPLES), spans, SESSION)
+    sliced = fixed_slices(table.lookup(marks.select(*SESSION)).select(*BEAT), "r", SLICE_SAMPLES)
+    stored = join_group_values(sliced, spans, SESSION)
     closeness = "dense_rank() over (partition by session_id, r < first order by abs(r - first))"
     beside = stored.where("r < first or r > last").withColumn("closeness", F.expr(closeness)).where("closeness <= 2")
     beside = checkpoint(beside.selectExpr(*BEAT, "r < first as before"))
@@ -42,7 +43,7 @@ def upsert_loss_curve(log: DataFrame, batches: StoredTable, curve: StoredTable)
     """Settle which loss counts for each batch of the epochs that the new rows touch, and update those epochs."""
     contenders = latest_batch_losses(log)
     if batches.exists():
-        stored = batches.read_with_superseded().join(contenders.select(*EPOCH).distinct(), EPOCH, "left_semi")
+        stored = batches.lookup(log.select(*EPOCH))
         contenders = latest_batch_losses(contenders.unionByName(stored))
     counted = checkpoint(contenders)
     batches.upsert(counted)

@@ -137,8 +137,9 @@ def footage():
     def video(name, h, w, **columns):
         return {"name": name, "split": "train", "h": h, "w": w, "labelled": [1], **columns}
 
+    upright = patch(20, 30, slice(5, 9), 7)
     videos = [
-        video("plain", 20, 30, dataset="amateur", labelled=[4, None, 1, 1, 99, 2, 3], box=patch(20, 30, slice(5, 9), 7)),
+        video("plain", 20, 30, dataset="amateur", labelled=[4, None, 1, 1, 99, 2, 3], box=upright),
         video('a,"b" ', 9, 7, dataset="Amateur", box=patch(9, 7, [0, 2, 4], [4, 0, 2], 255)),
         video("corner", 300, 310, box=patch(300, 310, slice(290, 300), slice(0, 4))),
         video("vanishing box", 2, 600, box=patch(2, 600, 0, 1)),

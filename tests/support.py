@@ -15,8 +15,9 @@ from cardiomill.functions.arrow import to_arrow
 from cardiomill.operators.columns import with_features
 from cardiomill.plans.sql import statement
 from cardiomill.sources.store import StoredTable
-from cardiomill.sources.tables import MEASUREMENT_COLUMNS, SCHEMAS
+from cardiomill.sources.tables import SCHEMAS
 
+MEASUREMENT_COLUMNS = [f"x{j}" for j in range(240)]
 NOON = datetime(2024, 1, 1, 12)
 
 
@@ -25,7 +26,8 @@ def add_file(data_dir, table, rows):
     folder = Path(data_dir) / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     stamped = [{"received_at": NOON, "logged_at": NOON} | row for row in rows]
-    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
+    measured = [f"{name} double" for name in MEASUREMENT_COLUMNS if table == "tabular_features"]
+    schema = to_arrow_schema(StructType.fromDDL(", ".join([SCHEMAS[table], *measured])))
     pq.write_table(pa.Table.from_pylist(stamped, schema), folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
     return str(data_dir)
 
@@ -41,12 +43,32 @@ def measurement_rows(x, split="train", first_id=0):
 def load_measurements(data_dir):
     """Ids, a mask of training rows, cells with NaN for gaps, and targets with NaN for none, all in id order."""
     table = pq.read_table(f"{data_dir}/tabular_features.parquet").sort_by("id").to_pandas()
-    x = table[list(MEASUREMENT_COLUMNS)].to_numpy(float)
+    x = table[MEASUREMENT_COLUMNS].to_numpy(float)
     known = {row["id"]: row["y"] for row in input_rows(data_dir, "tabular_targets")}
     y, train = np.array([known.get(key) for key in table.id], float), (table.split == "train").to_numpy()
     return table.id.to_numpy(), train, np.where(np.isfinite(x), x, np.nan), np.where(np.isfinite(y) & train, y, np.nan)
 
 
+def load_labelled_ecg_vectors(data_dir):
+    """Ids, classes and cells of the well-formed, labelled training vectors, in id order."""
+    rows = [row for row in input_rows(data_dir, "ecg_features") if row["split"] == "train" and row["y"] is not None]
+    rows = sorted((row for row in rows if len(row["features"] or []) == 665), key=lambda row: row["id"])
+    return (np.array([row[name] for row in rows], float) for name in ("id", "y", "features"))
+
+
+def standardised(x, fitted):
+    """Gaps at the mean of the fitted rows, then standardised by them, with constant columns at 0."""
+    cells = np.ma.masked_invalid(x[fitted])
+    centred = np.nan_to_num(x - cells.mean(axis=0).filled(0))
+    return centred / np.where(cells.ptp(axis=0).filled(0) > 0, centred[fitted].std(axis=0), np.inf)
+
+
+def principal_coordinates(x, fitted):
+    centred = x - x[fitted].mean(axis=0)
+    axes = np.linalg.svd(centred[fitted], full_matrices=False).Vh[:2]
+    return centred @ np.array([axis * np.sign(axis[abs(axis).argmax()]) for axis in axes]).T
+
+
 def vectors(spark, x, partitions=3, **columns):
     """A matrix as rows of `id`, `features` and further columns."""
     named = {"id": np.arange(len(x)), "features": np.asarray(x, float)} | columns
@@ -93,7 +115,7 @@ def assert_rows(frame, expected, keys, tolerance=1e-9):
     actual, expected = (sorted(rows, key=lambda row: [row[key] for key in keys]) for rows in (rows_of(frame), expected))
     assert [[row[key] for key in keys] for row in actual] == [[row[key] for key in keys] for row in expected]
     for got, wanted in zip(actual, expected):
-        wrong = {name: (got[name], value) for name, value in wanted.items() if not is_close(got[name], value, tolerance)}
+        wrong = {name: (got[name], v) for name, v in wanted.items() if not is_close(got[name], v, tolerance)}
         assert not wrong, ([got[key] for key in keys], wrong)
 
 

@@ -11,20 +11,19 @@ from cardiomill.ml.linear import Lasso
 from cardiomill.ml.polynomial import StandardTerms, TermLasso, TermPca, expand_terms
 from cardiomill.plans import evaluation, linear_models, preparation, selection
 from cardiomill.sources.vectors import TEST, measurements
-from tests.support import assert_rows, column, input_rows, load_measurements, r_squared, rows_of, stored, vectors
-
-
-def standardised(x, fitted):
-    """Gaps at the mean of the fitted rows, then standardised by them, with constant columns at 0."""
-    cells = np.ma.masked_invalid(x[fitted])
-    centred = np.nan_to_num(x - cells.mean(axis=0).filled(0))
-    return centred / np.where(cells.ptp(axis=0).filled(0) > 0, centred[fitted].std(axis=0), np.inf)
-
-
-def principal_coordinates(x, fitted):
-    centred = x - x[fitted].mean(axis=0)
-    axes = np.linalg.svd(centred[fitted], full_matrices=False).Vh[:2]
-    return centred @ np.array([axis * np.sign(axis[abs(axis).argmax()]) for axis in axes]).T
+from tests.support import (
+    assert_rows,
+    column,
+    input_rows,
+    load_labelled_ecg_vectors,
+    load_measurements,
+    principal_coordinates,
+    r_squared,
+    rows_of,
+    standardised,
+    stored,
+    vectors,
+)
 
 
 def ridge(x, y):
@@ -151,9 +150,8 @@ def test_f_tail_against_its_closed_forms(score, within):
 
 
 def test_significance_filter(spark, small, tmp_path):
-    rows = sorted(input_rows(small, "ecg_features"), key=lambda row: row["id"])
-    rows = [row for row in rows if row["split"] == "train" and row["y"] is not None and len(row["features"] or []) == 665]
-    x, y = np.ma.masked_invalid(np.array([row["features"] for row in rows], float)), np.array([row["y"] for row in rows])
+    _, y, x = load_labelled_ecg_vectors(small)
+    x = np.ma.masked_invalid(x)
     filled = x.filled(np.nan)
     for i, j in np.argwhere(x.mask):
         nearest = x[((x - x[i]) ** 2).mean(axis=1).argsort(kind="stable"), j].compressed()[:5]
@@ -167,4 +165,5 @@ def test_significance_filter(spark, small, tmp_path):
     ]
     assert_rows(selection.anova_pvalue_filter(spark, small, str(tmp_path)), expected, ["j"])
     kept = filled[:, stored(spark, tmp_path, "reduced_columns").toPandas().sort_values("position").j]
-    np.testing.assert_allclose(column(stored(spark, tmp_path, "reduced")), (kept - kept.mean(0)) / kept.std(0), atol=1e-9)
+    written = column(stored(spark, tmp_path, "reduced"))
+    np.testing.assert_allclose(written, (kept - kept.mean(axis=0)) / kept.std(axis=0), atol=1e-9)

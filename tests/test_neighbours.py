@@ -5,7 +5,7 @@ from cardiomill.ml.imputation import KnnImputer
 from cardiomill.operators.neighbours import bucket_neighbours, exact_neighbours
 from cardiomill.plans.preparation import knn_impute_approx
 from cardiomill.plans.sampling import adasyn_oversample
-from tests.support import column, input_rows, load_measurements, rows_of, stored, vectors
+from tests.support import column, load_labelled_ecg_vectors, load_measurements, rows_of, stored, vectors
 
 
 def distances_to(row, donors):
@@ -75,9 +75,7 @@ def test_approximate_donors_are_nearly_as_close_as_the_nearest(spark, small):
 
 
 def test_adasyn_follows_hardness(spark, data, tmp_path):
-    rows = sorted(input_rows(data, "ecg_features"), key=lambda row: row["id"])
-    rows = [row for row in rows if row["split"] == "train" and row["y"] is not None and len(row["features"] or []) == 665]
-    ids, y, x = (np.array([row[name] for row in rows], float) for name in ("id", "y", "features"))
+    ids, y, x = load_labelled_ecg_vectors(data)
     x = np.where(np.isfinite(x), x, np.ma.masked_invalid(x).mean(axis=0).filled(0))
     others = [order[order != i] for i, row in enumerate(x) for order in [distances_to(row, x).argsort(kind="stable")]]
     hardness = np.array([np.sum(y[near[:5]] != own) for near, own in zip(others, y)])
@@ -92,4 +90,4 @@ def test_adasyn_follows_hardness(spark, data, tmp_path):
         source, neighbour = ids.searchsorted([row["source_id"], row["neighbor_id"]])
         assert neighbour in others[source][y[others[source]] == row["y"]][:5] and 0 <= row["step"] < 1
         np.testing.assert_allclose(row["features"], x[source] + row["step"] * (x[neighbour] - x[source]), atol=1e-9)
-    assert stored(spark, tmp_path, "oversampled").count() == len(added) + len(rows) > len(rows)
+    assert stored(spark, tmp_path, "oversampled").count() == len(added) + len(ids) > len(ids)
