@@ -28,7 +28,7 @@ def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     if pa.types.is_list(column.type):
-        return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+        return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), len(column[0]))
     if _is_binary(column.type):
         packed = column.cast(pa.binary(len(column[0].as_buffer())))
         return np.ndarray((len(column), packed.type.byte_width), np.uint8, packed.buffers()[1])
@@ -63,6 +63,11 @@ def _result_column(values: Sequence, kind: pa.DataType) -> pa.Array:
     return pa.array(values, kind, from_pandas=True)
 
 
+def _retain_scratch_memory() -> None:
+    """Free one large block, after which glibc keeps freed memory instead of faulting it in again for every image."""
+    np.empty(31 << 20, np.uint8)
+
+
 def map_rows(
     rows: DataFrame, function: Callable[..., Sequence | None], inputs: Sequence[str], outputs: str, keep: Sequence[str]
 ) -> DataFrame:
@@ -78,6 +83,7 @@ def map_rows(
     nothing = [None] * len(kinds)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _retain_scratch_memory()
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_PER_RESULT_BATCH):
                 part = batch.slice(start, ROWS_PER_RESULT_BATCH)
@@ -133,6 +139,7 @@ def reduce_partitions(
     ship_package(rows.sparkSession)
 
     def fold_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _retain_scratch_memory()
         return _merged(summarise([*map(to_numpy, batch.columns)] for batch in batches if batch.num_rows), merge)
 
     def fold_results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,6 +167,7 @@ def fit_in_tasks(rows: DataFrame, tasks: int, fit: Callable[..., Any]) -> dict[i
     ship_package(rows.sparkSession)
 
     def fit_group(group: pa.Table) -> pa.Table:
+        _retain_scratch_memory()
         task = group["task"][0].as_py()
         result = fit(task, *map(to_numpy, group.drop_columns("task").columns))
         return pa.Table.from_batches([_pickled((task, result))])

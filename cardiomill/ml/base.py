@@ -21,6 +21,11 @@ from cardiomill.sources.store import live_versions, new_version
 NO_FOLD = -1
 
 
+class NoTrainingRows(ValueError):
+    def __init__(self):
+        super().__init__("there are no training rows to fit on")
+
+
 class Learner(Estimator):
     """An estimator whose settings are dataclass fields."""
 

@@ -56,7 +56,8 @@ class Shards:
         """The averaged state after each epoch, and its mean batch loss. `columns` are SQL, and may use `epoch`."""
         states, losses = [], []
         for epoch in range(1, epochs + 1):
-            numbered = self.rows.selectExpr("*", f"{epoch} as epoch")
+            # As text the number stays out of the generated code, which is then compiled once for all epochs.
+            numbered = self.rows.selectExpr("*", f"'{epoch}' as epoch")
             drawn = numbered.selectExpr(uniform(self.seed, "epoch", *self.keys), *columns)
             state, loss = self._run_epoch(drawn, state, gradient, rate)
             states.append(state)

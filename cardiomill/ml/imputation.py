@@ -99,8 +99,8 @@ class KnnImputer(Learner):
     """Fills a gap with the mean of its column over the k nearest training rows that have that column.
 
     The exact search compares every row with every training row. With `approximate`, a row meets only the training
-    rows of its `probes` closest buckets, of at most about `bucket_rows` each, so the work grows linearly. A table so
-    small that this would cover it is searched exactly.
+    rows of its closest buckets, of at most about `bucket_rows` each. It visits `probes` of them, and in large tables
+    one for every doubling, so the work grows as n log n. A table that the probes would cover is searched exactly.
     """
 
     k: int = 5
@@ -117,4 +117,5 @@ class KnnImputer(Learner):
             return KnnImputerModel(self.k, donors, stats, None, self.probes)
         levels = math.ceil(math.log2(n_donors / self.bucket_rows))
         buckets = Buckets.fit(donors, stats.mean, levels, n_donors, self.seed)
-        return KnnImputerModel(self.k, checkpoint(buckets.assign(donors, 1)), stats, buckets, self.probes)
+        probes = max(self.probes, levels - 1)
+        return KnnImputerModel(self.k, checkpoint(buckets.assign(donors, 1)), stats, buckets, probes)

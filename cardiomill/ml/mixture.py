@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from cardiomill.functions.arrow import matrix_column, reduce_batches
 from cardiomill.ml.base import Fitted, Learner
 from cardiomill.ml.sampling import fit_on_samples
+from cardiomill.operators.columns import width_of
 
 START_SAMPLE_ROWS = 4096
 VARIANCE_FLOOR = 1e-6
@@ -116,8 +117,12 @@ class GaussianMixtureModel(Fitted):
 
 @dataclass(eq=False)
 class GaussianMixture(Learner):
+    """Fits by maximum likelihood. Without any rows the model is the standard normal distribution."""
+
     components: int = 2
     seed: int = 42
 
     def _fit(self, rows: DataFrame) -> GaussianMixtureModel:
-        return GaussianMixtureModel(*fit_mixtures(rows, [(slice(None), self.components)], self.seed, rows.count()))
+        if not (count := rows.count()):
+            return GaussianMixtureModel(Mixture.of(np.eye(width_of(rows) + 1)[None]))
+        return GaussianMixtureModel(*fit_mixtures(rows, [(slice(None), self.components)], self.seed, count))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cardiomill.functions.arrow import fit_in_tasks
 from cardiomill.functions.expressions import uniform
+from cardiomill.ml.base import NoTrainingRows
 
 
 def fit_on_samples(
@@ -43,5 +44,5 @@ def fit_on_samples(
 
     fitted = fit_in_tasks(drawn, samples, fit_lowest)
     if len(fitted) < samples:
-        raise ValueError("there are no training rows to fit on")
+        raise NoTrainingRows
     return [fitted[task] for task in range(samples)]

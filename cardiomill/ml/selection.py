@@ -43,6 +43,14 @@ class CorrelationSelection(Selection):
     first_partners: np.ndarray
 
 
+@dataclass(eq=False)
+class ConstantIfEmpty(Fitted):
+    """Gives rows one constant column if selection left none, so that a later model falls back to the usual target."""
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        return rows if width_of(rows) else with_features(rows, "array(0D)", 1)
+
+
 def regression_f(rows: DataFrame) -> DataFrame:
     """Per column `j`, the `f_score` of its correlation with `y`. Gaps count as the column's mean."""
     r2 = "try_divide(count(value) * pow(covar_pop(value, y), 2), count(*) * var_pop(value) * var_pop(y))"

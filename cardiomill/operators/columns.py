@@ -107,7 +107,8 @@ def approximate_quartiles(rows: DataFrame, rank_error: float = 0.001) -> DataFra
     """Each column's `n`, `q1`, `median` and `q3` from one pass of sketches, to within `rank_error · n` ranks."""
     # Merging sketches loosens their bound somewhat, hence the margin.
     sketch = f"percentile_approx(value, array(0.25, 0.5, 0.75), {round(4 / rank_error)}) as quartiles"
-    summary = cells(rows).groupBy("j").agg(F.expr("count(value) as n"), F.expr(sketch))
+    every_column = rows.sparkSession.range(width_of(rows), numPartitions=1).selectExpr("int(id) as j", "null as value")
+    summary = cells(rows).union(every_column).groupBy("j").agg(F.expr("count(value) as n"), F.expr(sketch))
     return summary.selectExpr("j", "n", "quartiles[0] as q1", "quartiles[1] as median", "quartiles[2] as q3")
 
 

@@ -1,8 +1,8 @@
 """Video frames: matching them with their videos, validating them, and per-frame image work.
 
-Pixels are shuffled once, by `(name, t)`, so that a long video spreads over all tasks. Only frame keys are joined by
-`name` alone, where adaptive execution splits a hot video. Joins that carry images are pinned to sort-merge, because
-images compress so well that their size on disk would invite a broadcast.
+Pixels are shuffled once, by `(name, t)`, so that a long video spreads over all tasks. Only frame keys meet the
+videos table, a slice of a video at a time. Joins that carry images are pinned to sort-merge, because images compress
+so well that their size on disk would invite a broadcast.
 """
 
 from __future__ import annotations
@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from cardiomill.functions import images
 from cardiomill.functions.arrow import map_rows
-from cardiomill.runtime import spread
+from cardiomill.operators.ordering import fixed_slices, join_group_values
+from cardiomill.runtime import checkpoint, spread
 
 FRAME = ["name", "t"]
+FRAMES_PER_SLICE = 256
 ANNOTATOR = "if(dataset <=> 'amateur', 'amateur', 'expert')"
 BOX_COLUMNS = "r1 int, r2 int, c1 int, c2 int"
 
@@ -35,11 +37,20 @@ def _status(n_bytes: str) -> str:
                when {n_bytes} != bigint(h) * w then 'bad_size' else 'ok' end"""
 
 
+def _with_videos(keys: DataFrame, videos: DataFrame) -> DataFrame:
+    """Rows about frames with their video's columns, which are null for a frame without a video."""
+    sliced = fixed_slices(keys, "t", FRAMES_PER_SLICE)
+    return join_group_values(sliced, videos.hint("merge"), ["name"], "left").drop("slice")
+
+
+def _distinct(frames: DataFrame) -> DataFrame:
+    return frames.select(*FRAME, "pixels", "label").dropDuplicates(FRAME).hint("merge")
+
+
 def checked_frames(frames: DataFrame, videos: DataFrame) -> DataFrame:
     """Each frame once, with its video's columns, the number of its `copies` and its `status`."""
-    keys = frames.groupBy(*FRAME).agg(F.expr("count(*) as copies")).join(videos.hint("merge"), "name", "left")
-    distinct = frames.select(*FRAME, "pixels", "label").dropDuplicates(FRAME)
-    return distinct.join(keys.hint("merge"), FRAME).withColumn("status", F.expr(_status("length(pixels)")))
+    keys = _with_videos(frames.groupBy(*FRAME).agg(F.expr("count(*) as copies")), videos)
+    return _distinct(frames).join(keys, FRAME).withColumn("status", F.expr(_status("length(pixels)")))
 
 
 def usable_frames(frames: DataFrame, videos: DataFrame) -> DataFrame:
@@ -47,11 +58,15 @@ def usable_frames(frames: DataFrame, videos: DataFrame) -> DataFrame:
     return spread(checked_frames(frames, videos).where(fits("pixels")), frames)
 
 
-def unusable_frames(frames: DataFrame, videos: DataFrame) -> DataFrame:
-    """`name`, `t`, `split` and `reason` of the other frames, found without shuffling any pixels."""
+def frame_statuses(frames: DataFrame, videos: DataFrame) -> DataFrame:
+    """`name`, `t`, `split` and `status` of each frame, found without shuffling any pixels."""
     sizes = frames.selectExpr(*FRAME, "length(pixels) as n_bytes").distinct()
-    rated = sizes.join(videos.select("name", "split", "h", "w"), "name", "left")
-    return rated.selectExpr(*FRAME, "split", f"{_status('n_bytes')} as reason").where("reason != 'ok'")
+    sized = _with_videos(sizes, videos.select("name", "split", "h", "w"))
+    return sized.selectExpr(*FRAME, "split", f"{_status('n_bytes')} as status")
+
+
+def unusable_frames(frames: DataFrame, videos: DataFrame) -> DataFrame:
+    return frame_statuses(frames, videos).where("status != 'ok'").withColumnRenamed("status", "reason")
 
 
 def with_content_checks(checked: DataFrame) -> DataFrame:
@@ -87,12 +102,16 @@ def catalog(frames: DataFrame, videos: DataFrame) -> DataFrame:
 
 
 def first_frames(frames: DataFrame, videos: DataFrame, count: int) -> DataFrame:
-    """Each video's first `count` usable frames with their rank `pos`. Tasks pick their own first before any shuffle."""
-    # Ranking within each byte length needs no video, and the frames of the right length are ranked among themselves.
-    place = F.expr("dense_rank() over (partition by name, length(pixels) order by t)")
-    leading = frames.select(*FRAME, "pixels").withColumn("place", place).where(f"place <= {count}")
-    usable = leading.join(videos.select("name", "h", "w").hint("merge"), "name").where(fits("pixels"))
-    return usable.dropDuplicates(FRAME).selectExpr("name", "place - 1 as pos", "t", "pixels")
+    """Each video's first `count` usable frames with their rank `pos`.
+
+    Only keys are ranked, and each task keeps its own first few before the shuffle. Pixels are then fetched with the
+    highest chosen frame number as a filter on the scan.
+    """
+    usable = frame_statuses(frames, videos).where("status = 'ok'")
+    ranked = usable.selectExpr(*FRAME, "row_number() over (partition by name order by t) as place")
+    chosen = checkpoint(ranked.where(f"place <= {count}"))
+    early = frames.where(F.col("t") <= chosen.agg(F.max("t")).first()[0])
+    return chosen.join(_distinct(early), FRAME).selectExpr("name", "place - 1 as pos", "t", "pixels")
 
 
 def labelled_entries(videos: DataFrame) -> DataFrame:
@@ -105,8 +124,7 @@ def labelled_entries(videos: DataFrame) -> DataFrame:
 
 def labelled_frames(frames: DataFrame, videos: DataFrame, how: str = "inner") -> DataFrame:
     """`labelled_entries` with the `pixels` and `label` of the frames that they name."""
-    distinct = frames.select(*FRAME, "pixels", "label").dropDuplicates(FRAME)
-    return labelled_entries(videos).join(distinct.hint("merge"), FRAME, how)
+    return labelled_entries(videos).join(_distinct(frames), FRAME, how)
 
 
 def prepared_frames(usable: DataFrame) -> DataFrame:

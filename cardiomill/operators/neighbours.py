@@ -22,6 +22,7 @@ from cardiomill.runtime import ship_package, task_slots
 BLOCK_CELLS = 1 << 22
 # Below this many comparisons a further task costs more than it saves.
 MIN_PAIRS_PER_TASK = 1 << 21
+MAX_TASKS = 100_000
 QUERIES_PER_PRODUCT = 128
 RESULT = "id bigint, j int, donors array<struct<distance: double, id: bigint, value: double>>"
 
@@ -102,7 +103,8 @@ def exact_neighbours(
     useful_tasks = min(task_slots(queries.sparkSession), n_queries * n_donors // MIN_PAIRS_PER_TASK)
     query_blocks = max(math.ceil(n_queries / block_rows), math.ceil(useful_tasks / donor_blocks), 2)
     sides = _tiled(queries, donors, query_blocks, donor_blocks)
-    found = _search(*(side.repartitionById(query_blocks * donor_blocks, "tile") for side in sides), ["tile"], k, slots)
+    tasks = min(query_blocks * donor_blocks, MAX_TASKS)
+    found = _search(*(side.repartitionById(tasks, "tile") for side in sides), ["tile"], k, slots)
     return found if donor_blocks == 1 else merge_neighbours(found, k)
 
 

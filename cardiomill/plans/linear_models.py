@@ -14,7 +14,7 @@ from cardiomill.ml.lasso_search import LassoGrid
 from cardiomill.ml.linear import Ridge, lasso_objective, solve_lasso
 from cardiomill.ml.polynomial import StandardTerms, TermLasso, TermPca
 from cardiomill.ml.scaling import StandardScaler
-from cardiomill.ml.selection import BestColumns, regression_f
+from cardiomill.ml.selection import BestColumns, ConstantIfEmpty, regression_f
 from cardiomill.ml.validation import per_fold, search_results
 from cardiomill.operators.columns import moments
 from cardiomill.operators.metrics import regression_scores
@@ -93,7 +93,8 @@ def polynomial_lasso_holdout(
 
 def fit_scoring_model(spark: SparkSession, data_dir: str, output_dir: str) -> None:
     """Fit filling and scaling, column selection and a ridge model on the labelled rows, and save them as `model`."""
-    pipeline = Pipeline(stages=[StandardScaler(fill=True), BestColumns(regression_f, BEST_MEASUREMENTS), Ridge()])
+    selection = [BestColumns(regression_f, BEST_MEASUREMENTS), ConstantIfEmpty()]
+    pipeline = Pipeline(stages=[StandardScaler(fill=True), *selection, Ridge()])
     save_pipeline(spark, pipeline.fit(labelled_measurements(spark, data_dir)), f"{output_dir}/model")
 
 
