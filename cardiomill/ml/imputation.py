@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from cardiomill.functions.expressions import array_literal, array_mean, bind
 from cardiomill.ml.base import Fitted, Learner
 from cardiomill.ml.buckets import Buckets
-from cardiomill.operators.columns import ColumnStats, column_stats, with_features
-from cardiomill.operators.neighbours import bucket_neighbours, exact_neighbours, without_surplus_copies
+from cardiomill.operators.columns import ColumnStats, column_stats, gap_positions, with_features
+from cardiomill.operators.neighbours import bucket_neighbours, exact_neighbours, missing_cells, without_surplus_copies
 from cardiomill.runtime import checkpoint
 
 
@@ -29,17 +30,17 @@ class KnnImputerModel(Fitted):
 
     def neighbours(self, rows: DataFrame) -> DataFrame:
         """The `donors` of the missing cells `(id, j)`, nearest first."""
-        queries = rows.select("id", "features").where("exists(features, cell -> cell is null)")
+        queries = rows.select("id", "features").where(f"size({self._fillable_gaps()}) > 0")
+        slots = partial(missing_cells, fillable=self.stats.count > 0)
         if self.buckets is None:
-            return exact_neighbours(queries, self.donors, self.k)
-        found = checkpoint(bucket_neighbours(self.buckets.assign(queries, self.probes), self.donors, self.k))
+            return exact_neighbours(queries, self.donors, self.k, slots)
+        found = checkpoint(bucket_neighbours(self.buckets.assign(queries, self.probes), self.donors, self.k, slots))
         return self._completed(found, queries)
 
     def filled_cells(self, rows: DataFrame, neighbours: DataFrame) -> DataFrame:
         """One row per missing cell `(id, j)` with the ascending ids of its `donors` and the `value` they give it."""
-        gaps = "filter(transform(features, (cell, j) -> if(cell is null, j, null)), j -> j is not null)"
         return (
-            rows.selectExpr("id", f"explode({gaps}) as j")
+            rows.selectExpr("id", f"explode({gap_positions()}) as j")
             .join(neighbours.hint("merge"), ["id", "j"], "left")
             .selectExpr(
                 "id",
@@ -68,6 +69,9 @@ class KnnImputerModel(Fitted):
         """The completed rows, checkpointed so that later stages do not repeat the search."""
         return checkpoint(self.fill(rows, self.neighbours(rows), self.k))
 
+    def _fillable_gaps(self) -> str:
+        return gap_positions(f"{array_literal(self.stats.count, 'bigint')}[j] > 0")
+
     @staticmethod
     def _donated(k: int) -> str:
         """The donors' mean, kept within their range so that rounding cannot make a constant column vary."""
@@ -78,11 +82,10 @@ class KnnImputerModel(Fitted):
         """Search exactly for the few cells whose buckets held too few donors, among the donors that can help them."""
         possible = array_literal(np.minimum(self.stats.count, self.k), "int")
         served = found.where(f"size(donors) >= {possible}[j]").groupBy("id").agg(F.expr("collect_list(j) as served"))
-        gaps = f"array_compact(transform(features, (cell, j) -> if(cell is null and {possible}[j] > 0, j, null)))"
         short = checkpoint(
             queries.where("exists(features, cell -> cell is not null)")
             .join(served.hint("merge"), "id", "left")
-            .selectExpr("id", "features", f"array_except({gaps}, coalesce(served, array())) as lacking")
+            .selectExpr("id", "features", f"array_except({self._fillable_gaps()}, nvl(served, array())) as lacking")
             .where("size(lacking) > 0")
         )
         short_cells = short.selectExpr("id", "explode(lacking) as j")

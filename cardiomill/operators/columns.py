@@ -46,6 +46,11 @@ def cells(rows: DataFrame, *keep: str) -> DataFrame:
     return rows.selectExpr(*keep, "posexplode_outer(features) as (j, value)").where("j is not null")
 
 
+def gap_positions(condition: str = "true") -> str:
+    """SQL for the column numbers `j` at which a row's cell is missing and the condition holds."""
+    return f"array_compact(transform(features, (cell, j) -> if(cell is null and {condition}, j, null)))"
+
+
 def by_column(per_column: DataFrame, width: int) -> list[np.ndarray]:
     """Fetch a table with one row per `j` as one vector per other column, with NaN for what is null or absent."""
     table = per_column.toArrow()
@@ -78,9 +83,9 @@ def column_stats(rows: DataFrame) -> ColumnStats:
 
 def missing_counts(rows: DataFrame, key: str) -> DataFrame:
     """How many cells and rows have gaps, per value of `key` and column `j`, and under `j` = -1 for all columns."""
-    gaps = "filter(transform(features, (cell, j) -> if(cell is null, j, null)), j -> j is not null)"
+    width = width_of(rows)
     return (
-        rows.selectExpr(key, f"concat(array(-1), {gaps}) as gaps")
+        rows.selectExpr(key, f"concat(array(-1), {gap_positions()}) as gaps")
         .selectExpr(key, "size(gaps) - 1 as in_row", "explode_outer(gaps) as j")
         .groupBy(key, "j")
         .agg(
@@ -90,12 +95,12 @@ def missing_counts(rows: DataFrame, key: str) -> DataFrame:
         )
         .groupBy(key)
         .agg(F.expr("map_from_entries(collect_list((j, struct(n_rows, n_missing, n_rows_missing)))) as counts"))
-        .selectExpr(key, "counts", f"explode(sequence(-1, {width_of(rows) - 1})) as j")
+        .selectExpr(key, "counts", f"explode(sequence(-1, {width - 1})) as j")
         .selectExpr(
             key,
             "j",
             "counts[-1].n_rows as n_rows",
-            f"counts[-1].n_rows * if(j < 0, {width_of(rows)}, 1) as n_cells",
+            f"counts[-1].n_rows * if(j < 0, {width}, 1) as n_cells",
             "coalesce(counts[j].n_missing, 0) as n_missing",
             "coalesce(counts[j].n_rows_missing, 0) as n_rows_missing",
         )

@@ -2,6 +2,10 @@
 
 Both sides are cut into blocks of bounded size, and each task compares one block of queries with one block of donors
 by matrix products. Only the k best donors leave a task, so no table of pairs ever exists.
+
+Distance is the root mean squared difference over the columns that both rows have; rows that share none are not
+neighbours. A result has, per query `id` and wanted slot `j`, its `donors` in order of distance and then id. A slot
+that nobody can fill has an empty list or no row.
 """
 
 from __future__ import annotations
@@ -11,18 +15,23 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardiomill.functions.arrow import to_numpy
+from cardiomill.functions.arrow import matrix_column, to_numpy
 from cardiomill.functions.distances import DonorBlock
-from cardiomill.operators.columns import width_of
-from cardiomill.runtime import ship_package, task_slots
+from cardiomill.operators.columns import column_stats, width_of
+from cardiomill.runtime import checkpoint, fits_broadcast, ship_package, task_slots
 
 BLOCK_CELLS = 1 << 22
 # Below this many comparisons a further task costs more than it saves.
 MIN_PAIRS_PER_TASK = 1 << 21
 MAX_TASKS = 100_000
+MAX_RANGES = 100_000
+RANGES_PER_BLOCK = 4
+# Ruling donors out by one column pays only if that holds much of the variance and the donors fill several blocks.
+DOMINANT_SHARE = 0.3
+MAX_UNPRUNED_BLOCKS = 4
 QUERIES_PER_PRODUCT = 128
 RESULT = "id bigint, j int, donors array<struct<distance: double, id: bigint, value: double>>"
 
@@ -31,9 +40,9 @@ RESULT = "id bigint, j int, donors array<struct<distance: double, id: bigint, va
 Slots = Callable[[pa.Table, pa.Table], tuple[np.ndarray, np.ndarray]]
 
 
-def missing_cells(queries: pa.Table, donors: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The slots of imputation: a query wants the columns that it lacks, from donors that have them."""
-    return np.isnan(to_numpy(queries["features"])), to_numpy(donors["features"])
+def missing_cells(queries: pa.Table, donors: pa.Table, fillable: np.ndarray | bool = True) -> tuple[np.ndarray, ...]:
+    """The slots of imputation: a query wants the fillable columns that it lacks, from donors that have them."""
+    return np.isnan(to_numpy(queries["features"])) & fillable, to_numpy(donors["features"])
 
 
 def without_surplus_copies(donors: DataFrame, k: int) -> DataFrame:
@@ -43,6 +52,105 @@ def without_surplus_copies(donors: DataFrame, k: int) -> DataFrame:
     return donors.withColumn("copy", copy).where(f"copy <= {k}").drop("copy")
 
 
+def exact_neighbours(
+    queries: DataFrame, donors: DataFrame, k: int, slots: Slots = missing_cells, block_cells: int = BLOCK_CELLS
+) -> DataFrame:
+    """The truly nearest k donors.
+
+    Unscaled vectors often have one column that outweighs the rest, and then most donors are ruled out unseen.
+    Otherwise no bound can rule any out, and the work grows with the product of both sizes.
+    """
+    n_donors, block_rows = donors.count(), _block_rows(donors, block_cells)
+    donor_blocks = max(math.ceil(n_donors / block_rows), 1)
+    if donor_blocks > MAX_UNPRUNED_BLOCKS:
+        variance = column_stats(donors).variance
+        if variance.max() > DOMINANT_SHARE * variance.sum():
+            ranges = min(donor_blocks * RANGES_PER_BLOCK, MAX_RANGES)
+            return _along_column(queries, donors, k, slots, block_cells, variance.argmax(), ranges)
+
+    n_queries, cores = queries.count(), task_slots(queries.sparkSession)
+    fewest = max(math.ceil(n_queries / block_rows), 2)
+    whole_waves = math.ceil(fewest * donor_blocks / cores) * cores
+    query_blocks = max(fewest, min(whole_waves, n_queries * n_donors // MIN_PAIRS_PER_TASK) // donor_blocks)
+    tasks = min(query_blocks * donor_blocks, MAX_TASKS)
+    sides = (side.repartitionById(tasks, "tile") for side in _tiled(queries, donors, query_blocks, donor_blocks))
+    found = _search(*sides, ["tile"], k, slots)
+    return found if donor_blocks == 1 else _merge(found, k)
+
+
+def bucket_neighbours(
+    queries: DataFrame, donors: DataFrame, k: int, slots: Slots = missing_cells, block_cells: int = BLOCK_CELLS
+) -> DataFrame:
+    """The nearest k among the donors of the `bucket`s in which a query has a row. Crowded buckets are cut up."""
+    block_rows = _block_rows(donors, block_cells)
+    members = queries.selectExpr("bucket", "true as asks").unionByName(donors.selectExpr("bucket", "false as asks"))
+    crowded = checkpoint(
+        members.groupBy("bucket")
+        .agg(
+            F.expr(f"count_if(asks) div {block_rows} + 1 as query_blocks"),
+            F.expr(f"count_if(not asks) div {block_rows} + 1 as donor_blocks"),
+        )
+        .where("query_blocks > 1 or donor_blocks > 1")
+    )
+    if fits_broadcast(crowded):
+        crowded = F.broadcast(crowded)
+    sides = (side.join(crowded, "bucket", "left") for side in (queries, donors))
+    sides = _tiled(*sides, "coalesce(query_blocks, 1)", "coalesce(donor_blocks, 1)")
+    return _merge(_search(*sides, ["bucket", "tile"], k, slots), k)
+
+
+def _along_column(
+    queries: DataFrame, donors: DataFrame, k: int, slots: Slots, block_cells: int, column: int, ranges: int
+) -> DataFrame:
+    """An exact search through buckets that are ranges of one column, with bucket -1 for rows that lack it.
+
+    A query first searches its own range. A donor that differs by more than `sqrt(width)` times the distances found
+    there, in this column alone, cannot be nearer; so the second search visits only the ranges within that reach.
+    """
+    queries, donors = (side.withColumn("level", F.expr(f"features[{column}]")) for side in (queries, donors))
+    cuts = np.unique(donors.approxQuantile("level", (np.arange(1, ranges) / ranges).tolist(), 0.2 / ranges))
+
+    def bucket_of(name: str) -> Column:
+        return matrix_column(lambda level: np.where(np.isnan(level), -1, cuts.searchsorted(level)), "bigint", name)
+
+    queries, donors = (checkpoint(side.withColumn("bucket", bucket_of("level"))) for side in (queries, donors))
+    nearby = checkpoint(bucket_neighbours(queries, donors, k, slots, block_cells))
+    farthest = f"max(coalesce(get(donors, {k - 1}).distance, double('inf')))"
+    reaches = nearby.groupBy("id").agg(F.expr(f"{farthest} * sqrt({width_of(donors) + 1}) as reach"))
+    further = (
+        queries.join(reaches, "id", "left")
+        .selectExpr("*", "coalesce(level - reach, double('-inf')) low", "coalesce(level + reach, double('inf')) high")
+        .withColumns({"first": bucket_of("low"), "last": bucket_of("high")})
+        .withColumn("bucket", F.expr("explode(array_remove(array_append(sequence(first, last), -1L), bucket))"))
+        .select(queries.columns)
+    )
+    return _merge(nearby.unionByName(bucket_neighbours(further, donors, k, slots, block_cells)), k)
+
+
+def _block_rows(rows: DataFrame, block_cells: int) -> int:
+    return max(block_cells // max(width_of(rows), 1), 1)
+
+
+def _tiled(queries: DataFrame, donors: DataFrame, query_blocks: int | str, donor_blocks: int | str) -> list[DataFrame]:
+    """Both sides with a `tile` number, each row once for every block of the other side."""
+
+    def repeated(rows: DataFrame, own: int | str, other: int | str, tile: str) -> DataFrame:
+        blocks = rows.selectExpr("*", f"pmod(xxhash64(id), {own}) own", f"explode(sequence(0, {other} - 1)) other")
+        return blocks.selectExpr(*rows.columns, f"int({tile}) as tile")
+
+    return [
+        repeated(queries, query_blocks, donor_blocks, f"own * {donor_blocks} + other"),
+        repeated(donors, donor_blocks, query_blocks, f"other * {donor_blocks} + own"),
+    ]
+
+
+def _search(queries: DataFrame, donors: DataFrame, keys: list[str], k: int, slots: Slots) -> DataFrame:
+    ship_package(queries.sparkSession)
+    # Renaming gives the donors columns of their own, also when both sides come from the same table.
+    tiles = queries.groupBy(*keys).cogroup(donors.toDF(*donors.columns).groupBy(*keys))
+    return tiles.applyInArrow(lambda left, right: _search_tile(left, right, k, slots), RESULT)
+
+
 def _search_tile(queries: pa.Table, donors: pa.Table, k: int, slots: Slots) -> pa.Table:
     if not len(queries) or not len(donors):
         return pa.table({})
@@ -63,66 +171,7 @@ def _search_tile(queries: pa.Table, donors: pa.Table, k: int, slots: Slots) -> p
     return pa.concat_tables(results)
 
 
-def _tiled(queries: DataFrame, donors: DataFrame, query_blocks: int | str, donor_blocks: int | str):
-    """Both sides with a `tile` number, each row once for every block of the other side."""
-
-    def repeated(rows: DataFrame, own: int | str, other: int | str, tile: str) -> DataFrame:
-        blocks = rows.selectExpr("*", f"pmod(xxhash64(id), {own}) own", f"explode(sequence(0, {other} - 1)) other")
-        return blocks.selectExpr(*rows.columns, f"int({tile}) as tile")
-
-    return (
-        repeated(queries, query_blocks, donor_blocks, f"own * {donor_blocks} + other"),
-        repeated(donors, donor_blocks, query_blocks, f"other * {donor_blocks} + own"),
-    )
-
-
-def _search(queries: DataFrame, donors: DataFrame, keys: list[str], k: int, slots: Slots) -> DataFrame:
-    ship_package(queries.sparkSession)
-    # Renaming gives the donors columns of their own, also when both sides come from the same table.
-    tiles = queries.groupBy(*keys).cogroup(donors.toDF(*donors.columns).groupBy(*keys))
-    return tiles.applyInArrow(lambda left, right: _search_tile(left, right, k, slots), RESULT)
-
-
-def merge_neighbours(found: DataFrame, k: int) -> DataFrame:
+def _merge(found: DataFrame, k: int) -> DataFrame:
     """Reduce several lists of donors for the same query and slot to their k nearest."""
     nearest = f"slice(sort_array(flatten(collect_list(donors))), 1, {k}) as donors"
     return found.repartition("id").groupBy("id", "j").agg(F.expr(nearest))
-
-
-def exact_neighbours(
-    queries: DataFrame, donors: DataFrame, k: int, slots: Slots = missing_cells, block_cells: int = BLOCK_CELLS
-) -> DataFrame:
-    """Per query `id` and wanted slot `j`, its k nearest `donors` in order of distance and then id.
-
-    Distance is the root mean squared difference over the columns that both rows have; rows that share none are not
-    neighbours. A slot that nobody can fill has an empty list or no row. The work grows with the product of both sizes.
-    """
-    n_queries, n_donors = queries.count(), donors.count()
-    block_rows = max(block_cells // max(width_of(donors), 1), 1)
-    donor_blocks = max(math.ceil(n_donors / block_rows), 1)
-    useful_tasks = min(task_slots(queries.sparkSession), n_queries * n_donors // MIN_PAIRS_PER_TASK)
-    query_blocks = max(math.ceil(n_queries / block_rows), math.ceil(useful_tasks / donor_blocks), 2)
-    sides = _tiled(queries, donors, query_blocks, donor_blocks)
-    tasks = min(query_blocks * donor_blocks, MAX_TASKS)
-    found = _search(*(side.repartitionById(tasks, "tile") for side in sides), ["tile"], k, slots)
-    return found if donor_blocks == 1 else merge_neighbours(found, k)
-
-
-def bucket_neighbours(queries: DataFrame, donors: DataFrame, k: int, block_cells: int = BLOCK_CELLS) -> DataFrame:
-    """Like `exact_neighbours` for missing cells, but among the donors of the `bucket`s in which a query has a row.
-
-    A bucket that is too full on either side is cut into blocks as well.
-    """
-    block_rows = max(block_cells // width_of(donors), 1)
-    members = queries.selectExpr("bucket", "true as asks").unionByName(donors.selectExpr("bucket", "false as asks"))
-    crowded = (
-        members.groupBy("bucket")
-        .agg(
-            F.expr(f"count_if(asks) div {block_rows} + 1 as query_blocks"),
-            F.expr(f"count_if(not asks) div {block_rows} + 1 as donor_blocks"),
-        )
-        .where("query_blocks > 1 or donor_blocks > 1")
-    )
-    sides = (side.join(crowded, "bucket", "left") for side in (queries, donors))
-    sides = _tiled(*sides, "coalesce(query_blocks, 1)", "coalesce(donor_blocks, 1)")
-    return merge_neighbours(_search(*sides, ["bucket", "tile"], k, missing_cells), k)

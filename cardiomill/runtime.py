@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardiomill.sources import files
 
+MAX_BROADCAST_ROWS = 500_000
 MAX_CONCURRENT_FITS = 10
 
 _setup_lock = threading.RLock()
@@ -51,6 +52,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def fits_broadcast(keys: DataFrame) -> bool:
+    """Whether a checkpointed table of narrow rows, such as keys, is counted to be small enough to broadcast."""
+    return keys.count() <= MAX_BROADCAST_ROWS
+
+
 def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 

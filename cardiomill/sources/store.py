@@ -17,13 +17,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardiomill.runtime import checkpoint, output_folder
+from cardiomill.runtime import checkpoint, fits_broadcast, output_folder
 from cardiomill.sources import files
 
 MARKER = "_COMMITTED"
 SCHEMA_FILE = "_schema.json"
 MAX_CHANGE_SETS = 16
-MAX_BROADCAST_KEYS = 500_000
 # Readers decode up to a row group at once, so tables of images get short ones.
 IMAGES_PER_ROW_GROUP = 128
 
@@ -84,9 +83,7 @@ class StoredTable:
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """At least those rows of `read_with_superseded` that match a row of `wanted`; only those, if it has few."""
         stored, keys = self.read_with_superseded(), checkpoint(wanted.distinct())
-        if keys.count() > MAX_BROADCAST_KEYS:
-            return stored
-        return stored.join(F.broadcast(keys), keys.columns, "left_semi")
+        return stored.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else stored
 
     def replace(self, rows: DataFrame) -> None:
         self._commit(rows, "whole")

@@ -43,6 +43,15 @@ def test_exact_search_equals_brute_force(spark, tied, block_rows):
     assert donor_ids(exact_neighbours(rows, rows, 5, block_cells=8 * block_rows)) == nearest_by_brute_force(tied, 5)
 
 
+@pytest.mark.parametrize("weight", [1, 30])
+def test_exact_search_with_and_without_a_dominant_column(like_a_cluster, weight):
+    random = np.random.default_rng(1)
+    x = np.round(random.normal(size=(400, 8)) * [3 * weight, 3, 3, 3, 3, 3, 3, 3])
+    x[random.random(x.shape) < 0.1] = np.nan
+    rows = vectors(like_a_cluster, x)
+    assert donor_ids(exact_neighbours(rows, rows, 5, block_cells=8 * 70)) == nearest_by_brute_force(x, 5)
+
+
 def test_a_crowded_bucket_is_cut_up_without_losing_a_neighbour(like_a_cluster, tied):
     rows = vectors(like_a_cluster, tied, bucket=np.zeros(len(tied), int))
     assert donor_ids(bucket_neighbours(rows, rows, 3, block_cells=8 * 70)) == nearest_by_brute_force(tied, 3)
