@@ -101,7 +101,7 @@ class KnnImputerModel(Fitted):
 class KnnImputer(Learner):
     """Fills a gap with the mean of its column over the k nearest training rows that have that column.
 
-    The exact search compares every row with every training row. With `approximate`, a row meets only the training
+    The exact search may have to compare all pairs of rows. With `approximate`, a row meets only the training
     rows of its closest buckets, of at most about `bucket_rows` each. It visits `probes` of them, and in large tables
     one for every doubling, so the work grows as n log n. A table that the probes would cover is searched exactly.
     """

@@ -18,16 +18,18 @@ from cardiomill.functions.expressions import array_literal, seeded_hash
 from cardiomill.runtime import checkpoint
 
 SLICES_PER_PARTITION = 4
+ROW_IDS_PER_PARTITION = 1 << 33
 
 
 def range_slices(rows: DataFrame, *order: str) -> DataFrame:
-    """Sort rows into even slices, and add a `place` that rises by one from row to row within a slice.
+    """Sort rows into even slices, and add each row's `place` within its slice, from 0.
 
     `order` lists the group's keys first, and last a column that breaks large ties. The cuts come from a sample and
     would move if they were computed again, so the result is checkpointed.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return checkpoint(ordered.withColumns({"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()}))
+    place = f"monotonically_increasing_id() % {ROW_IDS_PER_PARTITION} as place"
+    return checkpoint(ordered.selectExpr("*", "spark_partition_id() as slice", place))
 
 
 def fixed_slices(rows: DataFrame, position: str, length: int) -> DataFrame:
@@ -75,14 +77,15 @@ def with_ranks(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], wei
     )
 
 
-def with_global_ranks(sliced: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add `rank`, from 0, and the row count `n` over a whole table cut by `range_slices` or `random_slices`."""
+def with_global_ranks(sliced: DataFrame) -> DataFrame:
+    """Add `rank`, from 0, and the row count `n` of a whole table whose rows have a `place` within their slice.
+
+    The slices' sizes are fetched, so they must come from `range_slices` or `random_slices`, which make only a few
+    for each shuffle partition.
+    """
     counted = dict(sliced.groupBy("slice").count().collect())
     ends = np.cumsum([0, *(counted.get(number, 0) for number in range(max(counted, default=0) + 1))])
-    numbered = sliced.withColumn("rank", F.row_number().over(Window.partitionBy("slice").orderBy(*order)))
-    return numbered.withColumns(
-        {"rank": F.expr(f"{array_literal(ends, 'bigint')}[slice] + rank - 1"), "n": F.expr(f"{ends[-1]}L")}
-    )
+    return sliced.selectExpr("*", f"{array_literal(ends, 'bigint')}[slice] + place as rank", f"{ends[-1]}L as n")
 
 
 def quantile(value: str, probability: Fraction) -> Column:

@@ -14,7 +14,8 @@ from cardiomill.operators.ordering import random_slices, range_slices, with_glob
 
 
 def _shuffled(rows: DataFrame, seed: int) -> DataFrame:
-    return with_global_ranks(random_slices(rows, seed, "id"), ["draw", "id"])
+    place = "row_number() over (partition by slice order by draw, id) - 1 as place"
+    return with_global_ranks(random_slices(rows, seed, "id").selectExpr("*", place))
 
 
 def assign_folds(rows: DataFrame, folds: int, seed: int) -> DataFrame:
@@ -30,7 +31,7 @@ def assign_consecutive_folds(rows: DataFrame, folds: int) -> DataFrame:
     """Add an unshuffled `fold`: even runs of ids, the longer ones first."""
     size, longer = f"(n div {folds})", f"(n % {folds})"
     fold = f"if(rank < {longer} * ({size} + 1), rank div ({size} + 1), (rank - {longer}) div greatest({size}, 1))"
-    return with_global_ranks(range_slices(rows, "id"), ["id"]).selectExpr(*rows.columns, f"int({fold}) as fold")
+    return with_global_ranks(range_slices(rows, "id")).selectExpr(*rows.columns, f"int({fold}) as fold")
 
 
 def class_sizes(rows: DataFrame) -> dict[int, int]:

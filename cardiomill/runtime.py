@@ -52,6 +52,31 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class RollingCheckpoint:
+    """The state of a long iteration as a table in the shared folder, of which only the newest copy is kept.
+
+    It removes nothing but the uniquely named folders that it wrote itself.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._written: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Write the next state. What the previous call returned can no longer be read."""
+        path = f"{shared_folder(self._spark)}/state-{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        self.close()
+        self._written = path
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def close(self) -> None:
+        if self._written:
+            system, location = files.resolve(self._spark, self._written)
+            system.delete(location, True)
+            self._written = None
+
+
 def fits_broadcast(keys: DataFrame) -> bool:
     """Whether a checkpointed table of narrow rows, such as keys, is counted to be small enough to broadcast."""
     return keys.count() <= MAX_BROADCAST_ROWS

@@ -7,25 +7,26 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme spelt out, so that every machine reads it the same way."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.makeQualified(location).toUri().toString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside a folder; none if the folder is absent."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
@@ -33,12 +34,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file. An existing one is an error and stays as it is."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     with closing(system.create(location, False)) as stream:
         stream.write(content)
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes())

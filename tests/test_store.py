@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from cardiomill.__main__ import all_jobs, main
-from cardiomill.runtime import checkpoint, shared_folder
+from cardiomill.runtime import RollingCheckpoint, checkpoint, shared_folder
 from cardiomill.sources import store
 from cardiomill.sources.store import StoredTable, live_versions, publish
 from tests.support import stored
@@ -46,6 +46,18 @@ def test_checkpoints_go_to_the_shared_folder(spark):
     assert any(Path(folder.removeprefix("file:")).glob("rdd-*"))
 
 
+def test_a_rolling_checkpoint_keeps_one_copy(spark):
+    def copies():
+        return len(list(Path(shared_folder(spark).removeprefix("file:")).glob("state-*")))
+
+    storage, rows = RollingCheckpoint(spark), spark.range(3)
+    for _ in range(3):
+        rows = storage.advance(rows.selectExpr("id + 1 as id"))
+    assert sorted(rows.collect()) == [(3,), (4,), (5,)] and copies() == 1
+    storage.close()
+    assert copies() == 0
+
+
 def test_command_line(spark, tiny, tmp_path, capsys):
     main(["kfold_assign", tiny, "--output", str(tmp_path), "--set", "folds=3"])
     assert stored(spark, tmp_path, "result").select("fold").distinct().count() == 3
