@@ -19,8 +19,9 @@ from cardiomill.runtime import ship_package, task_slots
 
 # A row function can turn a few kilobytes into several images, so its results leave the worker in small batches.
 ROWS_PER_RESULT_BATCH = 128
-# The most partial results that are merged in one place.
+# How many partial results one task merges, and how many are fetched from the cluster in the end.
 MERGE_FAN_IN = 32
+MAX_FETCHED_PARTS = 8
 
 
 def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -134,7 +135,7 @@ def reduce_partitions(
     """One pass that folds a table into a model-sized value; None if there are no rows.
 
     `summarise` reads a partition's batches and yields partial results. These are merged within their task and then
-    in a tree of further stages, so that no process receives more than about `MERGE_FAN_IN` of them.
+    in a tree of further stages, so what is fetched does not grow with the table.
     """
     ship_package(rows.sparkSession)
 
@@ -147,7 +148,7 @@ def reduce_partitions(
 
     partials = rows.toDF(*(f"_{place}" for place in range(len(rows.columns)))).mapInArrow(fold_rows, "result binary")
     count = partials.rdd.getNumPartitions()
-    while count > MERGE_FAN_IN:
+    while count > MAX_FETCHED_PARTS:
         count = math.ceil(count / MERGE_FAN_IN)
         partials = partials.repartition(count).mapInArrow(fold_results, "result binary")
     results = _unpickled(partials.toArrow().to_batches())

@@ -30,7 +30,8 @@ class KnnImputerModel(Fitted):
 
     def neighbours(self, rows: DataFrame) -> DataFrame:
         """The `donors` of the missing cells `(id, j)`, nearest first."""
-        queries = rows.select("id", "features").where(f"size({self._fillable_gaps()}) > 0")
+        searchable = f"exists(features, cell -> cell is not null) and size({self._fillable_gaps()}) > 0"
+        queries = rows.select("id", "features").where(searchable)
         slots = partial(missing_cells, fillable=self.stats.count > 0)
         if self.buckets is None:
             return exact_neighbours(queries, self.donors, self.k, slots)
@@ -83,8 +84,7 @@ class KnnImputerModel(Fitted):
         possible = array_literal(np.minimum(self.stats.count, self.k), "int")
         served = found.where(f"size(donors) >= {possible}[j]").groupBy("id").agg(F.expr("collect_list(j) as served"))
         short = checkpoint(
-            queries.where("exists(features, cell -> cell is not null)")
-            .join(served.hint("merge"), "id", "left")
+            queries.join(served.hint("merge"), "id", "left")
             .selectExpr("id", "features", f"array_except({self._fillable_gaps()}, nvl(served, array())) as lacking")
             .where("size(lacking) > 0")
         )
