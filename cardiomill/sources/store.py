@@ -1,12 +1,14 @@
 """Output tables that can be replaced or upserted into while a stop at any moment leaves them readable.
 
-Each write goes to a new numbered subfolder, which counts only once its marker file exists. Nothing is overwritten
-or deleted, so retiring old versions is left to the storage's own retention rules. A table takes one writer at a time.
+Each write goes to a new subfolder `version-<number>-from-<first>-<token>`, which counts only once its marker file
+exists and then supersedes the versions from `first` on. Nothing is overwritten or deleted, so retiring superseded
+versions is left to the storage's own retention rules. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -22,33 +24,40 @@ from cardiomill.sources import files
 
 MARKER = "_COMMITTED"
 SCHEMA_FILE = "_schema.json"
-MAX_CHANGE_SETS = 16
+MAX_LIVE_VERSIONS = 16
 # Readers decode up to a row group at once, so tables of images get short ones.
 IMAGES_PER_ROW_GROUP = 128
 
 
-def _version_names(spark: SparkSession, folder: str) -> list[str]:
-    return [name for name in files.list_names(spark, folder) if name.startswith("version-")]
+def _all_versions(spark: SparkSession, folder: str) -> list[str]:
+    return [f"{folder}/{name}" for name in files.list_names(spark, folder) if name.startswith("version-")]
+
+
+def _span(path: str) -> tuple[int, int]:
+    """The first version that this one supersedes, and its own number."""
+    _, number, _, first, _ = path.rsplit("-", 4)
+    return int(first), int(number)
 
 
 @contextmanager
-def new_version(spark: SparkSession, folder: str, kind: str = "whole") -> Iterator[str]:
-    """Yield the path of the next version, `whole` or `changes`, and commit it if the block succeeds."""
-    number = max((int(name.split("-")[1]) for name in _version_names(spark, folder)), default=0) + 1
-    path = f"{folder}/version-{number:09d}-{uuid.uuid4().hex[:8]}-{kind}"
+def new_version(spark: SparkSession, folder: str, supersedes_from: int | None = 0) -> Iterator[str]:
+    """Yield the path of the next version, and commit it if the block succeeds. By default it replaces all others."""
+    number = max((_span(path)[1] for path in _all_versions(spark, folder)), default=0) + 1
+    first = number if supersedes_from is None else supersedes_from
+    path = f"{folder}/version-{number:09d}-from-{first}-{uuid.uuid4().hex[:8]}"
     yield path
     files.write_bytes(spark, f"{path}/{MARKER}", b"")
 
 
 def live_versions(spark: SparkSession, folder: str) -> list[str]:
-    """The paths of the newest committed whole version and of the committed changes after it, oldest first."""
-    paths = []
-    for name in reversed(_version_names(spark, folder)):
-        if files.exists(spark, f"{folder}/{name}/{MARKER}"):
-            paths.append(f"{folder}/{name}")
-            if name.endswith("whole"):
-                break
-    return paths[::-1]
+    """The paths of the committed versions that no later one supersedes, oldest first."""
+    live, superseded_from = [], math.inf
+    for path in reversed(_all_versions(spark, folder)):
+        first, number = _span(path)
+        if number < superseded_from and files.exists(spark, f"{path}/{MARKER}"):
+            live.insert(0, path)
+            superseded_from = first
+    return live
 
 
 @dataclass(frozen=True)
@@ -64,21 +73,11 @@ class StoredTable:
         return bool(live_versions(self.spark, self.folder))
 
     def read(self) -> DataFrame:
-        """The current rows. Only the changes are shuffled to find them, as long as their keys fit a broadcast."""
-        whole, *changes = self._versions()
-        if not changes:
-            return whole
-        if not self.keys:
-            raise ValueError(f"{self.folder} holds upserts, so reading it needs its keys")
-        numbered = [rows.withColumn("_number", F.lit(number)) for number, rows in enumerate(changes)]
-        changed = reduce(DataFrame.unionByName, numbered)
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_number")))
-        newest = changed.withColumn("_age", age).where("_age = 1").select(whole.columns)
-        return newest.unionByName(whole.join(changed.select(*self.keys), list(self.keys), "left_anti"))
+        return self._newest_rows(live_versions(self.spark, self.folder))
 
     def read_with_superseded(self) -> DataFrame:
         """The current rows and some that they replaced, without a shuffle."""
-        return reduce(DataFrame.unionByName, self._versions())
+        return reduce(DataFrame.unionByName, self._load(live_versions(self.spark, self.folder)))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """At least those rows of `read_with_superseded` that match a row of `wanted`; only those, if it has few."""
@@ -86,25 +85,42 @@ class StoredTable:
         return stored.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else stored
 
     def replace(self, rows: DataFrame) -> None:
-        self._commit(rows, "whole")
+        self._commit(rows, supersedes_from=0)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows with distinct keys, which take the place of stored rows with the same keys."""
-        versions = len(live_versions(self.spark, self.folder))
-        self._commit(rows, "changes" if versions else "whole")
-        if versions >= MAX_CHANGE_SETS:
-            self.replace(self.read())
+        self._commit(rows, supersedes_from=None)
+        paths = live_versions(self.spark, self.folder)
+        if len(paths) > MAX_LIVE_VERSIONS:
+            self._compact(paths)
 
-    def _commit(self, rows: DataFrame, kind: str) -> None:
+    def _compact(self, paths: list[str]) -> None:
+        """Merge the newer versions. One is rewritten only once those after it outweigh it, so a large one rarely is."""
+        sizes = [files.size_of(self.spark, path) for path in paths]
+        start = next((i for i, size in enumerate(sizes[:-2]) if size <= sum(sizes[i + 1 :])), len(paths) - 2)
+        self._commit(self._newest_rows(paths[start:]), supersedes_from=_span(paths[start])[0])
+
+    def _newest_rows(self, paths: list[str]) -> DataFrame:
+        oldest, *changes = self._load(paths)
+        if not changes:
+            return oldest
+        if not self.keys:
+            raise ValueError(f"{self.folder} holds upserts, so reading it needs its keys")
+        numbered = [rows.withColumn("_number", F.lit(number)) for number, rows in enumerate(changes)]
+        changed = reduce(DataFrame.unionByName, numbered)
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_number")))
+        newest = changed.withColumn("_age", age).where("_age = 1").select(oldest.columns)
+        return newest.unionByName(oldest.join(changed.select(*self.keys), list(self.keys), "left_anti"))
+
+    def _commit(self, rows: DataFrame, supersedes_from: int | None) -> None:
         writer = rows.write
         if "binary" in dict(rows.dtypes).values():
             writer = writer.option("parquet.block.row.count.limit", IMAGES_PER_ROW_GROUP)
-        with new_version(self.spark, self.folder, kind) as path:
+        with new_version(self.spark, self.folder, supersedes_from) as path:
             writer.parquet(path, partitionBy=list(self.partition_by))
             files.write_bytes(self.spark, f"{path}/{SCHEMA_FILE}", rows.schema.json().encode())
 
-    def _versions(self) -> list[DataFrame]:
-        paths = live_versions(self.spark, self.folder)
+    def _load(self, paths: list[str]) -> list[DataFrame]:
         if not paths:
             raise FileNotFoundError(f"no committed table in {self.folder}")
         schema = StructType.fromJson(json.loads(files.read_bytes(self.spark, f"{paths[0]}/{SCHEMA_FILE}")))

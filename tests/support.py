@@ -28,7 +28,9 @@ def add_file(data_dir, table, rows):
     stamped = [{"received_at": NOON, "logged_at": NOON} | row for row in rows]
     measured = [f"{name} double" for name in MEASUREMENT_COLUMNS if table == "tabular_features"]
     schema = to_arrow_schema(StructType.fromDDL(", ".join([SCHEMAS[table], *measured])))
-    pq.write_table(pa.Table.from_pylist(stamped, schema), folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
+    # A running stream must never see a file that is half written.
+    pq.write_table(pa.Table.from_pylist(stamped, schema), folder / "_incoming")
+    (folder / "_incoming").rename(folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
     return str(data_dir)
 
 

@@ -11,7 +11,7 @@ from tests.support import stored
 
 
 def test_upserts_replace_rows_by_key_and_are_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "MAX_CHANGE_SETS", 3)
+    monkeypatch.setattr(store, "MAX_LIVE_VERSIONS", 3)
     table, expected = StoredTable(spark, str(tmp_path), ["id"]), {}
     for step in range(6):
         table.upsert(spark.range(step, step + 3).selectExpr("id", f"{step} as step"))
@@ -20,6 +20,17 @@ def test_upserts_replace_rows_by_key_and_are_compacted(spark, tmp_path, monkeypa
         assert len(live_versions(spark, str(tmp_path))) <= 3
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_LIVE_VERSIONS", 3)
+    table = StoredTable(spark, str(tmp_path), ["id"])
+    table.replace(spark.range(50_000).selectExpr("id", "0 as step"))
+    (large,) = live_versions(spark, str(tmp_path))
+    for step in range(1, 6):
+        table.upsert(spark.range(step, step + 2).selectExpr("id", f"{step} as step"))
+    assert live_versions(spark, str(tmp_path))[0] == large
+    assert tuple(table.read().selectExpr("count(*)", "sum(step)").first()) == (50_000, 1 + 2 + 3 + 4 + 5 + 5)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), ["id"])
     with pytest.raises(FileNotFoundError):

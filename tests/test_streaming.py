@@ -1,9 +1,13 @@
 """Streams fed in several deliveries, with stops in between and in the middle of a batch."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cardiomill import runtime
 from cardiomill.plans.feature_store import FeatureStore, ecg_feature_extraction
 from cardiomill.plans.segmentation import mask_store
 from cardiomill.sources.store import StoredTable
@@ -46,12 +50,31 @@ def test_late_beats_correct_their_neighbours(like_a_cluster, tmp_path, monkeypat
     assert_matches_statement(result, "rr_intervals", tmp_path / "in", ["session_id", "r"])
 
 
-def test_an_older_loss_that_arrives_late_replaces_nothing(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_an_older_loss_that_arrives_late_replaces_nothing(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", broadcast_rows)
     log = odd_tables.training_log()
     result = feed(spark, jobs.stream_epoch_loss, tmp_path, "training_log", [log[:3], log[3:5], log[5:]], monkeypatch)
     assert_matches_statement(result, "epoch_loss", tmp_path / "in", ["run_id", "epoch"])
 
 
+def test_a_stream_with_an_interval_keeps_watching(spark, tmp_path):
+    log, output = odd_tables.training_log(), str(tmp_path / "out")
+    data = add_file(tmp_path / "in", "training_log", log[:4])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.stream_epoch_loss, spark, data, output, "1 second")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_file(data, "training_log", log[4:])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_statement(running.result(), "epoch_loss", data, ["run_id", "epoch"])
+
+
 def test_streamed_features_equal_the_batch_job(spark, odd, tmp_path, monkeypatch):
     recordings = odd_tables.recordings()
     deliveries = [recordings[:4], recordings[10:], recordings[4:10]]
