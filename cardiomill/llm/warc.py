@@ -209,4 +209,5 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int = 8 << 20) -> Dat
     file_starts = ranges.where("start = 0").selectExpr("file", "start as offset")
     reached = _reachable(file_starts, checkpoint(candidates), last_start // range_bytes)
     entries = reached.withColumn("start", F.expr(f"offset - offset % {range_bytes}")).join(ranges, ["file", "start"])
-    return entries.select("file", "offset", "end").repartition(tasks).mapInArrow(read, RECORDS)
+    entries = entries.where("offset < end").select("file", "offset", "end")
+    return entries.repartition(tasks).mapInArrow(read, RECORDS)
