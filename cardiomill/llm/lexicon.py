@@ -7,6 +7,9 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
+from heapq import nsmallest
+from statistics import median
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +45,10 @@ MIN_PRECISION = 0.8
 MIN_LIFT = 4
 MIN_SUPPORT = 2.5
 PRIOR_CLEAN_DOCUMENTS = 1.5
-MAX_CONFIDENCE = 0.95
+MISS_COST = 2
+SKETCH_SIZE = 9
+SAY_AFTER_PICK = 0.85
+TRUST_RANGE = (0.55, 0.95)
 
 
 def terms_of(word: str) -> list[str]:
@@ -104,26 +110,41 @@ def _covers(stem: str, term: str) -> bool:
     return stem.endswith("*") and term.startswith(stem[:-1])
 
 
-def _explain(candidates: dict[str, int], holdings: pa.ListArray) -> dict[str, float]:
+def _sketch(text: str) -> list[int]:
+    """The few lowest hashes of a text's word triples. Near copies share most of them."""
+    words = text.encode().split()
+    return nsmallest(SKETCH_SIZE, {crc32(b" ".join(words[start : start + 3])) for start in range(len(words) or 1)})
+
+
+def _independence(sketches: list[list[int]]) -> np.ndarray:
+    """One over the number of near copies that each example has, itself included."""
+    holders = Counter(value for sketch in sketches for value in sketch)
+    return np.array([1 / median(map(holders.get, sketch)) for sketch in sketches])
+
+
+def _explain(candidates: dict[str, int], holdings: pa.ListArray, say: np.ndarray) -> dict[str, float]:
     """Pick the terms that explain the toxic examples, greedily. `holdings` lists the candidates that each one holds.
 
-    Each pick halves the say of the examples that hold it. So words that merely come with an insult, as all words of a
-    much copied toxic text do, soon run out of support.
+    Each pick lessens the `say` of the examples that hold it, so words that merely come with an insult run out of
+    support. No term is trusted more than the picked terms have earned where one of them stood alone.
     """
     terms, misses = [*candidates], np.array([*candidates.values()], float)
     examples, held = pc.list_parent_indices(holdings).to_numpy(), holdings.flatten().to_numpy()
-    say, eligible, insults = np.ones(len(holdings)), np.ones(len(terms), bool), {}
+    picks, eligible, confidences = np.zeros(len(holdings)), np.ones(len(terms), bool), {}
     while True:
-        support = np.bincount(held, say[examples], len(terms))
-        gains = np.where(eligible, support - misses, 0)
+        support = np.bincount(held, (say * SAY_AFTER_PICK**picks)[examples], len(terms))
+        gains = np.where(eligible, support - MISS_COST * misses, 0)
         best = gains.argmax()
         if gains[best] < MIN_SUPPORT:
-            return insults
-        confidence = min(MAX_CONFIDENCE, support[best] / (support[best] + misses[best] + PRIOR_CLEAN_DOCUMENTS))
-        insults[terms[best]] = math.log(confidence / (1 - confidence)) - CLAUSE_WEIGHT
-        say[examples[held == best]] /= 2
+            break
+        confidences[best] = support[best] / (support[best] + misses[best] + PRIOR_CLEAN_DOCUMENTS)
+        picks[examples[held == best]] += 1
         eligible &= [not (_covers(term, terms[best]) or _covers(terms[best], term)) for term in terms]
         eligible[best] = False
+    right_alone = np.sum(picks == 1) + 1
+    trust = np.clip(right_alone / (right_alone + misses[[*confidences]].sum()), *TRUST_RANGE)
+    chances = {terms[number]: min(confidence, trust) for number, confidence in confidences.items()}
+    return {term: math.log(chance / (1 - chance)) - CLAUSE_WEIGHT for term, chance in chances.items()}
 
 
 def learn_lexicon(
@@ -131,7 +152,7 @@ def learn_lexicon(
 ) -> Lexicon:
     """`base` with the insults, in any language, that tell the toxic documents of `labels` (`doc_id`, `toxic`) apart.
 
-    It learns from a seeded sample of at most `max_examples` labelled documents, of which equal texts count once. Null
+    It learns from a seeded sample of at most `max_examples` labelled documents, in which copies share one vote. Null
     labels and ids are ignored, and a document with any toxic label is toxic. Without examples, `base` is returned.
     """
     spark = docs.sparkSession
@@ -146,8 +167,10 @@ def learn_lexicon(
         return base
     numbers = {term: number for number, term in enumerate(candidates)}
 
-    def held(text: str) -> list[int]:
-        return [numbers[term] for term in _terms_in(text) if term in numbers]
+    def describe(text: str) -> tuple[list[int], list[int]]:
+        return [numbers[term] for term in _terms_in(text) if term in numbers], _sketch(text)
 
-    holdings = examples.where("toxic").select(per_text(spark, lambda: held, "array<int>")).toArrow()[0]
-    return replace(base, insults={**base.insults, **_explain(candidates, holdings.combine_chunks())})
+    described = per_text(spark, lambda: describe, "struct<held: array<int>, sketch: array<long>>")
+    holdings, sketches = examples.where("toxic").select(described).toArrow()[0].combine_chunks().flatten()
+    learnt = _explain(candidates, holdings, _independence(sketches.to_pylist()))
+    return replace(base, insults={**base.insults, **learnt})
