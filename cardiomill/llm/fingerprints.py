@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A word of up to 32 characters, or one character of the East Asian scripts that are written without spaces.
-WORD = r"[^\s⺀-鿿]{1,32}+|\S"
+WORD = r"[^\s\x{2E80}-\x{9FFF}]{1,32}+|\S"
 # A k-mer is one long, its hash above its position, so that a plain sort orders by both.
 POSITION_BITS = 28
 POSITION_MASK = (1 << POSITION_BITS) - 1
