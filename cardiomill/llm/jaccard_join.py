@@ -4,7 +4,9 @@
 2. The tries are cut into subtrees at the shortest prefix that the target recall can call for. Most subtrees hold one
    text and end there. The others are named by their smallest id, their anchor. Subtrees of different trees with the
    same anchor hold much the same texts, so they travel together.
-3. An anchor's texts are cut into blocks of bounded size. A task takes one or two blocks, a tile, climbs the tries
+3. The texts of a crowded anchor are each compared with the anchor itself. Those very close to it form a cluster, whose
+   pairs are known to be links without being looked at. So a huge group of close copies costs linear time.
+4. An anchor's texts are cut into blocks of bounded size. A task takes one or two blocks, a tile, climbs the tries
    over them and verifies the pairs that meet. A pair belongs to the one tree in which it shares its longest prefix,
    so it is verified once, without any table of candidate pairs.
 """
@@ -12,6 +14,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +34,8 @@ TEXTS_PER_BLOCK = 512
 SHINGLES_PER_BLOCK = 400_000
 
 
-def _sign(docs: DataFrame, n: int, forest: LshForest) -> tuple[DataFrame, DataFrame]:
-    """Each document's `digest`, and for each different text its smallest `doc_id`, `copies`, `shingles` and `keys`."""
+def _sign(docs: DataFrame, n: int, forest: LshForest) -> DataFrame:
+    """Each document's `digest`, its number of `shingles` and its `keys`."""
     ship_package(docs.sparkSession)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,39 +45,28 @@ def _sign(docs: DataFrame, n: int, forest: LshForest) -> tuple[DataFrame, DataFr
             yield chunk.drop_columns("text").append_column("shingles", pa.array(counts)).append_column("keys", keys)
 
     digested = docs.selectExpr("doc_id", "unhex(sha2(text, 256)) as digest", "text")
-    signed = checkpoint(digested.mapInArrow(sign, "doc_id long, digest binary, shingles long, keys array<long>"))
-    summary = "min(doc_id) doc_id", "count(*) copies", "first(shingles) shingles", "first(keys) keys"
-    return signed.select("doc_id", "digest"), checkpoint(signed.groupBy("digest").agg(*map(F.expr, summary)))
+    return digested.mapInArrow(sign, "doc_id long, digest binary, shingles long, keys array<long>")
 
 
-def _tiles(docs: DataFrame, texts: DataFrame, forest: LshForest, texts_per_block: int) -> GroupedData:
-    """The texts of all shared subtrees, grouped into tiles. `trees` says in which trees a text has this anchor."""
+def _subtree_members(texts: DataFrame, forest: LshForest) -> DataFrame:
+    """One row per text and `anchor` of a subtree that it shares, with the `trees` in which it has that anchor."""
     prefix = F.shiftrightunsigned("key", forest.bits_below(min(forest.depths())))
     leaves = texts.select("doc_id", "shingles", F.posexplode("keys").alias("tree", "key"))
     leaves = leaves.select("doc_id", "shingles", "tree", F.xxhash64("tree", prefix).alias("subtree"))
     subtrees = leaves.groupBy("subtree").agg(F.min("doc_id").alias("anchor"), F.count("*").alias("size"))
     members = join_groups(leaves, checkpoint(subtrees.where("size > 1")), "subtree", "size", by="doc_id")
-    members = checkpoint(members.groupBy("doc_id", "anchor", "shingles").agg(F.collect_list("tree").alias("trees")))
-
-    blocks = f"least(count(*), ceil(greatest(count(*) / {texts_per_block}, sum(shingles) / {SHINGLES_PER_BLOCK})))"
-    anchors = checkpoint(members.groupBy("anchor").agg(F.count("*").alias("size"), F.expr(blocks).alias("blocks")))
-    placed = join_groups(members, anchors, "anchor", "size", by="doc_id").select("doc_id", "anchor", "trees", "blocks")
-    placed = placed.join(texts.select("doc_id", "copies", "keys"), "doc_id")
-    needed = join_by_id(docs, members.select("doc_id").distinct(), "left_semi")
-    rows = needed.join(placed.hint("shuffle_hash"), "doc_id").selectExpr(
-        "*", "pmod(xxhash64(doc_id, anchor), blocks) as block", "explode(sequence(0L, blocks - 1)) as partner"
-    )
-    rows = rows.selectExpr("*", "least(block, partner) as low", "greatest(block, partner) as high")
-    return rows.drop("blocks", "partner").groupBy("anchor", "low", "high")
+    return members.groupBy("doc_id", "anchor", "shingles").agg(F.collect_list("tree").alias("trees"))
 
 
 def _links(tile: pa.Table, n: int, forest: LshForest) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The similar pairs that belong to a tile, as two row numbers and the exact similarity."""
-    sets = ShingleSets(tile["text"].combine_chunks(), n)
+    """The similar pairs that belong to a tile and to no cluster, as two row numbers and the exact similarity."""
+    sets, pivots = ShingleSets(tile["text"].combine_chunks(), n), tile["pivot"].combine_chunks()
     side = np.arange(len(tile)) if tile["low"][0] == tile["high"][0] else to_numpy(tile["block"])
+    cluster = to_numpy(pivots.dictionary_encode().indices)
     # A text that shares only a stock passage with the others cannot reach the threshold, and does not climb at all.
-    hopeful = forest.similar_enough(np.minimum.outer(sets.shared, sets.shared), np.add.outer(sets.sizes, sets.sizes))
-    met = forest.meeting_trees(to_numpy(tile["keys"]).view(np.uint64), hopeful & np.less.outer(side, side))
+    possible = forest.similar_enough(np.minimum.outer(sets.shared, sets.shared), np.add.outer(sets.sizes, sets.sizes))
+    possible &= np.less.outer(side, side) & np.not_equal.outer(cluster, cluster)
+    met = forest.meeting_trees(to_numpy(tile["keys"]).view(np.uint64), possible)
 
     trees = tile["trees"].combine_chunks()
     anchored = np.zeros((len(tile), forest.trees), bool)
@@ -87,27 +79,116 @@ def _links(tile: pa.Table, n: int, forest: LshForest) -> tuple[np.ndarray, np.nd
     return left[similar], right[similar], (overlap / (both_sizes - overlap))[similar]
 
 
-def _prepared(docs: DataFrame) -> DataFrame:
-    return one_row_per_id(docs).select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-
-
-def similar_pairs(
-    docs: DataFrame, n: int = 5, forest: LshForest = LshForest(), texts_per_block: int = TEXTS_PER_BLOCK
-) -> DataFrame:
-    """The links themselves: `left_id` < `right_id` and their exact `similarity`, one row per pair of different texts.
-
-    A text is named by the smallest id among its copies. Odd rows are treated as in `near_duplicate_classes`, which is
-    the one to use where large groups of near copies would make this list long.
-    """
-
-    def pairs(tile: pa.Table) -> pa.Table:
-        left, right, similarity = _links(tile, n, forest)
-        ids = np.sort(to_numpy(tile["doc_id"])[np.stack([left, right])], axis=0)
-        return pa.table({"left_id": ids[0], "right_id": ids[1], "similarity": similarity})
-
-    docs = _prepared(docs)
-    tiles = _tiles(docs, _sign(docs, n, forest)[1], forest, texts_per_block)
-    return tiles.applyInArrow(pairs, "left_id long, right_id long, similarity double")
+class _SelfJoin:
+    """The checkpointed tables that the steps share. A text is named by the smallest `doc_id` among its copies."""
+
+    def __init__(self, docs: DataFrame, n: int, forest: LshForest, texts_per_block: int):
+        self._n, self._forest, self._texts_per_block = n, forest, texts_per_block
+        docs = one_row_per_id(docs).select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+        self._signed = checkpoint(_sign(docs, n, forest))
+        summary = "min(doc_id) doc_id", "count(*) copies", "first(shingles) shingles", "first(keys) keys"
+        self._texts = checkpoint(self._signed.groupBy("digest").agg(*map(F.expr, summary)))
+        self._members = checkpoint(_subtree_members(self._texts, forest))
+        needed = join_by_id(docs, self._members.select("doc_id").distinct(), "left_semi")
+        described = self._texts.select("doc_id", "copies", "keys")
+        self._contents = checkpoint(needed.join(described.hint("shuffle_hash"), "doc_id"))
+
+    def _blocks(self, texts: str, shingles: str) -> str:
+        """SQL for the number of blocks that hold so many texts and shingles."""
+        return f"least({texts}, ceil(greatest({texts} / {self._texts_per_block}, {shingles} / {SHINGLES_PER_BLOCK})))"
+
+    def _clusters(self, closeness: float) -> DataFrame:
+        """`doc_id`, `copies` and `pivot` of the texts that have a crowded anchor at least this similar to them."""
+        n, strict = self._n, replace(self._forest, threshold=closeness)
+
+        def close_to_anchor(block: pa.Table) -> pa.Table:
+            sets, rows = ShingleSets(block["text"].combine_chunks(), n), np.arange(len(block))
+            anchor = np.full_like(rows, block["doc_id"].index(block["anchor"][0]).as_py())
+            close = strict.similar_enough(sets.overlaps(anchor, rows), sets.sizes[anchor] + sets.sizes)
+            return block.select(["doc_id", "copies", "anchor"]).filter(close)
+
+        sizes = F.count("*").alias("size"), F.expr(f"{self._blocks('count(*)', 'sum(shingles)')} as blocks")
+        crowded = checkpoint(self._members.groupBy("anchor").agg(*sizes).where("blocks > 1"))
+        own_or_all = "if(doc_id = anchor, sequence(0L, blocks - 1), array(pmod(xxhash64(doc_id, anchor), blocks)))"
+        dealt = join_groups(self._members, crowded, "anchor", "size", by="doc_id").select("doc_id", "anchor", "blocks")
+        rows = self._contents.join(dealt.hint("shuffle_hash"), "doc_id").selectExpr("*", f"explode({own_or_all}) block")
+        close = rows.groupBy("anchor", "block").applyInArrow(close_to_anchor, "doc_id long, copies long, anchor long")
+        return checkpoint(close.groupBy("doc_id", "copies").agg(F.min("anchor").alias("pivot")))
+
+    def _tiles(self, members: DataFrame) -> GroupedData:
+        """Group the members into tiles. An anchor's largest cluster has inner blocks, which meet only outer ones."""
+        parts = members.groupBy("anchor", "pivot").agg(F.expr("count(*) texts"), F.expr("sum(shingles) shingles"))
+        anchors = parts.groupBy("anchor").agg(
+            F.expr("sum(texts) as size"),
+            F.expr("sum(shingles) as total"),
+            F.expr("max(if(pivot is null, null, struct(texts, shingles, pivot))) as core"),
+        )
+        anchors = anchors.selectExpr(
+            "anchor",
+            "size",
+            "core.pivot as core",
+            f"{self._blocks('nvl(core.texts, 0)', 'nvl(core.shingles, 0)')} as inside",
+            f"{self._blocks('(size - nvl(core.texts, 0))', '(total - nvl(core.shingles, 0))')} as outside",
+        )
+        placed = join_groups(members, checkpoint(anchors), "anchor", "size", by="doc_id").where("outside > 0")
+        draw = "xxhash64(doc_id, anchor)"
+        placed = placed.selectExpr(
+            "doc_id",
+            "anchor",
+            "trees",
+            "pivot",
+            f"if(pivot = core, outside + pmod({draw}, inside), pmod({draw}, outside)) as block",
+            "if(pivot = core, outside, outside + inside) as partners",
+        )
+        rows = self._contents.join(placed.hint("shuffle_hash"), "doc_id")
+        rows = rows.selectExpr("*", "explode(sequence(0L, partners - 1)) as partner")
+        rows = rows.selectExpr("*", "least(block, partner) as low", "greatest(block, partner) as high")
+        return rows.drop("partners", "partner").groupBy("anchor", "low", "high")
+
+    def pairs(self) -> DataFrame:
+        n, forest = self._n, self._forest
+
+        def listed(tile: pa.Table) -> pa.Table:
+            left, right, similarity = _links(tile, n, forest)
+            ids = np.sort(to_numpy(tile["doc_id"])[np.stack([left, right])], axis=0)
+            return pa.table({"left_id": ids[0], "right_id": ids[1], "similarity": similarity})
+
+        tiles = self._tiles(self._members.withColumn("pivot", F.lit(None).cast("long")))
+        return tiles.applyInArrow(listed, "left_id long, right_id long, similarity double")
+
+    def _local_links(self, closeness: float) -> DataFrame:
+        """Rows of a text as `node`, a `root` that it is connected to, and some of its `links` to other texts' copies."""
+        n, forest = self._n, self._forest
+
+        def summarise(tile: pa.Table) -> pa.Table:
+            tile = tile.sort_by("doc_id")
+            left, right, _ = _links(tile, n, forest)
+            ids, copies = to_numpy(tile["doc_id"]), to_numpy(tile["copies"])
+            links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
+            roots, linked = ids[local_roots(len(ids), left, right)], links > 0
+            return pa.table({"node": ids[linked], "root": roots[linked], "links": links[linked].astype(np.int64)})
+
+        clustered = self._clusters(closeness)
+        tiles = self._tiles(self._members.join(clustered.drop("copies"), "doc_id", "left"))
+        clusters = checkpoint(clustered.groupBy("pivot").agg(F.expr("count(*) size"), F.expr("sum(copies) documents")))
+        within = join_groups(clustered, clusters, "pivot", "size", by="doc_id")
+        return (
+            tiles.applyInArrow(summarise, "node long, root long, links long")
+            .union(within.selectExpr("doc_id", "pivot", "documents - copies"))
+            .union(clusters.selectExpr("pivot as node", "pivot", "0L"))
+        )
+
+    def classes(self, closeness: float) -> DataFrame:
+        """Each document's `class_id` and `n_links`. The latter counts all pairs within a cluster as links."""
+        found = checkpoint(self._local_links(closeness))
+        linked = merge_roots(found).join(found.groupBy("node").agg(F.sum("links").alias("links")), "node")
+        classes = self._texts.selectExpr("doc_id as node", "digest", "copies").join(linked, "node", "left")
+        classes = classes.selectExpr(
+            "digest", "copies", "coalesce(root, node) as class_id", "coalesce(links, 0) + copies - 1 as n_links"
+        )
+        digests, classes = self._signed.select("doc_id", "digest"), checkpoint(classes.where("n_links > 0"))
+        joined = join_groups(digests, classes, "digest", "copies", by="doc_id", how="left")
+        return joined.selectExpr("doc_id", "coalesce(class_id, doc_id) as class_id", "coalesce(n_links, 0L) as n_links")
 
 
 def near_duplicate_classes(
@@ -116,35 +197,33 @@ def near_duplicate_classes(
     """Per document: `doc_id`, `class_id`, the smallest id that a chain of links leads to, and `n_links`.
 
     Two documents are linked if their sets of `n` consecutive lower-cased words reach the forest's threshold, ties
-    included; copies are linked too. No link is false, and none is dropped because a group is large. A tile returns one
-    row per text, not per pair, so g near copies take g² / 2 comparisons but never that many rows.
+    included; copies are linked too. No link is false, and none is dropped because a group is large. A cluster holds
+    texts within half the allowed distance of its pivot, so by the triangle inequality any two of them are linked.
 
     A text of fewer than `n` words is one shingle, and null, empty and blank texts are all alike. Texts of any length
     are compared whole. Rows that share an id count once, and rows without one are left out. An empty table gives no
     rows. Other columns are ignored.
     """
+    return _SelfJoin(docs, n, forest, texts_per_block).classes(closeness=(1 + forest.threshold) / 2)
+
+
+def drop_near_duplicates(
+    docs: DataFrame, n: int = 5, forest: LshForest = LshForest(), texts_per_block: int = TEXTS_PER_BLOCK
+) -> DataFrame:
+    """The document with the smallest id of each of the `near_duplicate_classes`, once, with all its columns.
+
+    Links need not be counted for this, so every text that is linked to a pivot joins its cluster.
+    """
+    classes = _SelfJoin(docs, n, forest, texts_per_block).classes(closeness=forest.threshold)
+    return without_documents(one_row_per_id(docs), classes.where("doc_id != class_id"))
+
+
+def similar_pairs(
+    docs: DataFrame, n: int = 5, forest: LshForest = LshForest(), texts_per_block: int = TEXTS_PER_BLOCK
+) -> DataFrame:
+    """The links themselves: `left_id` < `right_id` and their exact `similarity`, one row per pair of different texts.
 
-    def summarise(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("doc_id")
-        left, right, _ = _links(tile, n, forest)
-        ids, copies = to_numpy(tile["doc_id"]), to_numpy(tile["copies"])
-        links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
-        roots, linked = ids[local_roots(len(ids), left, right)], links > 0
-        return pa.table({"node": ids[linked], "root": roots[linked], "links": links[linked].astype(np.int64)})
-
-    docs = _prepared(docs)
-    digests, texts = _sign(docs, n, forest)
-    tiles = _tiles(docs, texts, forest, texts_per_block)
-    found = checkpoint(tiles.applyInArrow(summarise, "node long, root long, links long"))
-    linked = merge_roots(found).join(found.groupBy("node").agg(F.sum("links").alias("links")), "node")
-    classes = texts.selectExpr("doc_id as node", "digest", "copies").join(linked, "node", "left")
-    classes = classes.selectExpr(
-        "digest", "copies", "coalesce(root, node) as class_id", "coalesce(links, 0) + copies - 1 as n_links"
-    )
-    joined = join_groups(digests, checkpoint(classes.where("n_links > 0")), "digest", "copies", "doc_id", how="left")
-    return joined.selectExpr("doc_id", "coalesce(class_id, doc_id) as class_id", "coalesce(n_links, 0L) as n_links")
-
-
-def drop_near_duplicates(docs: DataFrame, n: int = 5, forest: LshForest = LshForest()) -> DataFrame:
-    """The document with the smallest id of each of the `near_duplicate_classes`, once, with all its columns."""
-    return without_documents(one_row_per_id(docs), near_duplicate_classes(docs, n, forest).where("doc_id != class_id"))
+    A text is named by the smallest id among its copies. Odd rows are treated as in `near_duplicate_classes`, which is
+    the one to use where large groups of near copies would make this list long.
+    """
+    return _SelfJoin(docs, n, forest, texts_per_block).pairs()

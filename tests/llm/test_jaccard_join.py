@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cardiomill.llm import jaccard_join
 from cardiomill.llm.components import merge_roots
 from cardiomill.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes, similar_pairs
 from cardiomill.llm.lsh_forest import LshForest
@@ -60,8 +61,23 @@ def test_classes_and_link_counts_equal_brute_force_across_tiles(like_a_cluster,
     assert_classes(near_duplicate_classes(documents(like_a_cluster, crowd), texts_per_block=16), crowd)
 
 
+def test_one_document_of_each_class_stays(spark, crowd):
+    kept = drop_near_duplicates(documents(spark, crowd), texts_per_block=16)
+    assert set(by_id(kept)) == set(components(len(crowd), links_by_brute_force(crowd)))
+
+
+def test_close_copies_are_counted_without_comparing_their_pairs(spark, monkeypatch):
+    def never(*_):
+        raise AssertionError("a tile was verified")
+
+    monkeypatch.setattr(jaccard_join, "_links", never)
+    found = near_duplicate_classes(documents(spark, [prose(0, 300) + " " * n for n in range(100)]), texts_per_block=8)
+    assert sorted(found.collect()) == [(n, 0, 99) for n in range(100)]
+
+
 def test_each_link_between_different_texts_is_listed_once(spark, crowd):
-    expected = {pair: s for pair, s in links_by_brute_force(crowd).items() if all(crowd.index(crowd[n]) == n for n in pair)}
+    firsts = {crowd.index(text) for text in crowd}
+    expected = {pair: value for pair, value in links_by_brute_force(crowd).items() if firsts.issuperset(pair)}
     assert expected[len(crowd) - 2, len(crowd) - 1] == 0.8
     found = similar_pairs(documents(spark, crowd), texts_per_block=25).collect()
     assert sorted(found) == [(*pair, similarity) for pair, similarity in sorted(expected.items())]
@@ -94,8 +110,8 @@ def test_components_that_span_many_tasks(spark):
 
 
 def test_long_texts_are_compared_to_their_end(spark):
-    half = LONG_TEXT[: len(LONG_TEXT) // 4]
-    found = near_duplicate_classes(documents(spark, [LONG_TEXT, edited(LONG_TEXT, 0, 50), f"{half} {prose(0, 30_000)}"]))
+    same_start = f"{LONG_TEXT[: len(LONG_TEXT) // 4]} {prose(0, 30_000)}"
+    found = near_duplicate_classes(documents(spark, [LONG_TEXT, edited(LONG_TEXT, 0, 50), same_start]))
     assert sorted(found.collect()) == [(0, 0, 1), (1, 0, 1), (2, 2, 0)]
 
 
