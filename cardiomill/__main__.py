@@ -8,6 +8,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -17,13 +18,8 @@ from cardiomill.runtime import output_folder
 from cardiomill.sources.store import publish
 
 
-def all_jobs() -> dict[str, Callable]:
-    """The public functions of a session and a data folder in `plans` and `streaming`, by name."""
-    modules = [
-        importlib.import_module(found.name)
-        for package in (plans, streaming)
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
-    ]
+def jobs_in(modules: Sequence[ModuleType]) -> dict[str, Callable]:
+    """The modules' public functions of a session and a data folder, by name."""
     return {
         name: function
         for module in modules
@@ -34,6 +30,11 @@ def all_jobs() -> dict[str, Callable]:
     }
 
 
+def all_jobs() -> dict[str, Callable]:
+    listings = (pkgutil.iter_modules(package.__path__, f"{package.__name__}.") for package in (plans, streaming))
+    return jobs_in([importlib.import_module(found.name) for listing in listings for found in listing])
+
+
 def _setting(text: str) -> tuple[str, Any]:
     name, _, value = text.partition("=")
     try:
@@ -42,8 +43,8 @@ def _setting(text: str) -> tuple[str, Any]:
         return name, value
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Callable] | None = None) -> None:
+    jobs = jobs or all_jobs()
     listing = "\n".join(f"  {name}: {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         "cardiomill", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
