@@ -79,7 +79,8 @@ class OrderMinHash:
 
         def numbered(kmer: Column, index: Column) -> Column:
             repeat = _hash_of(F.xxhash64(_hash_of(kmer), index - count_below(_hash_of(kmer))))
-            return F.when(F.get(kmers, index - 1) >= _hash_of(kmer), repeat.bitwiseOR(_position_of(kmer))).otherwise(kmer)
+            is_repeat = F.get(kmers, index - 1) >= _hash_of(kmer)
+            return F.when(is_repeat, repeat.bitwiseOR(_position_of(kmer))).otherwise(kmer)
 
         return F.transform(kmers, numbered)
 

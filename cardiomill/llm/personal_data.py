@@ -20,7 +20,7 @@ from cardiomill.llm.span_features import MAX_TOKENS, TOKEN, Passage, digits_of,
 PATTERNS = {
     "email": (r"[A-Za-z0-9._%+-]++(?:@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?", lambda found: "@" in found),
     "ip": (r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", is_ip_address),
-    "card": (r"[0-9](?:[ -]?[0-9])++", lambda found: 16 <= len(digits := digits_of(found)) <= 19 and passes_luhn(digits)),
+    "card": (r"[0-9](?:[ -]?[0-9])++", lambda found: 16 <= len(card := digits_of(found)) <= 19 and passes_luhn(card)),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 8 <= len(digits_of(found)) <= 15),
 }
 # An entity holds one of these strings or follows it closely, so the tagger reads only the passages around them.
@@ -39,6 +39,7 @@ def fit_tagger(annotated: DataFrame, max_examples: int = 20_000, seed: int = 0)
     """A tagger from the made-up examples and a seeded sample of at most `max_examples` annotated sentences.
 
     `annotated` has `text` and `spans`, an array of `kind`, `start` and `end`. Rows with a null in these are ignored.
+    New kinds are found like the others: within an entity's length of a digit or another of the `ANCHORS`.
     """
     sample = annotated.select("text", "spans").dropna().orderBy(F.xxhash64(F.lit(seed), "text")).limit(max_examples)
     given = [(text, [Span(span.kind, span.start, span.end) for span in spans]) for text, spans in sample.collect()]

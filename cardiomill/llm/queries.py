@@ -42,14 +42,15 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
 
-def trained_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
-    """The lexicon that the folder's labelled documents teach. A third of them, chosen by id, is held out."""
-    return learn_lexicon(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels").where(f"not {HELD_OUT}"))
+def trained_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
+    """The lexicon that the labelled documents teach. A third of them, chosen by id, is held out."""
+    return learn_lexicon(docs, labels.where(f"not {HELD_OUT}"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity `score`, whether it is `predicted` toxic, and whether its label was `held_out`."""
-    return add_toxicity(_documents(spark, data_dir), trained_lexicon(spark, data_dir)).selectExpr(
+    docs = _documents(spark, data_dir)
+    return add_toxicity(docs, trained_lexicon(docs, read_corpus_table(spark, data_dir, "labels"))).selectExpr(
         "doc_id",
         f"{HELD_OUT} as held_out",
         "toxicity.score",

@@ -23,7 +23,8 @@ type Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that score 0.7 or more under the lexicon of the folder's labels. Rows are judged one by one."""
-    return drop_toxic(docs, trained_lexicon(spark, data_dir))
+    labelled = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return drop_toxic(docs, trained_lexicon(*labelled))
 
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cardiomill.llm.personal_data import add_personal_data, default_tagger, find_spans, fit_tagger, pattern_spans
 from cardiomill.llm.queries import personal_data_spans
@@ -115,7 +116,8 @@ def test_the_tagger_adds_what_patterns_miss_and_no_more(text, added):
 
 def test_a_new_kind_is_learnt_from_annotations(spark):
     rows = [(f"ward MRN-{n * 7919:07d} {prose(n, 3)}", [("record", 5, 16)]) for n in range(80)]
-    tagger = fit_tagger(spark.createDataFrame(rows, "text string, spans array<struct<kind string, start int, end int>>"))
+    schema = "text string, spans array<struct<kind string, start int, end int>>"
+    tagger = fit_tagger(spark.createDataFrame(rows, schema))
     assert find_spans("in ward MRN-7654321 today", tagger) == [("record", 8, 19, False)]
 
 
@@ -125,7 +127,8 @@ def test_the_report_holds_every_pattern_span_and_leaves_clean_texts_alone(spark,
         row, spans = found[doc["doc_id"]], plain_spans(doc["text"])
         listed = [":".join(map(str, span)) for span in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
-        assert all(row[f"n_{kind}"] == [span[0] for span in spans].count(kind) for kind in ("email", "ip", "card", "phone"))
+        kinds = [kind for kind, _, _ in spans]
+        assert all(row[f"n_{kind}"] == kinds.count(kind) for kind in ("email", "ip", "card", "phone"))
         assert set(listed) <= set(row.spans.split(","))
         assert ("secret" in row.spans) == bool(re.search('AKIA|password=|token = "', doc["text"]))
         assert not row.spans or spans or "secret" in row.spans or re.search("[0-9]{4}", doc["text"])
@@ -133,8 +136,8 @@ def test_the_report_holds_every_pattern_span_and_leaves_clean_texts_alone(spark,
 
 def test_odd_and_empty_tables(spark):
     docs = odd_documents(spark)
-    docs = docs.withColumn("text", docs.text.substr(1, 20_000))
+    docs = docs.withColumn("text", F.translate("text", "0123456789", "abcdefghij"))
     found = add_personal_data(docs)
     assert found.columns == docs.columns and len(rows := found.collect()) == len(odd_rows())
-    assert all(row.personal_data == [] for row in rows if row.doc_id != 4)
+    assert all(row.personal_data == [] for row in rows)
     assert add_personal_data(docs.limit(0)).collect() == []

@@ -7,7 +7,8 @@ from tests.llm.texts import documents, edited, odd_documents, prose
 
 def data_folder(docs, folder):
     docs.write.parquet(f"{folder}/documents.parquet")
-    docs.sparkSession.createDataFrame([(None, None, 1), (1, 1, None)], SCHEMAS["labels"]).write.parquet(f"{folder}/labels.parquet")
+    labels = docs.sparkSession.createDataFrame([(None, None, 1), (1, 1, None)], SCHEMAS["labels"])
+    labels.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

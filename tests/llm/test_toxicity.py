@@ -81,15 +81,13 @@ def test_held_out_documents_are_classified_well(spark, medium):
     assert hits > 0.97 * sum(found[row["doc_id"]].predicted for row in held)
 
 
-def test_held_out_labels_teach_nothing(spark, tmp_path):
+def test_held_out_labels_teach_nothing(spark):
     held_out = [zlib.crc32(str(n).encode()) % 3 == 1 for n in range(200)]
     toxic = [held and n < 30 for n, held in enumerate(held_out)]
     docs = documents(spark, [prose(n, 10, 20) + " snarf" * is_toxic for n, is_toxic in enumerate(toxic)])
     labels = spark.createDataFrame([(n, int(is_toxic)) for n, is_toxic in enumerate(toxic)], "doc_id long, toxic int")
-    docs.write.parquet(f"{tmp_path}/documents.parquet")
-    labels.write.parquet(f"{tmp_path}/labels.parquet")
     assert "snarf" in learn_lexicon(docs, labels).insults
-    assert trained_lexicon(spark, str(tmp_path)) == Lexicon()
+    assert trained_lexicon(docs, labels) == Lexicon()
 
 
 def test_odd_and_empty_tables(spark):
