@@ -107,6 +107,18 @@ def matrix_column(function: Callable[..., np.ndarray], return_type: str, *column
     return F.arrow_udf(on_batch, return_type)(*columns)
 
 
+def rebatched(batches: Iterable[Sequence[np.ndarray]], size: int) -> Iterator[list[np.ndarray]]:
+    """The same rows in runs of `size`, wherever Arrow cut its batches. The last two runs share their rows evenly."""
+    held = None
+    for columns in batches:
+        held = list(columns) if held is None else [*map(np.concatenate, zip(held, columns))]
+        while len(held[0]) > 2 * size:
+            yield [column[:size] for column in held]
+            held = [column[size:] for column in held]
+    if held is not None:
+        yield from map(list, zip(*(np.array_split(column, math.ceil(len(column) / size)) for column in held)))
+
+
 def add(left: Any, right: Any) -> Any:
     """The sum of two numbers or arrays, or of two equally nested tuples or lists of them."""
     if isinstance(left, (tuple, list)):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import dataclasses
 import importlib
 import json
+import warnings
 from collections.abc import Sequence
 from typing import Any
 
@@ -26,6 +27,14 @@ class NoTrainingRows(ValueError):
         super().__init__("there are no training rows to fit on")
 
 
+class ConvergenceWarning(UserWarning):
+    """An iterative fit used up its steps. Its last state is returned, unless this warning is made an error."""
+
+
+def warn_not_converged(what: str, steps: int) -> None:
+    warnings.warn(f"{what} did not converge in {steps} steps", ConvergenceWarning, stacklevel=2)
+
+
 class Learner(Estimator):
     """An estimator whose settings are dataclass fields."""
 

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from cardiomill.functions.arrow import matrix_column, reduce_batches
-from cardiomill.ml.base import Fitted, Learner
+from cardiomill.ml.base import Fitted, Learner, warn_not_converged
 from cardiomill.ml.sampling import fit_on_samples
 from cardiomill.operators.columns import width_of
 
@@ -81,6 +81,8 @@ def _climb(mixtures: list[Mixture], expect: Callable[[list[Mixture]], list]) ->
         if (now - before < TOLERANCE).all():
             break
         before = now
+    else:
+        warn_not_converged("the Gaussian mixture", MAX_STEPS)
     return mixtures
 
 
