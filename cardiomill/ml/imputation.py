@@ -101,9 +101,9 @@ class KnnImputerModel(Fitted):
 class KnnImputer(Learner):
     """Fills a gap with the mean of its column over the k nearest training rows that have that column.
 
-    The exact search may have to compare all pairs of rows. With `approximate`, a row meets only the training
-    rows of its closest buckets, of at most about `bucket_rows` each. It visits `probes` of them, and in large tables
-    one for every doubling, so the work grows as n log n. A table that the probes would cover is searched exactly.
+    The exact search may have to compare all pairs of rows. With `approximate`, at any table size, a row meets only
+    the training rows of its closest buckets, of at most about `bucket_rows` each. It visits `probes` of them, never
+    more than half, and in large tables one for every doubling, so the work grows as n log n.
     """
 
     k: int = 5
@@ -115,10 +115,10 @@ class KnnImputer(Learner):
     def _fit(self, rows: DataFrame) -> KnnImputerModel:
         stats = column_stats(rows)
         donors = checkpoint(without_surplus_copies(rows.select("id", "features"), self.k))
-        covered = self.bucket_rows * self.probes
-        if not self.approximate or stats.n_rows <= covered or (n_donors := donors.count()) <= covered:
+        if not self.approximate or not stats.n_rows:
             return KnnImputerModel(self.k, donors, stats, None, self.probes)
-        levels = math.ceil(math.log2(n_donors / self.bucket_rows))
+        n_donors = donors.count()
+        levels = math.ceil(math.log2(max(n_donors / self.bucket_rows, 2 * self.probes)))
         buckets = Buckets.fit(donors, stats.mean, levels, n_donors, self.seed)
         probes = max(self.probes, levels - 1)
         return KnnImputerModel(self.k, checkpoint(buckets.assign(donors, 1)), stats, buckets, probes)

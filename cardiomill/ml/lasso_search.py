@@ -36,7 +36,7 @@ class LassoGrid:
         One search serves every neighbour count. A row then carries one filled version per count, end to end, so that
         all of them share each later pass.
         """
-        imputer = KnnImputer(max(self.neighbors), approximate=True).fit(fit)
+        imputer = KnnImputer(max(self.neighbors)).fit(fit)
         both = fit.selectExpr("*", "false as held").unionByName(held.selectExpr("*", "true as held"))
         filled = checkpoint(imputer.fill(both, imputer.neighbours(both), *self.neighbors))
         models = self._fit(filled.where("not held"))

@@ -1,0 +1,62 @@
+"""A grid over the few widest columns of feature vectors, whose cells bound the distance to all rows in them."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cardiomill.operators.columns import column_stats
+
+MAX_COLUMNS = 4
+# A column joins the grid while it holds more than this share of the variance that the wider ones leave.
+DOMINANT_SHARE = 0.3
+
+
+@dataclass(frozen=True)
+class Grid:
+    """Each of the `columns` is cut into ranges at its `cuts`, with one more range for the rows that lack it."""
+
+    columns: list[int]
+    cuts: list[np.ndarray]
+
+    @classmethod
+    def over_widest_columns(cls, rows: DataFrame, cells: int) -> Grid | None:
+        """About so many cells, with quantiles as cuts and sides of similar length; None if no column dominates."""
+        variance = column_stats(rows).variance
+        widest = np.argsort(-variance)
+        dominant = variance[widest] > DOMINANT_SHARE * np.cumsum(variance[widest][::-1])[::-1]
+        columns = widest[np.logical_and.accumulate(dominant)][:MAX_COLUMNS]
+        if not len(columns):
+            return None
+        ranges = np.ones(len(columns), int)
+        while ranges.prod() < cells:
+            ranges[np.argmax(np.sqrt(variance[columns]) / ranges)] *= 2
+        cut = dict(zip(columns[ranges > 1].tolist(), ranges[ranges > 1].tolist()))
+        sketches = (
+            rows.selectExpr(f"features[{j}] as level").approxQuantile("level", (np.arange(1, n) / n).tolist(), 0.2 / n)
+            for j, n in cut.items()
+        )
+        return cls([*cut], [*map(np.unique, sketches)])
+
+    @property
+    def levels(self) -> Column:
+        """A row's cells in the grid's columns."""
+        return F.array(*(F.col("features")[j] for j in self.columns))
+
+    @property
+    def _shape(self) -> list[int]:
+        return [len(cuts) + 2 for cuts in self.cuts]
+
+    def cells_of(self, levels: np.ndarray) -> np.ndarray:
+        ranges = [np.where(np.isnan(x), len(cuts) + 1, cuts.searchsorted(x)) for cuts, x in zip(self.cuts, levels.T)]
+        return np.ravel_multi_index(ranges, self._shape)
+
+    def bounds(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lowest and highest level of each cell in each column. A column that a cell lacks is unbounded."""
+        ranges = list(zip(self.cuts, np.unravel_index(cells, self._shape)))
+        low = [np.r_[-np.inf, cuts, -np.inf][place] for cuts, place in ranges]
+        high = [np.r_[cuts, np.inf, np.inf][place] for cuts, place in ranges]
+        return np.column_stack(low), np.column_stack(high)

@@ -12,25 +12,26 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardiomill.functions.arrow import matrix_column, to_numpy
+from cardiomill.functions.arrow import map_rows, matrix_column, to_numpy
 from cardiomill.functions.distances import DonorBlock
-from cardiomill.operators.columns import column_stats, width_of
+from cardiomill.operators.columns import width_of
+from cardiomill.operators.grid import Grid
 from cardiomill.runtime import checkpoint, fits_broadcast, ship_package, task_slots
 
 BLOCK_CELLS = 1 << 22
 # Below this many comparisons a further task costs more than it saves.
 MIN_PAIRS_PER_TASK = 1 << 21
 MAX_TASKS = 100_000
-MAX_RANGES = 100_000
-RANGES_PER_BLOCK = 4
-# Ruling donors out by one column pays only if that holds much of the variance and the donors fill several blocks.
-DOMINANT_SHARE = 0.3
+MAX_GRID_CELLS = 1 << 16
+GRID_CELLS_PER_BLOCK = 4
+# Ruling donors out by a few columns pays only if those hold much of the variance and the donors fill several blocks.
 MAX_UNPRUNED_BLOCKS = 4
 QUERIES_PER_PRODUCT = 128
 RESULT = "id bigint, j int, donors array<struct<distance: double, id: bigint, value: double>>"
@@ -57,16 +58,14 @@ def exact_neighbours(
 ) -> DataFrame:
     """The truly nearest k donors.
 
-    Unscaled vectors often have one column that outweighs the rest, and then most donors are ruled out unseen.
+    Unscaled vectors often have a few columns that outweigh the rest, and then most donors are ruled out unseen.
     Otherwise no bound can rule any out, and the work grows with the product of both sizes.
     """
     n_donors, block_rows = donors.count(), _block_rows(donors, block_cells)
     donor_blocks = max(math.ceil(n_donors / block_rows), 1)
     if donor_blocks > MAX_UNPRUNED_BLOCKS:
-        variance = column_stats(donors).variance
-        if variance.max() > DOMINANT_SHARE * variance.sum():
-            ranges = min(donor_blocks * RANGES_PER_BLOCK, MAX_RANGES)
-            return _along_column(queries, donors, k, slots, block_cells, variance.argmax(), ranges)
+        if grid := Grid.over_widest_columns(donors, min(donor_blocks * GRID_CELLS_PER_BLOCK, MAX_GRID_CELLS)):
+            return _through_grid(queries, donors, k, slots, block_cells, grid)
 
     n_queries, cores = queries.count(), task_slots(queries.sparkSession)
     fewest = max(math.ceil(n_queries / block_rows), 2)
@@ -99,34 +98,40 @@ def bucket_neighbours(
     return _merge(_search(*sides, ["bucket", "tile"], k, slots), k)
 
 
-def _along_column(
-    queries: DataFrame, donors: DataFrame, k: int, slots: Slots, block_cells: int, column: int, ranges: int
+def _through_grid(
+    queries: DataFrame, donors: DataFrame, k: int, slots: Slots, block_cells: int, grid: Grid
 ) -> DataFrame:
-    """An exact search through buckets that are ranges of one column, with bucket -1 for rows that lack it.
+    """An exact search in two steps, through buckets that are the cells of a grid.
 
-    A query first searches its own range. A donor that differs by more than `sqrt(width)` times the distances found
-    there, in this column alone, cannot be nearer; so the second search visits only the ranges within that reach.
+    A query first searches its own cell. The `farthest` donor that it keeps there rules out every cell that the grid's
+    columns alone put further away, and in the remaining cells every donor beyond it, before results are shuffled.
     """
-    queries, donors = (side.withColumn("level", F.expr(f"features[{column}]")) for side in (queries, donors))
-    cuts = np.unique(donors.approxQuantile("level", (np.arange(1, ranges) / ranges).tolist(), 0.2 / ranges))
-
-    def bucket_of(name: str) -> Column:
-        return matrix_column(lambda level: np.where(np.isnan(level), -1, cuts.searchsorted(level)), "bigint", name)
-
-    queries, donors = (checkpoint(side.withColumn("bucket", bucket_of("level"))) for side in (queries, donors))
+    cell = matrix_column(grid.cells_of, "bigint", "levels")
+    sides = (side.withColumn("levels", grid.levels).withColumn("bucket", cell) for side in (queries, donors))
+    queries, donors = map(checkpoint, sides)
     nearby = checkpoint(bucket_neighbours(queries, donors, k, slots, block_cells))
-    farthest = f"max(coalesce(get(donors, {k - 1}).distance, double('inf')))"
-    reaches = nearby.groupBy("id").agg(F.expr(f"{farthest} * sqrt({width_of(donors) + 1}) as reach"))
-    further = (
-        queries.join(reaches, "id", "left")
-        .selectExpr("*", "coalesce(level - reach, double('-inf')) low", "coalesce(level + reach, double('inf')) high")
-        .withColumns({"first": bucket_of("low"), "last": bucket_of("high")})
-        .withColumn("bucket", F.expr("explode(array_remove(array_append(sequence(first, last), -1L), bucket))"))
-        .select(queries.columns)
+    last_donor = f"coalesce(get(donors, {k - 1}).distance, double('inf'))"
+    farthest = nearby.groupBy("id").agg(F.expr(f"max({last_donor}) as farthest"))
+    reach = "coalesce(farthest, double('inf')) * sqrt(size(array_compact(features)) + 1) as reach"
+    occupied = to_numpy(donors.select("bucket").distinct().toArrow()["bucket"])
+    further = map_rows(
+        queries.join(farthest, "id", "left").selectExpr("*", reach),
+        partial(_cells_to_visit, occupied, *grid.bounds(occupied)),
+        ["levels", "reach", "bucket"],
+        "cells array<bigint>",
+        [*queries.columns, "farthest"],
     )
+    further = checkpoint(further).withColumn("bucket", F.explode("cells")).drop("cells")
     return _merge(nearby.unionByName(bucket_neighbours(further, donors, k, slots, block_cells)), k)
 
 
+def _cells_to_visit(
+    cells: np.ndarray, low: np.ndarray, high: np.ndarray, levels: np.ndarray, reach: float, own: int
+) -> list[np.ndarray]:
+    gaps = np.fmax(np.fmax(low - levels, levels - high), 0)
+    return [cells[(np.linalg.norm(gaps, axis=1) <= reach) & (cells != own)]]
+
+
 def _block_rows(rows: DataFrame, block_cells: int) -> int:
     return max(block_cells // max(width_of(rows), 1), 1)
 
@@ -164,10 +169,13 @@ def _search_tile(queries: pa.Table, donors: pa.Table, k: int, slots: Slots) -> p
         row, slot = np.nonzero(wanted[part])
         donor, distance = block.nearest(vectors[part], row, slot, k)
         exists = distance < np.inf
+        if "farthest" in queries.column_names:
+            exists &= ~(distance > to_numpy(queries["farthest"])[part][row, None])
         fields = [values[exists] for values in (distance, donor_ids[donor], offered[donor, slot[:, None]])]
         offsets = np.append(0, exists.sum(axis=1).cumsum()).astype(np.int32)
         found = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["distance", "id", "value"]))
-        results.append(pa.table({"id": query_ids[part][row], "j": slot.astype(np.int32), "donors": found}))
+        lists = pa.table({"id": query_ids[part][row], "j": slot.astype(np.int32), "donors": found})
+        results.append(lists.filter(exists.any(axis=1)) if "farthest" in queries.column_names else lists)
     return pa.concat_tables(results)
 
 
