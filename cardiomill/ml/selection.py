@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardiomill.functions.distributions import f_upper_tail
 from cardiomill.functions.expressions import array_literal
 from cardiomill.ml.base import Fitted, Learner
-from cardiomill.ml.scaling import StandardScaler
+from cardiomill.ml.scaling import ScaleModel, StandardScaler
 from cardiomill.operators.columns import by_column, cells, column_stats, moments, width_of, with_features
 
 
@@ -102,6 +102,26 @@ class VarianceFilter(Learner):
         return VarianceSelection(variance > self.threshold, variance, stats.count)
 
 
+@dataclass(eq=False)
+class VaryingColumnsModel(Fitted):
+    selection: Selection
+    scaler: ScaleModel
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        return self.scaler.transform(self.selection.transform(rows))
+
+
+@dataclass(eq=False)
+class StandardiseVarying(Learner):
+    """`StandardScaler` followed by `VarianceFilter`, in one pass: a standardised column has a variance of 1 or 0."""
+
+    def _fit(self, rows: DataFrame) -> VaryingColumnsModel:
+        stats = column_stats(rows)
+        varies = stats.variance > 0
+        scaler = ScaleModel(stats.mean[varies], np.sqrt(stats.variance[varies]), fill=False)
+        return VaryingColumnsModel(Selection(varies, varies.astype(float)), scaler)
+
+
 @dataclass(eq=False)
 class BestColumns(Learner):
     """Keeps the `k` columns with the highest defined `f_score`, so never a constant one. Ties go to later columns."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 from itertools import accumulate
@@ -59,6 +60,18 @@ def assign_holdout(rows: DataFrame, validation_share: float, seed: int) -> DataF
     return _shuffled(rows, seed).selectExpr(*rows.columns, f"if({held_out}, 'validation', 'fit') as role")
 
 
+def assign_stratified_holdout(rows: DataFrame, validation_share: float, seed: int) -> DataFrame:
+    """Like `assign_holdout`, with each class `y` giving its share of the validation rows to within one row."""
+    sizes = class_sizes(rows)
+    total = sum(sizes.values())
+    held = math.ceil(Fraction(validation_share).limit_denominator(10_000) * total)
+    quotas = {label: size * held // total for label, size in sizes.items()}
+    for label in sorted(sizes, key=lambda label: -(sizes[label] * held % total))[: held - sum(quotas.values())]:
+        quotas[label] += 1
+    ranked = with_ranks(random_slices(rows, seed, "id"), ["y"], ["draw", "id"])
+    return ranked.selectExpr(*rows.columns, f"if(rank < {class_lookup(quotas)}, 'validation', 'fit') as role")
+
+
 def assign_batches(examples: DataFrame, keys: Sequence[str], epochs: int, batch_size: int, seed: int) -> DataFrame:
     """One row per `epoch`, from 1, and example, with its `batch` and `slot` in that epoch's own random order."""
     repeated = examples.withColumn("epoch", F.expr(f"explode(sequence(1, {epochs}))"))

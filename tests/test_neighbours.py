@@ -2,7 +2,9 @@ import numpy as np
 import pytest
 
 from cardiomill.ml.imputation import KnnImputer
+from cardiomill.operators.grid import Grid
 from cardiomill.operators.neighbours import bucket_neighbours, exact_neighbours
+from cardiomill.plans.classification import rhythm_pipeline
 from cardiomill.plans.preparation import knn_impute_approx
 from cardiomill.plans.sampling import adasyn_oversample
 from tests.support import column, load_labelled_ecg_vectors, load_measurements, rows_of, stored, vectors
@@ -43,15 +45,29 @@ def test_exact_search_equals_brute_force(spark, tied, block_rows):
     assert donor_ids(exact_neighbours(rows, rows, 5, block_cells=8 * block_rows)) == nearest_by_brute_force(tied, 5)
 
 
-@pytest.mark.parametrize("weight", [1, 30])
-def test_exact_search_with_and_without_a_dominant_column(like_a_cluster, weight):
+@pytest.mark.parametrize(("widest", "in_grid"), [([3, 3, 3], 0), ([90, 3, 3], 1), ([90, 80, 70], 3)])
+def test_exact_search_with_and_without_dominant_columns(like_a_cluster, widest, in_grid):
     random = np.random.default_rng(1)
-    x = np.round(random.normal(size=(400, 8)) * [3 * weight, 3, 3, 3, 3, 3, 3, 3])
+    x = np.round(random.normal(size=(400, 8)) * [*widest, 3, 3, 3, 3, 3])
     x[random.random(x.shape) < 0.1] = np.nan
     rows = vectors(like_a_cluster, x)
+    grid = Grid.over_widest_columns(rows, 24)
+    assert len(grid.columns if grid else []) == in_grid
     assert donor_ids(exact_neighbours(rows, rows, 5, block_cells=8 * 70)) == nearest_by_brute_force(x, 5)
 
 
+def test_the_classifier_imputes_from_exact_neighbours_in_a_large_table(spark):
+    x = np.random.default_rng(2).normal(size=(9000, 12))
+    x[::150, 3] = np.nan
+    imputer = rhythm_pipeline().getStages()[0].fit(rows := vectors(spark, x))
+    assert donor_ids(imputer.neighbours(rows)) == nearest_by_brute_force(x, 5)
+
+
+def test_a_small_table_is_searched_approximately_too_if_that_is_asked(spark, tied):
+    imputer = KnnImputer(approximate=True).fit(vectors(spark, tied))
+    assert 2 ** len(imputer.buckets.cuts) == 2 * imputer.probes
+
+
 def test_a_crowded_bucket_is_cut_up_without_losing_a_neighbour(like_a_cluster, tied):
     rows = vectors(like_a_cluster, tied, bucket=np.zeros(len(tied), int))
     assert donor_ids(bucket_neighbours(rows, rows, 3, block_cells=8 * 70)) == nearest_by_brute_force(tied, 3)
