@@ -58,7 +58,7 @@ def parse_tabular_lines(lines: DataFrame, measurements: int) -> DataFrame:
     return parsed.withColumn("status", F.expr(status)).selectExpr(
         *LINE,
         "kind",
-        "line",
+        "if(status = 'ok', null, line) as line",
         "received_at",
         "status",
         "if(status = 'ok', id, null) as id",
@@ -86,7 +86,7 @@ def parse_recording_lines(lines: DataFrame) -> DataFrame:
                  else 'ok' end"""
     return parsed.withColumn("status", F.expr(status)).selectExpr(
         *LINE,
-        "line",
+        "if(status = 'ok', null, line) as line",
         "received_at",
         "if(labelled, 'train', 'test') as split",
         "status",

@@ -26,10 +26,15 @@ def targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tabular_targets").where(is_finite("y")).dropDuplicates(["id"])
 
 
-def labelled_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`id`, `y` and `features` of the training rows that have a target, checkpointed for the passes of a fit."""
+def measurements_with_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`id`, `y` and `features` of the training rows that have a target."""
     joined = measurements(spark, data_dir, TRAIN).join(targets(spark, data_dir).hint("merge"), "id")
-    return checkpoint(joined.select("id", "y", "features"))
+    return joined.select("id", "y", "features")
+
+
+def labelled_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`measurements_with_targets`, checkpointed for the passes of a fit."""
+    return checkpoint(measurements_with_targets(spark, data_dir))
 
 
 def ecg_vectors(stored: DataFrame, condition: str = "true") -> DataFrame:
