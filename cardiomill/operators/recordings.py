@@ -51,15 +51,24 @@ def stripped(recordings: DataFrame) -> DataFrame:
     return compact.selectExpr("*", "size(signal) as n_samples", f"{status} as status")
 
 
+def condition_signal(signal: np.ndarray, band: tuple[float, float] = PASS_BAND) -> tuple[bool, np.ndarray]:
+    """Whether a signal is upside down, and its band-passed, trimmed and upright form."""
+    clean = signals.band_pass(signal, *band)[TRIM_START:-TRIM_END]
+    inverted = bool(abs(clean.min()) > clean.max())
+    return inverted, clean * (-1 if inverted else 1)
+
+
+def typical_beats(signal: np.ndarray, peaks: np.ndarray) -> tuple:
+    """The number of complete beats, and their mean, deviation and median at each offset if there are any."""
+    found = beats.complete_beats(signal, peaks)
+    return len(found), *(summary(found, axis=0) if len(found) else None for summary in (np.mean, np.std, np.median))
+
+
 def conditioned(raw: DataFrame, keep: Sequence[str], band: tuple[float, float] = PASS_BAND) -> DataFrame:
     """The band-passed, trimmed and upright `signal` of 'ok' recordings, and whether it had to be `inverted`."""
 
     def condition(signal: np.ndarray, status: str) -> tuple | None:
-        if status != "ok":
-            return None
-        clean = signals.band_pass(signal, *band)[TRIM_START:-TRIM_END]
-        inverted = bool(abs(clean.min()) > clean.max())
-        return inverted, clean * (-1 if inverted else 1)
+        return condition_signal(signal, band) if status == "ok" else None
 
     return map_rows(raw, condition, ["signal", "status"], "inverted boolean, signal array<double>", keep)
 
@@ -72,13 +81,8 @@ def with_r_peaks(
 
 def with_typical_beats(detected: DataFrame, keep: Sequence[str]) -> DataFrame:
     """`n_beats`, the number of complete beats, and their mean, deviation and median at each offset."""
-
-    def summarise(signal: np.ndarray, peaks: np.ndarray) -> tuple:
-        found = beats.complete_beats(signal, peaks)
-        return len(found), *(summary(found, axis=0) if len(found) else None for summary in (np.mean, np.std, np.median))
-
     outputs = ", ".join(["n_beats int", *(f"{name} array<double>" for name in TYPICAL_BEATS)])
-    return map_rows(detected, summarise, ["signal", "r_peaks"], outputs, keep)
+    return map_rows(detected, typical_beats, ["signal", "r_peaks"], outputs, keep)
 
 
 def with_deviation_band(typical: DataFrame) -> DataFrame:
