@@ -1,13 +1,13 @@
 """Video frames: matching them with their videos, validating them, and per-frame image work.
 
-Pixels are shuffled once, by `(name, t)`, so that a long video spreads over all tasks. Only frame keys meet the
-videos table, a slice of a video at a time. Joins that carry images are pinned to sort-merge, because images compress
-so well that their size on disk would invite a broadcast.
+The wanted keys filter the scan, and the pixels that pass are shuffled once, so that a long video spreads over all
+tasks. Only frame keys meet the videos table, a slice of a video at a time. Joins that carry images are pinned to a
+shuffle, because images compress so well that their size on disk would invite a broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cardiomill.functions import images
 from cardiomill.functions.arrow import map_rows
+from cardiomill.operators.key_filter import maybe_among
 from cardiomill.operators.ordering import fixed_slices, join_group_values
 from cardiomill.runtime import checkpoint, spread
 
@@ -47,15 +48,28 @@ def _distinct(frames: DataFrame) -> DataFrame:
     return frames.select(*FRAME, "pixels", "label").dropDuplicates(FRAME).hint("merge")
 
 
+def frame_keys(frames: DataFrame, videos: DataFrame) -> DataFrame:
+    """Each frame's key once, with its video's columns and the number of its `copies`. No pixels are read."""
+    return _with_videos(frames.groupBy(*FRAME).agg(F.expr("count(*) as copies")), videos)
+
+
+def with_pixels(keys: DataFrame, frames: DataFrame) -> DataFrame:
+    """Add `pixels`, `label` and `status` to rows of `frame_keys`."""
+    return _distinct(frames).join(keys, FRAME).withColumn("status", F.expr(_status("length(pixels)")))
+
+
 def checked_frames(frames: DataFrame, videos: DataFrame) -> DataFrame:
     """Each frame once, with its video's columns, the number of its `copies` and its `status`."""
-    keys = _with_videos(frames.groupBy(*FRAME).agg(F.expr("count(*) as copies")), videos)
-    return _distinct(frames).join(keys, FRAME).withColumn("status", F.expr(_status("length(pixels)")))
+    return with_pixels(frame_keys(frames, videos), frames)
 
 
-def usable_frames(frames: DataFrame, videos: DataFrame) -> DataFrame:
-    """The frames of the given videos whose pixels have the right size, each once."""
-    return spread(checked_frames(frames, videos).where(fits("pixels")), frames)
+def usable_frames(frames: DataFrame, videos: DataFrame, split: str | None = None) -> DataFrame:
+    """The frames whose pixels have their video's size, each once: all of them, or those of one split's videos."""
+    wanted = frames
+    if split:
+        videos = videos.where(F.col("split") == split)
+        wanted = maybe_among(frames, videos.select("name"))
+    return spread(checked_frames(wanted, videos).where(fits("pixels")), frames)
 
 
 def frame_statuses(frames: DataFrame, videos: DataFrame) -> DataFrame:
@@ -65,10 +79,6 @@ def frame_statuses(frames: DataFrame, videos: DataFrame) -> DataFrame:
     return sized.selectExpr(*FRAME, "split", f"{_status('n_bytes')} as status")
 
 
-def unusable_frames(frames: DataFrame, videos: DataFrame) -> DataFrame:
-    return frame_statuses(frames, videos).where("status != 'ok'").withColumnRenamed("status", "reason")
-
-
 def with_content_checks(checked: DataFrame) -> DataFrame:
     """Add `pixel_sum`, `label_status` and `label_pixels` to checked frames; all null unless the frame is 'ok'."""
 
@@ -124,7 +134,8 @@ def labelled_entries(videos: DataFrame) -> DataFrame:
 
 def labelled_frames(frames: DataFrame, videos: DataFrame, how: str = "inner") -> DataFrame:
     """`labelled_entries` with the `pixels` and `label` of the frames that they name."""
-    return labelled_entries(videos).join(_distinct(frames), FRAME, how)
+    entries = labelled_entries(videos)
+    return entries.join(_distinct(maybe_among(frames, entries.select(*FRAME))), FRAME, how)
 
 
 def prepared_frames(usable: DataFrame) -> DataFrame:
@@ -140,13 +151,16 @@ def prepared_frames(usable: DataFrame) -> DataFrame:
 
 
 def masked_frames(frames: DataFrame, videos: DataFrame) -> DataFrame:
-    """The usable frames of videos with a valid box, `masked` to black outside it."""
+    """The usable frames of videos with a valid box, `masked` to black outside it. A box travels once per slice."""
 
     def black_out(pixels: np.ndarray, box: np.ndarray) -> tuple:
         masked = pixels * (box != 0)
         return masked, np.count_nonzero(box), masked.sum()
 
-    usable = usable_frames(frames, videos.where(fits("box")))
+    boxes = videos.where(fits("box")).select("name", "h", "w", "box")
+    sliced = fixed_slices(maybe_among(frames.select(*FRAME, "pixels"), boxes.select("name")), "t", FRAMES_PER_SLICE)
+    boxed = join_group_values(sliced, boxes.hint("merge"), ["name"])
+    usable = boxed.where(fits("pixels")).dropDuplicates([*FRAME, "slice"])
     outputs = "masked binary, kept_pixels int, masked_sum bigint"
     return map_rows(usable, black_out, ["pixels", "box"], outputs, [*FRAME, "h", "w"])
 
@@ -177,14 +191,63 @@ def located_frames(usable: DataFrame, locator: ImageModel) -> DataFrame:
     return map_rows(usable, locate, ["pixels", "h", "w"], f"center_row double, center_col double, {BOX_COLUMNS}", FRAME)
 
 
-def segmented_frames(usable: DataFrame, locator: ImageModel, segmenter: ImageModel) -> DataFrame:
-    """Each frame's full-size `mask`: the located tile's pixels whose probability is above one half."""
+def _score_frame(pixels: np.ndarray, h: int, w: int, models: Sequence[ImageModel]) -> tuple[images.Box, np.ndarray]:
+    """The locator's box in a frame, and the segmenter's probabilities for the tile cut from it."""
+    locator, segmenter = models
+    frame = images.prepare(pixels, h, w)
+    box = images.Box.around(*locator(frame))
+    return box, segmenter(images.cut_tile(frame, box.window))
+
+
+def _full_size_mask(box: images.Box, probabilities: np.ndarray, threshold: float, h: int, w: int) -> np.ndarray:
+    found = probabilities.reshape(images.TILE_SIZE, images.TILE_SIZE) > np.float64(threshold)
+    return images.resize_nearest(images.paste_tile(found, box.window), h, w)
+
+
+def segmented_frames(checked: DataFrame, models: Sequence[ImageModel]) -> DataFrame:
+    """Each 'ok' frame's full-size `mask`: the located tile's pixels whose probability is above one half."""
+
+    def segment(pixels: np.ndarray, h: int, w: int, status: str) -> tuple | None:
+        if status != "ok":
+            return None
+        mask = _full_size_mask(*_score_frame(pixels, h, w, models), 0.5, h, w)
+        return mask, np.count_nonzero(mask)
+
+    keep = [*FRAME, "h", "w", "split", "status"]
+    return map_rows(checked, segment, ["pixels", "h", "w", "status"], "mask binary, set_pixels int", keep)
+
+
+def tile_probabilities(usable: DataFrame, models: Sequence[ImageModel]) -> DataFrame:
+    """Each frame's size, its located box and the segmenter's `probabilities` for the tile, row by row."""
+
+    def score(pixels: np.ndarray, h: int, w: int) -> tuple:
+        box, probabilities = _score_frame(pixels, h, w, models)
+        return *box, probabilities.astype(np.float32).ravel()
+
+    outputs = f"{BOX_COLUMNS}, probabilities array<float>"
+    scored = map_rows(usable, score, ["pixels", "h", "w"], outputs, [*FRAME, "h", "w"])
+    return scored.withMetadata("probabilities", {"width": images.TILE_SIZE**2})
 
-    def segment(pixels: np.ndarray, h: int, w: int) -> tuple:
-        frame = images.prepare(pixels, h, w)
-        window = images.Box.around(*locator(frame)).window
-        found = segmenter(images.cut_tile(frame, window)) > 0.5
-        mask = images.resize_nearest(images.paste_tile(found, window), h, w)
+
+def thresholded_masks(scored: DataFrame, threshold: float) -> DataFrame:
+    """Full-size masks from rows of `tile_probabilities`, without frames or networks."""
+
+    def draw(probabilities: np.ndarray, h: int, w: int, *box: int) -> tuple:
+        mask = _full_size_mask(images.Box(*box), probabilities, threshold, h, w)
         return mask, np.count_nonzero(mask)
 
-    return map_rows(usable, segment, ["pixels", "h", "w"], "mask binary, set_pixels int", [*FRAME, "h", "w"])
+    inputs = ["probabilities", "h", "w", *images.Box._fields]
+    return map_rows(scored, draw, inputs, "mask binary, set_pixels int", [*FRAME, "h", "w"])
+
+
+def label_overlaps(labelled: DataFrame, models: Sequence[ImageModel], percents: Sequence[int]) -> DataFrame:
+    """Per frame and threshold in `percent`, the pixels set in its label, its mask and both. A frame is scored once."""
+
+    def compare(pixels: np.ndarray, label: np.ndarray, h: int, w: int) -> list:
+        scored = _score_frame(pixels, h, w, models)
+        masks = (_full_size_mask(*scored, percent / 100, h, w).ravel() for percent in percents)
+        return [[(p, *map(np.count_nonzero, (label, mask, mask * label))) for p, mask in zip(percents, masks)]]
+
+    outputs = "overlaps array<struct<percent int, label_pixels long, predicted_pixels long, shared_pixels long>>"
+    compared = map_rows(labelled, compare, ["pixels", "label", "h", "w"], outputs, ["annotator"])
+    return compared.selectExpr("annotator", "inline(overlaps)")

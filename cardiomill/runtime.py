@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import ctypes
 import io
+import logging
 import tempfile
 import threading
 import uuid
@@ -19,6 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardiomill.sources import files
 
+logger = logging.getLogger(__name__)
+
+OUTPUT_SETTING = "spark.cardiomill.output.dir"
 MAX_BROADCAST_ROWS = 500_000
 MAX_CONCURRENT_FITS = 10
 
@@ -42,8 +46,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """Where a job writes: the folder it was given, else a new one in the shared folder."""
-    return output_dir or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    """Where a job writes: the folder it was given, or else a new one, whose path is logged.
+
+    That lies under `spark.cardiomill.output.dir`, or in the shared folder if the session names no such root.
+    """
+    if output_dir:
+        return output_dir
+    folder = f"{spark.conf.get(OUTPUT_SETTING, None) or shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    logger.warning("no output folder was given; writing to %s", folder)
+    return folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -52,31 +63,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-class RollingCheckpoint:
-    """The state of a long iteration as a table in the shared folder, of which only the newest copy is kept.
-
-    It removes nothing but the uniquely named folders that it wrote itself.
-    """
-
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._written: str | None = None
-
-    def advance(self, rows: DataFrame) -> DataFrame:
-        """Write the next state. What the previous call returned can no longer be read."""
-        path = f"{shared_folder(self._spark)}/state-{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        self.close()
-        self._written = path
-        return self._spark.read.schema(rows.schema).parquet(path)
-
-    def close(self) -> None:
-        if self._written:
-            system, location = files.resolve(self._spark, self._written)
-            system.delete(location, True)
-            self._written = None
-
-
 def fits_broadcast(keys: DataFrame) -> bool:
     """Whether a checkpointed table of narrow rows, such as keys, is counted to be small enough to broadcast."""
     return keys.count() <= MAX_BROADCAST_ROWS
@@ -95,17 +81,20 @@ def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
 
 @contextmanager
 def _single_threaded_blas() -> Iterator[None]:
-    """Keep NumPy's OpenBLAS to one thread. Its pool busy-waits, and many small solves at once would take all cores."""
-    library = ctypes.CDLL(np.linalg._umath_linalg.__file__)
-    if not hasattr(library, "scipy_openblas_set_num_threads64_"):
-        yield
-        return
-    threads = library.scipy_openblas_get_num_threads64_()
-    library.scipy_openblas_set_num_threads64_(1)
+    """Keep NumPy's OpenBLAS to one thread. Its pool busy-waits, and many small solves at once would take all cores.
+
+    NumPy has no public switch for this. With a build that lacks these names, fits are slower but the same.
+    """
+    try:
+        library = ctypes.CDLL(np.linalg._umath_linalg.__file__)
+        threads, set_threads = library.scipy_openblas_get_num_threads64_(), library.scipy_openblas_set_num_threads64_
+    except (AttributeError, OSError):
+        threads, set_threads = 1, lambda count: None
+    set_threads(1)
     try:
         yield
     finally:
-        library.scipy_openblas_set_num_threads64_(threads)
+        set_threads(threads)
 
 
 def concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:

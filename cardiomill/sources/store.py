@@ -15,9 +15,9 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
 from cardiomill.runtime import checkpoint, fits_broadcast, output_folder
 from cardiomill.sources import files
@@ -25,8 +25,12 @@ from cardiomill.sources import files
 MARKER = "_COMMITTED"
 SCHEMA_FILE = "_schema.json"
 MAX_LIVE_VERSIONS = 16
-# Readers decode up to a row group at once, so tables of images get short ones.
+BUCKETS_FILE = "_buckets"
+BUCKETS_SETTING = "spark.cardiomill.store.buckets"
+DEFAULT_BUCKETS = 8
+# Readers decode up to a row group at once, so tables of images and of very wide vectors get short ones.
 IMAGES_PER_ROW_GROUP = 128
+MAX_NARROW_WIDTH = 4096
 
 
 def _all_versions(spark: SparkSession, folder: str) -> list[str]:
@@ -62,27 +66,35 @@ def live_versions(spark: SparkSession, folder: str) -> list[str]:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A Parquet table in `folder`. `keys` identify a row for upserts."""
+    """A Parquet table in `folder`. `keys` identify a row for upserts.
+
+    With `bucket_by`, SQL expressions of a row's key, each version is partitioned by their hash, and a lookup opens only
+    the buckets that it needs. Their number is the session's `spark.cardiomill.store.buckets` when the table is made.
+    """
 
     spark: SparkSession
     folder: str
     keys: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    bucket_by: Sequence[str] = ()
 
     def exists(self) -> bool:
         return bool(live_versions(self.spark, self.folder))
 
     def read(self) -> DataFrame:
-        return self._newest_rows(live_versions(self.spark, self.folder))
+        return self._newest_rows(self._load(live_versions(self.spark, self.folder)))
 
     def read_with_superseded(self) -> DataFrame:
         """The current rows and some that they replaced, without a shuffle."""
         return reduce(DataFrame.unionByName, self._load(live_versions(self.spark, self.folder)))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """At least those rows of `read_with_superseded` that match a row of `wanted`; only those, if it has few."""
-        stored, keys = self.read_with_superseded(), checkpoint(wanted.distinct())
-        return stored.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else stored
+        """The current rows that match a row of `wanted`, whose columns must determine the bucket."""
+        keys, buckets = checkpoint(wanted.distinct()), None
+        if self.bucket_by:
+            buckets = [bucket for (bucket,) in keys.select(self._bucket(self._bucket_count())).distinct().collect()]
+        stored = self._newest_rows(self._load(live_versions(self.spark, self.folder), buckets))
+        return stored.join(F.broadcast(keys) if fits_broadcast(keys) else keys, keys.columns, "left_semi")
 
     def replace(self, rows: DataFrame) -> None:
         self._commit(rows, supersedes_from=0)
@@ -98,10 +110,18 @@ class StoredTable:
         """Merge the newer versions. One is rewritten only once those after it outweigh it, so a large one rarely is."""
         sizes = [files.size_of(self.spark, path) for path in paths]
         start = next((i for i, size in enumerate(sizes[:-2]) if size <= sum(sizes[i + 1 :])), len(paths) - 2)
-        self._commit(self._newest_rows(paths[start:]), supersedes_from=_span(paths[start])[0])
+        self._commit(self._newest_rows(self._load(paths[start:])), supersedes_from=_span(paths[start])[0])
+
+    def _bucket_count(self) -> int:
+        if paths := live_versions(self.spark, self.folder):
+            return int(files.read_bytes(self.spark, f"{paths[0]}/{BUCKETS_FILE}"))
+        return int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+
+    def _bucket(self, count: int) -> Column:
+        return F.expr(f"int(pmod(xxhash64({', '.join(self.bucket_by)}), {count}))")
 
-    def _newest_rows(self, paths: list[str]) -> DataFrame:
-        oldest, *changes = self._load(paths)
+    def _newest_rows(self, versions: list[DataFrame]) -> DataFrame:
+        oldest, *changes = versions
         if not changes:
             return oldest
         if not self.keys:
@@ -113,18 +133,28 @@ class StoredTable:
         return newest.unionByName(oldest.join(changed.select(*self.keys), list(self.keys), "left_anti"))
 
     def _commit(self, rows: DataFrame, supersedes_from: int | None) -> None:
+        schema, partition_by = rows.schema, list(self.partition_by)
+        notes = {SCHEMA_FILE: schema.json()}
+        if self.bucket_by:
+            count = self._bucket_count()
+            rows = rows.withColumn("bucket", self._bucket(count)).hint("rebalance", "bucket")
+            notes[BUCKETS_FILE], partition_by = str(count), [*partition_by, "bucket"]
         writer = rows.write
-        if "binary" in dict(rows.dtypes).values():
+        if any(each.dataType == BinaryType() or each.metadata.get("width", 0) > MAX_NARROW_WIDTH for each in schema):
             writer = writer.option("parquet.block.row.count.limit", IMAGES_PER_ROW_GROUP)
         with new_version(self.spark, self.folder, supersedes_from) as path:
-            writer.parquet(path, partitionBy=list(self.partition_by))
-            files.write_bytes(self.spark, f"{path}/{SCHEMA_FILE}", rows.schema.json().encode())
+            writer.parquet(path, partitionBy=partition_by)
+            for name, content in notes.items():
+                files.write_bytes(self.spark, f"{path}/{name}", content.encode())
 
-    def _load(self, paths: list[str]) -> list[DataFrame]:
+    def _load(self, paths: list[str], buckets: list[int] | None = None) -> list[DataFrame]:
         if not paths:
             raise FileNotFoundError(f"no committed table in {self.folder}")
         schema = StructType.fromJson(json.loads(files.read_bytes(self.spark, f"{paths[0]}/{SCHEMA_FILE}")))
-        return [self.spark.read.schema(schema).parquet(path).select(schema.names) for path in paths]
+        if buckets is None:
+            return [self.spark.read.schema(schema).parquet(path).select(schema.names) for path in paths]
+        reader = self.spark.read.schema(StructType([*schema]).add("bucket", "integer"))
+        return [reader.parquet(path).where(F.col("bucket").isin(buckets)).select(schema.names) for path in paths]
 
 
 def publish(rows: DataFrame, output_dir: str | None, name: str, partition_by: Sequence[str] = ()) -> DataFrame:

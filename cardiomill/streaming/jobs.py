@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardiomill.ml.networks import saved_models
 from cardiomill.operators.feature_vectors import FEATURE_NAMES
-from cardiomill.operators.frames import FRAME, unusable_frames
+from cardiomill.operators.frames import FRAME, frame_keys
+from cardiomill.operators.sessions import SESSION
 from cardiomill.plans.feature_store import FeatureStore
 from cardiomill.plans.segmentation import mask_store, store_new_masks
 from cardiomill.runtime import output_folder
 from cardiomill.sources.store import StoredTable
 from cardiomill.sources.tables import read_table, stream_table
-from cardiomill.streaming.upserts import BEAT, EPOCH, upsert_intervals, upsert_loss_curve
+from cardiomill.streaming.upserts import BEAT, EPOCH, SLICE, upsert_intervals, upsert_loss_curve
 
 
 def consume(stream: DataFrame, handle: Callable[[DataFrame], None], progress_dir: str, interval: str | None) -> None:
@@ -44,10 +45,11 @@ def stream_rr_intervals(
 ) -> DataFrame:
     """Keep the table `rr_intervals` right while beats arrive late, twice or out of order."""
     folder = output_folder(spark, output_dir)
-    table = StoredTable(spark, f"{folder}/rr_intervals", BEAT)
+    table = StoredTable(spark, f"{folder}/rr_intervals", BEAT, bucket_by=SLICE)
+    ends = StoredTable(spark, f"{folder}/slice_ends", SLICE, bucket_by=SESSION)
     marks = stream_table(spark, data_dir, "beat_marks").select(*BEAT)
-    consume(marks, lambda batch: upsert_intervals(batch, table), f"{folder}/progress/beat_marks", interval)
-    return table.read()
+    consume(marks, lambda batch: upsert_intervals(batch, table, ends), f"{folder}/progress/beat_marks", interval)
+    return table.read().drop("slice")
 
 
 def stream_frame_segmentation(
@@ -59,9 +61,8 @@ def stream_frame_segmentation(
     masks, set_aside = mask_store(spark, folder), StoredTable(spark, f"{folder}/set_aside", FRAME)
 
     def segment(frames: DataFrame) -> None:
-        videos = read_table(spark, data_dir, "videos")
-        set_aside.upsert(unusable_frames(frames, videos))
-        store_new_masks(frames, videos, networks, masks)
+        keys = frame_keys(frames, read_table(spark, data_dir, "videos"))
+        set_aside.upsert(store_new_masks(frames, keys, networks, masks))
 
     consume(stream_table(spark, data_dir, "video_frames"), segment, f"{folder}/progress/video_frames", interval)
     return masks.read().select(*FRAME, "set_pixels", "mask_md5")
@@ -72,7 +73,7 @@ def stream_epoch_loss(
 ) -> DataFrame:
     """Keep each training run's `loss_curve` current. An older loss that arrives late never replaces a newer one."""
     folder = output_folder(spark, output_dir)
-    batches = StoredTable(spark, f"{folder}/batch_losses", [*EPOCH, "batch"])
+    batches = StoredTable(spark, f"{folder}/batch_losses", [*EPOCH, "batch"], bucket_by=EPOCH)
     curve = StoredTable(spark, f"{folder}/loss_curve", EPOCH)
     log = stream_table(spark, data_dir, "training_log")
     consume(log, lambda batch: upsert_loss_curve(batch, batches, curve), f"{folder}/progress/training_log", interval)

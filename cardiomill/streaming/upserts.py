@@ -10,33 +10,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardiomill.operators.metrics import latest_batch_losses, loss_curve
-from cardiomill.operators.ordering import fixed_slices, join_group_values
+from cardiomill.operators.ordering import fixed_slices, with_neighbours
 from cardiomill.operators.sessions import SESSION, SLICE_SAMPLES, rr_intervals
 from cardiomill.runtime import checkpoint
 from cardiomill.sources.store import StoredTable
 
 BEAT = [*SESSION, "r"]
+SLICE = [*SESSION, "slice"]
 EPOCH = ["run_id", "epoch"]
 
 
-def upsert_intervals(marks: DataFrame, table: StoredTable) -> None:
-    """Add the new beats' intervals and correct those of the stored beats that follow them.
+def _sliced(beats: DataFrame) -> DataFrame:
+    return fixed_slices(beats, "r", SLICE_SAMPLES)
 
-    A beat's values depend on the two beats before it. So a session is worked out again only across the span of its
-    new beats and the two stored beats on either side, however long it is.
+
+def upsert_intervals(marks: DataFrame, table: StoredTable, ends: StoredTable) -> None:
+    """Add the new beats' intervals and correct those of the two beats after each. Nothing else is written.
+
+    A beat's values depend on the two beats before it, which may lie any distance back. So `ends` keeps the first and
+    last two beats of every slice of a session, and only the slices that new beats fall into are read from `table`.
     """
-    if not table.exists():
-        table.upsert(rr_intervals(marks))
-        return
-    spans = marks.groupBy(*SESSION).agg(F.expr("min(r) as first"), F.expr("max(r) as last"))
-    sliced = fixed_slices(table.lookup(marks.select(*SESSION)).select(*BEAT), "r", SLICE_SAMPLES)
-    stored = join_group_values(sliced, spans, SESSION)
-    closeness = "dense_rank() over (partition by session_id, r < first order by abs(r - first))"
-    beside = stored.where("r < first or r > last").withColumn("closeness", F.expr(closeness)).where("closeness <= 2")
-    beside = checkpoint(beside.selectExpr(*BEAT, "r < first as before"))
-    affected = marks.select(*BEAT).union(stored.where("r between first and last").select(*BEAT))
-    intervals = rr_intervals(affected.union(beside.select(*BEAT)))
-    table.upsert(intervals.join(beside.where("before"), BEAT, "left_anti"))
+    new = checkpoint(_sliced(marks.select(*BEAT)))
+    if ends.exists():
+        stored = checkpoint(table.lookup(new.select(*SLICE)).select(new.columns))
+        around = _sliced(ends.lookup(new.select(*SESSION)).selectExpr(*SESSION, "explode(beats) as r"))
+        known = new.selectExpr("*", "true as is_new").union(stored.union(around).selectExpr("*", "false"))
+        known = checkpoint(known.groupBy(*SLICE, "r").agg(F.max("is_new").alias("is_new")))
+        changed = with_neighbours(known, SESSION, "r", ["is_new"], previous=-1, earlier=-2)
+        changed = changed.where("is_new or previous.is_new or earlier.is_new")
+        intervals, touched = rr_intervals(known).join(changed, BEAT, "left_semi"), new.union(stored)
+    else:
+        intervals, touched = rr_intervals(new), new
+    table.upsert(_sliced(intervals))
+    outermost = "array_union(slice(beats, 1, 2), slice(reverse(beats), 1, 2)) as beats"
+    per_slice = touched.groupBy(*SLICE).agg(F.expr("sort_array(collect_set(r)) as beats"))
+    ends.upsert(per_slice.selectExpr(*SLICE, outermost))
 
 
 def upsert_loss_curve(log: DataFrame, batches: StoredTable, curve: StoredTable) -> None:

@@ -132,14 +132,20 @@ def run_network(data, model, image):
 
 
 @cache
-def segmentations(data):
-    """(video, frame row, centre, full-size mask) for each usable frame."""
+def scored_frames(data):
+    """(video, frame row, centre, probabilities) for each usable frame."""
     results = []
     for video, row, image in usable_frames(data):
         frame = smooth(bilinear(image))
         centre = run_network(data, "locator", frame)
-        r1, r2, c1, c2 = (box := box_around(centre)).values()
-        mask = np.zeros((256, 256), int)
-        mask[r1:r2, c1 + 1 : c2 + 1] = run_network(data, "segmenter", box_tile(frame, box))[: r2 - r1, : c2 - c1] > 0.5
-        results.append((video, row, centre, nearest(mask, video["h"], video["w"])))
+        results.append((video, row, centre, run_network(data, "segmenter", box_tile(frame, box_around(centre)))))
     return results
+
+
+def segmentations(data, threshold=0.5):
+    """(video, frame row, centre, full-size mask) for each usable frame."""
+    for video, row, centre, probabilities in scored_frames(data):
+        r1, r2, c1, c2 = box_around(centre).values()
+        mask = np.zeros((256, 256), int)
+        mask[r1:r2, c1 + 1 : c2 + 1] = probabilities[: r2 - r1, : c2 - c1] > threshold
+        yield video, row, centre, nearest(mask, video["h"], video["w"])

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from cardiomill.__main__ import all_jobs, main
-from cardiomill.runtime import RollingCheckpoint, checkpoint, shared_folder
+from cardiomill.runtime import checkpoint, output_folder, shared_folder
 from cardiomill.sources import store
 from cardiomill.sources.store import StoredTable, live_versions, publish
 from tests.support import stored
@@ -57,16 +57,23 @@ def test_checkpoints_go_to_the_shared_folder(spark):
     assert any(Path(folder.removeprefix("file:")).glob("rdd-*"))
 
 
-def test_a_rolling_checkpoint_keeps_one_copy(spark):
-    def copies():
-        return len(list(Path(shared_folder(spark).removeprefix("file:")).glob("state-*")))
+def test_unnamed_outputs_go_under_their_own_root_and_are_logged(spark, tmp_path, caplog):
+    session = spark.newSession()
+    session.conf.set("spark.cardiomill.output.dir", str(tmp_path))
+    folder = output_folder(session, None)
+    assert Path(folder).parent == tmp_path and folder in caplog.text
 
-    storage, rows = RollingCheckpoint(spark), spark.range(3)
-    for _ in range(3):
-        rows = storage.advance(rows.selectExpr("id + 1 as id"))
-    assert sorted(rows.collect()) == [(3,), (4,), (5,)] and copies() == 1
-    storage.close()
-    assert copies() == 0
+
+def test_a_lookup_opens_only_its_buckets(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), ["id"], bucket_by=["id"])
+    table.replace(spark.range(200).selectExpr("id", "0 as step"))
+    table.upsert(spark.range(7, 8).selectExpr("id", "1 as step"))
+    (needed,) = (path.name for path in Path(live_versions(spark, str(tmp_path))[1]).glob("bucket=*"))
+    others = [path for path in tmp_path.glob("*/bucket=*/*.parquet") if path.parent.name != needed]
+    # The other buckets are corrupted on purpose, so that reading one would fail.
+    for path in others:
+        path.write_bytes(b"unreadable")
+    assert len(others) == 7 and table.lookup(spark.range(7, 8)).collect() == [(7, 1)]
 
 
 def test_command_line(spark, tiny, tmp_path, capsys):

@@ -8,9 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardiomill import runtime
+from cardiomill.operators.sessions import SLICE_SAMPLES
 from cardiomill.plans.feature_store import FeatureStore, ecg_feature_extraction
 from cardiomill.plans.segmentation import mask_store
-from cardiomill.sources.store import StoredTable
+from cardiomill.sources.store import StoredTable, live_versions
 from cardiomill.streaming import jobs
 from tests import odd_tables
 from tests.support import add_file, assert_matches_statement, assert_rows, input_rows, rows_of, stored
@@ -50,6 +51,17 @@ def test_late_beats_correct_their_neighbours(like_a_cluster, tmp_path, monkeypat
     assert_matches_statement(result, "rr_intervals", tmp_path / "in", ["session_id", "r"])
 
 
+def test_a_small_late_delivery_rewrites_only_the_beats_it_changes(spark, tmp_path):
+    step, output = SLICE_SAMPLES // 4, str(tmp_path / "out")
+    third_slice_empty = [{"session_id": 1, "r": n * step} for n in range(200) if n // 4 != 2]
+    data = add_file(tmp_path / "in", "beat_marks", third_slice_empty)
+    jobs.stream_rr_intervals(spark, data, output)
+    add_file(data, "beat_marks", [{"session_id": 1, "r": r} for r in (7 * step + 300, 200 * step)])
+    assert_matches_statement(jobs.stream_rr_intervals(spark, data, output), "rr_intervals", data, ["session_id", "r"])
+    written = spark.read.parquet(live_versions(spark, f"{output}/rr_intervals")[-1])
+    assert sorted(row.r for row in written.collect()) == [7 * step + 300, 12 * step, 13 * step, 200 * step]
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 100])
 def test_an_older_loss_that_arrives_late_replaces_nothing(spark, tmp_path, monkeypatch, broadcast_rows):
     monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", broadcast_rows)
