@@ -72,9 +72,9 @@ def _sources(rows: np.ndarray, columns: np.ndarray, degrees: float) -> tuple[np.
     return (MIDDLE + cos * down) + sin * across, (MIDDLE - sin * down) + cos * across
 
 
-def turn(image: np.ndarray, degrees: float, step: int = 1) -> np.ndarray:
-    """Turn a 256×256 image bilinearly, reading 0 outside it. Only every `step`-th row and column is computed."""
-    grid, width = np.arange(0, FRAME_SIZE, step), FRAME_SIZE + 3
+def turn(image: np.ndarray, degrees: float) -> np.ndarray:
+    """Turn a 256×256 image bilinearly, reading 0 outside it."""
+    grid, width = np.arange(FRAME_SIZE), FRAME_SIZE + 3
     padded = np.zeros((width, width), np.uint8)
     padded[1:-2, 1:-2] = image
     row, column = (source.clip(-1, FRAME_SIZE) for source in _sources(grid, grid, degrees))

@@ -48,6 +48,7 @@ class Autoencoder(Learner):
     rate: float = 0.004
     linear_output: bool = False
     seed: int = 42
+    shards: int | None = None
 
     def _fit(self, rows: DataFrame) -> AutoencoderModel:
         random, width = np.random.default_rng(self.seed), width_of(rows)
@@ -66,7 +67,7 @@ class Autoencoder(Learner):
 
         split = checkpoint(assign_holdout(rows.select("id", "features"), self.held_out_share, self.seed))
         training = split.where("role = 'fit'")
-        shards = Shards(training, training.count(), ["id"], self.batch_size, self.seed)
+        shards = Shards(training, ["id"], self.batch_size, self.seed, self.shards)
         states, losses = shards.train(Adam(whole.parameters), self.epochs, ["features"], gradient, self.rate)
         networks = [whole.with_parameters(state.weights) for state in states]
 

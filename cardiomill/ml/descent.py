@@ -11,9 +11,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardiomill.functions.arrow import reduce_partitions
-from cardiomill.functions.expressions import seeded_hash, uniform
-from cardiomill.runtime import checkpoint
+from cardiomill.functions.arrow import rebatched, reduce_partitions
+from cardiomill.functions.expressions import seeded_hash
+from cardiomill.runtime import checkpoint, task_slots
 
 logger = logging.getLogger(__name__)
 
@@ -38,17 +38,16 @@ class Adam:
 
 
 class Shards:
-    """Training examples dealt at random into shards, each of which one task walks through in every epoch.
+    """Training examples that every epoch deals anew into `shards`, each of which one task walks through.
 
-    The number of shards and the steps within each both grow with the root of the number of examples. Neither depends
-    on the cluster, so the same rows and seed train the same model anywhere.
+    More shards share the work more widely and take fewer steps per epoch. By default there is one for every two cores
+    of the cluster. For a given number, the same rows and seed train the same model anywhere.
     """
 
-    def __init__(self, examples: DataFrame, count: int, keys: Sequence[str], batch_size: int, seed: int):
+    def __init__(self, examples: DataFrame, keys: Sequence[str], batch_size: int, seed: int, shards: int | None = None):
         self.keys, self.batch_size, self.seed = keys, batch_size, seed
-        shards = 2 ** int(math.log(max(count / batch_size, 1), 4))
-        shard = F.expr(f"int(pmod({seeded_hash(seed, *keys)}, {shards}))")
-        self.rows = checkpoint(examples.repartitionById(shards, shard).sortWithinPartitions(*keys))
+        self.count = shards or max(2, task_slots(examples.sparkSession) // 2)
+        self.rows = checkpoint(examples)
 
     def train(
         self, state: Adam, epochs: int, columns: Sequence[str], gradient: Gradient, rate: float
@@ -58,24 +57,23 @@ class Shards:
         for epoch in range(1, epochs + 1):
             # As text the number stays out of the generated code, which is then compiled once for all epochs.
             numbered = self.rows.selectExpr("*", f"'{epoch}' as epoch")
-            drawn = numbered.selectExpr(uniform(self.seed, "epoch", *self.keys), *columns)
-            state, loss = self._run_epoch(drawn, state, gradient, rate)
+            draw = F.expr(seeded_hash(self.seed, "epoch", *self.keys))
+            dealt = numbered.repartitionById(self.count, F.pmod(draw, self.count).cast("int"))
+            state, loss = self._run_epoch(dealt.sortWithinPartitions(draw).selectExpr(*columns), state, gradient, rate)
             states.append(state)
             losses.append(loss)
             logger.info("epoch %d of %d: mean batch loss %.6f", epoch, epochs, loss)
         return states, losses
 
     def _run_epoch(self, drawn: DataFrame, start: Adam, gradient: Gradient, rate: float) -> tuple[Adam, float]:
-        """Visit every example once, in the order of the first column."""
         batch_size = self.batch_size
 
         def walk(batches: Iterator[list[np.ndarray]]) -> Iterator[tuple]:
             state, losses = start, []
-            for draw, *values in batches:
-                for picked in np.array_split(draw.argsort(), math.ceil(len(draw) / batch_size)):
-                    if result := gradient(state.weights, *(column[picked] for column in values)):
-                        losses.append(float(result[0]))
-                        state = state.step(result[1].astype(np.float64), rate)
+            for columns in rebatched(batches, batch_size):
+                if result := gradient(state.weights, *columns):
+                    losses.append(float(result[0]))
+                    state = state.step(result[1].astype(np.float64), rate)
             if losses:
                 yield len(losses), sum(losses), [len(losses) * part for part in vars(state).values()]
 

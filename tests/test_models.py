@@ -7,14 +7,18 @@ import pytest
 from pyspark.ml import Pipeline
 
 from cardiomill.functions.layers import LAYERS
-from cardiomill.ml.base import load_pipeline, save_pipeline
-from cardiomill.ml.boosting import BoostedClassifier, BoostedRegressor
+from cardiomill.ml.base import ConvergenceWarning, load_pipeline, save_pipeline
+from cardiomill.ml.boosting import BoostedClassifier, BoostedRegressor, Schedule, fit_boosters
+from cardiomill.ml.boosting_shards import Booster, ShardedRows
+from cardiomill.ml.descent import Adam, Shards
 from cardiomill.ml.isolation import IsolationForest
 from cardiomill.ml.kernels import GaussianProcess, KernelSvr
 from cardiomill.ml.mixture import GaussianMixture
 from cardiomill.ml.networks import Layer, Network, load_networks, network_table
 from cardiomill.ml.stacking import Stack
-from cardiomill.ml.trees import BoostingSettings
+from cardiomill.ml.trees import BoostingSettings, Forest, choose_splits, sorted_cells
+from cardiomill.plans.classification import RHYTHM_SETTINGS
+from cardiomill.plans.regression import BOOSTING_PRESETS
 from tests.support import column, r_squared, vectors
 
 FEW_TREES = BoostingSettings(rounds=12, learning_rate=0.3, max_depth=3, l2=1.0, max_bins=32)
@@ -56,25 +60,69 @@ def exhaustive_tree(x, residual, settings):
 
 
 @pytest.mark.parametrize("limits", [{"l1": 5.0}, {"max_depth": None, "max_leaves": 6, "min_leaf_rows": 8}])
-def test_boosting_equals_exhaustive_search(spark, curved, limits):
+def test_the_split_search_equals_exhaustive_search(curved, limits):
     x, y = (part[:100] for part in curved)
-    settings, expected = replace(FEW_TREES, rounds=3, max_bins=128, **limits), np.full(100, y.mean())
-    for _ in range(settings.rounds):
-        expected += exhaustive_tree(x, y - expected, settings)
-    np.testing.assert_allclose(BoostedRegressor(settings).fit(vectors(spark, x, y=y)).predict(x), expected, atol=1e-6)
+    settings, residual, ranks = replace(FEW_TREES, **limits), y - y.mean(), x.argsort(axis=0).argsort(axis=0)
+    for _ in range(3):
+        leaf = Forest.of([(choose_splits(sorted_cells(ranks), -residual, settings), {})]).leaves(ranks)[:, 0]
+        values = Booster(settings).leaf_values(np.array([np.bincount(leaf, -residual), np.bincount(leaf)]))[leaf]
+        np.testing.assert_allclose(values, exhaustive_tree(x, residual, settings), atol=1e-9)
+        residual = residual - values
 
 
-def test_both_ways_of_parallel_boosting_grow_the_same_trees(spark, curved):
+def test_leaves_take_their_values_and_sizes_from_all_shards(spark, curved):
     x, y = curved
-    drawing = replace(FEW_TREES, row_share=0.7, column_share=0.75)
-    within, across = (BoostedRegressor(drawing, cells).fit(vectors(spark, x, y=y)) for cells in (10**6, 0))
-    np.testing.assert_equal(vars(within.forest), vars(across.forest))
-
-    rows = vectors(spark, x, y=np.digitize(y, [45, 52]).astype(np.int32))
-    watched = replace(FEW_TREES, max_leaves=5, min_leaf_rows=20, validation_share=0.2)
-    within, across = (BoostedClassifier(watched, True, cells).fit(rows) for cells in (10**6, 0))
-    np.testing.assert_equal([*map(vars, within.forests)], [*map(vars, across.forests)])
-    assert np.mean(column(across.transform(rows), "prediction") == column(rows, "y")) > 0.6
+    settings = replace(FEW_TREES, rounds=7, min_leaf_rows=25)
+    forest = BoostedRegressor(settings, Schedule(shard_cells=500, rounds_per_turn=1)).fit(vectors(spark, x, y=y)).forest
+    fitted = np.full(len(y), y.mean())
+    for leaf in forest.leaves(x).T[1:]:
+        sizes = np.bincount(leaf)[leaf]
+        assert 25 <= sizes.min() < len(y)
+        fitted += 0.3 * np.bincount(leaf, y - fitted)[leaf] / (sizes + 1)
+    np.testing.assert_allclose(forest.total(x), fitted, atol=1e-9)
+
+
+def test_no_task_holds_the_whole_table_and_ensembles_share_their_jobs(spark, curved):
+    rows, tracker = vectors(spark, curved[0], y=curved[1]), spark.sparkContext.statusTracker()
+    dealt = ShardedRows(rows, [Booster(FEW_TREES)] * 6, 1 << 23).rows.selectExpr("spark_partition_id() as part")
+    assert max(size for _, size in dealt.groupBy("part").count().collect()) < 350
+    for count in (1, 12):
+        spark.sparkContext.setJobGroup(f"{count} ensembles", "")
+        fit_boosters(rows, [Booster(FEW_TREES)] * count)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(tracker.getJobIdsForGroup("12 ensembles")) <= len(tracker.getJobIdsForGroup("1 ensembles"))
+
+
+def test_every_preset_grows_all_its_rounds(spark, curved):
+    x, y = curved[0], (curved[1] > 50).astype(np.int32)
+    boosters = [*map(Booster, BOOSTING_PRESETS.values()), Booster(RHYTHM_SETTINGS, positive=1)]
+    deep, shallow, rhythm = fit_boosters(vectors(spark, x, y=y), boosters)
+    assert [len(forest.roots) - 1 for forest in (deep, shallow, rhythm)] == [700, 300, 350]
+    assert np.isfinite(deep.threshold[deep.roots[1:]]).all()
+    errors = np.mean((deep.running_totals(x) - y[:, None]) ** 2, axis=0)
+    assert (np.diff(errors[::100]) < 0).all()
+
+
+def test_boosting_does_not_depend_on_the_layout(spark, curved):
+    x, y = curved[0], np.digitize(curved[1], [45, 52]).astype(np.int32)
+    settings = replace(FEW_TREES, max_leaves=5, min_leaf_rows=20, validation_share=0.2, row_share=0.9, column_share=0.7)
+    one, many = (BoostedClassifier(settings, balanced=True).fit(vectors(spark, x, parts, y=y)) for parts in (1, 5))
+    np.testing.assert_equal([*map(vars, one.forests)], [*map(vars, many.forests)])
+    assert np.mean(many.predict(x) == y) > 0.6
+
+
+def test_every_epoch_deals_new_batches_whatever_arrow_cuts(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+
+    def gradient(weights, ids, epoch):
+        (tmp_path / f"{epoch[0]}_{'_'.join(map(str, sorted(ids)))}").touch()
+        return 0.0, np.zeros(1)
+
+    Shards(session.range(96), ["id"], 8, seed=0, shards=3).train(Adam(np.zeros(1)), 2, ["id", "epoch"], gradient, 0.1)
+    first, second = ([tuple(map(int, path.name.split("_")[1:])) for path in tmp_path.glob(f"{e}_*")] for e in (1, 2))
+    assert sorted(sum(first, ())) == sorted(sum(second, ())) == [*range(96)]
+    assert max(map(len, first)) == 8 and not set(first) & set(second)
 
 
 def test_boosting_stops_early_on_noise(spark, curved):
@@ -100,6 +148,19 @@ def test_rows_that_are_not_landmarks_inform_kernel_models(spark, curved, learner
     assert r_squared(y[500:], on_all.predict(x[500:])) > max(r_squared(y[500:], on_few.predict(x[500:])), 0.9)
 
 
+def test_rows_that_are_not_landmarks_tune_the_kernel(spark, curved):
+    x, y = curved
+    smooth = GaussianProcess(landmarks=40).fit(vectors(spark, x, y=y))
+    noise = np.random.default_rng(1).normal(0, 20, len(y)) * ~np.isin(x[:, 0], smooth.landmarks[:, 0])
+    rough = GaussianProcess(landmarks=40).fit(vectors(spark, x, y=y + noise))
+    assert np.array_equal(rough.landmarks, smooth.landmarks) and rough.kernel != smooth.kernel
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(spark, curved):
+    with pytest.warns(ConvergenceWarning, match="support-vector"):
+        KernelSvr(landmarks=20, max_passes=2).fit(vectors(spark, curved[0], y=curved[1]))
+
+
 def test_svr_reaches_the_optimum_of_its_dual(spark, curved):
     x, y = (part[:60] for part in curved)
     model = KernelSvr(cost=5, tolerance=1e-6).fit(vectors(spark, x, y=y))
