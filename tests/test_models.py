@@ -16,7 +16,7 @@ from cardiomill.ml.kernels import GaussianProcess, KernelSvr
 from cardiomill.ml.mixture import GaussianMixture
 from cardiomill.ml.networks import Layer, Network, load_networks, network_table
 from cardiomill.ml.stacking import Stack
-from cardiomill.ml.trees import BoostingSettings, Forest, choose_splits, sorted_cells
+from cardiomill.ml.trees import BoostingSettings, Forest, SplitSearch
 from cardiomill.plans.classification import RHYTHM_SETTINGS
 from cardiomill.plans.regression import BOOSTING_PRESETS
 from tests.support import column, r_squared, vectors
@@ -64,7 +64,8 @@ def test_the_split_search_equals_exhaustive_search(curved, limits):
     x, y = (part[:100] for part in curved)
     settings, residual, ranks = replace(FEW_TREES, **limits), y - y.mean(), x.argsort(axis=0).argsort(axis=0)
     for _ in range(3):
-        leaf = Forest.of([(choose_splits(sorted_cells(ranks), -residual, settings), {})]).leaves(ranks)[:, 0]
+        splits = SplitSearch(ranks, settings).choose(np.arange(100), [-residual])
+        leaf = Forest.of([(splits, {})]).leaves(ranks)[:, 0]
         values = Booster(settings).leaf_values(np.array([np.bincount(leaf, -residual), np.bincount(leaf)]))[leaf]
         np.testing.assert_allclose(values, exhaustive_tree(x, residual, settings), atol=1e-9)
         residual = residual - values
