@@ -58,18 +58,13 @@ def with_pixels(keys: DataFrame, frames: DataFrame) -> DataFrame:
     return _distinct(frames).join(keys, FRAME).withColumn("status", F.expr(_status("length(pixels)")))
 
 
-def checked_frames(frames: DataFrame, videos: DataFrame) -> DataFrame:
-    """Each frame once, with its video's columns, the number of its `copies` and its `status`."""
-    return with_pixels(frame_keys(frames, videos), frames)
-
-
 def usable_frames(frames: DataFrame, videos: DataFrame, split: str | None = None) -> DataFrame:
     """The frames whose pixels have their video's size, each once: all of them, or those of one split's videos."""
     wanted = frames
     if split:
         videos = videos.where(F.col("split") == split)
         wanted = maybe_among(frames, videos.select("name"))
-    return spread(checked_frames(wanted, videos).where(fits("pixels")), frames)
+    return spread(with_pixels(frame_keys(wanted, videos), wanted).where(fits("pixels")), frames)
 
 
 def frame_statuses(frames: DataFrame, videos: DataFrame) -> DataFrame:
@@ -79,15 +74,14 @@ def frame_statuses(frames: DataFrame, videos: DataFrame) -> DataFrame:
     return sized.selectExpr(*FRAME, "split", f"{_status('n_bytes')} as status")
 
 
-def with_content_checks(checked: DataFrame) -> DataFrame:
-    """Add `pixel_sum`, `label_status` and `label_pixels` to checked frames; all null unless the frame is 'ok'."""
+def with_content_checks(usable: DataFrame) -> DataFrame:
+    """Add `label_status`, `pixel_sum` and, if the label is 'ok', `label_pixels`."""
 
-    def measure(pixels: np.ndarray, label: np.ndarray | None, label_status: str | None) -> tuple | None:
-        return label_status and (pixels.sum(), np.count_nonzero(label) if label_status == "ok" else None)
+    def measure(pixels: np.ndarray, label: np.ndarray | None, label_status: str) -> tuple:
+        return pixels.sum(), np.count_nonzero(label) if label_status == "ok" else None
 
-    label_status = f"""case when status != 'ok' then null when label is null then 'none'
-                       when {fits('label')} then 'ok' else 'bad_size' end"""
-    rated = checked.withColumn("label_status", F.expr(label_status))
+    label_status = f"case when label is null then 'none' when {fits('label')} then 'ok' else 'bad_size' end"
+    rated = usable.withColumn("label_status", F.expr(label_status))
     inputs = ["pixels", "label", "label_status"]
     return map_rows(rated, measure, inputs, "pixel_sum bigint, label_pixels int", rated.columns)
 
