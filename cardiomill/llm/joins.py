@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardiomill.operators.key_filter import maybe_among
 from cardiomill.runtime import checkpoint, fits_broadcast
 
 MIN_ROWS_PER_SALT = 128
@@ -30,9 +31,17 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, by: str
 
 
 def join_by_id(rows: DataFrame, per_id: DataFrame, how: str = "inner", key: str = "doc_id") -> DataFrame:
-    """Join wide rows to a few numbers per id. They stay in place if the numbers are counted to fit a broadcast."""
+    """Join wide rows to a few numbers per id.
+
+    The rows stay in place if the numbers are counted to fit a broadcast. Otherwise they are shuffled, though not those
+    that a Bloom filter shows the join would drop.
+    """
     per_id = checkpoint(per_id)
-    return rows.join(F.broadcast(per_id) if fits_broadcast(per_id) else per_id.hint("shuffle_hash"), key, how)
+    if fits_broadcast(per_id):
+        return rows.join(F.broadcast(per_id), key, how)
+    if how in ("inner", "left_semi"):
+        rows = maybe_among(rows, per_id.select(key))
+    return rows.join(per_id.hint("shuffle_hash"), key, how)
 
 
 def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
