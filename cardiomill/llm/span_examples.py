@@ -38,7 +38,7 @@ HARMLESS_FORMATS = [
     "20##-##-##", "##/##/20##", "19##-20##", "(20##)", "## %", "+##", "ISBN 978-#-###-#####-#", "order #########",
     "commit <hex>", "<word>#", "<word>.<word>", "https://<word>.com/###", "@<word>", "<Word> <Word>",
     "at <word>", "the dot <word>", "9##.###.#.##", "## ## ##", "password <word>", "name is <word>", "<word> @ ##",
-    "<broken card>", "<broken card>", "Dr. <word>", "<Word>-<Word> #.#",
+    "<broken card>", "<broken card>", "Dr. <word>", "<Word>-<Word> #.#", "<word> is <Word>", "is. <Word>",
 ]
 FILLER_WORDS = "a and at by call card for from in is it mail number of on or phone see the to was with".split()
 EXAMPLES = 4000
