@@ -10,10 +10,22 @@ FILTER_WORDS = 1 << 22
 BITS_PER_KEY = 3
 
 
-def maybe_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows that match a row of `wanted` in all its columns, and a few that do not. `rows` stay where they are."""
+def _probe(rows: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
     hashed = f"xxhash64({', '.join(wanted.columns)})"
     word = f"pmod(shiftright({hashed}, {6 * BITS_PER_KEY}), {FILTER_WORDS})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {6 * i}) & 63))" for i in range(BITS_PER_KEY))
     words = wanted.groupBy(F.expr(f"{word} as filter_word")).agg(F.expr(f"bit_or({bits}) as filter_bits"))
-    return rows.join(F.broadcast(words), F.expr(f"filter_word = {word} and (~filter_bits & ({bits})) = 0"), "left_semi")
+    return rows.join(F.broadcast(words), F.expr(f"filter_word = {word} and (~filter_bits & ({bits})) = 0"), how)
+
+
+def maybe_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that match a row of `wanted` in all its columns, and a few that do not. `rows` stay where they are.
+
+    The columns must have the same types on both sides, since a hash depends on the type.
+    """
+    return _probe(rows, wanted, "left_semi")
+
+
+def surely_not_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Just the rows that `maybe_among` leaves out."""
+    return _probe(rows, wanted, "left_anti")
