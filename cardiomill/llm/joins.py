@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardiomill.operators.key_filter import maybe_among
+from cardiomill.operators.key_filter import maybe_among, surely_not_among
 from cardiomill.runtime import checkpoint, fits_broadcast
 
 MIN_ROWS_PER_SALT = 128
@@ -33,15 +33,17 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, by: str
 def join_by_id(rows: DataFrame, per_id: DataFrame, how: str = "inner", key: str = "doc_id") -> DataFrame:
     """Join wide rows to a few numbers per id.
 
-    The rows stay in place if the numbers are counted to fit a broadcast. Otherwise they are shuffled, though not those
-    that a Bloom filter shows the join would drop.
+    The rows stay in place if the numbers are counted to fit a broadcast. Otherwise only those are shuffled that pass a
+    Bloom filter of the ids. A `left` or `left_anti` join takes the others from a second scan, where they lie.
     """
     per_id = checkpoint(per_id)
     if fits_broadcast(per_id):
         return rows.join(F.broadcast(per_id), key, how)
+    ids = per_id.select(F.col(key).cast(rows.schema[key].dataType))
+    joined = maybe_among(rows, ids).join(per_id.hint("shuffle_hash"), key, how)
     if how in ("inner", "left_semi"):
-        rows = maybe_among(rows, per_id.select(key))
-    return rows.join(per_id.hint("shuffle_hash"), key, how)
+        return joined
+    return joined.unionByName(surely_not_among(rows, ids), allowMissingColumns=True)
 
 
 def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
