@@ -1,4 +1,4 @@
-"""Writing web pages as uncompressed WARC 1.1 archives, and reading such archives in parallel byte ranges.
+"""Writing web pages as WARC 1.1 archives, and reading plain or gzipped archives in parallel byte ranges.
 
 A range cannot tell on its own where its first record starts, because a payload may hold what looks like a record,
 even a whole archive. But each true record says where the next one starts. So tasks report every candidate with its
@@ -15,7 +15,6 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,20 +22,16 @@ from pyspark.sql.types import StructType
 
 from cardiomill.llm.corpus import one_row_per_id, text_or_empty
 from cardiomill.llm.joins import join_by_id, join_groups
+from cardiomill.llm.warc_ranges import BLANK_LINE, open_range
 from cardiomill.runtime import checkpoint, ship_package, task_slots
 
 # Fixed by the WARC standard (ISO 28500) and, for the alphabet, by RFC 4648.
-BLANK_LINE = b"\r\n\r\n"
-MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
-HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:(?:[\w-]++:|[ \t])[^\r\n]*+\r\n)++)\r\n")
-CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*([0-9]{1,18})[ \t]*\r$", re.IGNORECASE | re.MULTILINE)
 FIELD = re.compile(r"^([\w-]+):[ \t]*([^\r\n]*(?:\r\n[ \t][^\r\n]*)*)", re.MULTILINE)
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BASE32_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 RECORDS = "file string, offset long, headers map<string, string>, http_headers map<string, string>, payload binary"
 RANGES_PER_TASK = 16
-READ_AHEAD_BYTES = 1 << 16
 
 
 def payload_digest(sha1: Column) -> Column:
@@ -96,34 +91,6 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, captur
     records.write.text(folder, lineSep=BLANK_LINE.decode())
 
 
-class _Window:
-    """The bytes of a file from `start` on, read as far as they are needed."""
-
-    def __init__(self, file: str, start: int, size: int):
-        self._system, self._path = pyarrow.fs.FileSystem.from_uri(file)
-        self._start = start
-        self.content = b""
-        self.extend(size + READ_AHEAD_BYTES)
-        # A header that starts within `size` bytes ends at the first blank line after them, if not sooner.
-        while self.content.find(BLANK_LINE, size) < 0 and self.extend(2 * len(self.content) - size):
-            continue
-
-    def extend(self, size: int) -> bool:
-        """Hold `size` bytes, or as many as the file has. Tells whether any were added."""
-        held = len(self.content)
-        if size > held:
-            with self._system.open_input_file(self._path) as stream:
-                wanted = min(size, stream.size() - self._start) - held
-                self.content += stream.read_at(wanted, self._start + held)
-        return len(self.content) > held
-
-    def record_at(self, place: int) -> tuple[re.Match, int] | None:
-        """The header at a place and where its block ends, if a well-formed header stands there."""
-        header = HEADER.match(self.content, place)
-        length = header and CONTENT_LENGTH.search(header[1])
-        return (header, header.end() + int(length[1])) if length else None
-
-
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     return (row for batch in batches for row in zip(*batch.to_pydict().values()))
 
@@ -134,10 +101,7 @@ def _find_candidates(ranges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     Jumping pointers within the range first leaves the distributed jumps one hop per range, not one per record.
     """
     for file, start, end in _rows(ranges):
-        window = _Window(file, start, end - start)
-        places = (magic.start() for magic in MAGIC.finditer(window.content) if magic.start() < end - start)
-        hops = [(place, record[1] + len(BLANK_LINE)) for place in places if (record := window.record_at(place))]
-        if hops:
+        if hops := open_range(file, start, end).hops():
             offsets, successors = np.array(hops).T + start
             found = np.searchsorted(offsets, successors) % len(hops)
             pointers = np.where(offsets[found] == successors, found, np.arange(len(hops)))
@@ -168,17 +132,16 @@ def _fields(header: bytes) -> dict[str, str]:
 
 def _read_records(file: str, start: int, end: int) -> Iterator[tuple]:
     """The records from a verified offset up to the first one that starts at or after `end`."""
-    window, place = _Window(file, start, end - start), 0
+    archive, place = open_range(file, start, end), 0
     while place < end - start:
-        header, block_end = window.record_at(place) or (None, 0)
-        window.extend(block_end + len(BLANK_LINE))
-        if not header or not window.content.startswith(BLANK_LINE, block_end):
+        record = archive.record_at(place)
+        if not record:
             raise ValueError(f"{file} has no complete WARC record at byte {start + place}")
-        headers, http, payload = _fields(header[1]), b"", window.content[header.end() : block_end]
+        headers, http, payload = _fields(record.header), b"", record.block
         if headers.get("content-type", "").startswith("application/http"):
             http, _, payload = payload.partition(BLANK_LINE)
         yield file, start + place, headers, _fields(http), payload
-        place = block_end + len(BLANK_LINE)
+        place = record.successor
 
 
 def read_warc(spark: SparkSession, path: str, range_bytes: int = 8 << 20) -> DataFrame:
@@ -186,7 +149,8 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int = 8 << 20) -> Dat
 
     Header names are lower-cased. The payload is the record's block without its HTTP header, if it has one. A task holds
     one range of `range_bytes` and the end of its last record, however large the file. Tasks read through PyArrow, which
-    knows `file`, `hdfs`, `s3` and `gs` paths.
+    knows `file`, `hdfs`, `s3` and `gs` paths. A file named `*.gz` must have one gzip member per record, and its offsets
+    are those of the members.
 
     Records inside payloads are not returned. Empty files hold no records. A cut or damaged archive raises an error
     that names the file and the byte, since the records after it could not be told from payload.
