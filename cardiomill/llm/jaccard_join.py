@@ -6,14 +6,16 @@
    same anchor hold much the same texts, so they travel together.
 3. The texts of a crowded anchor are each compared with the anchor itself. Those very close to it form a cluster, whose
    pairs are known to be links without being looked at. So a huge group of close copies costs linear time.
-4. An anchor's texts are cut into blocks of bounded size. A task takes one or two blocks, a tile, climbs the tries
+4. An anchor that still has many blocks of other texts, such as those with one stock passage, is split into the parts
+   that share rare shingles. No link crosses such parts, and each gets an anchor of its own.
+5. An anchor's texts are cut into blocks of bounded size. A task takes one or two blocks, a tile, climbs the tries
    over them and verifies the pairs that meet. A pair belongs to the one tree in which it shares its longest prefix,
    so it is verified once, without any table of candidate pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import replace
 
 import numpy as np
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from cardiomill.functions.arrow import to_arrow, to_numpy
 from cardiomill.llm.components import local_roots, merge_roots
 from cardiomill.llm.corpus import one_row_per_id, text_chunks, text_or_empty
+from cardiomill.llm.crowds import linkable_parts
 from cardiomill.llm.joins import join_by_id, join_groups, without_documents
 from cardiomill.llm.lsh_forest import LshForest
 from cardiomill.llm.shingles import ShingleSets, hashed_shingles
@@ -32,6 +35,8 @@ from cardiomill.runtime import checkpoint, ship_package
 
 TEXTS_PER_BLOCK = 512
 SHINGLES_PER_BLOCK = 400_000
+# Tiles copy a text once per block that it meets. Beyond this many blocks, counting its shingles first moves fewer bytes.
+BLOCKS_BEFORE_SPLIT = 8
 
 
 def _sign(docs: DataFrame, n: int, forest: LshForest) -> DataFrame:
@@ -48,13 +53,18 @@ def _sign(docs: DataFrame, n: int, forest: LshForest) -> DataFrame:
     return digested.mapInArrow(sign, "doc_id long, digest binary, shingles long, keys array<long>")
 
 
+def _anchored(rows: DataFrame, key: str) -> DataFrame:
+    """The rows that share their `key` with another, with the smallest `doc_id` among them as `anchor`."""
+    groups = rows.groupBy(key).agg(F.min("doc_id").alias("anchor"), F.count("*").alias("size"))
+    return join_groups(rows, checkpoint(groups.where("size > 1")), key, "size", by="doc_id")
+
+
 def _subtree_members(texts: DataFrame, forest: LshForest) -> DataFrame:
     """One row per text and `anchor` of a subtree that it shares, with the `trees` in which it has that anchor."""
     prefix = F.shiftrightunsigned("key", forest.bits_below(min(forest.depths())))
     leaves = texts.select("doc_id", "shingles", F.posexplode("keys").alias("tree", "key"))
     leaves = leaves.select("doc_id", "shingles", "tree", F.xxhash64("tree", prefix).alias("subtree"))
-    subtrees = leaves.groupBy("subtree").agg(F.min("doc_id").alias("anchor"), F.count("*").alias("size"))
-    members = join_groups(leaves, checkpoint(subtrees.where("size > 1")), "subtree", "size", by="doc_id")
+    members = _anchored(leaves, "subtree")
     return members.groupBy("doc_id", "anchor", "shingles").agg(F.collect_list("tree").alias("trees"))
 
 
@@ -97,7 +107,7 @@ class _SelfJoin:
         """SQL for the number of blocks that hold so many texts and shingles."""
         return f"least({texts}, ceil(greatest({texts} / {self._texts_per_block}, {shingles} / {SHINGLES_PER_BLOCK})))"
 
-    def _clusters(self, closeness: float) -> DataFrame:
+    def _clusters(self, members: DataFrame, closeness: float) -> DataFrame:
         """`doc_id`, `copies` and `pivot` of the texts that have a crowded anchor at least this similar to them."""
         n, strict = self._n, replace(self._forest, threshold=closeness)
 
@@ -108,15 +118,15 @@ class _SelfJoin:
             return block.select(["doc_id", "copies", "anchor"]).filter(close)
 
         sizes = F.count("*").alias("size"), F.expr(f"{self._blocks('count(*)', 'sum(shingles)')} as blocks")
-        crowded = checkpoint(self._members.groupBy("anchor").agg(*sizes).where("blocks > 1"))
+        crowded = checkpoint(members.groupBy("anchor").agg(*sizes).where("blocks > 1"))
         own_or_all = "if(doc_id = anchor, sequence(0L, blocks - 1), array(pmod(xxhash64(doc_id, anchor), blocks)))"
-        dealt = join_groups(self._members, crowded, "anchor", "size", by="doc_id").select("doc_id", "anchor", "blocks")
+        dealt = join_groups(members, crowded, "anchor", "size", by="doc_id").select("doc_id", "anchor", "blocks")
         rows = self._contents.join(dealt.hint("shuffle_hash"), "doc_id").selectExpr("*", f"explode({own_or_all}) block")
         close = rows.groupBy("anchor", "block").applyInArrow(close_to_anchor, "doc_id long, copies long, anchor long")
         return checkpoint(close.groupBy("doc_id", "copies").agg(F.min("anchor").alias("pivot")))
 
-    def _tiles(self, members: DataFrame) -> GroupedData:
-        """Group the members into tiles. An anchor's largest cluster has inner blocks, which meet only outer ones."""
+    def _layout(self, members: DataFrame) -> DataFrame:
+        """Each anchor's `size`, its largest cluster as `core`, and how many blocks lie `inside` and `outside` that."""
         parts = members.groupBy("anchor", "pivot").agg(F.expr("count(*) texts"), F.expr("sum(shingles) shingles"))
         anchors = parts.groupBy("anchor").agg(
             F.expr("sum(texts) as size"),
@@ -130,7 +140,37 @@ class _SelfJoin:
             f"{self._blocks('nvl(core.texts, 0)', 'nvl(core.shingles, 0)')} as inside",
             f"{self._blocks('(size - nvl(core.texts, 0))', '(total - nvl(core.shingles, 0))')} as outside",
         )
-        placed = join_groups(members, checkpoint(anchors), "anchor", "size", by="doc_id").where("outside > 0")
+        return checkpoint(anchors)
+
+    def _split(self, crowds: DataFrame) -> DataFrame:
+        """The members, with those of the anchors in `crowds` moved to the smallest id of their part, or left out."""
+        columns = self._members.columns
+        marked = checkpoint(join_groups(self._members, crowds, "anchor", "size", by="doc_id", how="left"))
+        crowded = marked.where("size is not null")
+        texts = join_by_id(self._contents, crowded.select("doc_id").distinct(), "left_semi")
+        parted = crowded.join(linkable_parts(texts, self._n, self._forest.threshold), "doc_id")
+        parted = checkpoint(parted.select("doc_id", "shingles", "trees", F.xxhash64("anchor", "part").alias("part")))
+        members = marked.where("size is null").select(columns).union(_anchored(parted, "part").select(columns))
+        trees = F.flatten(F.collect_list("trees")).alias("trees")
+        return checkpoint(members.groupBy("doc_id", "anchor", "shingles").agg(trees))
+
+    def _arrange(self, find_clusters: Callable[[DataFrame], DataFrame]) -> tuple[GroupedData, DataFrame]:
+        """The tiles and the clusters that between them hold every link once."""
+
+        def laid_out(members: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+            clustered = find_clusters(members)
+            members = members.join(clustered.select("doc_id", "pivot"), "doc_id", "left")
+            return members, self._layout(members), clustered
+
+        members, layout, clustered = laid_out(self._members)
+        crowds = layout.where(F.col("outside") > BLOCKS_BEFORE_SPLIT).select("anchor", "size")
+        if crowds.count():
+            members, layout, clustered = laid_out(self._split(crowds))
+        return self._tiles(members, layout), clustered
+
+    def _tiles(self, members: DataFrame, layout: DataFrame) -> GroupedData:
+        """Group the members into tiles. An anchor's largest cluster has inner blocks, which meet only outer ones."""
+        placed = join_groups(members, layout, "anchor", "size", by="doc_id").where("outside > 0")
         draw = "xxhash64(doc_id, anchor)"
         placed = placed.selectExpr(
             "doc_id",
@@ -153,7 +193,7 @@ class _SelfJoin:
             ids = np.sort(to_numpy(tile["doc_id"])[np.stack([left, right])], axis=0)
             return pa.table({"left_id": ids[0], "right_id": ids[1], "similarity": similarity})
 
-        tiles = self._tiles(self._members.withColumn("pivot", F.lit(None).cast("long")))
+        tiles, _ = self._arrange(lambda members: members.selectExpr("doc_id", "anchor as pivot").limit(0))
         return tiles.applyInArrow(listed, "left_id long, right_id long, similarity double")
 
     def _local_links(self, closeness: float) -> DataFrame:
@@ -168,8 +208,7 @@ class _SelfJoin:
             roots, linked = ids[local_roots(len(ids), left, right)], links > 0
             return pa.table({"node": ids[linked], "root": roots[linked], "links": links[linked].astype(np.int64)})
 
-        clustered = self._clusters(closeness)
-        tiles = self._tiles(self._members.join(clustered.drop("copies"), "doc_id", "left"))
+        tiles, clustered = self._arrange(lambda members: self._clusters(members, closeness))
         clusters = checkpoint(clustered.groupBy("pivot").agg(F.expr("count(*) size"), F.expr("sum(copies) documents")))
         within = join_groups(clustered, clusters, "pivot", "size", by="doc_id")
         return (

@@ -53,6 +53,7 @@ class LshForest:
         """A row of keys for each text, from the shingle hashes of all texts and the number that each has."""
         factors = np.random.default_rng(self.seed).integers(1 << 32, size=(self.height, self.trees), dtype=np.uint32)
         factors |= np.uint32(1)
+        hashes = (hashes >> np.uint64(32)).astype(np.uint32)
         starts, permuted = np.cumsum(counts) - counts, np.empty_like(hashes)
         keys, bits = np.zeros((len(counts), self.trees), np.uint64), 64 // self.height
         for level in factors:

@@ -33,7 +33,7 @@ def _windows(values: np.ndarray, words: np.ndarray, n: int) -> tuple[np.ndarray,
 
 
 def hashed_shingles(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """32-bit hashes of all shingles in order, repeats included, and how many belong to each text."""
+    """64-bit hashes of all shingles in order, repeats included, and how many belong to each text."""
     words, counts = _words(texts)
     words = words.cast(pa.large_string())
     bounds = np.frombuffer(words.buffers()[1], np.int64, len(words) + 1)
@@ -45,7 +45,7 @@ def hashed_shingles(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     hashes = np.zeros(shingles.sum(), np.uint64)
     for column in columns:
         hashes = ((hashes ^ (hashes >> np.uint64(29))) + column + GOLDEN) * GOLDEN
-    return (hashes >> np.uint64(32)).astype(np.uint32), shingles
+    return hashes, shingles
 
 
 class ShingleSets:
