@@ -114,7 +114,8 @@ class _GzipRange(ArchiveRange):
             place += len(packed) - len(inflater.unused_data)
             frame = frame or _frame(bytes(plain), 0)
             # A member that holds no record, or a whole archive, is given up before it can fill the memory.
-            if not b"WARC/".startswith(plain[:5]) or (frame and len(plain) > frame[1]):
+            overrun = len(plain) > frame[1] if frame else BLANK_LINE in plain
+            if overrun or not b"WARC/".startswith(plain[:5]):
                 return None
         return frame and _complete(bytes(plain), *frame, successor=place)
 
