@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -26,6 +27,8 @@ SCHEMAS = {
 # Writers and readers hold a whole Parquet row group, so tables of long values get small ones.
 ROW_GROUP_BYTES = 16 << 20
 TEXT_BYTES_PER_CHUNK = 1 << 19
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+TEXT_BYTES_PER_BATCH = 1 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,6 +67,20 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     return packed.groupBy(key).agg(F.max_by("row", F.to_json("row")).alias("row")).select("row.*")
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs that run within send texts to Python in batches of about `TEXT_BYTES_PER_BATCH`.
+
+    Spark's own limit is 64 MB, and each task holds several copies of a batch outside the executor's heap.
+    """
+    before = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, TEXT_BYTES_PER_BATCH)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
+
+
 def per_text(spark: SparkSession, prepare: Callable[[], Callable[[str], Any]], result_type: str) -> Column:
     """A function of each row's whole `text`, with null read as empty. Each task calls `prepare` once to get it."""
     ship_package(spark)

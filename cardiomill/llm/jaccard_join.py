@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cardiomill.functions.arrow import to_arrow, to_numpy
 from cardiomill.llm.components import local_roots, merge_roots
-from cardiomill.llm.corpus import one_row_per_id, text_chunks, text_or_empty
+from cardiomill.llm.corpus import one_row_per_id, small_batches, text_chunks, text_or_empty
 from cardiomill.llm.crowds import linkable_parts
 from cardiomill.llm.joins import join_by_id, join_groups, without_documents
 from cardiomill.llm.lsh_forest import LshForest
@@ -95,7 +95,8 @@ class _SelfJoin:
     def __init__(self, docs: DataFrame, n: int, forest: LshForest, texts_per_block: int):
         self._n, self._forest, self._texts_per_block = n, forest, texts_per_block
         docs = one_row_per_id(docs).select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-        self._signed = checkpoint(_sign(docs, n, forest))
+        with small_batches(docs.sparkSession):
+            self._signed = checkpoint(_sign(docs, n, forest))
         summary = "min(doc_id) doc_id", "count(*) copies", "first(shingles) shingles", "first(keys) keys"
         self._texts = checkpoint(self._signed.groupBy("digest").agg(*map(F.expr, summary)))
         self._members = checkpoint(_subtree_members(self._texts, forest))
@@ -219,7 +220,8 @@ class _SelfJoin:
 
     def classes(self, closeness: float) -> DataFrame:
         """Each document's `class_id` and `n_links`. The latter counts all pairs within a cluster as links."""
-        found = checkpoint(self._local_links(closeness))
+        with small_batches(self._texts.sparkSession):
+            found = checkpoint(self._local_links(closeness))
         linked = merge_roots(found).join(found.groupBy("node").agg(F.sum("links").alias("links")), "node")
         classes = self._texts.selectExpr("doc_id as node", "digest", "copies").join(linked, "node", "left")
         classes = classes.selectExpr(

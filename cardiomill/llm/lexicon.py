@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardiomill.llm.clause_grammar import CLAUSE_WEIGHT, Symbol
-from cardiomill.llm.corpus import per_text, text_or_empty
+from cardiomill.llm.corpus import per_text, small_batches, text_or_empty
 from cardiomill.runtime import checkpoint, ship_package
 
 ENGLISH_ROLES = {
@@ -162,7 +162,8 @@ def learn_lexicon(
     sample = checkpoint(known.orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(max_examples))
     examples = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(sample), "doc_id")
     examples = checkpoint(examples.groupBy("text").agg(F.max("toxic").alias("toxic")))
-    candidates = _candidates(examples)
+    with small_batches(spark):
+        candidates = _candidates(examples)
     if not candidates:
         return base
     numbers = {term: number for number, term in enumerate(candidates)}

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cardiomill.functions.arrow import local_rows
-from cardiomill.llm.corpus import new_folder, text_chunks, text_or_empty, written
+from cardiomill.llm.corpus import new_folder, small_batches, text_chunks, text_or_empty, written
 from cardiomill.llm.cutting_stock import Pattern, plan_patterns
 from cardiomill.llm.token_ids import ID_TYPE, encoder
 from cardiomill.operators.ordering import random_slices, with_ranks
@@ -92,7 +92,8 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("a sequence holds at least one token")
     spark = docs.sparkSession
-    pieces = written(cut_documents(docs, tokenizer, capacity, end_id), new_folder(spark, "pieces"))
+    with small_batches(spark):
+        pieces = written(cut_documents(docs, tokenizer, capacity, end_id), new_folder(spark, "pieces"))
     patterns = plan_patterns(dict(pieces.groupBy("length").count().collect()), capacity)
     places = local_rows(spark, PLACES, _lay_out(patterns, capacity, max_padding))
 

@@ -9,9 +9,11 @@ from functools import lru_cache
 
 import ahocorasick
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardiomill.llm.clause_grammar import ABUSE, CASCADE, CLAUSE_WEIGHT, Arc, Symbol, compose
-from cardiomill.llm.corpus import per_text
+from cardiomill.llm.corpus import per_text, small_batches
+from cardiomill.llm.joins import join_by_id
 from cardiomill.llm.lexicon import WORD, Lexicon, folded
 
 THRESHOLD = 0.7
@@ -80,5 +82,13 @@ def add_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon = Lexicon(), threshold: float = THRESHOLD) -> DataFrame:
-    """The rows, unchanged, whose score is below `threshold`."""
-    return docs.where(_verdict(docs.sparkSession, lexicon)["score"] < threshold)
+    """The rows, unchanged, whose score is below `threshold`.
+
+    Texts are scored at once, and only once however often the result is read. The toxic rows are remembered by a digest
+    of `doc_id` and `text`, so rows that share an id or have none are still judged each by its own text.
+    """
+    spark = docs.sparkSession
+    digest = F.expr("unhex(sha2(concat(nvl(string(doc_id), ''), ':', nvl(text, '')), 256)) as digest")
+    toxic = docs.where(_verdict(spark, lexicon)["score"] >= threshold).select(digest)
+    with small_batches(spark):
+        return join_by_id(docs.select(digest, F.struct("*").alias("row")), toxic, "left_anti", "digest").select("row.*")

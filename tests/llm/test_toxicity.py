@@ -1,6 +1,7 @@
 """All abusive sentences here are made up for the tests."""
 
 import zlib
+from collections import Counter
 
 import pytest
 from hypothesis import given
@@ -90,6 +91,12 @@ def test_held_out_labels_teach_nothing(spark):
     assert trained_lexicon(docs, labels) == Lexicon()
 
 
+def test_rows_that_share_an_id_or_have_none_are_dropped_by_their_own_text(spark):
+    rows = [(key, text) for key in (None, 1, 1) for text in ("You idiot", "Thank you", None)]
+    kept = drop_toxic(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter(row for row in rows if row[1] != "You idiot")
+
+
 def test_odd_and_empty_tables(spark):
     docs = odd_documents(spark)
     assert [row.toxicity.score for row in add_toxicity(docs).select("toxicity").collect()] == [0] * len(odd_rows())
