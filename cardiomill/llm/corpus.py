@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from cardiomill.runtime import shared_folder, ship_package
+from cardiomill.operators.key_filter import maybe_among, surely_not_among
+from cardiomill.runtime import checkpoint, shared_folder, ship_package
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -58,13 +59,16 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """The rows as operators see them that refer to rows by id.
 
     A row without an id cannot be referred to and is left out. Rows that share an id count once; if they differ, the
-    one whose JSON form sorts last stands for them. Whole rows are shuffled only if some id does repeat.
+    one whose JSON form sorts last stands for them. Only the rows that pass a Bloom filter of the repeated ids are
+    shuffled, so a few repeats do not move the whole corpus.
     """
     named = rows.where(F.col(key).isNotNull())
-    if not named.groupBy(key).count().where("count > 1").count():
+    repeated = named.groupBy(key).count().where("count > 1").select(key)
+    if not repeated.count():
         return named
-    packed = named.select(key, F.struct("*").alias("row"))
-    return packed.groupBy(key).agg(F.max_by("row", F.to_json("row")).alias("row")).select("row.*")
+    packed, repeated = named.select(key, F.struct("*").alias("row")), checkpoint(repeated)
+    settled = maybe_among(packed, repeated).groupBy(key).agg(F.max_by("row", F.to_json("row")).alias("row"))
+    return surely_not_among(packed, repeated).union(settled).select("row.*")
 
 
 @contextmanager
