@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardiomill.functions.expressions import uniform
-from cardiomill.operators.ordering import SLICES_PER_PARTITION, random_slices, with_global_ranks, with_ranks
+from cardiomill.llm.corpus import ROW_GROUP_BYTES
+from cardiomill.operators.ordering import random_slices, with_global_ranks, with_ranks
 
 
 def assign_shards(docs: DataFrame, shards: int = 8, seed: int = 0) -> DataFrame:
@@ -16,7 +17,8 @@ def assign_shards(docs: DataFrame, shards: int = 8, seed: int = 0) -> DataFrame:
     (r + phase) / n, where the phase is drawn per source so that small sources do not pile up in the middle. The rows
     of all sources are merged by that fraction and cut into runs whose counts are at most one apart. So each shard,
     and each stretch of slots in it, holds the sources in proportion. Both ranks are taken in slices, and a large source
-    is spread over all tasks. The result does not depend on how the input is partitioned.
+    is spread over all tasks. The result does not depend on how the input is partitioned. Its own partitions are even
+    stretches of the merged order, first to last.
 
     Every row gets a slot of its own: repeated rows and rows without an id too. Null is a source like any other. Texts
     are not read, so equal ones are scattered as all others are. An empty table stays empty. All columns are carried
@@ -28,9 +30,12 @@ def assign_shards(docs: DataFrame, shards: int = 8, seed: int = 0) -> DataFrame:
     rows = random_slices(docs.select("doc_id", stratum, F.struct("*").alias("row")), seed, "doc_id")
     ranked = with_ranks(rows, ["stratum"], ["draw", "doc_id"])
 
-    slices = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * SLICES_PER_PARTITION
-    fraction = F.expr(f"(rank + {uniform(seed, 'stratum')}) / n")
-    merged = ranked.select("row", "stratum", fraction.alias("fraction"), (fraction * slices).cast("int").alias("slice"))
+    slices = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    merged = (
+        ranked.selectExpr("row", "stratum", f"(rank + {uniform(seed, 'stratum')}) / n as fraction")
+        .withColumn("slice", F.expr(f"least(int(fraction * {slices}), {slices - 1})"))
+        .repartitionById(slices, "slice")
+    )
     place = F.row_number().over(Window.partitionBy("slice").orderBy("fraction", "stratum")) - 1
     cut = with_global_ranks(merged.withColumn("place", place)).withColumn("shard", F.expr(f"rank * {shards} div n"))
     slot = F.expr(f"rank - (shard * n + {shards - 1}) div {shards}")
@@ -39,5 +44,9 @@ def assign_shards(docs: DataFrame, shards: int = 8, seed: int = 0) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = 8, seed: int = 0) -> None:
-    """Write a new Parquet table with one folder per shard, whose files, in name order, run through its slots."""
-    assign_shards(docs, shards, seed).orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write a new Parquet table with one folder per shard, whose files, in name order, run through its slots.
+
+    The merge has already dealt the rows out in that order, so writing adds no shuffle.
+    """
+    ordered = assign_shards(docs, shards, seed).sortWithinPartitions("shard", "slot")
+    ordered.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy("shard").parquet(path)

@@ -39,6 +39,14 @@ def test_sources_of_one_row_do_not_pile_up_in_one_shard(spark):
     assert max(Counter(row.shard for row in rows if row.source != "hot").values()) < 130
 
 
+def test_partitions_are_even_stretches_of_the_merged_order(spark):
+    sharded = assign_shards(documents(spark, ["x"] * len(SOURCES), SOURCES), 3)
+    rows = sorted(sharded.selectExpr("shard", "slot", "spark_partition_id() as partition").collect())
+    partitions = [row.partition for row in rows]
+    assert partitions == sorted(partitions)
+    assert all(abs(size - len(SOURCES) / 8) < 4 for size in Counter(partitions).values())
+
+
 def test_written_shards_run_through_their_slots(spark, tmp_path):
     write_shards(documents(spark, [*map(str, range(50))]), f"{tmp_path}/shards", 2)
     files = sorted(tmp_path.glob("shards/shard=1/*.parquet"))
