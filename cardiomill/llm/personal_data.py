@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import cache
 
 from pyspark.sql import DataFrame
@@ -101,3 +101,30 @@ def add_personal_data(docs: DataFrame, tagger: SemiCrf | None = None) -> DataFra
         return find_spans(text, tagger)
 
     return docs.withColumn("personal_data", per_text(docs.sparkSession, lambda: spans, SPANS))
+
+
+def redact_personal_data(
+    docs: DataFrame, kinds: Collection[str] | None = None, tagger: SemiCrf | None = None
+) -> DataFrame:
+    """The rows with a marker such as `[EMAIL]` in `text` for each span of `add_personal_data`, or only of some `kinds`.
+
+    Spans that overlap are removed together and get the marker of the one that starts first. Null and empty texts, and
+    all others without a span, stay as they are. Repeated rows, null ids and all other columns pass through, and an
+    empty table stays empty. A kind that the tagger does not know is an error, since it would leave the data in place.
+    """
+    tagger = tagger or default_tagger()
+    known = {*PATTERNS, *tagger.kinds}
+    wanted = known if kinds is None else set(kinds)
+    if unknown := wanted - known:
+        raise ValueError(f"unknown kinds {sorted(unknown)}; there are {sorted(known)}")
+
+    def redacted(text: str) -> str:
+        spans = sorted((start, end, kind) for kind, start, end, _ in find_spans(text, tagger) if kind in wanted)
+        parts, done = [], 0
+        for start, end, kind in spans:
+            if start >= done:
+                parts += text[done:start], f"[{kind.upper()}]"
+            done = max(done, end)
+        return "".join([*parts, text[done:]])
+
+    return docs.withColumn("text", F.when(F.isnotnull("text"), per_text(docs.sparkSession, lambda: redacted, "string")))

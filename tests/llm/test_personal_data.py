@@ -9,12 +9,19 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cardiomill.llm.personal_data import add_personal_data, default_tagger, find_spans, fit_tagger, pattern_spans
+from cardiomill.llm.personal_data import (
+    add_personal_data,
+    default_tagger,
+    find_spans,
+    fit_tagger,
+    pattern_spans,
+    redact_personal_data,
+)
 from cardiomill.llm.queries import personal_data_spans
 from cardiomill.llm.semi_crf import SemiCrf, expectations
 from cardiomill.llm.span_examples import made_up_examples
 from cardiomill.llm.span_features import TOKEN, Passage
-from tests.llm.texts import by_id, odd_documents, odd_rows, prose
+from tests.llm.texts import by_id, documents, odd_documents, odd_rows, prose
 from tests.support import input_rows
 
 
@@ -134,6 +141,21 @@ def test_the_report_holds_every_pattern_span_and_leaves_clean_texts_alone(spark,
         assert not row.spans or spans or "secret" in row.spans or re.search("[0-9]{4}", doc["text"])
 
 
+def test_redaction_removes_whole_spans_and_nothing_else(spark):
+    expected = {
+        "é a@b.c or ask Dr. Jane Roe about it": "é [EMAIL] or ask Dr. [PERSON] about it",
+        "mail root@10.0.0.1.example.org now": "mail [EMAIL] now",
+        "nothing on page 12": "nothing on page 12",
+        "": "",
+        None: None,
+    }
+    docs = documents(spark, [*expected])
+    assert [row.text for row in redact_personal_data(docs).orderBy("doc_id").collect()] == [*expected.values()]
+    assert by_id(redact_personal_data(docs, ["email"]))[0].text == "é [EMAIL] or ask Dr. Jane Roe about it"
+    with pytest.raises(ValueError, match="e-mail"):
+        redact_personal_data(docs, ["e-mail"])
+
+
 def test_odd_and_empty_tables(spark):
     docs = odd_documents(spark)
     docs = docs.withColumn("text", F.translate("text", "0123456789", "abcdefghij"))
@@ -141,3 +163,5 @@ def test_odd_and_empty_tables(spark):
     assert found.columns == docs.columns and len(rows := found.collect()) == len(odd_rows())
     assert all(row.personal_data == [] for row in rows)
     assert add_personal_data(docs.limit(0)).collect() == []
+    assert redact_personal_data(docs).orderBy("doc_id").collect() == docs.orderBy("doc_id").collect()
+    assert redact_personal_data(docs.limit(0)).collect() == []
