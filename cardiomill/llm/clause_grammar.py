@@ -23,6 +23,7 @@ class Symbol(IntEnum):
     PAUSE = 8
     END = 9
     THREAT = 10
+    LINK = 11
 
 
 class Arc(NamedTuple):
@@ -43,7 +44,8 @@ CLAUSE_WEIGHT = -1.5
 PILING_WEIGHT = 0.5
 THREAT_WEIGHT = 1.0
 INTENT_WEIGHT = 2.0
-TARGET_WEIGHT = 2.0
+TARGET_WEIGHT = 0.75
+AIM_WEIGHT = 1.25
 REPORTED_WEIGHT = -4.5
 
 
@@ -83,12 +85,25 @@ def insult(insulted: bool | None, symbol: Symbol) -> Arc:
 
 
 def target(seen: frozenset | None, symbol: Symbol) -> Arc:
-    """Adds its weight once a clause has both abuse and someone it is aimed at, in either order."""
+    """Adds a little once a clause has both abuse and a person, and more once the abuse is aimed at them.
+
+    Threats are aimed, and so is `target link* insult`: "you are such a clown", but not "you took out the trash".
+    """
     if symbol is Symbol.END:
         return Arc(None, symbol)
-    roles = {Symbol.TARGET: {"target"}, Symbol.INSULT: {"abuse"}, Symbol.THREAT: {"target", "abuse"}}
-    now = frozenset(roles.get(symbol, ())).union(seen or ())
-    return Arc(now or None, symbol, TARGET_WEIGHT if len(now) == 2 and now != seen else 0.0)
+    before = seen or frozenset()
+    now = before if symbol is Symbol.LINK else before - {"addressing"}
+    if symbol is Symbol.TARGET:
+        now |= {"person", "addressing"}
+    elif symbol is Symbol.THREAT or (symbol is Symbol.INSULT and "addressing" in before):
+        now |= {"person", "abuse", "aimed"}
+    elif symbol is Symbol.INSULT:
+        now |= {"abuse"}
+
+    def earned(facts: frozenset) -> float:
+        return TARGET_WEIGHT * ({"person", "abuse"} <= facts) + AIM_WEIGHT * ("aimed" in facts)
+
+    return Arc(now or None, symbol, earned(now) - earned(before))
 
 
 def reported_speech(voice: str | None, symbol: Symbol) -> Arc:

@@ -25,18 +25,19 @@ ENGLISH_ROLES = {
     Symbol.VIOLENCE: "behead burn choke die hang hurt kill lynch murder punch rape shoot stab strangle torture",
     Symbol.INTENT: "deserve deserves going gonna i'll must ought shall should wanna want we'll will",
     Symbol.TARGET: "her him them y'all you you're your yours yourself yourselves",
+    Symbol.LINK: "a all an are complete just like little look of piece really so sound such total utter were",
     Symbol.NEGATOR: "ain't aren't didn't doesn't don't isn't neither never no nobody nor not wasn't won't wouldn't",
     Symbol.REPORTING: "called calls claimed posted quoted said says screamed shouted told tweeted wrote yelled",
     Symbol.QUOTE: '" “ ” „ « »',
     Symbol.PAUSE: ", :",
     Symbol.END: ". ! ? ; but",
 }
-ENGLISH_INSULTS = (
-    "asshole* bastard* bitch* clown clowns cretin* disgusting dumb dumbass* filthy idiot* imbecil* jerk loser losers "
-    "moron morons moronic pathetic scum scumbag* stupid* trash ugly vermin worthless"
-)
-# Such a word alone leaves a clause near even odds. A target or a second insult settles it.
-CORE_INSULT_WEIGHT = 1.4
+# By weight in log-odds. Such a word alone leaves a clause near even odds, and a second one settles it. So does any
+# person in the clause for the first list. The second has everyday uses too, and must be aimed at that person.
+ENGLISH_INSULTS = {
+    1.8: "asshole* bastard* bitch* cretin* dumbass* idiot* imbecil* moron morons moronic scumbag*",
+    1.4: "clown clowns disgusting dumb filthy jerk loser losers pathetic scum stupid* trash ugly vermin worthless",
+}
 
 WORD = re.compile(r"\w+(?:'\w+)?")
 STEM_LENGTHS = range(4, 9)
@@ -69,7 +70,7 @@ class Lexicon:
         default_factory=lambda: {word: role for role, words in ENGLISH_ROLES.items() for word in words.split()}
     )
     insults: Mapping[str, float] = field(
-        default_factory=lambda: dict.fromkeys(ENGLISH_INSULTS.split(), CORE_INSULT_WEIGHT)
+        default_factory=lambda: {word: weight for weight, words in ENGLISH_INSULTS.items() for word in words.split()}
     )
 
     def read(self, token: str) -> tuple[Symbol, float]:

@@ -6,6 +6,7 @@ import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import ahocorasick
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,23 @@ REMEMBERED_TOKENS = 1 << 17
 VERDICT = "struct<score: double, clauses: array<struct<start: long, end: long, probability: double>>>"
 
 
+class Clause(NamedTuple):
+    start: int
+    end: int
+    probability: float
+    abusive_words: frozenset[str]
+
+
+def _chance_of_any(clauses: list[Clause]) -> float:
+    likely, doubtful = [], {}
+    for *_, probability, words in clauses:
+        if probability > 0.5:
+            likely.append(probability)
+        else:
+            doubtful[words] = max(probability, doubtful.get(words, 0.0))
+    return 1.0 - math.prod(1 - probability for probability in (*likely, *doubtful.values()))
+
+
 class ClauseScorer:
     """Runs the composed grammar over a text, line by line."""
 
@@ -38,8 +56,8 @@ class ClauseScorer:
         hits = self._triggers.iter(line) if len(self._triggers) else ()
         return any(last < length or not line[last - length].isalnum() for last, length in hits)
 
-    def _clauses(self, line: str, offset: int) -> Iterator[tuple[int, int, float]]:
-        state, start, odds, matched = 0, None, CLAUSE_WEIGHT, False
+    def _clauses(self, line: str, offset: int) -> Iterator[Clause]:
+        state, start, odds, matched = 0, None, CLAUSE_WEIGHT, set()
         for token in TOKEN.finditer(line + "."):
             symbol, strength = self._read(token[0])
             state, written, weight = self._grammar[state][symbol]
@@ -47,11 +65,13 @@ class ClauseScorer:
             if start is None:
                 start = token.start()
             if written in ABUSE:
-                odds, matched = odds + strength, True
+                odds += strength
+                matched.add(token[0])
             elif written is Symbol.END:
                 if matched:
-                    yield offset + start, offset + token.start(), (1 + math.tanh(odds / 2)) / 2
-                start, odds, matched = None, CLAUSE_WEIGHT, False
+                    probability = (1 + math.tanh(odds / 2)) / 2
+                    yield Clause(offset + start, offset + token.start(), probability, frozenset(matched))
+                start, odds, matched = None, CLAUSE_WEIGHT, set()
 
     def __call__(self, text: str) -> tuple[float, list[tuple[int, int, float]]]:
         clauses, offset = [], 0
@@ -59,7 +79,7 @@ class ClauseScorer:
             if self._may_match(line):
                 clauses += self._clauses(line, offset)
             offset += len(line) + 1
-        return 1.0 - math.prod(1 - probability for _, _, probability in clauses), clauses
+        return _chance_of_any(clauses), [(start, end, probability) for start, end, probability, _ in clauses]
 
 
 def _verdict(spark: SparkSession, lexicon: Lexicon) -> Column:
@@ -72,7 +92,8 @@ def add_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
 
     A clause is given by code points, end exclusive, with the probability that it is abusive. The score is the chance
     that at least one of them is, so "you are an idiot" scores high, and "you are not an idiot" and "he called me an
-    idiot" score low. No shuffle is needed.
+    idiot" score low. Clauses below even odds count once per wording, so a long article on trash does not turn toxic by
+    its length. No shuffle is needed.
 
     Null and empty texts, and texts of any length without a match, score 0. Each row is treated alone, so repeated
     rows and null ids pass through, and an empty table stays empty. All columns are kept, except that `toxicity` is

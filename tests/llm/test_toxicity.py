@@ -42,6 +42,8 @@ def test_the_composed_grammar_does_what_the_transducers_do_in_turn(symbols):
     [
         ("You are an idiot.", "You are not an idiot."),
         ("You are trash", "Take out the trash. Thank you"),
+        ("You are such a piece of trash", "Did you take out the trash?"),
+        ("You know nothing, idiot", "You know the clown"),
         ("I will kill you", "I will kill the process"),
         ("I'm going to hurt you!", "I would never hurt you!"),
         ("You should die", "Batteries die"),
@@ -55,6 +57,11 @@ def test_the_clause_decides_and_not_the_word(abusive, harmless):
     assert score(abusive) >= 0.7 > score(harmless)
 
 
+@pytest.mark.parametrize("sentence", ["The trash is collected on Monday. ", "She said you are an idiot. "])
+def test_a_text_does_not_turn_toxic_by_its_length(sentence):
+    assert score(sentence * 500) == score(sentence) < 0.7 <= score(f"{sentence * 500}You are trash. {sentence}")
+
+
 def test_clauses_are_located_in_the_original_text():
     text = f"İİ fine.\n{LONG_TEXT}. You idiot! Bye"
     _, [(start, end, _)] = ClauseScorer(Lexicon(), GRAMMAR)(text)
