@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
-from collections.abc import Collection, Iterator
-from functools import cache
+from collections.abc import Collection
+from functools import cache, lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,8 @@ from pyspark.sql import functions as F
 from cardiomill.llm.corpus import per_text
 from cardiomill.llm.semi_crf import SemiCrf, Span, fit_semi_crf
 from cardiomill.llm.span_examples import made_up_examples
-from cardiomill.llm.span_features import MAX_TOKENS, TOKEN, Passage, digits_of, is_ip_address, passes_luhn
+from cardiomill.llm.span_features import digits_of, is_ip_address, passes_luhn
+from cardiomill.llm.span_search import SpanSearch
 
 # Each pattern with the test that its matches must pass. The first consumes every run that could open an address, and
 # the second starts at no digit after another. That changes no result, but keeps long runs from being rescanned.
@@ -23,9 +23,6 @@ PATTERNS = {
     "card": (r"[0-9](?:[ -]?[0-9])++", lambda found: 16 <= len(card := digits_of(found)) <= 19 and passes_luhn(card)),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 8 <= len(digits_of(found)) <= 15),
 }
-# An entity holds one of these strings or follows it closely, so the tagger reads only the passages around them.
-ANCHORS = (*"0123456789@", " dot ", "[at]", "(at)", "AKIA", "Mr", "Ms", "Dr", "Prof", "name is", "Name:")
-ANCHOR = re.compile("|".join(map(re.escape, ANCHORS)))
 SPANS = "array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
 
 
@@ -39,7 +36,7 @@ def fit_tagger(annotated: DataFrame, max_examples: int = 20_000, seed: int = 0)
     """A tagger from the made-up examples and a seeded sample of at most `max_examples` annotated sentences.
 
     `annotated` has `text` and `spans`, an array of `kind`, `start` and `end`. Rows with a null in these are ignored.
-    New kinds are found like the others: within an entity's length of a digit or another of the `ANCHORS`.
+    New kinds are found like the others, anywhere in a text.
     """
     sample = annotated.select("text", "spans").dropna().orderBy(F.xxhash64(F.lit(seed), "text")).limit(max_examples)
     given = [(text, [Span(span.kind, span.start, span.end) for span in spans]) for text, spans in sample.collect()]
@@ -48,6 +45,9 @@ def fit_tagger(annotated: DataFrame, max_examples: int = 20_000, seed: int = 0)
 
 def pattern_spans(text: str) -> list[Span]:
     """Per kind the leftmost matches that do not overlap, without those that fail their test."""
+    # Every match that passes its test holds one of these.
+    if not any(sign in text for sign in "0123456789@"):
+        return []
     return [
         Span(kind, *found.span())
         for kind, (pattern, passes) in PATTERNS.items()
@@ -56,28 +56,17 @@ def pattern_spans(text: str) -> list[Span]:
     ]
 
 
-def _passages(text: str) -> Iterator[Passage]:
-    """The tokens within an entity's length of an anchor, joined where they touch."""
-    tokens = [*TOKEN.finditer(text)]
-    first = last = 0
-    for anchor in ANCHOR.finditer(text):
-        place = bisect_right(tokens, anchor.start(), key=re.Match.end)
-        if place - MAX_TOKENS > last:
-            yield Passage(tokens[first:last])
-            first = place - MAX_TOKENS
-        last = place + MAX_TOKENS + 1
-    yield Passage(tokens[first:last])
+@lru_cache(1)
+def _search_with(tagger: SemiCrf) -> SpanSearch:
+    return SpanSearch(tagger)
 
 
 def find_spans(text: str, tagger: SemiCrf) -> list[tuple[str, int, int, bool]]:
     """The spans of the patterns, and those of the tagger that overlap none of them, each with whether it is a match."""
-    if not any(anchor in text for anchor in ANCHORS):
-        return []
     matched, taken = pattern_spans(text), bytearray(len(text))
     for _, start, end in matched:
         taken[start:end] = b"\1" * (end - start)
-    tagged = (span for passage in _passages(text) for span in tagger.decode(passage))
-    added = [span for span in tagged if not any(taken[span.start : span.end])]
+    added = [span for span in _search_with(tagger)(text) if not any(taken[span.start : span.end])]
     kinds = [*PATTERNS, *tagger.kinds]
     spans = [*((*span, True) for span in matched), *((*span, False) for span in added)]
     return sorted(spans, key=lambda span: (kinds.index(span[0]), span[1]))

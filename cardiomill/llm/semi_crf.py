@@ -35,7 +35,7 @@ class Span(NamedTuple):
 type Example = tuple[str, Sequence[Span]]
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class SemiCrf:
     """`weights` has a row per numbered feature after a row of zeros for unknown ones, and a column per kind."""
 
@@ -47,23 +47,32 @@ class SemiCrf:
     def _numbered(self, passage: Passage, segment: tuple[int, int]) -> list[int]:
         return [self.features.get(name, 0) for name in passage.features(*segment)]
 
-    def _scored_segments(self, passage: Passage) -> Iterator[tuple[np.ndarray, np.ndarray] | None]:
-        """For each end from 1 on, the starts of the segments that end there and their scores by kind, if any do."""
-        done = 0
-        for end, group in groupby(passage.segments(), key=itemgetter(1)):
+    def _scored_segments(
+        self, passage: Passage, candidates: Sequence[tuple[int, int]], first: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray] | None]:
+        """For each end, the starts of the segments that end there and their scores by kind, counted from `first`."""
+        done = first
+        for end, group in groupby(candidates, key=itemgetter(1)):
             segments = list(group)
+            scores = self.weights[[self._numbered(passage, segment) for segment in segments]].sum(axis=1)
             yield from [None] * (end - done - 1)
-            yield np.array(segments)[:, 0], self.weights[[self._numbered(passage, s) for s in segments]].sum(axis=1)
+            yield np.array(segments)[:, 0] - first, scores
             done = end
-        yield from [None] * (len(passage.tokens) - done)
 
     def decode(self, passage: Passage) -> list[Span]:
         """The entities of the best labelling, whose boundaries and kinds one Viterbi pass chooses together."""
-        size, labels = len(passage.tokens), len(self.transitions)
+        return self.choose(passage, [*passage.segments()])
+
+    def choose(self, passage: Passage, candidates: Sequence[tuple[int, int]]) -> list[Span]:
+        """Like `decode`, where only the `candidates`, given by rising end, can be entities."""
+        if not candidates:
+            return []
+        first = min(candidates)[0]
+        size, labels = candidates[-1][1] - first, len(self.transitions)
         entering = np.empty((size + 1, labels))
         starts, previous = np.zeros((2, size + 1, labels), np.int32)
         entering[0] = self.transitions[0]
-        for end, scored in enumerate(self._scored_segments(passage), start=1):
+        for end, scored in enumerate(self._scored_segments(passage, candidates, first), start=1):
             best = np.full(labels, IMPOSSIBLE)
             best[0], starts[end] = entering[end - 1, 0], end - 1
             if scored:
@@ -76,7 +85,7 @@ class SemiCrf:
             label = previous[end, label]
             start = starts[end, label]
             if label:
-                spans.append(Span(self.kinds[label - 1], *passage.characters(start, end)))
+                spans.append(Span(self.kinds[label - 1], *passage.characters(first + start, first + end)))
             end = start
         return spans[::-1]
 

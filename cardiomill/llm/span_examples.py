@@ -23,14 +23,14 @@ FORMATS = {
         "+#-###-###-####", "(###) ###-####", "###-###-####", "###.###.####", "0## #### ####",
     ],
     "national_id": ["###-##-####"],
-    "secret": ["AKIA<key>", "ghp_<token>", "sk-<token>"],
+    "secret": ["AKIA<key>", "ghp_<token>", "sk-<token>", "ghp_<letters>", "sk-<letters>"],
 }
 # These are personal only after their cue.
 CUED_FORMATS = {
     "person": (["Mr. ", "Mrs ", "Ms. ", "Dr. ", "Prof. ", "my name is ", "Name: "], ["<Word>", "<Word> <Word>"]),
     "secret": (
         ["password=", "password: ", 'token = "', 'secret: "', "api_key=", "Bearer ", "token="],
-        ["<hex>", "<token>", "<Word>##"],
+        ["<hex>", "<token>", "<Word>##", "<letters>", "<Word><Word><Word>", "<word><word>"],
     ),
 }
 HARMLESS_FORMATS = [
@@ -39,6 +39,9 @@ HARMLESS_FORMATS = [
     "commit <hex>", "<word>#", "<word>.<word>", "https://<word>.com/###", "@<word>", "<Word> <Word>",
     "at <word>", "the dot <word>", "9##.###.#.##", "## ## ##", "password <word>", "name is <word>", "<word> @ ##",
     "<broken card>", "<broken card>", "Dr. <word>", "<Word>-<Word> #.#", "<word> is <Word>", "is. <Word>",
+    "<word>=<word>", "<word>: <word>", '"<word>"', "<word>: <Word>", "<Word><Word><Word>", "<word>_<Word><Word>",
+    "<Word><word><word><word>", "<word><word>-<word><word>", "<word> at <word> at <word>",
+    "<word> at <word> at <word> at <word>", "<Word> <word> <Word> at <Word> <word> <Word>",
 ]
 FILLER_WORDS = "a and at by call card for from in is it mail number of on or phone see the to was with".split()
 EXAMPLES = 4000
@@ -55,6 +58,7 @@ class _Writer:
             "<hex>": lambda: self._draw("0123456789abcdef", 12, 44),
             "<key>": lambda: self._draw(string.ascii_uppercase + "234567", 16, 16),
             "<token>": lambda: self._draw(string.ascii_letters + string.digits, 20, 44),
+            "<letters>": lambda: self._draw(string.ascii_letters, 20, 44),
             "<broken card>": lambda: self._card(valid=False),
         }
 

@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator, Sequence
 
 MAX_TOKENS = 9
+CUE_TOKENS = 4
 TOKEN = re.compile(r"\+?\w++(?:[.@%+/-]++\w++)*+|\S")
 # A token's class is the name of the first group that matches it whole. Any other token is its own class.
 TOKEN_CLASS = re.compile(
@@ -14,8 +15,12 @@ TOKEN_CLASS = re.compile(
 )
 # A segment holds no two ordinary words in a row, and neither starts nor ends with loose punctuation.
 SEGMENT = re.compile(r"(?!.*ww)(?![aow]$)(?=[\w(]).*\w")
+# An ordinary word on its own is a segment only as a value, after one of these.
+BEFORE_VALUE = ("=", ":", '"')
 DIGIT, LETTERS, NOT_DIGITS, RUN = (re.compile(p) for p in ("[0-9]", r"[^\W0-9]+", "[^0-9]+", r"(.)\1+"))
+WITH_OPENING = ("x", "W", "h")
 SHAPE_LENGTH = 24
+LONGEST_LENGTH = 12
 
 
 def digits_of(text: str) -> str:
@@ -34,37 +39,64 @@ def is_ip_address(text: str) -> bool:
 
 
 def _class_of(token: str) -> str:
+    # Most tokens are plain words, which need no pattern.
+    if token.isalpha() and token not in ("at", "dot"):
+        return "w" if token == token.lower() else "W"
     found = TOKEN_CLASS.fullmatch(token)
     if not found:
         return token
-    return "W" if found.lastgroup == "w" and token[0].isupper() else found.lastgroup
+    return "W" if found.lastgroup == "w" and token != token.lower() else found.lastgroup
+
+
+def is_segment(before: str, classes: str) -> bool:
+    return bool(SEGMENT.fullmatch(classes)) or (classes == "w" and before in BEFORE_VALUE)
+
+
+def edge_features(before: str, classes: str, after: str) -> list[str]:
+    return [f"left {before} {classes[0]}", f"right {classes[-1]} {after}"]
+
+
+def cue_features(cues: list[str], before: str, classes: str, form: str) -> list[str]:
+    return [f"cue {cues[-1:]}", f"cue and form {cues[-1:]} {before} {form}", f"cues {cues} {classes[0]}"]
 
 
 class Passage:
     """A run of tokens of one text, in which segments are counted from 0."""
 
     def __init__(self, tokens: Sequence[re.Match]):
-        self.tokens = tokens
-        self._classes = "".join(_class_of(token[0]) for token in tokens)
+        self.tokens, self.words = tokens, [*map(re.Match.group, tokens)]
+        self.classes = "".join(map(_class_of, self.words))
 
     def segments(self) -> Iterator[tuple[int, int]]:
         """The start and exclusive end of every run of up to `MAX_TOKENS` that could be an entity, by rising end."""
         for end in range(1, len(self.tokens) + 1):
             for start in range(max(0, end - MAX_TOKENS), end):
-                if SEGMENT.fullmatch(self._classes[start:end]):
+                if is_segment(self.classes[start - 1 : start], self.classes[start:end]):
                     yield start, end
 
     def characters(self, start: int, end: int) -> tuple[int, int]:
         return self.tokens[start].start(), self.tokens[end - 1].end()
 
+    def cues(self, start: int) -> list[str]:
+        """The last two words among the `CUE_TOKENS` tokens before `start`, in lower case."""
+        return [word.lower() for word in self.words[max(0, start - CUE_TOKENS) : start] if word[-1].isalpha()][-2:]
+
+    def length(self, start: int, end: int) -> int:
+        return min((self.tokens[end - 1].end() - self.tokens[start].start()) // 4, LONGEST_LENGTH)
+
+    def opening(self, start: int, end: int) -> str:
+        return f"opening {self.words[start][:4] if self.classes[start:end] in WITH_OPENING else ''}"
+
     def features(self, start: int, end: int) -> list[str]:
-        """What holds for the segment as a whole, such as its shape or checksum, and what stands around it."""
+        """What holds for the segment as a whole, such as its shape or checksum, and what stands around it.
+
+        `span_search` bounds the weight of each of these features, so a new one needs its bound there.
+        """
         text = self.tokens[start].string[slice(*self.characters(start, end))]
-        classes, digits = self._classes[start:end], digits_of(text)
+        classes, digits = self.classes[start:end], digits_of(text)
         shape = DIGIT.sub("9", LETTERS.sub("a", text))
         numeric = "a" not in shape
-        before, after = self._classes[start - 1 : start], self._classes[end : end + 1]
-        cues = [token[0].lower() for token in self.tokens[max(0, start - 4) : start] if token[0][-1].isalpha()]
+        before, after = self.classes[start - 1 : start], self.classes[end : end + 1]
         form = "numeric" if numeric else classes
         return [
             "bias",
@@ -74,11 +106,8 @@ class Passage:
             f"digits {min(len(digits), 20)} {numeric} {classes[0]}",
             f"luhn {numeric and 13 <= len(digits) <= 19 and ('yes' if passes_luhn(digits) else 'no')}",
             f"octets {numeric and is_ip_address(text)}",
-            f"length {min(len(text) // 4, 12)} {form}",
-            f"opening {text[:4] if classes in ('x', 'W') else ''}",
-            f"left {before} {classes[0]}",
-            f"right {classes[-1]} {after}",
-            f"cue {cues[-1:]}",
-            f"cue and form {cues[-1:]} {before} {form}",
-            f"cues {cues[-2:]} {classes[0]}",
+            f"length {self.length(start, end)} {form}",
+            self.opening(start, end),
+            *edge_features(before, classes, after),
+            *cue_features(self.cues(start), before, classes, form),
         ]

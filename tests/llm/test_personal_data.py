@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -21,6 +22,7 @@ from cardiomill.llm.queries import personal_data_spans
 from cardiomill.llm.semi_crf import SemiCrf, expectations
 from cardiomill.llm.span_examples import made_up_examples
 from cardiomill.llm.span_features import TOKEN, Passage
+from cardiomill.llm.span_search import SpanSearch
 from tests.llm.texts import by_id, documents, odd_documents, odd_rows, prose
 from tests.support import input_rows
 
@@ -121,6 +123,39 @@ def test_the_tagger_adds_what_patterns_miss_and_no_more(text, added):
     assert [(kind, text[start:end]) for kind, start, end, _ in find_spans(text, default_tagger())] == added
 
 
+# These names and credentials are made up for the test.
+@pytest.mark.parametrize(
+    ("text", "kind", "value"),
+    [
+        ("ask DR. Jane Roe about it", "person", "Jane Roe"),
+        ("ask dr. Jane Roe about it", "person", "Jane Roe"),
+        ("name: Jane Roe", "person", "Jane Roe"),
+        ("password=CorrectHorseBattery", "secret", "CorrectHorseBattery"),
+        ("password=correcthorsebattery", "secret", "correcthorsebattery"),
+        ("send Bearer QwErTyUiOpAsDfGhJkLzXcVb along", "secret", "QwErTyUiOpAsDfGhJkLzXcVb"),
+    ],
+)
+def test_cues_of_any_case_and_secrets_without_digits_are_found(text, kind, value):
+    for whole in (text, f"page 12 {'and so on ' * 20}{text}"):
+        assert [(k, whole[start:end]) for k, start, end, _ in find_spans(whole, default_tagger())] == [(kind, value)]
+
+
+@pytest.mark.parametrize("noise", [0, 0.3, 1.5])
+def test_the_bounded_search_equals_decoding_the_whole_text(noise):
+    random, tagger = np.random.default_rng(0), default_tagger()
+    weights = np.vstack([tagger.weights[0], random.normal(tagger.weights[1:], noise)])
+    tagger = replace(tagger, weights=weights, transitions=random.normal(tagger.transitions, noise))
+    # Scraps of names and credentials, made up for the test.
+    scraps = [*"DR dr name Jane Roe password Bearer AKIAXY sk-Ab ghp_x a@b at dot the é _ 12".split(), *".:=\"'()[]@"]
+    gaps = ["", " ", " ", " ", "\n", " " * 30]
+    texts = ["".join(random.choice(scraps) + random.choice(gaps) for _ in range(20)) for _ in range(150)]
+    for text, _ in made_up_examples(150, seed=2):
+        texts += text, text.upper(), text.lower(), re.sub("[0-9]", "x", text)
+    search = SpanSearch(tagger)
+    for text in [*texts, " ".join(texts[-200:]), ""]:
+        assert search(text) == tagger.decode(Passage([*TOKEN.finditer(text)]))
+
+
 def test_a_new_kind_is_learnt_from_annotations(spark):
     rows = [(f"ward MRN-{n * 7919:07d} {prose(n, 3)}", [("record", 5, 16)]) for n in range(80)]
     schema = "text string, spans array<struct<kind string, start int, end int>>"
