@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import re
+import warnings
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
+from functools import partial
 from heapq import nsmallest
 from statistics import median
 from zlib import crc32
@@ -41,10 +43,10 @@ ENGLISH_INSULTS = {
 
 WORD = re.compile(r"\w+(?:'\w+)?")
 STEM_LENGTHS = range(4, 9)
-MAX_CANDIDATES = 20_000
 MIN_PRECISION = 0.8
 MIN_LIFT = 4
 MIN_SUPPORT = 2.5
+ROUNDING = 1e-6
 PRIOR_CLEAN_DOCUMENTS = 1.5
 MISS_COST = 2
 SKETCH_SIZE = 9
@@ -84,26 +86,40 @@ def _terms_in(text: str) -> set[str]:
     return {term for word in set(WORD.findall(folded(text))) for term in terms_of(word)}
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_terms(votes: Mapping[int, float], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts = {False: Counter(), True: Counter()}
-        for text, toxic in zip(batch["text"], batch["toxic"].to_pylist()):
-            counts[toxic].update(_terms_in(text.as_py()))
+        counts, support = {False: Counter(), True: Counter()}, Counter()
+        for text, toxic, example in zip(batch["text"], batch["toxic"].to_pylist(), batch["example"].to_pylist()):
+            counts[toxic].update(terms := _terms_in(text.as_py()))
+            if toxic:
+                support.update(dict.fromkeys(terms, votes[example]))
         for toxic, count in counts.items():
             if count:
-                yield pa.record_batch({"term": [*count], "toxic": [toxic] * len(count), "n": [*count.values()]})
+                gain = [float(support[term] if toxic else -MISS_COST * n) for term, n in count.items()]
+                columns = [[*count], [toxic] * len(count), [*count.values()], gain]
+                yield pa.record_batch(columns, ["term", "toxic", "n", "gain"])
 
 
-def _candidates(examples: DataFrame) -> dict[str, int]:
-    """Terms that stand mostly in toxic examples, with the number of clean ones they stand in. Narrow terms lead."""
+def _candidates(examples: DataFrame, votes: Mapping[int, float], limit: int | None) -> dict[str, int]:
+    """Terms that stand mostly in toxic examples, with the number of clean ones they stand in. Narrow terms lead.
+
+    A term's gain from the toxic examples' `votes` only falls as others are picked, so one that starts out below
+    `MIN_SUPPORT` could never be picked.
+    """
     toxic, clean = examples.selectExpr("count_if(toxic)", "count_if(not toxic)").first()
-    counts = examples.mapInArrow(_count_terms, "term string, toxic boolean, n long").groupBy("term")
-    counts = counts.agg(F.expr("sum(if(toxic, n, 0)) as hits"), F.expr("sum(if(toxic, 0, n)) as misses"))
+    counts = examples.mapInArrow(partial(_count_terms, votes), "term string, toxic boolean, n long, gain double")
+    sums = "sum(if(toxic, n, 0)) as hits", "sum(if(toxic, 0, n)) as misses", "sum(gain) as gain"
+    counts = counts.groupBy("term").agg(*map(F.expr, sums))
     telling = counts.where(
         f"hits >= greatest({MIN_SUPPORT}, {MIN_PRECISION} * (hits + misses))"
-        f" and hits * {clean + 1} >= {MIN_LIFT * toxic} * (misses + 1)"
+        f" and hits * {clean + 1} >= {MIN_LIFT * toxic} * (misses + 1) and gain >= {MIN_SUPPORT - ROUNDING}"
     )
-    best = telling.orderBy(F.expr("misses - hits"), "term").limit(MAX_CANDIDATES).select("term", "misses").collect()
+    if limit is not None:
+        telling = telling.orderBy(F.round("gain", 6).desc(), "term").limit(limit + 1)
+    best = telling.select("term", "misses").collect()
+    if limit is not None and len(best) > limit:
+        warnings.warn(f"more than max_candidates={limit} terms could be insults; some are left out", stacklevel=3)
+        best.pop()
     return dict(sorted(best, key=lambda row: (row.term.endswith("*"), -len(row.term), row.term)))
 
 
@@ -149,12 +165,20 @@ def _explain(candidates: dict[str, int], holdings: pa.ListArray, say: np.ndarray
 
 
 def learn_lexicon(
-    docs: DataFrame, labels: DataFrame, base: Lexicon = Lexicon(), max_examples: int = 10_000, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    base: Lexicon = Lexicon(),
+    max_examples: int = 10_000,
+    seed: int = 0,
+    max_candidates: int | None = None,
 ) -> Lexicon:
     """`base` with the insults, in any language, that tell the toxic documents of `labels` (`doc_id`, `toxic`) apart.
 
     It learns from a seeded sample of at most `max_examples` labelled documents, in which copies share one vote. Null
     labels and ids are ignored, and a document with any toxic label is toxic. Without examples, `base` is returned.
+
+    Every term with enough votes is weighed. To save memory, `max_candidates` keeps only so many of those with the most
+    votes, and warns if that leaves any out.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -162,17 +186,20 @@ def learn_lexicon(
     known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     sample = checkpoint(known.orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(max_examples))
     examples = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(sample), "doc_id")
-    examples = checkpoint(examples.groupBy("text").agg(F.max("toxic").alias("toxic")))
+    examples = examples.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    examples = checkpoint(examples.withColumn("example", F.monotonically_increasing_id()))
+    toxic = examples.where("toxic")
     with small_batches(spark):
-        candidates = _candidates(examples)
+        sketches = dict(toxic.select("example", per_text(spark, lambda: _sketch, "array<long>")).collect())
+        votes = dict(zip(sketches, _independence([*sketches.values()]).tolist()))
+        candidates = _candidates(examples, votes, max_candidates)
     if not candidates:
         return base
     numbers = {term: number for number, term in enumerate(candidates)}
 
-    def describe(text: str) -> tuple[list[int], list[int]]:
-        return [numbers[term] for term in _terms_in(text) if term in numbers], _sketch(text)
+    def held(text: str) -> list[int]:
+        return [numbers[term] for term in _terms_in(text) if term in numbers]
 
-    described = per_text(spark, lambda: describe, "struct<held: array<int>, sketch: array<long>>")
-    holdings, sketches = examples.where("toxic").select(described).toArrow()[0].combine_chunks().flatten()
-    learnt = _explain(candidates, holdings, _independence(sketches.to_pylist()))
+    keys, holdings = toxic.select("example", per_text(spark, lambda: held, "array<int>")).toArrow().columns
+    learnt = _explain(candidates, holdings.combine_chunks(), np.array([votes[key] for key in keys.to_pylist()]))
     return replace(base, insults={**base.insults, **learnt})
