@@ -106,3 +106,15 @@ def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             (np.cumsum(sizes) - sizes) // TEXT_BYTES_PER_CHUNK, return_index=True, return_counts=True
         )
         yield from map(batch.slice, starts, counts)
+
+
+def per_chunk(spark: SparkSession, function: Callable[[list[bytes]], list], result_type: str) -> Column:
+    """A function that takes many rows' whole `text` at once, in UTF-8 and with null as empty, and gives a value each."""
+    ship_package(spark)
+    kind = to_arrow_type(DataType.fromDDL(result_type))
+
+    def on_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for chunk in text_chunks(pa.record_batch({"text": texts}) for texts in batches):
+            yield pa.array(function(chunk["text"].to_pylist()), kind)
+
+    return F.arrow_udf(on_batches, result_type)(text_or_empty().cast("binary"))
