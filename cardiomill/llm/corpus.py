@@ -109,7 +109,7 @@ def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def per_chunk(spark: SparkSession, function: Callable[[list[bytes]], list], result_type: str) -> Column:
-    """A function that takes many rows' whole `text` at once, in UTF-8 and with null as empty, and gives a value each."""
+    """A function from many rows' whole `text` at once, in UTF-8 and with null read as empty, to a value for each."""
     ship_package(spark)
     kind = to_arrow_type(DataType.fromDDL(result_type))
 

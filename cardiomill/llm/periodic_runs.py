@@ -64,7 +64,7 @@ def find_runs(symbols: np.ndarray, min_length: int = MIN_WORDS, min_repeats: int
 
 
 def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For all words in a row: their text's number, a symbol that only equal words of one text share, their end in it."""
+    """For every word: its text's number, a symbol that only equal words of that text share, and its end in it."""
     data = np.frombuffer(b" ".join([b"", *texts, b""]), np.uint8)
     blank = (data == 32) | ((data >= 9) & (data <= 13))
     starts, ends = np.flatnonzero(blank[1:] != blank[:-1]).reshape(-1, 2).T

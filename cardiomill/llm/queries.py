@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from cardiomill.llm.corpus import new_folder, read_corpus_table, read_vocabulary, text_or_empty
 from cardiomill.llm.exact_dedup import find_exact_duplicates
 from cardiomill.llm.jaccard_join import near_duplicate_classes
+from cardiomill.llm.language import add_language, fit_language_model
 from cardiomill.llm.lexicon import Lexicon, learn_lexicon
 from cardiomill.llm.mixing import plan_mixture
 from cardiomill.llm.packing import pack_documents
+from cardiomill.llm.periodic_runs import add_periodic_runs
 from cardiomill.llm.personal_data import PATTERNS, add_personal_data
 from cardiomill.llm.sharding import assign_shards
+from cardiomill.llm.spelling import group_spelling_variants, word_occurrences
 from cardiomill.llm.token_counts import add_token_counts
 from cardiomill.llm.toxicity import THRESHOLD, add_toxicity
 from cardiomill.llm.warc import page_id_of, payload_digest, read_warc, write_warc
@@ -135,3 +138,20 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of 150% of the corpus takes of each document, with sources weighted 3, 1, 2 in turn."""
     return plan_mixture(_documents(spark, data_dir))
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's `runs` of a repeating phrase, and its text `collapsed` to one phrase for each."""
+    return add_periodic_runs(_documents(spark, data_dir)).select("doc_id", "repetition.*")
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of the documents with the more frequent `form` that is one edit away, and the `root` of its group."""
+    return group_spelling_variants(word_occurrences(_documents(spark, data_dir)))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language by a network trained on the labels. A fifth of them, chosen by id, is `held_out`."""
+    docs = _documents(spark, data_dir).withColumn("held_out", F.expr("crc32(string(doc_id)) % 5 = 0"))
+    scored = add_language(docs, fit_language_model(docs.where("not held_out")))
+    return scored.selectExpr("doc_id", "held_out", "language.lang as lang_pred", "language.score")
