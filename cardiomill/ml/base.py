@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiomill.functions.arrow import matrix_column
+from cardiomill.runtime import concurrently
 from cardiomill.sources import files
-from cardiomill.sources.store import live_versions, new_version
+from cardiomill.sources.store import SUCCESS, latest_run, next_run
 
 NO_FOLD = -1
 
@@ -41,6 +42,10 @@ class Learner(Estimator):
     def __post_init__(self):
         Estimator.__init__(self)
 
+    def fit_each(self, tables: Sequence[DataFrame]) -> list[Model]:
+        """One model per table. The fits run side by side, or in shared passes if the learner has a way to."""
+        return concurrently(tables[0].sparkSession, self.fit, tables)
+
 
 class Fitted(Model, MLWritable, MLReadable):
     """A model whose state is dataclass fields: numbers, arrays, DataFrames, other dataclasses and lists of these."""
@@ -77,6 +82,13 @@ class FoldLearner(Learner):
     def fit_folds(self, rows: DataFrame, left_out: Sequence[int]) -> list[Regressor]:
         raise NotImplementedError
 
+    def fit_folds_of_each(self, tables: Sequence[DataFrame], left_out: Sequence[int]) -> list[list[Regressor]]:
+        return concurrently(tables[0].sparkSession, lambda rows: self.fit_folds(rows, left_out), tables)
+
+    def fit_each(self, tables: Sequence[DataFrame]) -> list[Regressor]:
+        unfolded = [rows.withColumn("fold", F.lit(0)) for rows in tables]
+        return [model for (model,) in self.fit_folds_of_each(unfolded, [NO_FOLD])]
+
     def _fit(self, rows: DataFrame) -> Regressor:
         return self.fit_folds(rows.withColumn("fold", F.lit(0)), [NO_FOLD])[0]
 
@@ -133,13 +145,11 @@ class _StateReader(MLReader):
 
 
 def save_pipeline(spark: SparkSession, model: PipelineModel, folder: str) -> None:
-    """Save all fitted stages as the folder's newest version."""
-    with new_version(spark, folder) as path:
-        model.write().session(spark).save(path)
+    """Save all fitted stages as the folder's newest run, which counts once all of them are written."""
+    path = next_run(spark, folder)
+    model.write().session(spark).save(path)
+    files.write_bytes(spark, f"{path}/{SUCCESS}", b"")
 
 
 def load_pipeline(spark: SparkSession, folder: str) -> PipelineModel:
-    versions = live_versions(spark, folder)
-    if not versions:
-        raise FileNotFoundError(f"no saved model in {folder}")
-    return PipelineModel.read().session(spark).load(versions[-1])
+    return PipelineModel.read().session(spark).load(latest_run(spark, folder))

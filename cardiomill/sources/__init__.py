@@ -1 +1 @@
-"""Readers and writers: input tables, delivered files, versioned outputs and submissions."""
+"""Readers and writers: input tables, delivered files, output tables and submissions."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -24,17 +25,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toString()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names inside a folder; none if the folder is absent."""
-    system, location = resolve(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
-
-
-def size_of(spark: SparkSession, folder: str) -> int:
-    system, location = resolve(spark, folder)
-    return system.getContentSummary(location).getLength()
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a glob pattern; none if the folder is absent."""
+    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    system, location = resolve(spark, f"{literal_folder}/{pattern}")
+    return [entry.getPath().toString() for entry in system.globStatus(location) or ()]
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

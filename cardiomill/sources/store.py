@@ -1,19 +1,15 @@
-"""Output tables that can be replaced or upserted into while a stop at any moment leaves them readable.
+"""Outputs as plain folders that Spark writes and commits, so that a stop never leaves a result half written.
 
-Each write goes to a new subfolder `version-<number>-from-<first>-<token>`, which counts only once its marker file
-exists and then supersedes the versions from `first` on. Nothing is overwritten or deleted, so retiring superseded
-versions is left to the storage's own retention rules. A table takes one writer at a time.
+A whole result goes to a new folder `run=<n>`, and the newest one with Spark's `_SUCCESS` file counts. Upserts go to
+`updates-<n>/upsert=<m>`, and a reader takes the newest row of each key. Nothing is overwritten or deleted, so retiring
+older runs is left to the storage's own retention rules. An output takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import math
-import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,10 +18,10 @@ from pyspark.sql.types import BinaryType, StructType
 from cardiomill.runtime import checkpoint, fits_broadcast, output_folder
 from cardiomill.sources import files
 
-MARKER = "_COMMITTED"
+SUCCESS = "_SUCCESS"
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+# A partitioned table without rows has no file that could tell its columns.
 SCHEMA_FILE = "_schema.json"
-MAX_LIVE_VERSIONS = 16
-BUCKETS_FILE = "_buckets"
 BUCKETS_SETTING = "spark.cardiomill.store.buckets"
 DEFAULT_BUCKETS = 8
 # Readers decode up to a row group at once, so tables of images and of very wide vectors get short ones.
@@ -33,43 +29,34 @@ IMAGES_PER_ROW_GROUP = 128
 MAX_NARROW_WIDTH = 4096
 
 
-def _all_versions(spark: SparkSession, folder: str) -> list[str]:
-    return [f"{folder}/{name}" for name in files.list_names(spark, folder) if name.startswith("version-")]
+def _numbers(spark: SparkSession, folder: str, name: str, complete: bool) -> list[int]:
+    """The numbers of the subfolders `<name>=<number>`: all of them, or only the complete ones."""
+    found = files.matching(spark, folder, f"{name}=*/{SUCCESS}" if complete else f"{name}=*")
+    return sorted(int(path.removesuffix(f"/{SUCCESS}").rpartition("=")[2]) for path in found)
 
 
-def _span(path: str) -> tuple[int, int]:
-    """The first version that this one supersedes, and its own number."""
-    _, number, _, first, _ = path.rsplit("-", 4)
-    return int(first), int(number)
+def _next_folder(spark: SparkSession, folder: str, name: str) -> str:
+    return f"{folder}/{name}={max(_numbers(spark, folder, name, complete=False), default=0) + 1}"
 
 
-@contextmanager
-def new_version(spark: SparkSession, folder: str, supersedes_from: int | None = 0) -> Iterator[str]:
-    """Yield the path of the next version, and commit it if the block succeeds. By default it replaces all others."""
-    number = max((_span(path)[1] for path in _all_versions(spark, folder)), default=0) + 1
-    first = number if supersedes_from is None else supersedes_from
-    path = f"{folder}/version-{number:09d}-from-{first}-{uuid.uuid4().hex[:8]}"
-    yield path
-    files.write_bytes(spark, f"{path}/{MARKER}", b"")
+def next_run(spark: SparkSession, folder: str) -> str:
+    """Where to write a result that is to replace the folder's last one."""
+    return _next_folder(spark, folder, "run")
 
 
-def live_versions(spark: SparkSession, folder: str) -> list[str]:
-    """The paths of the committed versions that no later one supersedes, oldest first."""
-    live, superseded_from = [], math.inf
-    for path in reversed(_all_versions(spark, folder)):
-        first, number = _span(path)
-        if number < superseded_from and files.exists(spark, f"{path}/{MARKER}"):
-            live.insert(0, path)
-            superseded_from = first
-    return live
+def latest_run(spark: SparkSession, folder: str) -> str:
+    if not (runs := _numbers(spark, folder, "run", complete=True)):
+        raise FileNotFoundError(f"no complete result in {folder}")
+    return f"{folder}/run={runs[-1]}"
 
 
 @dataclass(frozen=True)
 class StoredTable:
     """A Parquet table in `folder`. `keys` identify a row for upserts.
 
-    With `bucket_by`, SQL expressions of a row's key, each version is partitioned by their hash, and a lookup opens only
-    the buckets that it needs. Their number is the session's `spark.cardiomill.store.buckets` when the table is made.
+    With `bucket_by`, SQL expressions of a row's key, it is partitioned by their hash, and a lookup opens only the
+    buckets that it needs. Their number is the session's `spark.cardiomill.store.buckets` when the table is replaced.
+    After very many upserts, `table.replace(table.read())` makes it a single folder again.
     """
 
     spark: SparkSession
@@ -79,82 +66,78 @@ class StoredTable:
     bucket_by: Sequence[str] = ()
 
     def exists(self) -> bool:
-        return bool(live_versions(self.spark, self.folder))
+        return bool(_numbers(self.spark, self.folder, "run", complete=True))
 
     def read(self) -> DataFrame:
-        return self._newest_rows(self._load(live_versions(self.spark, self.folder)))
+        return self._newest_rows(*self._scans())
 
     def read_with_superseded(self) -> DataFrame:
-        """The current rows and some that they replaced, without a shuffle."""
-        return reduce(DataFrame.unionByName, self._load(live_versions(self.spark, self.folder)))
+        """The current rows and those that they replaced, without a shuffle."""
+        rows, updates = self._scans()
+        return rows if updates is None else rows.union(updates.drop("upsert"))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a row of `wanted`, whose columns must determine the bucket."""
-        keys, buckets = checkpoint(wanted.distinct()), None
-        if self.bucket_by:
-            buckets = [bucket for (bucket,) in keys.select(self._bucket(self._bucket_count())).distinct().collect()]
-        stored = self._newest_rows(self._load(live_versions(self.spark, self.folder), buckets))
-        return stored.join(F.broadcast(keys) if fits_broadcast(keys) else keys, keys.columns, "left_semi")
+        """The current rows that match a row of `wanted`, whose columns must follow from the key and give the bucket."""
+        keys = checkpoint(wanted.distinct())
+        matching = F.broadcast(keys) if fits_broadcast(keys) else keys
+        scans = (None if scan is None else scan.join(matching, keys.columns, "left_semi") for scan in self._scans(keys))
+        return self._newest_rows(*scans)
 
     def replace(self, rows: DataFrame) -> None:
-        self._commit(rows, supersedes_from=0)
+        path, schema = next_run(self.spark, self.folder), StructType([*rows.schema])
+        if self.bucket_by:
+            count = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+            schema.add("bucket", "integer", metadata={"count": count})
+        files.write_bytes(self.spark, f"{path}/{SCHEMA_FILE}", schema.json().encode())
+        self._write(rows, path, schema)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows with distinct keys, which take the place of stored rows with the same keys."""
-        self._commit(rows, supersedes_from=None)
-        paths = live_versions(self.spark, self.folder)
-        if len(paths) > MAX_LIVE_VERSIONS:
-            self._compact(paths)
-
-    def _compact(self, paths: list[str]) -> None:
-        """Merge the newer versions. One is rewritten only once those after it outweigh it, so a large one rarely is."""
-        sizes = [files.size_of(self.spark, path) for path in paths]
-        start = next((i for i, size in enumerate(sizes[:-2]) if size <= sum(sizes[i + 1 :])), len(paths) - 2)
-        self._commit(self._newest_rows(self._load(paths[start:])), supersedes_from=_span(paths[start])[0])
-
-    def _bucket_count(self) -> int:
-        if paths := live_versions(self.spark, self.folder):
-            return int(files.read_bytes(self.spark, f"{paths[0]}/{BUCKETS_FILE}"))
-        return int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-
-    def _bucket(self, count: int) -> Column:
-        return F.expr(f"int(pmod(xxhash64({', '.join(self.bucket_by)}), {count}))")
-
-    def _newest_rows(self, versions: list[DataFrame]) -> DataFrame:
-        oldest, *changes = versions
-        if not changes:
-            return oldest
-        if not self.keys:
-            raise ValueError(f"{self.folder} holds upserts, so reading it needs its keys")
-        numbered = [rows.withColumn("_number", F.lit(number)) for number, rows in enumerate(changes)]
-        changed = reduce(DataFrame.unionByName, numbered)
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_number")))
-        newest = changed.withColumn("_age", age).where("_age = 1").select(oldest.columns)
-        return newest.unionByName(oldest.join(changed.select(*self.keys), list(self.keys), "left_anti"))
-
-    def _commit(self, rows: DataFrame, supersedes_from: int | None) -> None:
-        schema, partition_by = rows.schema, list(self.partition_by)
-        notes = {SCHEMA_FILE: schema.json()}
+        if self.exists():
+            _, updates, schema = self._current()
+            self._write(rows, _next_folder(self.spark, updates, "upsert"), schema)
+        else:
+            self.replace(rows)
+
+    def _current(self) -> tuple[str, str, StructType]:
+        """The folders of the latest run and of its updates, and their schema."""
+        run = latest_run(self.spark, self.folder)
+        schema = StructType.fromJson(json.loads(files.read_bytes(self.spark, f"{run}/{SCHEMA_FILE}")))
+        return run, "updates-".join(run.rsplit("run=", 1)), schema
+
+    def _bucket(self, schema: StructType) -> Column:
+        return F.expr(f"int(pmod(xxhash64({', '.join(self.bucket_by)}), {schema['bucket'].metadata['count']}))")
+
+    def _write(self, rows: DataFrame, path: str, schema: StructType) -> None:
+        partition_by = list(self.partition_by)
         if self.bucket_by:
-            count = self._bucket_count()
-            rows = rows.withColumn("bucket", self._bucket(count)).hint("rebalance", "bucket")
-            notes[BUCKETS_FILE], partition_by = str(count), [*partition_by, "bucket"]
-        writer = rows.write
+            rows = rows.withColumn("bucket", self._bucket(schema)).hint("rebalance", "bucket")
+            partition_by.append("bucket")
+        writer = rows.write.options(**MARK_SUCCESS)
         if any(each.dataType == BinaryType() or each.metadata.get("width", 0) > MAX_NARROW_WIDTH for each in schema):
             writer = writer.option("parquet.block.row.count.limit", IMAGES_PER_ROW_GROUP)
-        with new_version(self.spark, self.folder, supersedes_from) as path:
-            writer.parquet(path, partitionBy=partition_by)
-            for name, content in notes.items():
-                files.write_bytes(self.spark, f"{path}/{name}", content.encode())
-
-    def _load(self, paths: list[str], buckets: list[int] | None = None) -> list[DataFrame]:
-        if not paths:
-            raise FileNotFoundError(f"no committed table in {self.folder}")
-        schema = StructType.fromJson(json.loads(files.read_bytes(self.spark, f"{paths[0]}/{SCHEMA_FILE}")))
-        if buckets is None:
-            return [self.spark.read.schema(schema).parquet(path).select(schema.names) for path in paths]
-        reader = self.spark.read.schema(StructType([*schema]).add("bucket", "integer"))
-        return [reader.parquet(path).where(F.col("bucket").isin(buckets)).select(schema.names) for path in paths]
+        writer.parquet(path, "append", partition_by)
+
+    def _scans(self, keys: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
+        """The latest run, and any updates with their `upsert` number. With `keys`, only the buckets of those."""
+        run, updates, schema = self._current()
+        names, wanted = [each.name for each in schema if "count" not in each.metadata], F.lit(True)
+        if keys is not None and self.bucket_by:
+            wanted = F.col("bucket").isin([row[0] for row in keys.select(self._bucket(schema)).distinct().collect()])
+        rows = self.spark.read.schema(schema).parquet(run).where(wanted).select(names)
+        if not (batches := [f"{updates}/upsert={n}" for n in _numbers(self.spark, updates, "upsert", complete=True)]):
+            return rows, None
+        reader = self.spark.read.schema(schema.add("upsert", "long")).option("basePath", updates)
+        return rows, reader.parquet(*batches).where(wanted).select(*names, "upsert")
+
+    def _newest_rows(self, rows: DataFrame, updates: DataFrame | None) -> DataFrame:
+        if updates is None:
+            return rows
+        if not self.keys:
+            raise ValueError(f"{self.folder} holds upserts, so reading it needs its keys")
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("upsert")))
+        newest = updates.withColumn("_age", age).where("_age = 1").select(rows.columns)
+        return newest.unionByName(rows.join(updates.select(*self.keys), list(self.keys), "left_anti"))
 
 
 def publish(rows: DataFrame, output_dir: str | None, name: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardiomill.operators.metrics import latest_batch_losses, loss_curve
 from cardiomill.operators.ordering import fixed_slices, with_neighbours
 from cardiomill.operators.sessions import SESSION, SLICE_SAMPLES, rr_intervals
-from cardiomill.runtime import checkpoint
+from cardiomill.runtime import checkpoint, concurrently
 from cardiomill.sources.store import StoredTable
 
 BEAT = [*SESSION, "r"]
@@ -31,7 +31,7 @@ def upsert_intervals(marks: DataFrame, table: StoredTable, ends: StoredTable) ->
     last two beats of every slice of a session, and only the slices that new beats fall into are read from `table`.
     """
     new = checkpoint(_sliced(marks.select(*BEAT)))
-    if ends.exists():
+    if table.exists() and ends.exists():
         stored = checkpoint(table.lookup(new.select(*SLICE)).select(new.columns))
         around = _sliced(ends.lookup(new.select(*SESSION)).selectExpr(*SESSION, "explode(beats) as r"))
         known = new.selectExpr("*", "true as is_new").union(stored.union(around).selectExpr("*", "false"))
@@ -41,10 +41,10 @@ def upsert_intervals(marks: DataFrame, table: StoredTable, ends: StoredTable) ->
         intervals, touched = rr_intervals(known).join(changed, BEAT, "left_semi"), new.union(stored)
     else:
         intervals, touched = rr_intervals(new), new
-    table.upsert(_sliced(intervals))
     outermost = "array_union(slice(beats, 1, 2), slice(reverse(beats), 1, 2)) as beats"
     per_slice = touched.groupBy(*SLICE).agg(F.expr("sort_array(collect_set(r)) as beats"))
-    ends.upsert(per_slice.selectExpr(*SLICE, outermost))
+    writes = (table, _sliced(intervals)), (ends, per_slice.selectExpr(*SLICE, outermost))
+    concurrently(marks.sparkSession, lambda write: StoredTable.upsert(*write), writes)
 
 
 def upsert_loss_curve(log: DataFrame, batches: StoredTable, curve: StoredTable) -> None:

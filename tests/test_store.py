@@ -5,32 +5,39 @@ from pyspark.errors import PySparkException
 
 from cardiomill.__main__ import all_jobs, main
 from cardiomill.runtime import checkpoint, output_folder, shared_folder
-from cardiomill.sources import store
-from cardiomill.sources.store import StoredTable, live_versions, publish
+from cardiomill.sources.store import StoredTable, latest_run, publish
 from tests.support import stored
 
 
-def test_upserts_replace_rows_by_key_and_are_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "MAX_LIVE_VERSIONS", 3)
+def test_upserts_replace_rows_by_key_until_the_table_is_replaced(spark, tmp_path):
     table, expected = StoredTable(spark, str(tmp_path), ["id"]), {}
-    for step in range(6):
-        table.upsert(spark.range(step, step + 3).selectExpr("id", f"{step} as step"))
+    for step in range(12):
+        table.upsert(spark.range(step, step + 3, numPartitions=1).selectExpr("id", f"{step} as step"))
         expected |= dict.fromkeys(range(step, step + 3), step)
         assert sorted(table.read().collect()) == sorted(expected.items())
-        assert len(live_versions(spark, str(tmp_path))) <= 3
+    table.replace(table.read().where("id > 4"))
+    assert sorted(table.read_with_superseded().collect()) == sorted(expected.items())[5:]
 
 
-def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "MAX_LIVE_VERSIONS", 3)
+def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), ["id"])
     table.replace(spark.range(50_000).selectExpr("id", "0 as step"))
-    (large,) = live_versions(spark, str(tmp_path))
+    large = latest_run(spark, str(tmp_path))
     for step in range(1, 6):
         table.upsert(spark.range(step, step + 2).selectExpr("id", f"{step} as step"))
-    assert live_versions(spark, str(tmp_path))[0] == large
+    assert latest_run(spark, str(tmp_path)) == large and spark.read.parquet(f"{tmp_path}/updates-1").count() == 10
     assert tuple(table.read().selectExpr("count(*)", "sum(step)").first()) == (50_000, 1 + 2 + 3 + 4 + 5 + 5)
 
 
+def test_an_upsert_that_spark_has_not_committed_does_not_count(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), ["id"])
+    table.replace(spark.range(2))
+    unmarked = spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked.parquet(f"{tmp_path}/updates-1/upsert=1")
+    table.upsert(spark.range(7, 8))
+    assert sorted(table.read().collect()) == [(0,), (1,), (7,)]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), ["id"])
     with pytest.raises(FileNotFoundError):
@@ -68,7 +75,7 @@ def test_a_lookup_opens_only_its_buckets(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), ["id"], bucket_by=["id"])
     table.replace(spark.range(200).selectExpr("id", "0 as step"))
     table.upsert(spark.range(7, 8).selectExpr("id", "1 as step"))
-    (needed,) = (path.name for path in Path(live_versions(spark, str(tmp_path))[1]).glob("bucket=*"))
+    (needed,) = (path.name for path in tmp_path.glob("updates-1/*/bucket=*"))
     others = [path for path in tmp_path.glob("*/bucket=*/*.parquet") if path.parent.name != needed]
     # The other buckets are corrupted on purpose, so that reading one would fail.
     for path in others:

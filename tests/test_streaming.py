@@ -11,7 +11,7 @@ from cardiomill import runtime
 from cardiomill.operators.sessions import SLICE_SAMPLES
 from cardiomill.plans.feature_store import FeatureStore, ecg_feature_extraction
 from cardiomill.plans.segmentation import mask_store
-from cardiomill.sources.store import StoredTable, live_versions
+from cardiomill.sources.store import StoredTable
 from cardiomill.streaming import jobs
 from tests import odd_tables
 from tests.support import add_file, assert_matches_statement, assert_rows, input_rows, rows_of, stored
@@ -58,7 +58,7 @@ def test_a_small_late_delivery_rewrites_only_the_beats_it_changes(spark, tmp_pat
     jobs.stream_rr_intervals(spark, data, output)
     add_file(data, "beat_marks", [{"session_id": 1, "r": r} for r in (7 * step + 300, 200 * step)])
     assert_matches_statement(jobs.stream_rr_intervals(spark, data, output), "rr_intervals", data, ["session_id", "r"])
-    written = spark.read.parquet(live_versions(spark, f"{output}/rr_intervals")[-1])
+    written = spark.read.parquet(f"{output}/rr_intervals/updates-1")
     assert sorted(row.r for row in written.collect()) == [7 * step + 300, 12 * step, 13 * step, 200 * step]
 
 
