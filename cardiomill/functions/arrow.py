@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
+from functools import cache, partial, reduce
 from typing import Any
 
 import numpy as np
@@ -64,9 +65,15 @@ def _result_column(values: Sequence, kind: pa.DataType) -> pa.Array:
     return pa.array(values, kind, from_pandas=True)
 
 
-def _retain_scratch_memory() -> None:
-    """Free one large block, after which glibc keeps freed memory instead of faulting it in again for every image."""
+@cache
+def prepare_worker() -> None:
+    """Spare a Python worker two costs that would otherwise come with every short task.
+
+    After one large block is freed, glibc keeps freed memory instead of faulting it in again. And the collection of
+    garbage that Spark runs after each task need not walk through all imported modules.
+    """
     np.empty(31 << 20, np.uint8)
+    gc.freeze()
 
 
 def map_rows(
@@ -77,6 +84,13 @@ def map_rows(
     Lists and bytes arrive as NumPy arrays and may be returned as such. A row whose first input is null, or for which
     the function returns None, gets null outputs.
     """
+    return map_row_batches(rows, partial(map, function), inputs, outputs, keep)
+
+
+def map_row_batches(
+    rows: DataFrame, function: Callable[..., Iterable], inputs: Sequence[str], outputs: str, keep: Sequence[str]
+) -> DataFrame:
+    """`map_rows` for a function of one or more rows at once, with a sequence per input, that gives all results."""
     ship_package(rows.sparkSession)
     added = StructType.fromDDL(outputs)
     kinds = to_arrow_schema(added).types
@@ -84,12 +98,14 @@ def map_rows(
     nothing = [None] * len(kinds)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _retain_scratch_memory()
+        prepare_worker()
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_PER_RESULT_BATCH):
                 part = batch.slice(start, ROWS_PER_RESULT_BATCH)
-                arguments = zip(*(_row_values(part[name]) for name in inputs))
-                results = [None if values[0] is None else function(*values) for values in arguments]
+                arguments = [*zip(*(_row_values(part[name]) for name in inputs))]
+                present = [values for values in arguments if values[0] is not None]
+                computed = iter(function(*zip(*present)) if present else ())
+                results = [None if values[0] is None else next(computed) for values in arguments]
                 columns = zip(*(nothing if result is None else result for result in results))
                 yield pa.record_batch([*(part[name] for name in keep), *map(_result_column, columns, kinds)], names)
 
@@ -102,6 +118,7 @@ def matrix_column(function: Callable[..., np.ndarray], return_type: str, *column
     ship_package(SparkSession.active())
 
     def on_batch(*arrays: pa.Array) -> pa.Array:
+        prepare_worker()
         return to_arrow(function(*map(to_numpy, arrays)))
 
     return F.arrow_udf(on_batch, return_type)(*columns)
@@ -147,12 +164,13 @@ def reduce_partitions(
     """One pass that folds a table into a model-sized value; None if there are no rows.
 
     `summarise` reads a partition's batches and yields partial results. These are merged within their task and then
-    in a tree of further stages, so what is fetched does not grow with the table.
+    in a tree of further stages, so what is fetched does not grow with the table. They are merged in the order of the
+    partitions, so the rounding does not depend on which task finishes first.
     """
     ship_package(rows.sparkSession)
 
     def fold_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _retain_scratch_memory()
+        prepare_worker()
         return _merged(summarise([*map(to_numpy, batch.columns)] for batch in batches if batch.num_rows), merge)
 
     def fold_results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +180,9 @@ def reduce_partitions(
     count = partials.rdd.getNumPartitions()
     while count > MAX_FETCHED_PARTS:
         count = math.ceil(count / MERGE_FAN_IN)
-        partials = partials.repartition(count).mapInArrow(fold_results, "result binary")
+        numbered = partials.withColumn("part", F.spark_partition_id())
+        in_order = numbered.repartitionById(count, F.expr(f"int(part div {MERGE_FAN_IN})")).sortWithinPartitions("part")
+        partials = in_order.mapInArrow(fold_results, "result binary")
     results = _unpickled(partials.toArrow().to_batches())
     return reduce(merge, results, next(results, None))
 
@@ -180,7 +200,7 @@ def fit_in_tasks(rows: DataFrame, tasks: int, fit: Callable[..., Any]) -> dict[i
     ship_package(rows.sparkSession)
 
     def fit_group(group: pa.Table) -> pa.Table:
-        _retain_scratch_memory()
+        prepare_worker()
         task = group["task"][0].as_py()
         result = fit(task, *map(to_numpy, group.drop_columns("task").columns))
         return pa.Table.from_batches([_pickled((task, result))])

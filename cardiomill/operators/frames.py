@@ -7,14 +7,15 @@ shuffle, because images compress so well that their size on disk would invite a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from typing import Protocol
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardiomill.functions import images
-from cardiomill.functions.arrow import map_rows
+from cardiomill.functions.arrow import map_row_batches, map_rows
 from cardiomill.operators.key_filter import maybe_among
 from cardiomill.operators.ordering import fixed_slices, join_group_values
 from cardiomill.runtime import checkpoint, spread
@@ -24,8 +25,12 @@ FRAMES_PER_SLICE = 256
 ANNOTATOR = "if(dataset <=> 'amateur', 'amateur', 'expert')"
 BOX_COLUMNS = "r1 int, r2 int, c1 int, c2 int"
 
-# Any picklable function of one image: a saved network, or a wrapper around another runtime's model.
-ImageModel = Callable[[np.ndarray], np.ndarray]
+
+class ImageModel(Protocol):
+    """Anything picklable that scores images: a saved network, or a wrapper around another runtime's model."""
+
+    def batch(self, images: np.ndarray) -> np.ndarray:
+        """One output for each image of a stack."""
 
 
 def fits(image: str) -> str:
@@ -178,19 +183,21 @@ def standard_boxes(videos: DataFrame) -> DataFrame:
 def located_frames(usable: DataFrame, locator: ImageModel) -> DataFrame:
     """The locator's centre for each prepared frame, in pixels, and the box around it."""
 
-    def locate(pixels: np.ndarray, h: int, w: int) -> tuple:
-        centre = locator(images.prepare(pixels, h, w))
-        return *centre, *images.Box.around(*centre)
+    def locate(*frames: Sequence) -> list[tuple]:
+        centres = locator.batch(np.array([*map(images.prepare, *frames)]))
+        return [(*centre, *images.Box.around(*centre)) for centre in centres]
 
-    return map_rows(usable, locate, ["pixels", "h", "w"], f"center_row double, center_col double, {BOX_COLUMNS}", FRAME)
+    outputs = f"center_row double, center_col double, {BOX_COLUMNS}"
+    return map_row_batches(usable, locate, ["pixels", "h", "w"], outputs, FRAME)
 
 
-def _score_frame(pixels: np.ndarray, h: int, w: int, models: Sequence[ImageModel]) -> tuple[images.Box, np.ndarray]:
-    """The locator's box in a frame, and the segmenter's probabilities for the tile cut from it."""
+def _score_frames(models: Sequence[ImageModel], *frames: Sequence) -> Iterator[tuple[images.Box, np.ndarray]]:
+    """For frames given as pixels, heights and widths: the locator's box, and the segmenter's probabilities in it."""
     locator, segmenter = models
-    frame = images.prepare(pixels, h, w)
-    box = images.Box.around(*locator(frame))
-    return box, segmenter(images.cut_tile(frame, box.window))
+    prepared = np.array([*map(images.prepare, *frames)])
+    boxes = [images.Box.around(*centre) for centre in locator.batch(prepared)]
+    tiles = np.array([images.cut_tile(frame, box.window) for frame, box in zip(prepared, boxes)])
+    return zip(boxes, segmenter.batch(tiles))
 
 
 def _full_size_mask(box: images.Box, probabilities: np.ndarray, threshold: float, h: int, w: int) -> np.ndarray:
@@ -201,25 +208,24 @@ def _full_size_mask(box: images.Box, probabilities: np.ndarray, threshold: float
 def segmented_frames(checked: DataFrame, models: Sequence[ImageModel]) -> DataFrame:
     """Each 'ok' frame's full-size `mask`: the located tile's pixels whose probability is above one half."""
 
-    def segment(pixels: np.ndarray, h: int, w: int, status: str) -> tuple | None:
-        if status != "ok":
-            return None
-        mask = _full_size_mask(*_score_frame(pixels, h, w, models), 0.5, h, w)
-        return mask, np.count_nonzero(mask)
+    def segment(pixels: Sequence, heights: Sequence, widths: Sequence) -> Iterator[tuple]:
+        for scored, h, w in zip(_score_frames(models, pixels, heights, widths), heights, widths):
+            mask = _full_size_mask(*scored, 0.5, h, w)
+            yield mask, np.count_nonzero(mask)
 
-    keep = [*FRAME, "h", "w", "split", "status"]
-    return map_rows(checked, segment, ["pixels", "h", "w", "status"], "mask binary, set_pixels int", keep)
+    usable, keep = F.when(F.col("status") == "ok", F.col("pixels")), [*FRAME, "h", "w", "split", "status"]
+    outputs = "mask binary, set_pixels int"
+    return map_row_batches(checked.withColumn("pixels", usable), segment, ["pixels", "h", "w"], outputs, keep)
 
 
 def tile_probabilities(usable: DataFrame, models: Sequence[ImageModel]) -> DataFrame:
     """Each frame's size, its located box and the segmenter's `probabilities` for the tile, row by row."""
 
-    def score(pixels: np.ndarray, h: int, w: int) -> tuple:
-        box, probabilities = _score_frame(pixels, h, w, models)
-        return *box, probabilities.astype(np.float32).ravel()
+    def score(*frames: Sequence) -> list[tuple]:
+        return [(*box, chances.astype(np.float32).ravel()) for box, chances in _score_frames(models, *frames)]
 
     outputs = f"{BOX_COLUMNS}, probabilities array<float>"
-    scored = map_rows(usable, score, ["pixels", "h", "w"], outputs, [*FRAME, "h", "w"])
+    scored = map_row_batches(usable, score, ["pixels", "h", "w"], outputs, [*FRAME, "h", "w"])
     return scored.withMetadata("probabilities", {"width": images.TILE_SIZE**2})
 
 
@@ -237,11 +243,11 @@ def thresholded_masks(scored: DataFrame, threshold: float) -> DataFrame:
 def label_overlaps(labelled: DataFrame, models: Sequence[ImageModel], percents: Sequence[int]) -> DataFrame:
     """Per frame and threshold in `percent`, the pixels set in its label, its mask and both. A frame is scored once."""
 
-    def compare(pixels: np.ndarray, label: np.ndarray, h: int, w: int) -> list:
-        scored = _score_frame(pixels, h, w, models)
-        masks = (_full_size_mask(*scored, percent / 100, h, w).ravel() for percent in percents)
-        return [[(p, *map(np.count_nonzero, (label, mask, mask * label))) for p, mask in zip(percents, masks)]]
+    def compare(pixels: Sequence, labels: Sequence, heights: Sequence, widths: Sequence) -> Iterator[list]:
+        for scored, label, h, w in zip(_score_frames(models, pixels, heights, widths), labels, heights, widths):
+            masks = (_full_size_mask(*scored, percent / 100, h, w).ravel() for percent in percents)
+            yield [[(p, *map(np.count_nonzero, (label, mask, mask * label))) for p, mask in zip(percents, masks)]]
 
     outputs = "overlaps array<struct<percent int, label_pixels long, predicted_pixels long, shared_pixels long>>"
-    compared = map_rows(labelled, compare, ["pixels", "label", "h", "w"], outputs, ["annotator"])
+    compared = map_row_batches(labelled, compare, ["pixels", "label", "h", "w"], outputs, ["annotator"])
     return compared.selectExpr("annotator", "inline(overlaps)")

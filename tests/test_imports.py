@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from cardiomill.operators.feature_vectors import FEATURE_NAMES
+from cardiomill.ml import networks
 from cardiomill.plans import imports, preparation, segmentation, videos
 from cardiomill.plans.deliveries import read_feature_csv
 from cardiomill.plans.feature_store import ecg_feature_extraction
@@ -76,9 +77,14 @@ def protobuf(*fields):
     )
 
 
-def onnx_model(op, **attributes):
-    """A model of one operator, with attributes that are lists of integers, from a float tensor x to y."""
-    x, y = (protobuf((1, name), (2, protobuf((1, protobuf((1, 1)))))) for name in (b"x", b"y"))
+def onnx_model(op, images=None, **attributes):
+    """A model of one operator, with attributes that are lists of integers, from a float tensor x to y.
+
+    With `images`, x takes exactly that many.
+    """
+    shape = [(2, protobuf((1, protobuf((1, images))), *[(1, b"")] * 3))] if images else []
+    tensors = (b"x", protobuf((1, 1), *shape)), (b"y", protobuf((1, 1)))
+    x, y = (protobuf((1, name), (2, protobuf((1, tensor)))) for name, tensor in tensors)
     list_of_ints = b"\xa0\x01\x07"
     named = [(5, protobuf((1, name.encode()), (8, packed)) + list_of_ints) for name, packed in attributes.items()]
     graph = protobuf((1, protobuf((1, b"x"), (2, b"y"), (4, op), *named)), (2, b"g"), (11, x), (12, y))
@@ -96,3 +102,27 @@ def test_onnx_models_take_the_place_of_the_saved_networks(spark, odd, tmp_path):
         expected.append({"name": row["name"], "t": row["t"], "center_row": upper.max(), "center_col": lower.max()})
     assert_rows(segmentation.predict_centers(spark, odd, str(tmp_path)), expected, ["name", "t"])
     assert segmentation.segment_frames(spark, odd, onnx_dir=str(tmp_path)).where("set_pixels > 0").isEmpty()
+
+
+@pytest.mark.parametrize(("exported_for", "batch_size", "seen"), [(None, 4, 4), (None, 16, 10), (1, 4, 1), (3, 16, 3)])
+def test_an_onnx_model_sees_whole_batches_and_is_loaded_once(spark, exported_for, batch_size, seen):
+    pytest.importorskip("onnxruntime")
+    content, sizes = onnx_model(b"Neg", exported_for), []
+    session, stack = networks._onnx_session(content), np.arange(10 * 2 * 3, dtype=np.uint8).reshape(10, 2, 3)
+    run = session.run
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(session, "run", lambda outputs, feed: sizes.append(len(feed["x"])) or run(outputs, feed))
+        outputs = networks.SharedNetwork(spark, networks.OnnxNetwork(content), batch_size).batch(stack)
+    assert np.array_equal(outputs, -stack.astype(float)) and max(sizes) == seen
+
+
+@pytest.mark.parametrize("from_onnx", [False, True])
+def test_results_do_not_depend_on_the_batch_size(spark, odd, tmp_path, from_onnx):
+    pytest.importorskip("onnxruntime")
+    half_frame = b"\x80\x01\x80\x02"
+    (tmp_path / "locator.onnx").write_bytes(onnx_model(b"AveragePool", kernel_shape=half_frame, strides=half_frame))
+    (tmp_path / "segmenter.onnx").write_bytes(onnx_model(b"Sin"))
+    options = {"onnx_dir": str(tmp_path)} if from_onnx else {}
+    alone, together = (segmentation.segment_frames(spark, odd, batch_size=size, **options) for size in (1, 5))
+    assert_rows(together, rows_of(alone), ["name", "t"], tolerance=0)
+    assert not together.where("set_pixels > 0").isEmpty()
