@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 
 from cardiomill.functions.arrow import rebatched, reduce_partitions
 from cardiomill.functions.expressions import seeded_hash
-from cardiomill.runtime import checkpoint, task_slots
+from cardiomill.runtime import checkpoint
 
 logger = logging.getLogger(__name__)
 
+MIN_SHARDS = 4
+MAX_SHARDS = 20_000
+STEPS_PER_SHARD = 256
+
 # From flat weights and one mini-batch's columns to its mean loss and the gradient of that; None to skip the batch.
 Gradient = Callable[..., tuple[float, np.ndarray] | None]
 
@@ -38,16 +42,17 @@ class Adam:
 
 
 class Shards:
-    """Training examples that every epoch deals anew into `shards`, each of which one task walks through.
+    """Training examples that every epoch deals anew into `shards`, each for one replica of the model to walk.
 
-    More shards share the work more widely and take fewer steps per epoch. By default there is one for every two cores
-    of the cluster. For a given number, the same rows and seed train the same model anywhere.
+    More shards share the work more widely and take fewer steps per epoch. By default there is one for about every
+    `STEPS_PER_SHARD` batches. Spark runs the replicas on however many cores there are, and they are averaged in a fixed
+    order, so the same rows and seed train the same model on any cluster.
     """
 
     def __init__(self, examples: DataFrame, keys: Sequence[str], batch_size: int, seed: int, shards: int | None = None):
         self.keys, self.batch_size, self.seed = keys, batch_size, seed
-        self.count = shards or max(2, task_slots(examples.sparkSession) // 2)
         self.rows = checkpoint(examples)
+        self.count = shards or min(max(self.rows.count() // (batch_size * STEPS_PER_SHARD), MIN_SHARDS), MAX_SHARDS)
 
     def train(
         self, state: Adam, epochs: int, columns: Sequence[str], gradient: Gradient, rate: float
