@@ -60,10 +60,15 @@ def variability_features(peaks: str) -> str:
     return bind("gaps", differences(peaks), bind("changes", differences("gaps"), f"array({rmssd}, {sdnn}, {pnn50})"))
 
 
-def heart_rate_features(peaks: str) -> str:
-    """The mean, deviation and median of the plausible heart rates, each smoothed over three beats."""
+def heart_rates(peaks: str) -> str:
+    """The plausible heart rates in order, each smoothed over three beats."""
     slowest, fastest = PLAUSIBLE_RATES
     rates = f"transform({differences(peaks)}, gap -> {60 * SAMPLE_RATE} / gap)"
     plausible = f"filter({rates}, rate -> rate >= {slowest} and rate <= {fastest})"
     smoothed = f"transform(rates, (rate, k) -> {array_mean('slice(rates, greatest(k, 1), least(k + 2, 3))')})"
-    return array_summary(bind("rates", plausible, smoothed))
+    return bind("rates", plausible, smoothed)
+
+
+def heart_rate_features(peaks: str) -> str:
+    """The mean, deviation and median of those rates."""
+    return array_summary(heart_rates(peaks))

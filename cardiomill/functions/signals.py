@@ -61,6 +61,21 @@ def band_pass(signal: np.ndarray, low: float, high: float, order: int = 4) -> np
     return x[margin:-margin]
 
 
+@lru_cache(maxsize=16)
+def fir_taps(low: float, high: float, count: int) -> np.ndarray:
+    """The ideal band-pass's centred response under a Hamming window, with a gain of 1 in the middle of the band."""
+    seconds = (np.arange(count) - (count - 1) / 2) / SAMPLE_RATE
+    taps = (high * np.sinc(2 * high * seconds) - low * np.sinc(2 * low * seconds)) * np.hamming(count)
+    return taps / (taps @ np.cos(np.pi * (low + high) * seconds))
+
+
+def fir_band_pass(signal: np.ndarray, low: float, high: float, count: int) -> np.ndarray:
+    """A zero-phase band-pass of `count` taps: forward and backward over the signal with point-mirrored ends."""
+    taps = fir_taps(low, high, count)
+    extended = np.pad(signal.astype(np.float64), count - 1, "reflect", reflect_type="odd")
+    return np.convolve(extended, np.convolve(taps, taps[::-1]), "valid")
+
+
 def amplitude_statistics(signal: np.ndarray) -> list[float]:
     """The `AMPLITUDE_STATISTICS`, with population moments and excess kurtosis."""
     v = signal.astype(np.float64)

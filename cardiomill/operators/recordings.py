@@ -15,13 +15,16 @@ from cardiomill.functions import beats, signals
 from cardiomill.functions.arrow import map_rows
 from cardiomill.functions.beats import BEAT_BEFORE, BEAT_LENGTH
 from cardiomill.functions.expressions import array_summary, differences
-from cardiomill.functions.rhythm import SAMPLE_RATE, wave_marks
+from cardiomill.functions.rhythm import SAMPLE_RATE, heart_rates, wave_marks
 
 PASS_BAND = (0.5, 45)
 # The first 0.6 s and the last second hold the filter's settling and the handling of the electrodes.
 TRIM_START, TRIM_END = 180, 300
 MIN_SPECTRUM_SAMPLES = 4
 MIN_SAMPLES = TRIM_START + TRIM_END + MIN_SPECTRUM_SAMPLES
+# The second, narrower band-pass, which flattens the baseline before beats are marked. Its taps span 0.3 s.
+FIR_BAND, FIR_TAPS = (3, 45), 91
+MIN_FIR_SAMPLES = TRIM_START + TRIM_END + FIR_TAPS
 BEAT_KINDS = ("mean", "std", "median")
 TYPICAL_BEATS = [f"{kind}_beat" for kind in BEAT_KINDS]
 # The end of the T wave is taken to lie 200 ms after the S wave.
@@ -43,9 +46,9 @@ def _on_signals(recordings: DataFrame, shortest: int, kernel: Callable, outputs:
     return results.where("measured").drop("measured")
 
 
-def stripped(recordings: DataFrame) -> DataFrame:
+def stripped(recordings: DataFrame, min_samples: int = MIN_SAMPLES) -> DataFrame:
     """Replace `samples` with `signal`, its non-null values. Add `n_samples` and `status`: 'short', 'flat' or 'ok'."""
-    status = f"""case when n_samples < {MIN_SAMPLES} then 'short'
+    status = f"""case when n_samples < {min_samples} then 'short'
                  when array_min(signal) = array_max(signal) then 'flat' else 'ok' end"""
     compact = recordings.withColumn("signal", F.expr("coalesce(array_compact(samples), array())")).drop("samples")
     return compact.selectExpr("*", "size(signal) as n_samples", f"{status} as status")
@@ -79,6 +82,28 @@ def with_r_peaks(
     return map_rows(recordings, lambda signal: [detector(signal)], ["signal"], "r_peaks array<int>", keep)
 
 
+def with_fir_peaks(raw: DataFrame, keep: Sequence[str], band: tuple[float, float] = FIR_BAND) -> DataFrame:
+    """For 'ok' recordings: the conditioned `signal` under the FIR band-pass, its `r_peaks` and its `mean_beat`."""
+
+    def detect(signal: np.ndarray, status: str) -> tuple | None:
+        if status != "ok":
+            return None
+        filtered = signals.fir_band_pass(condition_signal(signal)[1], *band, FIR_TAPS)
+        peaks = beats.hamilton_peaks(filtered)
+        found = beats.complete_beats(filtered, peaks)
+        return filtered, peaks, found.mean(axis=0) if len(found) else None
+
+    outputs = "signal array<double>, r_peaks array<int>, mean_beat array<double>"
+    return map_rows(raw, detect, ["signal", "status"], outputs, keep)
+
+
+def with_waves_and_rates(detected: DataFrame) -> DataFrame:
+    """Add the lists `q`, `s` and `t`, with a position or null for each peak, and the smoothed `heart_rate` curve."""
+    marked = detected.withColumn("marks", F.expr(wave_marks("signal", "r_peaks")))
+    waves = (f"marks.{wave} as {wave}" for wave in "qst")
+    return marked.selectExpr(*detected.columns, *waves, f"{heart_rates('r_peaks')} as heart_rate")
+
+
 def with_typical_beats(detected: DataFrame, keep: Sequence[str]) -> DataFrame:
     """`n_beats`, the number of complete beats, and their mean, deviation and median at each offset."""
     outputs = ", ".join(["n_beats int", *(f"{name} array<double>" for name in TYPICAL_BEATS)])

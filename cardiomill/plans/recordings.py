@@ -18,11 +18,14 @@ from cardiomill.sources.tables import read_table
 EXAMPLE_POSITIONS = range(1000, 7000, 10)
 
 
-def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return recordings.stripped(spread(read_table(spark, data_dir, "ecg_recordings")))
+def _raw(spark: SparkSession, data_dir: str, min_samples: int = recordings.MIN_SAMPLES) -> DataFrame:
+    return recordings.stripped(spread(read_table(spark, data_dir, "ecg_recordings")), min_samples)
 
 
-def _detected(spark: SparkSession, data_dir: str) -> DataFrame:
+def _detected(spark: SparkSession, data_dir: str, fir: bool = False) -> DataFrame:
+    if fir:
+        detected = recordings.with_fir_peaks(_raw(spark, data_dir, recordings.MIN_FIR_SAMPLES), ["id", "y"])
+        return detected.where("signal is not null")
     clean = recordings.conditioned(_raw(spark, data_dir), ["id", "y"]).where("signal is not null")
     return recordings.with_r_peaks(clean, ["id", "y", "signal"])
 
@@ -80,9 +83,20 @@ def ecg_autocorrelation(spark: SparkSession, data_dir: str, lags: int = 50) -> D
     return recordings.autocorrelations(_raw(spark, data_dir), ["id"], lags)
 
 
-def ecg_r_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each recording's heartbeats with Hamilton's detector."""
-    return _detected(spark, data_dir).selectExpr("id", "size(signal) as n", "r_peaks")
+def ecg_r_peaks(spark: SparkSession, data_dir: str, fir: bool = False) -> DataFrame:
+    """Find each recording's heartbeats with Hamilton's detector, with `fir` after a second, narrower band-pass."""
+    return _detected(spark, data_dir, fir).selectExpr("id", "size(signal) as n", "r_peaks")
+
+
+def ecg_fir_analysis(spark: SparkSession, data_dir: str, band: tuple[float, float] = recordings.FIR_BAND) -> DataFrame:
+    """Give each recording's FIR-filtered signal, with its R, Q, S and T marks, heart-rate curve and mean beat.
+
+    A recording that is too short for the filter, or flat, only gets that status.
+    """
+    detected = recordings.with_fir_peaks(_raw(spark, data_dir, recordings.MIN_FIR_SAMPLES), ["id", "status"], band)
+    return recordings.with_waves_and_rates(detected).selectExpr(
+        "id", "status", "signal as filtered", "r_peaks", "q", "s", "t", "heart_rate", "mean_beat"
+    )
 
 
 def ecg_engzee_beats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,9 +116,9 @@ def ecg_beats(spark: SparkSession, data_dir: str) -> DataFrame:
     return recordings.beat_templates(_detected(spark, data_dir))
 
 
-def ecg_delineate_waves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Locate the Q, S and T waves around every heartbeat."""
-    return recordings.delineated_beats(_detected(spark, data_dir))
+def ecg_delineate_waves(spark: SparkSession, data_dir: str, fir: bool = False) -> DataFrame:
+    """Locate the Q, S and T waves around every heartbeat, with `fir` after a second, narrower band-pass."""
+    return recordings.delineated_beats(_detected(spark, data_dir, fir))
 
 
 def ecg_representative_beats(spark: SparkSession, data_dir: str) -> DataFrame:

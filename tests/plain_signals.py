@@ -43,6 +43,17 @@ def condition(v):
     return inverted, -clean if inverted else clean
 
 
+def fir(v):
+    offsets = np.arange(-45, 46)
+    ideal = [(np.sin(0.3 * np.pi * m) - np.sin(0.02 * np.pi * m)) / (np.pi * m) if m else 0.28 for m in offsets]
+    taps = ideal * (0.54 + 0.46 * np.cos(np.pi * offsets / 45))
+    taps /= abs(taps @ np.exp(2j * np.pi * 24 / 300 * offsets))
+    x = np.concatenate([2 * v[0] - v[90:0:-1], v, 2 * v[-1] - v[-2:-92:-1]])
+    for _ in range(2):
+        x = np.convolve(x, taps)[: len(x)][::-1]
+    return x[90:-90]
+
+
 def temporal(v):
     z = (v - v.mean()) / (v.std() or math.nan)
     energy = np.sum(v**2)
