@@ -5,6 +5,7 @@ Matrix products only rule donors out. The few that remain are measured directly,
 
 from __future__ import annotations
 
+import copy
 from functools import cached_property
 
 import numpy as np
@@ -37,7 +38,8 @@ class _Screen:
 class DonorBlock:
     """Vectors with NaN for gaps, and `gives[slot, donor]`: whether a donor can be a neighbour for that slot."""
 
-    def __init__(self, vectors: np.ndarray, gives: np.ndarray):
+    def __init__(self, vectors: np.ndarray, gives: np.ndarray, folds: np.ndarray | None = None):
+        self.folds = folds
         self.vectors, self.gives, self.offered = vectors, np.ascontiguousarray(gives), gives.any(axis=1)
         self.present = np.ascontiguousarray(~np.isnan(vectors.T), np.min_scalar_type(vectors.shape[1]))
         self.present_counts = self.present.sum(axis=0, dtype=self.present.dtype)
@@ -53,7 +55,31 @@ class DonorBlock:
         return _Screen(self.vectors - self.centre, slice(None))
 
     def nearest(self, queries: np.ndarray, row: np.ndarray, slot: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each request `(row, slot)`, k donors and their distances in order; infinite where there are fewer."""
+        """For each request `(row, slot)`, k donors and their distances in order; infinite where there are fewer.
+
+        With `folds` they are 2k donors, of which at most k are of any one fold.
+        """
+        if self.folds is None:
+            return self._nearest(queries, row, slot, k)
+        donors, distances = self._nearest(queries, row, slot, 2 * k)
+        folds = self.folds[donors]
+        for fold in np.unique(folds):
+            members = (folds == fold) & (distances < np.inf)
+            if len(crowded := np.flatnonzero(members.sum(axis=1) > k)):
+                rows, row_of = np.unique(row[crowded], return_inverse=True)
+                outside = self._without(fold)._nearest(queries[rows], row_of, slot[crowded], k)
+                first = members[crowded] & (members[crowded].cumsum(axis=1) <= k)
+                inside = donors[crowded][first].reshape(-1, k), distances[crowded][first].reshape(-1, k)
+                both = [*map(np.hstack, zip(inside, outside))]
+                donors[crowded], distances[crowded] = (np.take_along_axis(part, np.lexsort(both), 1) for part in both)
+        return donors, distances
+
+    def _without(self, fold: int) -> DonorBlock:
+        block = copy.copy(self)
+        block.gives = self.gives & (self.folds != fold)
+        return block
+
+    def _nearest(self, queries: np.ndarray, row: np.ndarray, slot: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         k = min(k, len(self.vectors))
         donors, squared, horizon = self._from_shortlists(queries, row, slot, k)
         unsettled = np.flatnonzero((squared[:, -1] >= horizon) & (horizon < np.inf) & self.offered[slot])

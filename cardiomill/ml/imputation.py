@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from cardiomill.functions.expressions import array_literal, array_mean, bind
 from cardiomill.ml.base import Fitted, Learner
 from cardiomill.ml.buckets import Buckets
+from cardiomill.ml.validation import Fold, fold_numbers
 from cardiomill.operators.columns import ColumnStats, column_stats, gap_positions, with_features
 from cardiomill.operators.neighbours import bucket_neighbours, exact_neighbours, missing_cells, without_surplus_copies
-from cardiomill.runtime import checkpoint
+from cardiomill.runtime import checkpoint, concurrently
 
 
 @dataclass(eq=False)
@@ -122,3 +123,21 @@ class KnnImputer(Learner):
         buckets = Buckets.fit(donors, stats.mean, levels, n_donors, self.seed)
         probes = max(self.probes, levels - 1)
         return KnnImputerModel(self.k, checkpoint(buckets.assign(donors, 1)), stats, buckets, probes)
+
+    def impute_folds(self, folded: DataFrame, *counts: int) -> list[Fold]:
+        """Both sides of every `fold`, as an exact imputer fitted on the other folds alone would complete them.
+
+        One search serves all folds. `counts` of neighbours, up to k, are as for `KnnImputerModel.fill`.
+        """
+        if self.approximate:
+            raise ValueError("folds cannot share buckets, since those are fitted")
+        donors = checkpoint(without_surplus_copies(folded.select("id", "features", "fold"), self.k))
+        of_all = KnnImputerModel(self.k, donors, column_stats(folded), None, self.probes)
+        found = checkpoint(of_all.neighbours(folded))
+
+        def impute(number: int) -> Fold:
+            model = replace(of_all, stats=column_stats(Fold.of(folded, number).fit))
+            others = found.withColumn("donors", F.expr(f"filter(donors, donor -> donor.fold != {number})"))
+            return Fold.of(checkpoint(model.fill(folded, others, *(counts or [self.k]))), number)
+
+        return concurrently(folded.sparkSession, impute, fold_numbers(folded))

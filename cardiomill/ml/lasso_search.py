@@ -1,4 +1,4 @@
-"""One fold of the lasso's grid search, with every stage fitted once for all the candidates that share it."""
+"""The lasso's grid search, with every stage fitted once for all the folds and candidates that can share it."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from cardiomill.ml.linear import LinearModel, solve_lasso
 from cardiomill.ml.mixture import fit_mixtures
 from cardiomill.ml.outliers import USUAL_SHARE
 from cardiomill.ml.pca import standardised_pca
+from cardiomill.ml.validation import Fold, per_fold
 from cardiomill.operators.columns import Moments, column_quantiles, with_features
 from cardiomill.runtime import checkpoint
 
@@ -30,22 +31,22 @@ class LassoGrid:
     def candidates(self) -> list[tuple[float, int, int]]:
         return list(itertools.product(self.alphas, self.neighbors, self.clusters))
 
-    def predict_fold(self, fit: DataFrame, held: DataFrame) -> DataFrame:
-        """`candidate`, `y` and `prediction` for the held rows.
+    def cross_validate(self, folded: DataFrame) -> DataFrame:
+        """`candidate`, `fold`, `y` and the held-out `prediction` of every row.
 
-        One search serves every neighbour count. A row then carries one filled version per count, end to end, so that
-        all of them share each later pass.
+        One search for neighbours serves every fold and every neighbour count. A row then carries one filled version
+        per count, end to end, so that all of them share each later pass.
         """
-        imputer = KnnImputer(max(self.neighbors)).fit(fit)
-        both = fit.selectExpr("*", "false as held").unionByName(held.selectExpr("*", "true as held"))
-        filled = checkpoint(imputer.fill(both, imputer.neighbours(both), *self.neighbors))
-        models = self._fit(filled.where("not held"))
+        return per_fold(self._predict_fold, KnnImputer(max(self.neighbors)).impute_folds(folded, *self.neighbors))
+
+    def _predict_fold(self, fold: Fold) -> DataFrame:
+        models = self._fit(fold.fit)
 
         def predict(x: np.ndarray) -> np.ndarray:
             versions = self._versions(x)
             return np.column_stack([models[alpha, k, size].predict(versions[k]) for alpha, k, size in self.candidates])
 
-        predicted = filled.where("held").select("y", matrix_column(predict, "array<double>", "features").alias("all"))
+        predicted = fold.held.select("y", matrix_column(predict, "array<double>", "features").alias("all"))
         return predicted.selectExpr("y", "posexplode_outer(all) as (candidate, prediction)")
 
     def _versions(self, x: np.ndarray) -> dict[int, np.ndarray]:

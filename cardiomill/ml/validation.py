@@ -1,33 +1,77 @@
-"""Cross-validation that returns every held-out prediction. The folds' Spark jobs run side by side."""
+"""Cross-validation that returns every held-out prediction.
+
+Folds are prepared side by side, each from its own training rows. The learner is then given all of them at once, so
+that one that takes many passes, as boosting does, runs them in lockstep.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.ml import Transformer
+from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardiomill.runtime import checkpoint, concurrently
 
 
-def per_fold(folded: DataFrame, work: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-    """The rows of `work(training side, validation side)` for every `fold` that has rows, each with its `fold`."""
+class Fold(NamedTuple):
+    """The rows of all other folds, and those of this one."""
+
+    number: int
+    fit: DataFrame
+    held: DataFrame
 
-    def run(fold: int) -> DataFrame:
-        sides = (folded.where(f"fold {relation} {fold}").drop("fold") for relation in ("!=", "="))
-        return checkpoint(work(*sides).withColumn("fold", F.lit(fold)))
+    @classmethod
+    def of(cls, folded: DataFrame, number: int) -> Fold:
+        return cls(number, *(folded.where(f"fold {relation} {number}").drop("fold") for relation in ("!=", "=")))
 
-    folds = sorted(fold for (fold,) in folded.select("fold").distinct().collect())
-    if len(folds) < 2:
+
+def fold_numbers(folded: DataFrame) -> list[int]:
+    numbers = sorted(fold for (fold,) in folded.select("fold").distinct().collect())
+    if len(numbers) < 2:
         raise ValueError("cross-validation needs rows in at least two folds")
-    return reduce(DataFrame.unionByName, concurrently(folded.sparkSession, run, folds))
+    return numbers
+
+
+def split_folds(folded: DataFrame) -> list[Fold]:
+    """Both sides of every `fold` that has rows."""
+    return [Fold.of(folded, number) for number in fold_numbers(folded)]
+
+
+def fit_stages(stages: Sequence, fit: DataFrame, *others: DataFrame) -> tuple[list[Transformer], list[DataFrame]]:
+    """The stages as the first table alone fits them, and all the tables under them."""
+    models, tables = [], [fit, *others]
+    for stage in stages:
+        models.append(stage.fit(tables[0]) if isinstance(stage, Estimator) else stage)
+        tables = concurrently(fit.sparkSession, models[-1].transform, tables)
+    return models, tables
+
+
+def prepare_folds(stages: Sequence, folds: Sequence[Fold]) -> list[Fold]:
+    def prepare(fold: Fold) -> Fold:
+        return Fold(fold.number, *fit_stages(stages, fold.fit, fold.held)[1])
+
+    return concurrently(folds[0].fit.sparkSession, prepare, folds)
+
+
+def per_fold(work: Callable[..., DataFrame], folds: Sequence[Fold], *companions: Iterable) -> DataFrame:
+    """The rows of `work(fold, *its companions)` for all folds, each with its `fold`."""
+
+    def run(arguments: tuple) -> DataFrame:
+        return checkpoint(work(*arguments).withColumn("fold", F.lit(arguments[0].number)))
+
+    return reduce(DataFrame.unionByName, concurrently(folds[0].fit.sparkSession, run, zip(folds, *companions)))
 
 
-def held_out_predictions(fit: Callable[[DataFrame], Transformer], folded: DataFrame) -> DataFrame:
-    """`id`, `y`, `prediction` and `fold` of every row, from a model that `fit` made of the other folds alone."""
-    return per_fold(folded, lambda others, held: fit(others).transform(held).select("id", "y", "prediction"))
+def held_out_predictions(stages: Sequence, folds: Sequence[Fold]) -> DataFrame:
+    """`id`, `y`, `prediction` and `fold` of every row, from stages that were fitted on the other folds alone."""
+    *preparation, learner = stages
+    prepared = prepare_folds(preparation, folds)
+    models = learner.fit_each([fold.fit for fold in prepared])
+    return per_fold(lambda fold, model: model.transform(fold.held).select("id", "y", "prediction"), prepared, models)
 
 
 def with_fold_scores(predictions: DataFrame, scores: DataFrame, metrics: Sequence[str]) -> DataFrame:

@@ -5,36 +5,42 @@ by matrix products. Only the k best donors leave a task, so no table of pairs ev
 
 Distance is the root mean squared difference over the columns that both rows have; rows that share none are not
 neighbours. A result has, per query `id` and wanted slot `j`, its `donors` in order of distance and then id. A slot
-that nobody can fill has an empty list or no row.
+that nobody can fill has no row.
+
+If the donors have a `fold`, so have the entries of a list, which then holds the nearest 2k with at most k of any fold.
+Whichever fold is left out, its first k other entries are the k nearest. So one search serves a whole cross-validation.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
-from functools import partial
+import logging
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardiomill.functions.arrow import map_rows, matrix_column, to_numpy
+from cardiomill.functions.arrow import matrix_column, prepare_worker, to_arrow, to_numpy
 from cardiomill.functions.distances import DonorBlock
+from cardiomill.functions.expressions import array_literal, uniform
 from cardiomill.operators.columns import width_of
-from cardiomill.operators.grid import Grid
+from cardiomill.operators.pivots import Cells, Pivots
 from cardiomill.runtime import checkpoint, fits_broadcast, ship_package, task_slots
 
+logger = logging.getLogger(__name__)
+
 BLOCK_CELLS = 1 << 22
 # Below this many comparisons a further task costs more than it saves.
 MIN_PAIRS_PER_TASK = 1 << 21
 MAX_TASKS = 100_000
-MAX_GRID_CELLS = 1 << 16
-GRID_CELLS_PER_BLOCK = 4
-# Ruling donors out by a few columns pays only if those hold much of the variance and the donors fill several blocks.
-MAX_UNPRUNED_BLOCKS = 4
+# The donors that place the pivots and give each query a first radius. They decide how much is skipped, not the result.
+SAMPLE_SHARE = 1 / 8
+MAX_SAMPLE_CELLS = 1 << 21
 QUERIES_PER_PRODUCT = 128
-RESULT = "id bigint, j int, donors array<struct<distance: double, id: bigint, value: double>>"
+ROUTE = {"farthest": "double", "home": "bigint", "reach": "binary", "visits": "array<struct<block int, pairs bigint>>"}
 
 # From a block of queries and one of donors to a boolean matrix of the slots `j` that each query wants neighbours
 # for, and a matrix of each donor's value in each slot, NaN where it has none to give.
@@ -53,28 +59,102 @@ def without_surplus_copies(donors: DataFrame, k: int) -> DataFrame:
     return donors.withColumn("copy", copy).where(f"copy <= {k}").drop("copy")
 
 
+@dataclass(frozen=True)
+class _Router:
+    """What a query needs to learn which donors matter to it. `blocks` has the block of each of the `cells`."""
+
+    sample: pa.Table
+    cells: Cells
+    blocks: np.ndarray
+    k: int
+    slots: Slots
+
+    def route(self, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """Add the `farthest` that a neighbour can be, the cells in `reach` of that as bits, and their blocks."""
+        vectors, limits = to_numpy(queries["features"]), self._farthest(queries)
+        first_cells = np.flatnonzero(np.diff(self.blocks, prepend=-1))
+        for start in range(0, len(vectors), QUERIES_PER_PRODUCT):
+            part = slice(start, start + QUERIES_PER_PRODUCT)
+            reach = self.cells.lower_bounds(vectors[part]) <= limits[part, None]
+            pairs = np.add.reduceat(reach * self.cells.sizes, first_cells, axis=1)
+            visits = _lists(pairs > 0, block=np.indices(pairs.shape, np.int32)[1], pairs=pairs)
+            added = limits[part], self.cells.pivots.cells_of(vectors[part]), np.packbits(reach, axis=1)
+            columns = [*queries[part].columns, *map(to_arrow, added), visits]
+            yield pa.record_batch(columns, [*queries.column_names, *ROUTE])
+
+    def _farthest(self, queries: pa.RecordBatch) -> np.ndarray:
+        """No neighbour among all donors is further than the last one among the sample, if that fills the list."""
+        if len(self.sample) < 2 * self.k:
+            return np.full(len(queries), np.inf)
+        vectors, (wanted, offered) = to_numpy(queries["features"]), self.slots(queries, self.sample)
+        block, limits = _donor_block(self.sample, offered), np.zeros(len(queries))
+        for start in range(0, len(vectors), QUERIES_PER_PRODUCT):
+            part = slice(start, start + QUERIES_PER_PRODUCT)
+            row, slot = np.nonzero(wanted[part])
+            np.maximum.at(limits[part], row, block.nearest(vectors[part], row, slot, self.k)[1][:, -1])
+        return limits
+
+
+class ExactSearch:
+    """The search for the truly nearest k donors, planned in the same way at every size.
+
+    Donors are grouped into cells around pivots, and neighbouring cells into blocks. A query is sent only to the blocks
+    with a cell that its bound cannot rule out, and its task skips the cells that none of a run of queries needs. Of
+    `all_pairs` of a query and a donor, `tiled_pairs` so meet in a task and `open_pairs` are not ruled out.
+
+    Bounds rule out nearly everything if the rows vary mostly along a few directions. If they vary along dozens, they
+    rule out little, and the work grows with the product of both sizes.
+    """
+
+    def __init__(
+        self, queries: DataFrame, donors: DataFrame, k: int, slots: Slots = missing_cells, block_cells: int = BLOCK_CELLS
+    ):
+        self._k, self._slots, self._block_rows = k, slots, _block_rows(donors, block_cells)
+        n_donors, width, most = donors.count(), width_of(donors), _block_rows(donors, MAX_SAMPLE_CELLS)
+        sample = donors.where(f"{uniform(0, 'id')} < {min(SAMPLE_SHARE, most / max(n_donors, 1))}D").toArrow()[:most]
+        pivots = Pivots.of(to_numpy(sample["features"]) if len(sample) else np.empty((0, width)))
+        self._donors = checkpoint(donors.withColumn("cell", matrix_column(pivots.cells_of, "bigint", "features")))
+        cells = Cells.of(pivots, self._donors)
+        self._blocks = np.unique(np.maximum(cells.sizes.cumsum() - 1, 0) // self._block_rows, return_inverse=True)[1]
+        router = queries.sparkSession.sparkContext.broadcast(_Router(sample, cells, self._blocks, k, slots))
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            prepare_worker()
+            return (part for batch in batches if batch.num_rows for part in router.value.route(batch))
+
+        routed = queries.withColumns({name: F.lit(None).cast(kind) for name, kind in ROUTE.items()}).schema
+        self._queries = checkpoint(queries.mapInArrow(route, routed))
+        visits = self._queries.selectExpr("inline(array_prepend(visits, named_struct('block', -1, 'pairs', 0L)))")
+        totals = np.zeros((self._blocks[-1] + 2, 2))
+        for block, *sums in visits.groupBy("block").agg(F.count("*"), F.expr("sum(double(pairs))")).collect():
+            totals[block] = sums
+        self._asking, self._giving = totals[:-1, 0], np.bincount(self._blocks, cells.sizes)
+        self.all_pairs, self.open_pairs = totals[-1, 0] * n_donors, totals[:, 1].sum()
+        self.tiled_pairs = self._asking @ self._giving
+        logger.info("of %d pairs, %d meet in a task and %d stay open", self.all_pairs, self.tiled_pairs, self.open_pairs)
+
+    def neighbours(self) -> DataFrame:
+        """A block that holds too many rows, such as that of a huge group of like donors, is cut up at random."""
+        cores = task_slots(self._queries.sparkSession)
+        donor_parts = np.ceil(self._giving / self._block_rows).astype(int)
+        for_cores = self._asking * self._giving / max(self.tiled_pairs / cores, MIN_PAIRS_PER_TASK)
+        query_parts = np.maximum(np.ceil(self._asking / self._block_rows), for_cores // np.maximum(donor_parts, 1))
+        query_parts = np.maximum(query_parts.astype(int), 2 // len(donor_parts))
+        *first_tiles, tiles = np.append(0, np.cumsum(query_parts * donor_parts))
+        *parts, first_tile = (f"{array_literal(each, 'int')}[block]" for each in (query_parts, donor_parts, first_tiles))
+        queries = self._queries.withColumn("block", F.explode("visits.block")).drop("visits")
+        donors = self._donors.withColumn("block", F.expr(f"{array_literal(self._blocks, 'int')}[cell]"))
+        tasks, tile = int(np.clip(tiles, 1, MAX_TASKS)), F.expr(f"tile + {first_tile}")
+        sides = _tiled(queries, donors.where(f"{parts[0]} > 0"), *parts)
+        sides = (side.withColumn("tile", tile).repartitionById(tasks, "tile") for side in sides)
+        found = _search(*sides, ["tile"], self._k, self._slots)
+        return found if donor_parts.sum() == 1 else _merge(found, self._k)
+
+
 def exact_neighbours(
     queries: DataFrame, donors: DataFrame, k: int, slots: Slots = missing_cells, block_cells: int = BLOCK_CELLS
 ) -> DataFrame:
-    """The truly nearest k donors.
-
-    Unscaled vectors often have a few columns that outweigh the rest, and then most donors are ruled out unseen.
-    Otherwise no bound can rule any out, and the work grows with the product of both sizes.
-    """
-    n_donors, block_rows = donors.count(), _block_rows(donors, block_cells)
-    donor_blocks = max(math.ceil(n_donors / block_rows), 1)
-    if donor_blocks > MAX_UNPRUNED_BLOCKS:
-        if grid := Grid.over_widest_columns(donors, min(donor_blocks * GRID_CELLS_PER_BLOCK, MAX_GRID_CELLS)):
-            return _through_grid(queries, donors, k, slots, block_cells, grid)
-
-    n_queries, cores = queries.count(), task_slots(queries.sparkSession)
-    fewest = max(math.ceil(n_queries / block_rows), 2)
-    whole_waves = math.ceil(fewest * donor_blocks / cores) * cores
-    query_blocks = max(fewest, min(whole_waves, n_queries * n_donors // MIN_PAIRS_PER_TASK) // donor_blocks)
-    tasks = min(query_blocks * donor_blocks, MAX_TASKS)
-    sides = (side.repartitionById(tasks, "tile") for side in _tiled(queries, donors, query_blocks, donor_blocks))
-    found = _search(*sides, ["tile"], k, slots)
-    return found if donor_blocks == 1 else _merge(found, k)
+    return ExactSearch(queries, donors, k, slots, block_cells).neighbours()
 
 
 def bucket_neighbours(
@@ -98,40 +178,6 @@ def bucket_neighbours(
     return _merge(_search(*sides, ["bucket", "tile"], k, slots), k)
 
 
-def _through_grid(
-    queries: DataFrame, donors: DataFrame, k: int, slots: Slots, block_cells: int, grid: Grid
-) -> DataFrame:
-    """An exact search in two steps, through buckets that are the cells of a grid.
-
-    A query first searches its own cell. The `farthest` donor that it keeps there rules out every cell that the grid's
-    columns alone put further away, and in the remaining cells every donor beyond it, before results are shuffled.
-    """
-    cell = matrix_column(grid.cells_of, "bigint", "levels")
-    sides = (side.withColumn("levels", grid.levels).withColumn("bucket", cell) for side in (queries, donors))
-    queries, donors = map(checkpoint, sides)
-    nearby = checkpoint(bucket_neighbours(queries, donors, k, slots, block_cells))
-    last_donor = f"coalesce(get(donors, {k - 1}).distance, double('inf'))"
-    farthest = nearby.groupBy("id").agg(F.expr(f"max({last_donor}) as farthest"))
-    reach = "coalesce(farthest, double('inf')) * sqrt(size(array_compact(features)) + 1) as reach"
-    occupied = to_numpy(donors.select("bucket").distinct().toArrow()["bucket"])
-    further = map_rows(
-        queries.join(farthest, "id", "left").selectExpr("*", reach),
-        partial(_cells_to_visit, occupied, *grid.bounds(occupied)),
-        ["levels", "reach", "bucket"],
-        "cells array<bigint>",
-        [*queries.columns, "farthest"],
-    )
-    further = checkpoint(further).withColumn("bucket", F.explode("cells")).drop("cells")
-    return _merge(nearby.unionByName(bucket_neighbours(further, donors, k, slots, block_cells)), k)
-
-
-def _cells_to_visit(
-    cells: np.ndarray, low: np.ndarray, high: np.ndarray, levels: np.ndarray, reach: float, own: int
-) -> list[np.ndarray]:
-    gaps = np.fmax(np.fmax(low - levels, levels - high), 0)
-    return [cells[(np.linalg.norm(gaps, axis=1) <= reach) & (cells != own)]]
-
-
 def _block_rows(rows: DataFrame, block_cells: int) -> int:
     return max(block_cells // max(width_of(rows), 1), 1)
 
@@ -151,35 +197,68 @@ def _tiled(queries: DataFrame, donors: DataFrame, query_blocks: int | str, donor
 
 def _search(queries: DataFrame, donors: DataFrame, keys: list[str], k: int, slots: Slots) -> DataFrame:
     ship_package(queries.sparkSession)
+    entry = "distance: double, id: bigint, value: double" + (", fold: int" if "fold" in donors.columns else "")
     # Renaming gives the donors columns of their own, also when both sides come from the same table.
     tiles = queries.groupBy(*keys).cogroup(donors.toDF(*donors.columns).groupBy(*keys))
-    return tiles.applyInArrow(lambda left, right: _search_tile(left, right, k, slots), RESULT)
+    result = f"id bigint, j int, donors array<struct<{entry}>>"
+    return tiles.applyInArrow(lambda left, right: _search_tile(left, right, k, slots), result)
+
+
+def _donor_block(donors: pa.Table, offered: np.ndarray) -> DonorBlock:
+    folds = to_numpy(donors["fold"]) if "fold" in donors.column_names else None
+    return DonorBlock(to_numpy(donors["features"]), ~np.isnan(offered.T), folds)
+
+
+def _lists(exists: np.ndarray, **fields: np.ndarray) -> pa.Array:
+    """One list of structs per row of the matrices, with the entries that exist."""
+    offsets = np.append(0, exists.sum(axis=1).cumsum()).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([v[exists] for v in fields.values()], [*fields]))
+
+
+def _runs_of_queries(queries: pa.Table, donors: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of the queries that share a matrix product, with those of the donors that any of them may need."""
+    cuts = range(QUERIES_PER_PRODUCT, len(queries), QUERIES_PER_PRODUCT)
+    if "reach" not in queries.column_names:
+        yield from ((rows, np.arange(len(donors))) for rows in np.split(np.arange(len(queries)), cuts))
+        return
+    reach, cells = to_numpy(queries["reach"]), to_numpy(donors["cell"])
+    # Queries that reach far go together, or each would widen a run of its own.
+    breadth = np.log2(np.bitwise_count(reach).sum(axis=1)) // 2
+    for rows in np.split(np.lexsort((to_numpy(queries["home"]), breadth)), cuts):
+        yield rows, np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(reach[rows]))[cells])
 
 
 def _search_tile(queries: pa.Table, donors: pa.Table, k: int, slots: Slots) -> pa.Table:
     if not len(queries) or not len(donors):
         return pa.table({})
+    prepare_worker()
     donors = donors.sort_by("id")
     query_ids, donor_ids, vectors = to_numpy(queries["id"]), to_numpy(donors["id"]), to_numpy(queries["features"])
+    limits = to_numpy(queries["farthest"]) if "farthest" in queries.column_names else np.full(len(queries), np.inf)
     wanted, offered = slots(queries, donors)
-    block = DonorBlock(to_numpy(donors["features"]), ~np.isnan(offered.T))
-    results = []
-    for start in range(0, len(vectors), QUERIES_PER_PRODUCT):
-        part = slice(start, start + QUERIES_PER_PRODUCT)
-        row, slot = np.nonzero(wanted[part])
-        donor, distance = block.nearest(vectors[part], row, slot, k)
-        exists = distance < np.inf
-        if "farthest" in queries.column_names:
-            exists &= ~(distance > to_numpy(queries["farthest"])[part][row, None])
-        fields = [values[exists] for values in (distance, donor_ids[donor], offered[donor, slot[:, None]])]
-        offsets = np.append(0, exists.sum(axis=1).cumsum()).astype(np.int32)
-        found = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["distance", "id", "value"]))
-        lists = pa.table({"id": query_ids[part][row], "j": slot.astype(np.int32), "donors": found})
-        results.append(lists.filter(exists.any(axis=1)) if "farthest" in queries.column_names else lists)
+    whole_block, results = cache(lambda: _donor_block(donors, offered)), []
+    for rows, needed in _runs_of_queries(queries, donors):
+        if 2 * len(needed) > len(donors):
+            block, needed = whole_block(), np.arange(len(donors))
+        else:
+            block = _donor_block(donors.take(needed), offered[needed])
+        row, slot = np.nonzero(wanted[rows])
+        donor, distance = block.nearest(vectors[rows], row, slot, k)
+        exists = (distance < np.inf) & (distance <= limits[rows[row], None])
+        entries = {"distance": distance, "id": donor_ids[needed[donor]], "value": offered[needed[donor], slot[:, None]]}
+        if block.folds is not None:
+            entries["fold"] = block.folds[donor].astype(np.int32)
+        lists = pa.table({"id": query_ids[rows[row]], "j": slot.astype(np.int32), "donors": _lists(exists, **entries)})
+        results.append(lists.filter(exists.any(axis=1)))
     return pa.concat_tables(results)
 
 
 def _merge(found: DataFrame, k: int) -> DataFrame:
-    """Reduce several lists of donors for the same query and slot to their k nearest."""
-    nearest = f"slice(sort_array(flatten(collect_list(donors))), 1, {k}) as donors"
-    return found.repartition("id").groupBy("id", "j").agg(F.expr(nearest))
+    """Reduce several lists of donors for the same query and slot to one."""
+    kept = f"slice(donors, 1, {k})"
+    if "fold" in found.schema["donors"].dataType.elementType.names:
+        has_room = f"size(kept) < {2 * k} and size(filter(kept, other -> other.fold = donor.fold)) < {k}"
+        step = f"(kept, donor) -> if({has_room}, array_append(kept, donor), kept)"
+        kept = f"aggregate(donors, slice(donors, 1, 0), {step})"
+    together = F.expr("sort_array(flatten(collect_list(donors))) as donors")
+    return found.repartition("id").groupBy("id", "j").agg(together).withColumn("donors", F.expr(kept))

@@ -40,17 +40,24 @@ def class_sizes(rows: DataFrame) -> dict[int, int]:
     return dict(sorted(rows.groupBy("y").count().collect()))
 
 
-def class_lookup(values: dict[int, int]) -> str:
-    """SQL for the value that belongs to a row's class `y`."""
-    return f"map_from_arrays({array_literal([*values], 'int')}, {array_literal([*values.values()], 'bigint')})[y]"
+def class_lookup(values: dict[int, int], label: str = "y") -> str:
+    """SQL for the value that belongs to a row's class."""
+    classes, listed = array_literal([*values], "int"), array_literal([*values.values()], "bigint")
+    return f"map_from_arrays({classes}, {listed})[{label}]"
+
+
+def with_shuffled_ranks(rows: DataFrame, stratum: str, seed: int) -> DataFrame:
+    """Add `rank`, from 0, in a random order of the rows that agree in the SQL expression `stratum`."""
+    sliced = random_slices(rows.withColumn("stratum", F.expr(stratum)), seed, "id")
+    return with_ranks(sliced, ["stratum"], ["draw", "id"]).select(*rows.columns, "rank")
 
 
 def assign_stratified_folds(rows: DataFrame, folds: int, seed: int) -> DataFrame:
     """Add a shuffled `fold` such that fold sizes differ by at most one, within each class `y` and overall."""
     sizes = class_sizes(rows)
     rows_of_earlier_classes = class_lookup(dict(zip(sizes, accumulate(sizes.values(), initial=0))))
-    ranked = with_ranks(random_slices(rows, seed, "id"), ["y"], ["draw", "id"])
-    return ranked.selectExpr(*rows.columns, f"int(({rows_of_earlier_classes} + rank) % {folds}) as fold")
+    fold = f"int(({rows_of_earlier_classes} + rank) % {folds}) as fold"
+    return with_shuffled_ranks(rows, "y", seed).selectExpr(*rows.columns, fold)
 
 
 def assign_holdout(rows: DataFrame, validation_share: float, seed: int) -> DataFrame:
@@ -60,16 +67,20 @@ def assign_holdout(rows: DataFrame, validation_share: float, seed: int) -> DataF
     return _shuffled(rows, seed).selectExpr(*rows.columns, f"if({held_out}, 'validation', 'fit') as role")
 
 
-def assign_stratified_holdout(rows: DataFrame, validation_share: float, seed: int) -> DataFrame:
-    """Like `assign_holdout`, with each class `y` giving its share of the validation rows to within one row."""
-    sizes = class_sizes(rows)
+def holdout_quotas(sizes: dict[int, int], validation_share: float) -> dict[int, int]:
+    """How many of `ceil(share · n)` held-out rows each class gives: its share of them, to within one row."""
     total = sum(sizes.values())
     held = math.ceil(Fraction(validation_share).limit_denominator(10_000) * total)
     quotas = {label: size * held // total for label, size in sizes.items()}
     for label in sorted(sizes, key=lambda label: -(sizes[label] * held % total))[: held - sum(quotas.values())]:
         quotas[label] += 1
-    ranked = with_ranks(random_slices(rows, seed, "id"), ["y"], ["draw", "id"])
-    return ranked.selectExpr(*rows.columns, f"if(rank < {class_lookup(quotas)}, 'validation', 'fit') as role")
+    return quotas
+
+
+def assign_stratified_holdout(rows: DataFrame, validation_share: float, seed: int) -> DataFrame:
+    """Like `assign_holdout`, with each class `y` giving its share of the validation rows to within one row."""
+    role = f"if(rank < {class_lookup(holdout_quotas(class_sizes(rows), validation_share))}, 'validation', 'fit')"
+    return with_shuffled_ranks(rows, "y", seed).selectExpr(*rows.columns, f"{role} as role")
 
 
 def assign_batches(examples: DataFrame, keys: Sequence[str], epochs: int, batch_size: int, seed: int) -> DataFrame:

@@ -15,7 +15,7 @@ from cardiomill.ml.linear import Ridge, lasso_objective, solve_lasso
 from cardiomill.ml.polynomial import StandardTerms, TermLasso, TermPca
 from cardiomill.ml.scaling import StandardScaler
 from cardiomill.ml.selection import BestColumns, ConstantIfEmpty, regression_f
-from cardiomill.ml.validation import per_fold, search_results
+from cardiomill.ml.validation import search_results
 from cardiomill.operators.columns import moments
 from cardiomill.operators.metrics import regression_scores
 from cardiomill.operators.residuals import Residuals
@@ -58,7 +58,7 @@ def lasso_grid_search(
     """
     grid = LassoGrid(seed=seed)
     folded = checkpoint(assign_folds(labelled_measurements(spark, data_dir), folds, seed).drop("fold_size"))
-    scores = regression_scores(per_fold(folded, grid.predict_fold), ["candidate", "fold"])
+    scores = regression_scores(grid.cross_validate(folded), ["candidate", "fold"])
     numbered = ((number, *values) for number, values in enumerate(grid.candidates))
     candidates = local_rows(spark, "candidate int, alpha double, n_neighbors int, n_clusters int", numbered)
     results = search_results(candidates, scores, "r2")

@@ -1,5 +1,6 @@
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import SparkSession
 
@@ -61,3 +62,11 @@ def like_a_cluster(spark):
     yield spark
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture(scope="session")
+def curved():
+    """Four columns and a target that no linear model fits."""
+    random = np.random.default_rng(0)
+    x = random.normal(size=(600, 4))
+    return x, 50 + 4 * np.sin(2 * x[:, 0]) + 3 * x[:, 1] * x[:, 2] + random.normal(0, 0.3, 600)

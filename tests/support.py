@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cardiomill.functions.arrow import to_arrow
+from cardiomill.ml.trees import BoostingSettings
 from cardiomill.operators.columns import with_features
 from cardiomill.plans.sql import statement
 from cardiomill.sources.store import StoredTable
@@ -19,6 +20,7 @@ from cardiomill.sources.tables import SCHEMAS
 
 MEASUREMENT_COLUMNS = [f"x{j}" for j in range(240)]
 NOON = datetime(2024, 1, 1, 12)
+FEW_TREES = BoostingSettings(rounds=12, learning_rate=0.3, max_depth=3, l2=1.0, max_bins=32)
 
 
 def add_file(data_dir, table, rows):
@@ -101,6 +103,15 @@ def weighted_f1(y, prediction):
     return np.mean(scores)
 
 
+def held_out_score(scoring, y, chances):
+    """A score for early stopping, from classes numbered from 0 and one row of probabilities each."""
+    if scoring == "roc_auc":
+        return np.mean([(np.sign(chances[y == c, c, None] - chances[y != c, c]).mean() + 1) / 2 for c in set(y)])
+    if scoring == "loss":
+        return np.log(chances[np.arange(len(y)), y]).mean()
+    return np.mean(y == chances.argmax(axis=1)) if scoring == "accuracy" else weighted_f1(y, chances.argmax(axis=1))
+
+
 def is_close(actual, expected, tolerance):
     if isinstance(expected, (list, tuple, np.ndarray)):
         same_length = actual is not None and len(actual) == len(expected)

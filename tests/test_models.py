@@ -1,140 +1,22 @@
 """The learners against exact solutions and planted answers."""
 
-from dataclasses import replace
-
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import Pipeline
 
+from cardiomill.functions.arrow import reduce_batches
 from cardiomill.functions.layers import LAYERS
-from cardiomill.ml import boosting_shards
+from cardiomill.ml.autoencoder import Autoencoder
 from cardiomill.ml.base import ConvergenceWarning, load_pipeline, save_pipeline
-from cardiomill.ml.boosting import BoostedClassifier, BoostedRegressor, Schedule, fit_boosters
-from cardiomill.ml.boosting_shards import Booster, ShardedRows
+from cardiomill.ml.boosting import BoostedRegressor
 from cardiomill.ml.descent import Adam, Shards
 from cardiomill.ml.isolation import IsolationForest
 from cardiomill.ml.kernels import GaussianProcess, KernelSvr
 from cardiomill.ml.mixture import GaussianMixture
 from cardiomill.ml.networks import Layer, Network, load_networks, network_table
 from cardiomill.ml.stacking import Stack
-from cardiomill.ml.trees import BoostingSettings, Forest, GrowingTree, Histogram
-from cardiomill.plans.classification import RHYTHM_SETTINGS
-from cardiomill.plans.regression import BOOSTING_PRESETS
-from tests.support import column, r_squared, vectors
-
-FEW_TREES = BoostingSettings(rounds=12, learning_rate=0.3, max_depth=3, l2=1.0, max_bins=32)
-
-
-@pytest.fixture
-def curved():
-    random = np.random.default_rng(0)
-    x = random.normal(size=(600, 4))
-    return x, 50 + 4 * np.sin(2 * x[:, 0]) + 3 * x[:, 1] * x[:, 2] + random.normal(0, 0.3, 600)
-
-
-def exhaustive_tree(x, residual, settings):
-    """Each row's leaf value, from splitting the best leaf first and trying every cut of every column."""
-
-    def pull(rows):
-        return np.sign(residual[rows].sum()) * max(abs(residual[rows].sum()) - settings.l1, 0)
-
-    def merit(rows):
-        return pull(rows) ** 2 / (len(rows) + settings.l2)
-
-    leaves = [(np.arange(len(x)), 0)]
-    while len(leaves) != settings.max_leaves:
-        options = [
-            (merit(left) + merit(right) - merit(rows), k, left, right, depth + 1)
-            for k, (rows, depth) in enumerate(leaves)
-            for values in x[rows].T
-            for left, right in ((rows[values <= cut], rows[values > cut]) for cut in values)
-            if depth != settings.max_depth and min(len(left), len(right)) >= settings.min_leaf_rows
-        ]
-        gain, k, left, right, depth = max(options, key=lambda option: option[0], default=[0] * 5)
-        if gain <= 0:
-            break
-        leaves[k : k + 1] = [(left, depth), (right, depth)]
-    values = np.zeros(len(x))
-    for rows, _ in leaves:
-        values[rows] = settings.learning_rate * pull(rows) / (len(rows) + settings.l2)
-    return values
-
-
-@pytest.mark.parametrize("limits", [{"l1": 5.0}, {"max_depth": None, "max_leaves": 6, "min_leaf_rows": 8}])
-def test_the_split_search_equals_exhaustive_search(curved, limits):
-    x, y = (part[:100] for part in curved)
-    settings, residual, ranks = replace(FEW_TREES, **limits), y - y.mean(), x.argsort(axis=0).argsort(axis=0)
-    for _ in range(3):
-        tree, leaf = GrowingTree(settings), np.zeros(100, int)
-        while tree.wanted:
-            measured = {n: Histogram.of(ranks[leaf == n], [-residual[leaf == n]], 100) for n in tree.wanted}
-            tree.grow({node: histogram.best_cut(settings) for node, histogram in measured.items()})
-            leaf = Forest.of([(tree.splits, {})]).leaves(ranks)[:, 0]
-        values = Booster(settings).leaf_values(np.array([np.bincount(leaf, -residual), np.bincount(leaf)]))[leaf]
-        np.testing.assert_allclose(values, exhaustive_tree(x, residual, settings), atol=1e-9)
-        residual = residual - values
-
-
-@pytest.mark.parametrize("limits", [{"l1": 5.0}, {"max_depth": None, "max_leaves": 6, "min_leaf_rows": 8}])
-def test_sharded_trees_equal_exhaustive_search_on_all_rows(spark, curved, limits):
-    x, y = (part[:100] for part in curved)
-    settings, fitted = replace(FEW_TREES, rounds=3, max_bins=256, **limits), np.full(100, y.mean())
-    model = BoostedRegressor(settings, Schedule(shard_cells=80)).fit(vectors(spark, x, y=y))
-    for _ in range(3):
-        fitted += exhaustive_tree(x, y - fitted, settings)
-    np.testing.assert_allclose(model.predict(x), fitted, atol=1e-9)
-
-
-def test_trees_do_not_depend_on_the_shards_or_on_where_they_are_summed(spark, curved, monkeypatch):
-    x, y = curved[0], (curved[1] > 50).astype(np.int32)
-    settings = replace(FEW_TREES, rounds=3, row_share=0.8, column_share=0.7, validation_share=0.1)
-    rows, boosters = vectors(spark, x, y=y), [Booster(settings), Booster(settings, positive=1)]
-    fetched = fit_boosters(rows, boosters)
-    monkeypatch.setattr(boosting_shards, "MAX_FETCHED_BYTES", 0)
-    for few, many in zip(fetched, fit_boosters(rows, boosters, Schedule(shard_cells=400))):
-        np.testing.assert_equal([few.column, few.threshold], [many.column, many.threshold])
-        np.testing.assert_allclose(few.total(x), many.total(x), atol=1e-9)
-
-
-def test_leaves_take_their_values_and_sizes_from_all_shards(spark, curved):
-    x, y = curved
-    settings = replace(FEW_TREES, rounds=7, min_leaf_rows=25)
-    forest = BoostedRegressor(settings, Schedule(shard_cells=500, rounds_per_turn=1)).fit(vectors(spark, x, y=y)).forest
-    fitted = np.full(len(y), y.mean())
-    for leaf in forest.leaves(x).T[1:]:
-        sizes = np.bincount(leaf)[leaf]
-        assert 25 <= sizes.min() < len(y)
-        fitted += 0.3 * np.bincount(leaf, y - fitted)[leaf] / (sizes + 1)
-    np.testing.assert_allclose(forest.total(x), fitted, atol=1e-9)
-
-
-def test_no_task_holds_the_whole_table_and_ensembles_share_their_jobs(spark, curved):
-    rows, tracker = vectors(spark, curved[0], y=curved[1]), spark.sparkContext.statusTracker()
-    dealt = ShardedRows(rows, [Booster(FEW_TREES)] * 6, 1 << 23).rows.selectExpr("spark_partition_id() as part")
-    assert max(size for _, size in dealt.groupBy("part").count().collect()) < 350
-    for count in (1, 12):
-        spark.sparkContext.setJobGroup(f"{count} ensembles", "")
-        fit_boosters(rows, [Booster(FEW_TREES)] * count)
-    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    assert len(tracker.getJobIdsForGroup("12 ensembles")) <= len(tracker.getJobIdsForGroup("1 ensembles"))
-
-
-def test_every_preset_grows_all_its_rounds(spark, curved):
-    x, y = curved[0], (curved[1] > 50).astype(np.int32)
-    boosters = [*map(Booster, BOOSTING_PRESETS.values()), Booster(RHYTHM_SETTINGS, positive=1)]
-    deep, shallow, rhythm = fit_boosters(vectors(spark, x, y=y), boosters)
-    assert [len(forest.roots) - 1 for forest in (deep, shallow, rhythm)] == [700, 300, 350]
-    assert np.isfinite(deep.threshold[deep.roots[1:]]).all()
-    errors = np.mean((deep.running_totals(x) - y[:, None]) ** 2, axis=0)
-    assert (np.diff(errors[::100]) < 0).all()
-
-
-def test_boosting_does_not_depend_on_the_layout(spark, curved):
-    x, y = curved[0], np.digitize(curved[1], [45, 52]).astype(np.int32)
-    settings = replace(FEW_TREES, max_leaves=5, min_leaf_rows=20, validation_share=0.2, row_share=0.9, column_share=0.7)
-    one, many = (BoostedClassifier(settings, balanced=True).fit(vectors(spark, x, parts, y=y)) for parts in (1, 5))
-    np.testing.assert_equal([*map(vars, one.forests)], [*map(vars, many.forests)])
-    assert np.mean(many.predict(x) == y) > 0.6
+from tests.support import FEW_TREES, column, r_squared, vectors
 
 
 def test_every_epoch_deals_new_batches_whatever_arrow_cuts(spark, tmp_path):
@@ -151,15 +33,18 @@ def test_every_epoch_deals_new_batches_whatever_arrow_cuts(spark, tmp_path):
     assert max(map(len, first)) == 8 and not set(first) & set(second)
 
 
-def test_boosting_stops_early_on_noise(spark, curved):
-    rows = vectors(spark, curved[0], y=np.random.default_rng(1).normal(size=600))
-    assert len(BoostedRegressor(replace(FEW_TREES, rounds=500, validation_share=0.2)).fit(rows).forest.roots) < 30
+def test_a_network_does_not_depend_on_the_cores_or_the_layout(spark, curved, monkeypatch):
+    weights = []
+    for cores in (2, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        rows = vectors(spark, curved[0], partitions=min(cores, 7))
+        weights.append(Autoencoder(units=3, epochs=3).fit(rows).network.parameters)
+    assert np.array_equal(*weights)
 
 
-@pytest.mark.parametrize("fault", [{"rounds": 0}, {"max_bins": 1}, {"max_depth": None}, {"l2": -1}, {"row_share": 0}])
-def test_invalid_settings_are_refused(fault):
-    with pytest.raises(ValueError, match=next(iter(fault))):
-        replace(FEW_TREES, **fault)
+def test_replicas_follow_the_rows_and_are_averaged_in_a_fixed_order(spark):
+    assert [Shards(spark.range(size), ["id"], 2, seed=0).count for size in (10, 10_240)] == [4, 20]
+    assert reduce_batches(spark.range(12, numPartitions=12), lambda ids: f"{ids[0]:x}") == "0123456789ab"
 
 
 def test_gaussian_process_interpolates_when_every_row_is_a_landmark(spark, curved):

@@ -1,9 +1,11 @@
 import numpy as np
 import pytest
 
+from cardiomill.ml import imputation
 from cardiomill.ml.imputation import KnnImputer
-from cardiomill.operators.grid import Grid
-from cardiomill.operators.neighbours import bucket_neighbours, exact_neighbours
+from cardiomill.ml.validation import split_folds
+from cardiomill.operators.neighbours import ExactSearch, bucket_neighbours, exact_neighbours
+from cardiomill.operators.pivots import Cells, Pivots
 from cardiomill.plans.classification import rhythm_pipeline
 from cardiomill.plans.preparation import knn_impute_approx
 from cardiomill.plans.sampling import adasyn_oversample
@@ -16,10 +18,10 @@ def distances_to(row, donors):
     return np.where(shared, np.sqrt(np.nansum(squares, axis=1) / np.maximum(shared, 1)), np.inf)
 
 
-def nearest_by_brute_force(x, k):
+def nearest_by_brute_force(x, k, barred=False):
     found = {}
     for i, j in np.argwhere(np.isnan(x)):
-        distance = np.where(np.isnan(x[:, j]), np.inf, distances_to(x[i], x))
+        distance = np.where(np.isnan(x[:, j]) | barred, np.inf, distances_to(x[i], x))
         if nearest := [d for d in distance.argsort(kind="stable")[:k] if distance[d] < np.inf]:
             found[i, j] = nearest
     return found
@@ -45,17 +47,68 @@ def test_exact_search_equals_brute_force(spark, tied, block_rows):
     assert donor_ids(exact_neighbours(rows, rows, 5, block_cells=8 * block_rows)) == nearest_by_brute_force(tied, 5)
 
 
-@pytest.mark.parametrize(("widest", "in_grid"), [([3, 3, 3], 0), ([90, 3, 3], 1), ([90, 80, 70], 3)])
-def test_exact_search_with_and_without_dominant_columns(like_a_cluster, widest, in_grid):
+@pytest.mark.parametrize("widest", [[3, 3, 3], [90, 3, 3], [90, 80, 70]])
+def test_exact_search_with_and_without_dominant_columns(like_a_cluster, widest):
     random = np.random.default_rng(1)
     x = np.round(random.normal(size=(400, 8)) * [*widest, 3, 3, 3, 3, 3])
     x[random.random(x.shape) < 0.1] = np.nan
     rows = vectors(like_a_cluster, x)
-    grid = Grid.over_widest_columns(rows, 24)
-    assert len(grid.columns if grid else []) == in_grid
     assert donor_ids(exact_neighbours(rows, rows, 5, block_cells=8 * 70)) == nearest_by_brute_force(x, 5)
 
 
+@pytest.mark.parametrize("gap_share", [0, 0.01, 0.4])
+def test_no_donor_is_nearer_than_the_bound_of_its_cell(gap_share):
+    random = np.random.default_rng(3)
+    x = random.normal(size=(500, 2)) @ random.normal(0, 50, (2, 12)) + random.normal(1e6, 1, (500, 12))
+    x[random.random(x.shape) < gap_share] = np.nan
+    pivots = Pivots.of(x[::2])
+    cell = pivots.cells_of(x)
+    bounds = Cells(pivots, *pivots.measure(x, cell)).lower_bounds(x)[:, cell]
+    assert (bounds <= [distances_to(row, x) for row in x]).all() and bounds.any()
+
+
+def test_bounds_prune_rows_that_vary_along_a_direction_which_no_column_dominates(spark):
+    random, shares = np.random.default_rng(4), []
+    for size in (1500, 6000):
+        x = random.normal(0, 100, (size, 1)) * np.ones(16) + random.normal(size=(size, 16))
+        x[random.random(x.shape) < 0.01] = np.nan
+        rows = vectors(spark, x)
+        search = ExactSearch(rows.where("exists(features, cell -> cell is null)"), rows, 3, block_cells=16 * 300)
+        assert donor_ids(search.neighbours()) == nearest_by_brute_force(x, 3)
+        assert search.open_pairs <= search.tiled_pairs and search.all_pairs == np.isnan(x).any(axis=1).sum() * size
+        shares.append(search.tiled_pairs / search.all_pairs)
+    assert shares[1] < 0.5 * shares[0] < 0.35
+
+
+@pytest.mark.parametrize(("folds", "block_rows"), [("in turn", 70), ("by value", 70), ("by value", 1000)])
+def test_one_search_gives_the_neighbours_outside_every_fold(spark, tied, folds, block_rows):
+    fold = (np.arange(300) % 3 if folds == "in turn" else np.nan_to_num(tied[:, 3]) % 3).astype(np.int32)
+    rows = vectors(spark, tied, fold=fold)
+    found = rows_of(exact_neighbours(rows.drop("fold"), rows, 4, block_cells=8 * block_rows))
+    for left_out in range(3):
+        outside = {(row["id"], row["j"]): [d["id"] for d in row["donors"] if d["fold"] != left_out] for row in found}
+        nearest = {cell: donors[:4] for cell, donors in outside.items() if donors}
+        assert nearest == nearest_by_brute_force(tied, 4, barred=fold == left_out)
+
+
+def test_folds_that_share_a_search_are_filled_as_if_alone(spark, tied, monkeypatch):
+    searches = []
+    tied[np.arange(300) % 2 == 0, 4] = np.nan
+    folded = vectors(spark, tied, fold=np.arange(300, dtype=np.int32) % 2)
+    monkeypatch.setattr(imputation, "exact_neighbours", lambda *given: searches.append(1) or exact_neighbours(*given))
+    shared = KnnImputer(3).impute_folds(folded)
+    assert len(searches) == 1
+    for together, alone in zip(shared, split_folds(folded), strict=True):
+        expected = column(KnnImputer(3).fit(alone.fit).transform(folded))
+        np.testing.assert_allclose(column(together.fit.union(together.held)), expected, rtol=1e-14)
+
+
+@pytest.mark.parametrize(("asking", "giving"), [("true", "false"), ("false", "true")])
+def test_a_search_without_donors_or_without_queries(spark, tied, asking, giving):
+    rows = vectors(spark, tied)
+    assert exact_neighbours(rows.where(asking), rows.where(giving), 5).collect() == []
+
+
 def test_the_classifier_imputes_from_exact_neighbours_in_a_large_table(spark):
     x = np.random.default_rng(2).normal(size=(9000, 12))
     x[::150, 3] = np.nan
