@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache, partial, reduce
+from functools import partial, reduce
 from typing import Any
 
 import numpy as np
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cardiomill.runtime import ship_package, task_slots
+from cardiomill.runtime import prepare_worker, ship_package, task_slots
 
 # A row function can turn a few kilobytes into several images, so its results leave the worker in small batches.
 ROWS_PER_RESULT_BATCH = 128
@@ -65,17 +64,6 @@ def _result_column(values: Sequence, kind: pa.DataType) -> pa.Array:
     return pa.array(values, kind, from_pandas=True)
 
 
-@cache
-def prepare_worker() -> None:
-    """Spare a Python worker two costs that would otherwise come with every short task.
-
-    After one large block is freed, glibc keeps freed memory instead of faulting it in again. And the collection of
-    garbage that Spark runs after each task need not walk through all imported modules.
-    """
-    np.empty(31 << 20, np.uint8)
-    gc.freeze()
-
-
 def map_rows(
     rows: DataFrame, function: Callable[..., Sequence | None], inputs: Sequence[str], outputs: str, keep: Sequence[str]
 ) -> DataFrame:

@@ -16,12 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiomill.functions.arrow import matrix_column
+from cardiomill.operators.splits import NO_FOLD
 from cardiomill.runtime import concurrently
 from cardiomill.sources import files
 from cardiomill.sources.store import SUCCESS, latest_run, next_run
 
-NO_FOLD = -1
-
 
 class NoTrainingRows(ValueError):
     def __init__(self):

@@ -23,12 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardiomill.functions.arrow import matrix_column, prepare_worker, to_arrow, to_numpy
+from cardiomill.functions.arrow import matrix_column, to_arrow, to_numpy
 from cardiomill.functions.distances import DonorBlock
 from cardiomill.functions.expressions import array_literal, uniform
 from cardiomill.operators.columns import width_of
 from cardiomill.operators.pivots import Cells, Pivots
-from cardiomill.runtime import checkpoint, fits_broadcast, ship_package, task_slots
+from cardiomill.runtime import checkpoint, fits_broadcast, prepare_worker, ship_package, task_slots
 
 logger = logging.getLogger(__name__)
 

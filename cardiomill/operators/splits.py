@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from cardiomill.functions.expressions import array_literal
 from cardiomill.operators.ordering import random_slices, range_slices, with_global_ranks, with_ranks
 
+# What a fit on all rows leaves out.
+NO_FOLD = -1
+
 
 def _shuffled(rows: DataFrame, seed: int) -> DataFrame:
     place = "row_number() over (partition by slice order by draw, id) - 1 as place"

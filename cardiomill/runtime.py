@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import ctypes
+import gc
 import io
 import logging
+import socket
 import tempfile
 import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -104,6 +107,28 @@ def concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: Itera
         return [result.result() for result in pending]
 
 
+@cache
+def _settle_worker() -> list[socket.socket]:
+    """Runs once in a Python worker, and gives its open connections, among them the one to its executor."""
+    connections = [each for each in gc.get_objects() if type(each) is socket.socket]
+    # Once a large block has been freed, glibc keeps freed memory instead of faulting it in again.
+    np.empty(31 << 20, np.uint8)
+    # Spark collects garbage after every task, which need not walk through all imported modules.
+    gc.freeze()
+    return connections
+
+
+def prepare_worker() -> None:
+    """Called as a task starts, to spare it the waits that would otherwise outlast a short task's work.
+
+    An executor holds back the end of a task's input until the start is acknowledged, which Linux delays by 40 ms.
+    """
+    for connection in _settle_worker():
+        with suppress(AttributeError, OSError):
+            connection.setsockopt(socket.IPPROTO_TCP, socket.TCP_NODELAY, 1)
+            connection.setsockopt(socket.IPPROTO_TCP, socket.TCP_QUICKACK, 1)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, once per application."""
     context = spark.sparkContext
