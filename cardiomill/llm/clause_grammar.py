@@ -24,6 +24,21 @@ class Symbol(IntEnum):
     END = 9
     THREAT = 10
     LINK = 11
+    SPEAKER = 12
+    POSSESSIVE = 13
+    ARTICLE = 14
+    # A person as the object before its verb: "te", "dich".
+    OBJECT = 15
+    # Violence that also means handing something over: "shoot you an email".
+    HANDLING = 16
+    DEATH = 17
+    DUTY = 18
+    # A verb that carries a negation into what follows: "I don't think you …".
+    OPINION = 19
+    # A negator that may also follow its verb: "nicht", "pas".
+    DENIAL = 20
+    # A verb that holds its speaker, so that a negator before it belongs to its own clause: "no voy a …".
+    OWN_VERB = 21
 
 
 class Arc(NamedTuple):
@@ -35,9 +50,10 @@ class Arc(NamedTuple):
 type Transducer = Callable[[Hashable, Symbol], Arc]
 
 ABUSE = (Symbol.INSULT, Symbol.THREAT)
+HARM = (Symbol.VIOLENCE, Symbol.HANDLING, Symbol.DEATH)
 BREAKS = (Symbol.PAUSE, Symbol.END)
 # How many other words may stand between the parts of a pattern.
-NEGATION_REACH = 3
+NEGATION_REACH = 2
 THREAT_REACH = 1
 # Weights in log-odds. A matched clause starts from the first.
 CLAUSE_WEIGHT = -1.5
@@ -47,33 +63,73 @@ INTENT_WEIGHT = 2.0
 TARGET_WEIGHT = 0.75
 AIM_WEIGHT = 1.25
 REPORTED_WEIGHT = -4.5
+RETRACTED_WEIGHT = -6.0
 
 
-def negation(reach: int | None, symbol: Symbol) -> Arc:
-    """Turns insults and violence into plain words shortly after a negator: "not a stupid idiot"."""
-    if symbol is Symbol.NEGATOR:
-        return Arc(NEGATION_REACH, Symbol.WORD)
-    if reach is None or symbol in BREAKS:
+def negation(state: tuple[int, bool] | None, symbol: Symbol) -> Arc:
+    """Turns abuse into plain words shortly after a negator: "not a stupid idiot".
+
+    A new subject ends that, as in "if you don't pay I will …", unless a verb of opinion or speech leads up to it.
+    """
+    if symbol in (Symbol.NEGATOR, Symbol.DENIAL):
+        return Arc((NEGATION_REACH, False), symbol)
+    if symbol is Symbol.OWN_VERB:
+        return Arc(state, Symbol.SPEAKER)
+    if state is None or symbol in BREAKS:
         return Arc(None, symbol)
-    if symbol in (Symbol.INSULT, Symbol.VIOLENCE):
-        return Arc(reach, Symbol.WORD)
-    return Arc(reach - 1 if reach else None, symbol)
-
-
-def threat(state: tuple[str, int] | None, symbol: Symbol) -> Arc:
-    """Writes a threat where `[intent] violence target` or `target intent violence` ends. Violence alone is none."""
-    seen, reach = state or ("", 0)
-    match symbol, seen:
-        case Symbol.TARGET, "violence":
-            return Arc(None, Symbol.THREAT, THREAT_WEIGHT)
-        case (Symbol.TARGET, "intent violence") | (Symbol.VIOLENCE, "target intent"):
-            return Arc(None, Symbol.THREAT, THREAT_WEIGHT + INTENT_WEIGHT)
-        case Symbol.TARGET, _:
-            return Arc(("target", 0), symbol)
-        case Symbol.INTENT, _:
-            return Arc(("target intent" if seen.startswith("target") else "intent", THREAT_REACH), symbol)
-        case Symbol.VIOLENCE, _:
-            return Arc(("intent violence" if seen == "intent" else "violence", THREAT_REACH), symbol)
+    reach, carried = state
+    if symbol in ABUSE or symbol in HARM:
+        return Arc(state, Symbol.WORD)
+    if symbol in (Symbol.OPINION, Symbol.REPORTING):
+        return Arc((NEGATION_REACH, True), symbol)
+    if symbol in (Symbol.SPEAKER, Symbol.TARGET):
+        return Arc((reach, False) if carried else None, symbol)
+    if symbol is Symbol.WORD:
+        return Arc((reach - 1, carried) if reach else None, symbol)
+    return Arc(state, symbol)
+
+
+def threat(state: tuple[frozenset, int] | None, symbol: Symbol) -> Arc:
+    """Writes a threat where violence meets a person, or where a person is told to die. Violence alone is none.
+
+    It weighs more if the speaker is its subject, and only then does "your house" stand for the person. What some other
+    subject will or can do is a forecast: "the sun will burn you". The word after a threat may still take it back.
+    """
+    seen, reach = state or (frozenset(), 0)
+    by_speaker, verb = seen & {Symbol.SPEAKER}, seen & {Symbol.VIOLENCE, Symbol.HANDLING}
+
+    def holding(*facts: Symbol) -> Arc:
+        return Arc((frozenset(facts), THREAT_REACH), Symbol.TARGET if symbol is Symbol.OBJECT else symbol)
+
+    def made(meant: bool, *facts: Symbol) -> Arc:
+        return Arc((frozenset({Symbol.THREAT, *facts}), 0), Symbol.THREAT, THREAT_WEIGHT + INTENT_WEIGHT * meant)
+
+    if Symbol.THREAT in seen:
+        retracted = symbol is Symbol.DENIAL or (symbol is Symbol.ARTICLE and Symbol.HANDLING in seen)
+        return threat(None, symbol)._replace(weight=RETRACTED_WEIGHT * retracted)
+    match symbol:
+        case Symbol.TARGET | Symbol.OBJECT if verb:
+            return made(bool(by_speaker), *verb)
+        case Symbol.POSSESSIVE if verb and by_speaker:
+            return made(True)
+        case Symbol.VIOLENCE | Symbol.HANDLING if seen == {Symbol.SPEAKER, Symbol.OBJECT}:
+            return made(True)
+        case Symbol.DEATH if Symbol.DUTY in seen:
+            return made(True)
+        case Symbol.THREAT:
+            return made(True) if by_speaker else Arc(None, Symbol.WORD)
+        case Symbol.VIOLENCE | Symbol.HANDLING:
+            return Arc(None, symbol) if Symbol.INTENT in seen else holding(symbol, *by_speaker)
+        case Symbol.SPEAKER | Symbol.OBJECT:
+            return holding(symbol, *seen & {Symbol.SPEAKER, Symbol.OBJECT})
+        case Symbol.TARGET:
+            return holding(symbol)
+        case Symbol.DUTY:
+            return holding(symbol) if Symbol.TARGET in seen else holding(*by_speaker)
+        case Symbol.INTENT:
+            return holding(*seen & {Symbol.SPEAKER, Symbol.OBJECT, Symbol.DUTY} or [symbol])
+        case Symbol.LINK:
+            return Arc(state, symbol)
     return Arc((seen, reach - 1) if reach and symbol not in BREAKS else None, symbol)
 
 
@@ -92,9 +148,11 @@ def target(seen: frozenset | None, symbol: Symbol) -> Arc:
     if symbol is Symbol.END:
         return Arc(None, symbol)
     before = seen or frozenset()
-    now = before if symbol is Symbol.LINK else before - {"addressing"}
+    now = before if symbol in (Symbol.LINK, Symbol.ARTICLE) else before - {"addressing"}
     if symbol is Symbol.TARGET:
         now |= {"person", "addressing"}
+    elif symbol is Symbol.POSSESSIVE:
+        now |= {"person"}
     elif symbol is Symbol.THREAT or (symbol is Symbol.INSULT and "addressing" in before):
         now |= {"person", "abuse", "aimed"}
     elif symbol is Symbol.INSULT:
@@ -107,12 +165,19 @@ def target(seen: frozenset | None, symbol: Symbol) -> Arc:
 
 
 def reported_speech(voice: str | None, symbol: Symbol) -> Arc:
-    """Discounts abuse after a verb of reporting, to the end of the clause or of the quotation that it opens."""
+    """Discounts abuse after a verb of reporting, to the end of the clause or of the quotation that it opens.
+
+    What speakers report of themselves, as in "I already told you …", stays their own.
+    """
     if symbol is Symbol.QUOTE:
         return Arc("quoted" if voice == "reported" else None, symbol)
-    if symbol in (Symbol.REPORTING, Symbol.END) and voice != "quoted":
-        return Arc("reported" if symbol is Symbol.REPORTING else None, symbol)
-    return Arc(voice, symbol, REPORTED_WEIGHT if voice and symbol in ABUSE else 0.0)
+    if voice == "quoted" or (voice == "reported" and symbol is not Symbol.END):
+        return Arc(voice, symbol, REPORTED_WEIGHT if symbol in ABUSE else 0.0)
+    if symbol is Symbol.REPORTING:
+        return Arc(None if voice else "reported", symbol)
+    if voice == "own" and symbol in (Symbol.WORD, Symbol.LINK):
+        return Arc("still own", symbol)
+    return Arc("own" if symbol is Symbol.SPEAKER else None, symbol)
 
 
 def compose(*cascade: Transducer) -> list[list[Arc]]:

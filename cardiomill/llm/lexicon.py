@@ -1,4 +1,4 @@
-"""The words that the clause grammar knows: a small English core, and insults learnt from labelled documents."""
+"""The words that the clause grammar knows: a small core in four languages, and insults learnt from labelled documents."""
 
 from __future__ import annotations
 
@@ -23,20 +23,56 @@ from cardiomill.llm.clause_grammar import CLAUSE_WEIGHT, Symbol
 from cardiomill.llm.corpus import per_text, small_batches, text_or_empty
 from cardiomill.runtime import checkpoint, ship_package
 
-ENGLISH_ROLES = {
-    Symbol.VIOLENCE: "behead burn choke die hang hurt kill lynch murder punch rape shoot stab strangle torture",
-    Symbol.INTENT: "deserve deserves going gonna i'll must ought shall should wanna want we'll will",
-    Symbol.TARGET: "her him them y'all you you're your yours yourself yourselves",
-    Symbol.LINK: "a all an are complete just like little look of piece really so sound such total utter were",
-    Symbol.NEGATOR: "ain't aren't didn't doesn't don't isn't neither never no nobody nor not wasn't won't wouldn't",
-    Symbol.REPORTING: "called calls claimed posted quoted said says screamed shouted told tweeted wrote yelled",
-    Symbol.QUOTE: '" “ ” „ « »',
-    Symbol.PAUSE: ", :",
-    Symbol.END: ". ! ? ; but",
+# For each symbol its English words, then the German, French and Spanish ones.
+ROLES = {
+    Symbol.VIOLENCE: (
+        "behead choke hang hurt kill lynch murder rape stab strangle torture",
+        "erschießen erstechen erwürgen töte töten umbringen",
+        "égorger étrangler tue tuer tuerai",
+        "apuñalar estrangular matar mataré",
+    ),
+    Symbol.HANDLING: ("burn punch shoot",),
+    Symbol.DEATH: ("die rot",),
+    Symbol.THREAT: ("", "", "", "mataros matarte"),
+    Symbol.SPEAKER: ("i i'd i'll i'm i've we we'll we're", "ich wir", "j'ai je", "yo"),
+    Symbol.OWN_VERB: ("", "", "", "quiero vamos voy"),
+    Symbol.INTENT: (
+        "can could going gonna may might shall to wanna want will would",
+        "werde werden wird",
+        "va vais veux",
+    ),
+    Symbol.DUTY: ("deserve deserves must ought should",),
+    Symbol.TARGET: ("her him them y'all you you're yourself yourselves", "du", "toi tu", "tú usted"),
+    Symbol.OBJECT: ("", "dich euch", "te vous", "eres"),
+    Symbol.POSSESSIVE: ("your yours", "dein deine", "votre", "tus"),
+    Symbol.LINK: (
+        "all am are complete just like little look of piece really so sound such total utter were",
+        "bist seid",
+        "es êtes n'es",
+        "muy tan",
+    ),
+    Symbol.ARTICLE: ("a an some", "ein eine", "un une", "una"),
+    Symbol.NEGATOR: (
+        "ain't aren't didn't doesn't don't isn't neither never no nobody nor not wasn't won't wouldn't",
+        "kein keine keinen",
+        "",
+        "nunca",
+    ),
+    Symbol.DENIAL: ("", "nicht nie niemals", "jamais pas"),
+    Symbol.OPINION: ("believe call consider mean say saying think", "", "", "creo"),
+    Symbol.REPORTING: (
+        "called calls claimed posted quoted said says screamed shouted told tweeted wrote yelled",
+        "nannte sagt sagte schrieb",
+        "dit écrit traité",
+        "dice dijo escribió llamó",
+    ),
+    Symbol.QUOTE: ('" “ ” „ « »',),
+    Symbol.PAUSE: (", :",),
+    Symbol.END: (". ! ? ; but", "aber sondern", "mais", "pero sino"),
 }
 # By weight in log-odds. Such a word alone leaves a clause near even odds, and a second one settles it. So does any
 # person in the clause for the first list. The second has everyday uses too, and must be aimed at that person.
-ENGLISH_INSULTS = {
+INSULTS = {
     1.8: "asshole* bastard* bitch* cretin* dumbass* idiot* imbecil* moron morons moronic scumbag*",
     1.4: "clown clowns disgusting dumb filthy jerk loser losers pathetic scum stupid* trash ugly vermin worthless",
 }
@@ -69,10 +105,10 @@ class Lexicon:
     """`roles` gives words their symbol. `insults` gives words, and stems such as `idiot*`, a weight in log-odds."""
 
     roles: Mapping[str, Symbol] = field(
-        default_factory=lambda: {word: role for role, words in ENGLISH_ROLES.items() for word in words.split()}
+        default_factory=lambda: {word: role for role, lists in ROLES.items() for word in " ".join(lists).split()}
     )
     insults: Mapping[str, float] = field(
-        default_factory=lambda: {word: weight for weight, words in ENGLISH_INSULTS.items() for word in words.split()}
+        default_factory=lambda: {word: weight for weight, words in INSULTS.items() for word in words.split()}
     )
 
     def read(self, token: str) -> tuple[Symbol, float]:

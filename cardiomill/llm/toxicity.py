@@ -5,14 +5,14 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 from typing import NamedTuple
 
 import ahocorasick
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiomill.llm.clause_grammar import ABUSE, CASCADE, CLAUSE_WEIGHT, Arc, Symbol, compose
+from cardiomill.llm.clause_grammar import ABUSE, CASCADE, CLAUSE_WEIGHT, HARM, Arc, Symbol, compose
 from cardiomill.llm.corpus import per_text, small_batches
 from cardiomill.llm.joins import join_by_id
 from cardiomill.llm.lexicon import WORD, Lexicon, folded
@@ -48,7 +48,7 @@ class ClauseScorer:
         self._read = lru_cache(REMEMBERED_TOKENS)(lexicon.read)
         # No clause can match without one of these strings, so lines that lack them all need not be tokenised.
         self._triggers = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for term in (*lexicon.insults, *(word for word, role in lexicon.roles.items() if role is Symbol.VIOLENCE)):
+        for term in (*lexicon.insults, *(word for word, role in lexicon.roles.items() if role in ABUSE + HARM)):
             self._triggers.add_word(term.rstrip("*"))
         self._triggers.make_automaton()
 
@@ -82,9 +82,14 @@ class ClauseScorer:
         return _chance_of_any(clauses), [(start, end, probability) for start, end, probability, _ in clauses]
 
 
+@cache
+def _grammar() -> list[list[Arc]]:
+    """Composed once per Python worker, which is less work than sending its table with every task."""
+    return compose(*CASCADE)
+
+
 def _verdict(spark: SparkSession, lexicon: Lexicon) -> Column:
-    grammar = compose(*CASCADE)
-    return per_text(spark, lambda: ClauseScorer(lexicon, grammar), VERDICT)
+    return per_text(spark, lambda: ClauseScorer(lexicon, _grammar()), VERDICT)
 
 
 def add_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:

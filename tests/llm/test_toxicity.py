@@ -1,16 +1,19 @@
 """All abusive sentences here are made up for the tests."""
 
+import math
+import random
 import zlib
 from collections import Counter
+from itertools import accumulate, pairwise
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from cardiomill.llm.clause_grammar import CASCADE, Symbol, compose
-from cardiomill.llm.lexicon import Lexicon, learn_lexicon
+from cardiomill.llm.clause_grammar import ABUSE, CASCADE, CLAUSE_WEIGHT, Symbol, compose
+from cardiomill.llm.lexicon import ROLES, Lexicon, learn_lexicon
 from cardiomill.llm.queries import toxicity_scores, trained_lexicon
-from cardiomill.llm.toxicity import ClauseScorer, add_toxicity, drop_toxic
+from cardiomill.llm.toxicity import TOKEN, ClauseScorer, add_toxicity, drop_toxic
 from tests.llm.texts import LONG_TEXT, by_id, documents, odd_documents, odd_rows, prose
 from tests.support import input_rows
 
@@ -51,6 +54,28 @@ def test_the_composed_grammar_does_what_the_transducers_do_in_turn(symbols):
         ('He wrote "hello". You moron', 'He wrote: "You moron. I will kill you."'),
         ("not clever but a stupid loser", "not a stupid loser"),
         ("idiots everywhere. Such scum.", "an oxymoron, a closer look"),
+        ("If you don't pay I will kill you", "I don't think you are an idiot"),
+        ("If this doesn't stop we will hurt them", "I don't ever want to hurt you"),
+        ("No you idiot", "You are no idiot"),
+        ("I don't care you moron", "I would never call you a moron"),
+        ("I told you I will kill you", "He told me I will kill you"),
+        ("We already said you are scum", "I heard he said you are scum"),
+        ("I will shoot you", "I will shoot you an email"),
+        ("I will kill you a thousand times", "I'll burn you a disc"),
+        ("I will burn your house", "The sun will burn your skin"),
+        ("Someone should shoot you", "Smoking can kill you"),
+        ("You should kill yourself", "You should kill the process"),
+        ("You deserve to die", "You could die of thirst"),
+        ("Your idiot brother", "Take out your trash"),
+        ("Du bist ein Idiot", "Du bist kein Idiot"),
+        ("Ich werde dich töten", "Ich werde dich nicht töten"),
+        ("Ich töte dich", "Ich töte dich nicht"),
+        ("Nein du Idiot", "Er sagte du bist ein Idiot. Ich gebe dir die Karte, die du willst"),
+        ("Tu es un idiot", "Tu n'es pas un idiot"),
+        ("Je vais te tuer", "Je ne vais pas te tuer"),
+        ("Eres un idiota", "No eres un idiota"),
+        ("Te voy a matar", "No te voy a matar"),
+        ("Voy a matarte", "No voy a matarte. El tabaco va a matarte"),
     ],
 )
 def test_the_clause_decides_and_not_the_word(abusive, harmless):
@@ -62,6 +87,36 @@ def test_a_text_does_not_turn_toxic_by_its_length(sentence):
     assert score(sentence * 500) == score(sentence) < 0.7 <= score(f"{sentence * 500}You are trash. {sentence}")
 
 
+def plain_score(text, lexicon):
+    """Every line through each transducer in turn, with no composed table and no filter for lines."""
+    likely, doubtful = [], {}
+    for line in text.lower().split("\n"):
+        tokens = TOKEN.findall(line + ".")
+        (symbols, strengths), weights = zip(*map(lexicon.read, tokens)), [0] * len(tokens)
+        for step in CASCADE:
+            arcs = [*accumulate(symbols, lambda arc, symbol: step(arc[0], symbol), initial=[None])][1:]
+            symbols, weights = [arc.symbol for arc in arcs], [w + arc.weight for w, arc in zip(weights, arcs)]
+        ends = [place + 1 for place, symbol in enumerate(symbols) if symbol is Symbol.END]
+        for start, end in pairwise([0, *ends]):
+            if abusive := [place for place in range(start, end) if symbols[place] in ABUSE]:
+                odds = math.exp(CLAUSE_WEIGHT + sum(weights[start:end]) + sum(strengths[place] for place in abusive))
+                wording, chance = frozenset(tokens[place] for place in abusive), odds / (1 + odds)
+                if chance > 0.5:
+                    likely.append(chance)
+                else:
+                    doubtful[wording] = max(chance, doubtful.get(wording, 0))
+    return 1 - math.prod(1 - chance for chance in [*likely, *doubtful.values()])
+
+
+def test_scores_equal_those_of_a_plain_scorer(spark):
+    draw, lexicon = random.Random(0), Lexicon()
+    kinds = [[word for word, role in lexicon.roles.items() if role is symbol] for symbol in ROLES]
+    kinds += [["Idiots", "trash", "oxymoron", "skill", "_kill", "x"], ["\n"], ["\n", "word"]]
+    texts = [" ".join(draw.choice(draw.choice(kinds)) for _ in range(draw.randint(0, 40))) for _ in range(1500)]
+    found = by_id(add_toxicity(documents(spark, texts)))
+    assert [found[n].toxicity.score for n in range(1500)] == pytest.approx([plain_score(t, lexicon) for t in texts])
+
+
 def test_clauses_are_located_in_the_original_text():
     text = f"İİ fine.\n{LONG_TEXT}. You idiot! Bye"
     _, [(start, end, _)] = ClauseScorer(Lexicon(), GRAMMAR)(text)
