@@ -20,15 +20,17 @@ def assign_shards(docs: DataFrame, shards: int = 8, seed: int = 0) -> DataFrame:
     is spread over all tasks. The result does not depend on how the input is partitioned. Its own partitions are even
     stretches of the merged order, first to last.
 
-    Every row gets a slot of its own: repeated rows and rows without an id too. Null is a source like any other. Texts
-    are not read, so equal ones are scattered as all others are. An empty table stays empty. All columns are carried
-    along, except that `shard` and `slot` are replaced.
+    Every row gets a slot of its own. Rows that share an id or have none are ordered by a hash of all their columns.
+    Null is a source like any other, and equal texts are scattered as all others are. An empty table stays empty. All
+    columns are carried along, except that `shard` and `slot` are replaced.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     stratum = F.to_json(F.struct("source")).alias("stratum")
-    rows = random_slices(docs.select("doc_id", stratum, F.struct("*").alias("row")), seed, "doc_id")
-    ranked = with_ranks(rows, ["stratum"], ["draw", "doc_id"])
+    rows = docs.select("doc_id", stratum, F.struct("*").alias("row"))
+    rows = rows.withColumn("tie", F.xxhash64(F.to_json("row")))
+    rows = random_slices(rows, seed, "doc_id", "if(doc_id is null, tie, null)")
+    ranked = with_ranks(rows, ["stratum"], ["draw", "doc_id", "tie"])
 
     slices = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     merged = (

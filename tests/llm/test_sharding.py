@@ -2,6 +2,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 
+from cardiomill.functions.expressions import seeded_hash, uniform
 from cardiomill.llm.queries import shard_assignment
 from cardiomill.llm.sharding import assign_shards, write_shards
 from tests.llm.texts import by_id, documents, odd_documents, odd_rows
@@ -24,6 +25,24 @@ def test_every_shard_and_every_stretch_of_it_holds_the_mixture(like_a_cluster):
             assert all(abs(held[s] - n * held.total() / len(SOURCES)) < 2 for s, n in Counter(SOURCES).items())
 
 
+def test_shards_equal_a_plain_interleaving(like_a_cluster):
+    docs = documents(like_a_cluster, ["x"] * len(SOURCES), SOURCES)
+    drawn = docs.selectExpr("*", f"{seeded_hash(0, 'doc_id')} draw", f"{uniform(0, 'to_json(struct(source))')} phase")
+    shuffled, merged = sorted(drawn.collect(), key=lambda row: row.draw % 2**64), []
+    for source, size in Counter(SOURCES).items():
+        own = (row for row in shuffled if row.source == source)
+        merged += [((rank + row.phase) / size, row.doc_id) for rank, row in enumerate(own)]
+    found = sorted(assign_shards(docs).collect(), key=lambda row: (row.shard, row.slot))
+    assert [row.doc_id for row in found] == [key for _, key in sorted(merged)]
+
+
+def test_different_rows_with_one_id_or_none_keep_their_slots_under_any_layout(spark):
+    rows = [(key, "web", f"text {n}") for key in (None, 7) for n in range(20)]
+    schema = "doc_id long, source string, text string"
+    forward, backward = (assign_shards(spark.createDataFrame(rows[::step], schema)).collect() for step in (1, -1))
+    assert set(forward) == set(backward)
+
+
 def test_the_seed_decides_and_the_layout_does_not(spark):
     def places(session, partitions, seed):
         docs = documents(session, ["x"] * len(SOURCES), SOURCES, partitions)
