@@ -1,3 +1,5 @@
+import random
+
 import duckdb
 import pytest
 
@@ -16,6 +18,18 @@ def test_the_report_equals_its_sql(spark, small):
         assert found.columns == expected.columns and sorted(found.collect()) == sorted(expected.fetchall())
 
 
+def test_groups_equal_a_comparison_of_all_pairs(spark):
+    draw = random.Random(0)
+    texts = ["".join(draw.choices("aé \t\n\xa0", k=draw.randint(0, 6))) for _ in range(400)]
+    bare = [b"".join(text.encode().split()) for text in texts]
+    found = by_id(find_exact_duplicates(documents(spark, texts)))
+    for number, own in enumerate(bare):
+        group = [other for other in range(400) if bare[other] == own]
+        keeper = min(group, key=lambda other: (-len(texts[other]), other))
+        assert (found[number].keep_id, found[number].group_size) == (keeper, len(group))
+        assert found[number].kept == (keeper == number)
+
+
 @pytest.mark.parametrize(("key_bits", "broadcast_rows"), [(62, 1000), (1, 0)])
 def test_bytes_decide_however_many_keys_collide(like_a_cluster, monkeypatch, key_bits, broadcast_rows):
     monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", broadcast_rows)
