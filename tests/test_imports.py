@@ -12,7 +12,7 @@ from cardiomill.plans.deliveries import read_feature_csv
 from cardiomill.plans.feature_store import ecg_feature_extraction
 from cardiomill.sources.tables import read_table
 from tests import plain_images
-from tests.support import assert_rows, column
+from tests.support import assert_rows, column, rows_of
 
 
 def test_measurement_files_of_any_width(spark, tmp_path):
