@@ -4,8 +4,8 @@
 2. The tries are cut into subtrees at the shortest prefix that the target recall can call for. Most subtrees hold one
    text and end there. The others are named by their smallest id, their anchor. Subtrees of different trees with the
    same anchor hold much the same texts, so they travel together.
-3. The texts of a crowded anchor are each compared with the anchor itself. Those very close to it form a cluster, whose
-   pairs are known to be links without being looked at. So a huge group of close copies costs linear time.
+3. The texts of a crowded anchor are each compared with what most of them hold, and with the anchor. Those very close to
+   either form a cluster, whose pairs are known to be links unseen. So a huge group of close copies costs linear time.
 4. An anchor that still has many blocks of other texts, such as those with one stock passage, is split into the parts
    that share rare shingles. No link crosses such parts, and each gets an anchor of its own.
 5. An anchor's texts are cut into blocks of bounded size. A task takes one or two blocks, a tile, climbs the tries
@@ -30,13 +30,17 @@ from cardiomill.llm.corpus import one_row_per_id, small_batches, text_chunks, te
 from cardiomill.llm.crowds import linkable_parts
 from cardiomill.llm.joins import join_by_id, join_groups, without_documents
 from cardiomill.llm.lsh_forest import LshForest
-from cardiomill.llm.shingles import ShingleSets, hashed_shingles
+from cardiomill.llm.shingles import ShingleSets, hashed_shingles, majority_digest
 from cardiomill.runtime import checkpoint, ship_package
 
 TEXTS_PER_BLOCK = 512
 SHINGLES_PER_BLOCK = 400_000
 # Tiles copy a text once per block that it meets. Beyond this many blocks, counting its shingles first moves fewer bytes.
 BLOCKS_BEFORE_SPLIT = 8
+VOTERS = 16
+
+# From the members of subtrees to `doc_id`, `copies` and `pivot` of those that are in a cluster.
+type Clustering = Callable[[DataFrame], DataFrame]
 
 
 def _sign(docs: DataFrame, n: int, forest: LshForest) -> DataFrame:
@@ -89,6 +93,12 @@ def _links(tile: pa.Table, n: int, forest: LshForest) -> tuple[np.ndarray, np.nd
     return left[similar], right[similar], (overlap / (both_sizes - overlap))[similar]
 
 
+def _close_to_anchor(block: pa.Table, sets: ShingleSets, forest: LshForest) -> np.ndarray:
+    rows = np.arange(len(block))
+    anchor = np.full_like(rows, block["doc_id"].index(block["anchor"][0]).as_py())
+    return forest.similar_enough(sets.overlaps(anchor, rows), sets.sizes[anchor] + sets.sizes) | (rows == anchor)
+
+
 class _SelfJoin:
     """The checkpointed tables that the steps share. A text is named by the smallest `doc_id` among its copies."""
 
@@ -108,23 +118,51 @@ class _SelfJoin:
         """SQL for the number of blocks that hold so many texts and shingles."""
         return f"least({texts}, ceil(greatest({texts} / {self._texts_per_block}, {shingles} / {SHINGLES_PER_BLOCK})))"
 
-    def _clusters(self, members: DataFrame, closeness: float) -> DataFrame:
-        """`doc_id`, `copies` and `pivot` of the texts that have a crowded anchor at least this similar to them."""
-        n, strict = self._n, replace(self._forest, threshold=closeness)
-
-        def close_to_anchor(block: pa.Table) -> pa.Table:
-            sets, rows = ShingleSets(block["text"].combine_chunks(), n), np.arange(len(block))
-            anchor = np.full_like(rows, block["doc_id"].index(block["anchor"][0]).as_py())
-            close = strict.similar_enough(sets.overlaps(anchor, rows), sets.sizes[anchor] + sets.sizes)
-            return block.select(["doc_id", "copies", "anchor"]).filter(close)
-
+    def _crowd_blocks(self, members: DataFrame, voters: int = 0) -> GroupedData:
+        """The texts of crowded anchors in blocks. The anchor and about so many `voters` stand in each of its blocks."""
         sizes = F.count("*").alias("size"), F.expr(f"{self._blocks('count(*)', 'sum(shingles)')} as blocks")
         crowded = checkpoint(members.groupBy("anchor").agg(*sizes).where("blocks > 1"))
-        own_or_all = "if(doc_id = anchor, sequence(0L, blocks - 1), array(pmod(xxhash64(doc_id, anchor), blocks)))"
-        dealt = join_groups(members, crowded, "anchor", "size", by="doc_id").select("doc_id", "anchor", "blocks")
+        dealt = join_groups(members, crowded, "anchor", "size", by="doc_id").selectExpr(
+            "doc_id", "anchor", "blocks", f"doc_id = anchor or pmod(xxhash64(anchor, doc_id), size) < {voters} as votes"
+        )
+        own_or_all = "if(votes, sequence(0L, blocks - 1), array(pmod(xxhash64(doc_id, anchor), blocks)))"
         rows = self._contents.join(dealt.hint("shuffle_hash"), "doc_id").selectExpr("*", f"explode({own_or_all}) block")
-        close = rows.groupBy("anchor", "block").applyInArrow(close_to_anchor, "doc_id long, copies long, anchor long")
-        return checkpoint(close.groupBy("doc_id", "copies").agg(F.min("anchor").alias("pivot")))
+        return rows.groupBy("anchor", "block")
+
+    def stars(self, members: DataFrame) -> DataFrame:
+        """Clusters as `doc_id`, `copies` and `pivot`, in which each text is linked to the pivot, a crowded anchor."""
+        n, forest = self._n, self._forest
+
+        def linked_to_anchor(block: pa.Table) -> pa.Table:
+            linked = _close_to_anchor(block, ShingleSets(block["text"].combine_chunks(), n), forest)
+            return block.select(["doc_id", "copies", "anchor"]).filter(linked)
+
+        linked = self._crowd_blocks(members).applyInArrow(linked_to_anchor, "doc_id long, copies long, anchor long")
+        return checkpoint(linked.groupBy("doc_id", "copies").agg(F.min("anchor").alias("pivot")))
+
+    def cliques(self, members: DataFrame) -> DataFrame:
+        """Clusters in which all texts are linked, as they lie within half the allowed distance of one centre.
+
+        Filled-in copies of a template are far closer to it than to each other. So the preferred centre is the set of
+        shingles that most of a crowd's voters hold, which is the same under most of its anchors. The other is the
+        anchor. A text that is close to several centres joins the one with the most texts.
+        """
+        n, strict = self._n, replace(self._forest, threshold=(1 + self._forest.threshold) / 2)
+
+        def centred(block: pa.Table) -> pa.Table:
+            texts, voters = block["text"].combine_chunks(), to_numpy(block["votes"])
+            sets = ShingleSets(texts, n)
+            size, overlaps = sets.majority(voters)
+            typical = strict.similar_enough(overlaps, size + sets.sizes)
+            centres = majority_digest(texts.filter(voters), n), b"%d" % block["anchor"][0].as_py()
+            placed = block.select(["doc_id", "copies"]).append_column("centre", pc.if_else(typical, *centres))
+            return placed.filter(typical | _close_to_anchor(block, sets, strict))
+
+        close = self._crowd_blocks(members, VOTERS).applyInArrow(centred, "doc_id long, copies long, centre binary")
+        close = checkpoint(close.distinct())
+        offers = join_groups(close, checkpoint(close.groupBy("centre").count()), "centre", "count", by="doc_id")
+        chosen = checkpoint(offers.groupBy("doc_id", "copies").agg(F.expr("max(struct(count, centre)).centre centre")))
+        return checkpoint(_anchored(chosen, "centre").selectExpr("doc_id", "copies", "anchor as pivot"))
 
     def _layout(self, members: DataFrame) -> DataFrame:
         """Each anchor's `size`, its largest cluster as `core`, and how many blocks lie `inside` and `outside` that."""
@@ -155,7 +193,7 @@ class _SelfJoin:
         trees = F.flatten(F.collect_list("trees")).alias("trees")
         return checkpoint(members.groupBy("doc_id", "anchor", "shingles").agg(trees))
 
-    def _arrange(self, find_clusters: Callable[[DataFrame], DataFrame]) -> tuple[GroupedData, DataFrame]:
+    def _arrange(self, find_clusters: Clustering) -> tuple[GroupedData, DataFrame]:
         """The tiles and the clusters that between them hold every link once."""
 
         def laid_out(members: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -197,7 +235,7 @@ class _SelfJoin:
         tiles, _ = self._arrange(lambda members: members.selectExpr("doc_id", "anchor as pivot").limit(0))
         return tiles.applyInArrow(listed, "left_id long, right_id long, similarity double")
 
-    def _local_links(self, closeness: float) -> DataFrame:
+    def _local_links(self, find_clusters: Clustering) -> DataFrame:
         """Rows of a text as `node`, a `root` that it is connected to, and some of its `links` to other texts' copies."""
         n, forest = self._n, self._forest
 
@@ -209,7 +247,7 @@ class _SelfJoin:
             roots, linked = ids[local_roots(len(ids), left, right)], links > 0
             return pa.table({"node": ids[linked], "root": roots[linked], "links": links[linked].astype(np.int64)})
 
-        tiles, clustered = self._arrange(lambda members: self._clusters(members, closeness))
+        tiles, clustered = self._arrange(find_clusters)
         clusters = checkpoint(clustered.groupBy("pivot").agg(F.expr("count(*) size"), F.expr("sum(copies) documents")))
         within = join_groups(clustered, clusters, "pivot", "size", by="doc_id")
         return (
@@ -218,10 +256,10 @@ class _SelfJoin:
             .union(clusters.selectExpr("pivot as node", "pivot", "0L"))
         )
 
-    def classes(self, closeness: float) -> DataFrame:
+    def classes(self, find_clusters: Clustering) -> DataFrame:
         """Each document's `class_id` and `n_links`. The latter counts all pairs within a cluster as links."""
         with small_batches(self._texts.sparkSession):
-            found = checkpoint(self._local_links(closeness))
+            found = checkpoint(self._local_links(find_clusters))
         linked = merge_roots(found).join(found.groupBy("node").agg(F.sum("links").alias("links")), "node")
         classes = self._texts.selectExpr("doc_id as node", "digest", "copies").join(linked, "node", "left")
         classes = classes.selectExpr(
@@ -239,13 +277,14 @@ def near_duplicate_classes(
 
     Two documents are linked if their sets of `n` consecutive lower-cased words reach the forest's threshold, ties
     included; copies are linked too. No link is false, and none is dropped because a group is large. A cluster holds
-    texts within half the allowed distance of its pivot, so by the triangle inequality any two of them are linked.
+    texts within half the allowed distance of its centre, so by the triangle inequality any two of them are linked.
 
     A text of fewer than `n` words is one shingle, and null, empty and blank texts are all alike. Texts of any length
     are compared whole. Rows that share an id count once, and rows without one are left out. An empty table gives no
     rows. Other columns are ignored.
     """
-    return _SelfJoin(docs, n, forest, texts_per_block).classes(closeness=(1 + forest.threshold) / 2)
+    join = _SelfJoin(docs, n, forest, texts_per_block)
+    return join.classes(join.cliques)
 
 
 def drop_near_duplicates(
@@ -255,8 +294,8 @@ def drop_near_duplicates(
 
     Links need not be counted for this, so every text that is linked to a pivot joins its cluster.
     """
-    classes = _SelfJoin(docs, n, forest, texts_per_block).classes(closeness=forest.threshold)
-    return without_documents(one_row_per_id(docs), classes.where("doc_id != class_id"))
+    join = _SelfJoin(docs, n, forest, texts_per_block)
+    return without_documents(one_row_per_id(docs), join.classes(join.stars).where("doc_id != class_id"))
 
 
 def similar_pairs(

@@ -5,6 +5,7 @@ Words are lower-cased and split at white space. A text with fewer than n words,
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -48,6 +49,14 @@ def hashed_shingles(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes, shingles
 
 
+def majority_digest(voters: pa.Array, n: int) -> bytes:
+    """Names the set of `ShingleSets.majority` in the same way whichever texts elected it."""
+    hashes, counts = hashed_shingles(voters, n)
+    distinct = [*map(np.unique, np.split(hashes, counts.cumsum()))]
+    candidates, votes = np.unique(np.concatenate(distinct), return_counts=True)
+    return hashlib.sha256(candidates[votes > max(len(voters) / 2, 1)].tobytes()).digest()
+
+
 class ShingleSets:
     """The exact shingle sets of some texts: their `sizes`, and how many shingles each has `shared` with any other."""
 
@@ -68,6 +77,12 @@ class ShingleSets:
         self.sizes = np.bincount(owners, minlength=len(texts))
         self.shared = np.bincount(self._owners, minlength=len(texts))
 
+    def majority(self, voters: np.ndarray) -> tuple[int, np.ndarray]:
+        """How many shingles most of the marked texts hold, and at least two, and how many of those each text holds."""
+        votes = np.bincount(self._codes, voters[self._owners])
+        elected = votes > max(voters.sum() / 2, 1)
+        return int(elected.sum()), np.bincount(self._owners[elected[self._codes]], minlength=len(voters))
+
     def overlaps(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The sizes of the intersections of the given pairs, as products of strips of the incidence matrix."""
         wanted = np.zeros(len(self.sizes), bool)

@@ -66,6 +66,21 @@ def test_one_document_of_each_class_stays(spark, crowd):
     assert set(by_id(kept)) == set(components(len(crowd), links_by_brute_force(crowd)))
 
 
+@pytest.mark.parametrize("size", [200, 400])
+def test_filled_in_copies_of_a_template_hardly_reach_the_tiles(spark, monkeypatch, size):
+    tiled, tiles = [], jaccard_join._SelfJoin._tiles
+
+    def counted(*arguments):
+        grouped = tiles(*arguments)
+        tiled.append(sum(row["count"] for row in grouped.count().collect()))
+        return grouped
+
+    monkeypatch.setattr(jaccard_join._SelfJoin, "_tiles", counted)
+    texts = [edited(prose(0, 200), n, 2) for n in range(size)]
+    assert_classes(near_duplicate_classes(documents(spark, texts), texts_per_block=32), texts)
+    assert sum(tiled) < size
+
+
 def test_close_copies_are_counted_without_comparing_their_pairs(spark, monkeypatch):
     def never(*_):
         raise AssertionError("a tile was verified")
