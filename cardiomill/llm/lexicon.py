@@ -1,4 +1,4 @@
-"""The words that the clause grammar knows: a small core in four languages, and insults learnt from labelled documents."""
+"""The words that the clause grammar knows: a small core in four languages, and insults learnt from labels."""
 
 from __future__ import annotations
 

@@ -6,6 +6,7 @@ Its score is the sum of each entity's feature weights and of the transitions bet
 
 from __future__ import annotations
 
+import warnings
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -114,7 +115,7 @@ def expectations(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarra
 
 
 class _Lesson:
-    """An example's candidate segments with their features and true labels. Spans that are no candidate are skipped."""
+    """An example's candidate segments with their features and true labels, and how many spans were `missed`."""
 
     def __init__(self, example: Example, kinds: Sequence[str]):
         text, spans = example
@@ -124,6 +125,7 @@ class _Lesson:
         self.size = len(passage.tokens)
         self.names = [passage.features(*segment) for segment in segments]
         self.segments = np.array([(*s, truth.get(passage.characters(*s), 0)) for s in segments], int).reshape(-1, 3)
+        self.missed = len(truth) - np.count_nonzero(self.segments[:, 2])
 
     def labelling(self, size: int) -> list[int]:
         """The true labels in order, after a leading outside one and with outside ones up to `size` tokens."""
@@ -152,9 +154,15 @@ def _gradients(model: SemiCrf, lessons: list[_Lesson], features: np.ndarray) ->
 
 
 def fit_semi_crf(examples: Sequence[Example], epochs: int = 4, seed: int = 0) -> SemiCrf:
-    """Maximise the conditional likelihood of short annotated texts with AdaGrad."""
+    """Maximise the conditional likelihood of short annotated texts with AdaGrad.
+
+    It warns of annotated spans that are no candidate segment, since no model could ever propose them.
+    """
     kinds = sorted({span.kind for _, spans in examples for span in spans})
-    lessons = [lesson for example in examples if (lesson := _Lesson(example, kinds)).names]
+    lessons = [_Lesson(example, kinds) for example in examples]
+    if missed := sum(lesson.missed for lesson in lessons):
+        warnings.warn(f"{missed} annotated spans are no candidate segments and are not learnt", stacklevel=2)
+    lessons = [lesson for lesson in lessons if lesson.names]
     counts = Counter(name for lesson in lessons for name in set().union(*lesson.names))
     features = {name: n for n, name in enumerate(sorted(k for k in counts if counts[k] >= MIN_FEATURE_COUNT), start=1)}
     numbered = [np.array([[features.get(name, 0) for name in names] for names in lesson.names]) for lesson in lessons]

@@ -41,7 +41,8 @@ HARMLESS_FORMATS = [
     "<broken card>", "<broken card>", "Dr. <word>", "<Word>-<Word> #.#", "<word> is <Word>", "is. <Word>",
     "<word>=<word>", "<word>: <word>", '"<word>"', "<word>: <Word>", "<Word><Word><Word>", "<word>_<Word><Word>",
     "<Word><word><word><word>", "<word><word>-<word><word>", "<word> at <word> at <word>",
-    "<word> at <word> at <word> at <word>", "<Word> <word> <Word> at <Word> <word> <Word>",
+    "<word> at <word> at <word> at <word>", "<Word> <word> <Word> at <Word> <word> <Word>", "the bearer of",
+    "a bearer bond", "bearer and",
 ]
 FILLER_WORDS = "a and at by call card for from in is it mail number of on or phone see the to was with".split()
 EXAMPLES = 4000

@@ -15,8 +15,8 @@ TOKEN_CLASS = re.compile(
 )
 # A segment holds no two ordinary words in a row, and neither starts nor ends with loose punctuation.
 SEGMENT = re.compile(r"(?!.*ww)(?![aow]$)(?=[\w(]).*\w")
-# An ordinary word on its own is a segment only as a value, after one of these.
-BEFORE_VALUE = ("=", ":", '"')
+# An ordinary word on its own is a segment only as a value, after one of these. The last is the class of "Bearer".
+BEFORE_VALUE = ("=", ":", '"', "b")
 DIGIT, LETTERS, NOT_DIGITS, RUN = (re.compile(p) for p in ("[0-9]", r"[^\W0-9]+", "[^0-9]+", r"(.)\1+"))
 WITH_OPENING = ("x", "W", "h")
 SHAPE_LENGTH = 24
@@ -41,7 +41,8 @@ def is_ip_address(text: str) -> bool:
 def _class_of(token: str) -> str:
     # Most tokens are plain words, which need no pattern.
     if token.isalpha() and token not in ("at", "dot"):
-        return "w" if token == token.lower() else "W"
+        lower = token.lower()
+        return "b" if lower == "bearer" else "w" if token == lower else "W"
     found = TOKEN_CLASS.fullmatch(token)
     if not found:
         return token

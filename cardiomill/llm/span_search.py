@@ -33,7 +33,7 @@ from cardiomill.llm.span_features import (
 # No segment holds two ordinary words in a row, so each lies within one such stretch of token classes.
 STRETCH = re.compile("w?(?:[^w]w?)++")
 MAY_HOLD_DIGITS = re.compile("[dpnex]")
-WORD_SHAPES = str.maketrans("owW", "aaa")
+WORD_SHAPES = str.maketrans("bowW", "aaaa")
 LISTED_CUES = re.compile(r"(cue|cues|cue and form) \[(.*?)\](.*)")
 NO_CUE = " "
 ROUNDING = 1e-6

@@ -133,6 +133,7 @@ def test_the_tagger_adds_what_patterns_miss_and_no_more(text, added):
         ("password=CorrectHorseBattery", "secret", "CorrectHorseBattery"),
         ("password=correcthorsebattery", "secret", "correcthorsebattery"),
         ("send Bearer QwErTyUiOpAsDfGhJkLzXcVb along", "secret", "QwErTyUiOpAsDfGhJkLzXcVb"),
+        ("the bearer of it sent Bearer abcdefghijklmnop along", "secret", "abcdefghijklmnop"),
     ],
 )
 def test_cues_of_any_case_and_secrets_without_digits_are_found(text, kind, value):
@@ -156,6 +157,13 @@ def test_the_bounded_search_equals_decoding_the_whole_text(noise):
         assert search(text) == tagger.decode(Passage([*TOKEN.finditer(text)]))
 
 
+@pytest.mark.filterwarnings("error")
+def test_every_span_that_the_tagger_is_trained_on_can_be_proposed():
+    fit_semi_crf(made_up_examples(), epochs=0)
+    with pytest.warns(UserWarning, match="1 annotated spans"):
+        fit_semi_crf([("ask jane roe", [Span("person", 4, 12)])], epochs=0)
+
+
 def test_a_new_kind_is_learnt_from_annotations(spark):
     rows = [(f"ward MRN-{n * 7919:07d} {prose(n, 3)}", [("record", 5, 16)]) for n in range(80)]
     schema = "text string, spans array<struct<kind string, start int, end int>>"
