@@ -107,11 +107,17 @@ class ExactSearch:
     """
 
     def __init__(
-        self, queries: DataFrame, donors: DataFrame, k: int, slots: Slots = missing_cells, block_cells: int = BLOCK_CELLS
+        self,
+        queries: DataFrame,
+        donors: DataFrame,
+        k: int,
+        slots: Slots = missing_cells,
+        block_cells: int = BLOCK_CELLS,
     ):
         self._k, self._slots, self._block_rows = k, slots, _block_rows(donors, block_cells)
         n_donors, width, most = donors.count(), width_of(donors), _block_rows(donors, MAX_SAMPLE_CELLS)
-        sample = donors.where(f"{uniform(0, 'id')} < {min(SAMPLE_SHARE, most / max(n_donors, 1))}D").toArrow()[:most]
+        share = min(SAMPLE_SHARE, most / max(n_donors, 1))
+        sample = donors.where(F.expr(uniform(0, "id")) < share).limit(most).toArrow()
         pivots = Pivots.of(to_numpy(sample["features"]) if len(sample) else np.empty((0, width)))
         self._donors = checkpoint(donors.withColumn("cell", matrix_column(pivots.cells_of, "bigint", "features")))
         cells = Cells.of(pivots, self._donors)
@@ -124,6 +130,7 @@ class ExactSearch:
 
         routed = queries.withColumns({name: F.lit(None).cast(kind) for name, kind in ROUTE.items()}).schema
         self._queries = checkpoint(queries.mapInArrow(route, routed))
+        # A visit to block -1 counts the queries themselves in the same pass.
         visits = self._queries.selectExpr("inline(array_prepend(visits, named_struct('block', -1, 'pairs', 0L)))")
         totals = np.zeros((self._blocks[-1] + 2, 2))
         for block, *sums in visits.groupBy("block").agg(F.count("*"), F.expr("sum(double(pairs))")).collect():
@@ -131,7 +138,7 @@ class ExactSearch:
         self._asking, self._giving = totals[:-1, 0], np.bincount(self._blocks, cells.sizes)
         self.all_pairs, self.open_pairs = totals[-1, 0] * n_donors, totals[:, 1].sum()
         self.tiled_pairs = self._asking @ self._giving
-        logger.info("of %d pairs, %d meet in a task and %d stay open", self.all_pairs, self.tiled_pairs, self.open_pairs)
+        logger.info("of %d pairs, %d are tiled and %d stay open", self.all_pairs, self.tiled_pairs, self.open_pairs)
 
     def neighbours(self) -> DataFrame:
         """A block that holds too many rows, such as that of a huge group of like donors, is cut up at random."""
@@ -139,9 +146,10 @@ class ExactSearch:
         donor_parts = np.ceil(self._giving / self._block_rows).astype(int)
         for_cores = self._asking * self._giving / max(self.tiled_pairs / cores, MIN_PAIRS_PER_TASK)
         query_parts = np.maximum(np.ceil(self._asking / self._block_rows), for_cores // np.maximum(donor_parts, 1))
+        # Even a single block of donors is searched by two tasks.
         query_parts = np.maximum(query_parts.astype(int), 2 // len(donor_parts))
-        *first_tiles, tiles = np.append(0, np.cumsum(query_parts * donor_parts))
-        *parts, first_tile = (f"{array_literal(each, 'int')}[block]" for each in (query_parts, donor_parts, first_tiles))
+        *starts, tiles = np.append(0, np.cumsum(query_parts * donor_parts))
+        *parts, first_tile = (f"{array_literal(each, 'int')}[block]" for each in (query_parts, donor_parts, starts))
         queries = self._queries.withColumn("block", F.explode("visits.block")).drop("visits")
         donors = self._donors.withColumn("block", F.expr(f"{array_literal(self._blocks, 'int')}[cell]"))
         tasks, tile = int(np.clip(tiles, 1, MAX_TASKS)), F.expr(f"tile + {first_tile}")
@@ -212,7 +220,8 @@ def _donor_block(donors: pa.Table, offered: np.ndarray) -> DonorBlock:
 def _lists(exists: np.ndarray, **fields: np.ndarray) -> pa.Array:
     """One list of structs per row of the matrices, with the entries that exist."""
     offsets = np.append(0, exists.sum(axis=1).cumsum()).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([v[exists] for v in fields.values()], [*fields]))
+    entries = pa.StructArray.from_arrays([values[exists] for values in fields.values()], [*fields])
+    return pa.ListArray.from_arrays(offsets, entries)
 
 
 def _runs_of_queries(queries: pa.Table, donors: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
