@@ -19,7 +19,7 @@ from cardiomill.llm.personal_data import (
     redact_personal_data,
 )
 from cardiomill.llm.queries import personal_data_spans
-from cardiomill.llm.semi_crf import SemiCrf, expectations
+from cardiomill.llm.semi_crf import SemiCrf, Span, expectations, fit_semi_crf
 from cardiomill.llm.span_examples import made_up_examples
 from cardiomill.llm.span_features import TOKEN, Passage
 from cardiomill.llm.span_search import SpanSearch
