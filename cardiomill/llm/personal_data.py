@@ -76,9 +76,9 @@ def add_personal_data(docs: DataFrame, tagger: SemiCrf | None = None) -> DataFra
     """Add `personal_data`, the spans in each row's whole `text`: `kind`, `start`, `end` and `by_pattern`.
 
     Positions are code points, end exclusive. Patterns find emails, IP addresses, cards and international phone numbers,
-    and their spans always stay. The tagger adds what they miss, such as spelt-out addresses, local numbers, a card
-    right after a phone number, credentials and names after a title. Spans are ordered by kind, the four of the
-    patterns first, and then by start. No shuffle is needed.
+    and their spans always stay. The tagger adds what they miss, such as spelt-out emails, local numbers, a card right
+    after a phone number, IPv6 and street addresses, IBANs, credentials and names after a title. Spans are ordered by
+    kind, the four of the patterns first, and then by start. No shuffle is needed.
 
     Null and empty texts have no spans. The time is linear in the length of a text. Each row is treated alone, so
     repeated rows and null ids pass through, and an empty table stays empty. All columns are kept, except that

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import string
+import textwrap
 from random import Random
 
 from cardiomill.llm.semi_crf import Example, Span
@@ -16,7 +17,15 @@ FORMATS = {
         "<word> at <word> dot com", "<word> dot <word> at <word> dot org", "<word> [at] <word> [dot] net",
         "<word>(at)<word>.com", "<word>.<word> [at] <word>.org", "<word> @ <word>.com",
     ],
-    "ip": ["<octet>.<octet>.<octet>.<octet>"],
+    "ip": [
+        "<octet>.<octet>.<octet>.<octet>", "<octet>.<octet>.<octet>.<octet>", "2###:<quad>::<quad>", "fe80::<quad>",
+        "2###:<quad>:<quad>::<quad>:<quad>:<quad>", "2###:<quad>:<quad>:<quad>:<quad>:<quad>:<quad>:<quad>",
+    ],
+    "iban": [
+        "<CC>## #### #### #### #### ##", "<CC>## <CC><CC> #### #### #### ##", "<CC>## #### #### #### #### #### ###",
+        "<CC>## #### #### #### #### ####", "<CC>####################", "<CC>##<CC><CC>##############",
+    ],
+    "address": ["<count> <Word> <way>", "<count> <Word> <way>", "<count> <Word> <Word> <way>"],
     "card": ["4###############", "5### #### #### ####", "4###-####-####-####", "37## ###### #####", "34#############"],
     "phone": [
         "+# (###) ###-####", "+## ## #### ####", "+## (0) ### ######", "+## # ## ## ## ##", "+###########",
@@ -42,10 +51,16 @@ HARMLESS_FORMATS = [
     "<word>=<word>", "<word>: <word>", '"<word>"', "<word>: <Word>", "<Word><Word><Word>", "<word>_<Word><Word>",
     "<Word><word><word><word>", "<word><word>-<word><word>", "<word> at <word> at <word>",
     "<word> at <word> at <word> at <word>", "<Word> <word> <Word> at <Word> <word> <Word>", "the bearer of",
-    "a bearer bond", "bearer and",
+    "a bearer bond", "bearer and", "##:##:##", "<CC>##", "<count> <Word>", "<count> <Word> <Word>",
+    "<count> <Word> <Word>", "<count> <Word> <Word> <Word>",
+    "<numbers>", "<numbers>", "<lucky numbers>", "<lucky numbers>", "password: <state>",
+    "password=<state>", "token=<state>",
 ]
+WAYS = "Avenue Boulevard Drive Lane Road Street".split()
+# What forms and logs say in the place of a credential.
+STATES = "empty expired invalid missing none null required".split()
 FILLER_WORDS = "a and at by call card for from in is it mail number of on or phone see the to was with".split()
-EXAMPLES = 4000
+EXAMPLES = 5000
 
 
 class _Writer:
@@ -60,6 +75,13 @@ class _Writer:
             "<key>": lambda: self._draw(string.ascii_uppercase + "234567", 16, 16),
             "<token>": lambda: self._draw(string.ascii_letters + string.digits, 20, 44),
             "<letters>": lambda: self._draw(string.ascii_letters, 20, 44),
+            "<count>": lambda: self._draw(string.digits, 1, 4),
+            "<quad>": lambda: self._draw("0123456789abcdef", 1, 4),
+            "<CC>": lambda: self._draw(string.ascii_uppercase, 2, 2),
+            "<way>": lambda: self._random.choice(WAYS),
+            "<state>": lambda: self._random.choice(STATES),
+            "<numbers>": self._numbers,
+            "<lucky numbers>": self._lucky_numbers,
             "<broken card>": lambda: self._card(valid=False),
         }
 
@@ -73,6 +95,19 @@ class _Writer:
         body = self._fill(FORMATS["card"])[:-1]
         return body + self._random.choice([d for d in string.digits if passes_luhn(digits_of(body) + d) == valid])
 
+    def _numbers(self) -> str:
+        separator, longest = self._random.choice([" ", " ", ",", ", ", ";"]), self._random.randint(1, 5)
+        decimals = self._random.choice(["", "", ".#", ".##"])
+        wholes = [self._draw(string.digits, 1, longest) for _ in range(self._random.randint(3, 8))]
+        return separator.join(self._fill([whole + decimals]) for whole in wholes)
+
+    def _lucky_numbers(self) -> str:
+        """A row of equally long numbers in which some happen to pass a card's checksum, as a tenth of all do."""
+        digits = digits_of(self._card(valid=True))
+        width = self._random.choice([size for size in (3, 5, 8) if len(digits) % size == 0])
+        before, after = (self._fill(["", "#" * width, "#" * width]) for _ in range(2))
+        return self._random.choice([" ", ",", ",", ", ", ";"]).join(textwrap.wrap(before + digits + after, width))
+
     def _filler(self) -> str:
         formats = ["<word>", "<word>", "<word>,", "<word>.", "<Word>", self._random.choice(FILLER_WORDS)]
         return "".join(self._fill(formats) + " " for _ in range(self._random.randint(0, 2)))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import ipaddress
 import re
 from collections.abc import Iterator, Sequence
 
 MAX_TOKENS = 9
 CUE_TOKENS = 4
-TOKEN = re.compile(r"\+?\w++(?:[.@%+/-]++\w++)*+|\S")
+HEX_GROUP = r"[0-9a-fA-F]{1,4}\b"
+TOKEN = re.compile(rf"\+?\w++(?:[.@%+/-]++\w++|:(?::|{HEX_GROUP}::?){HEX_GROUP}(?:::?{HEX_GROUP})*+)*+|\S")
 # A token's class is the name of the first group that matches it whole. Any other token is its own class.
 TOKEN_CLASS = re.compile(
     r"(?P<a>at)|(?P<o>dot)|(?P<d>[0-9]+)|(?P<p>\+[0-9./-]+)|(?P<n>[0-9][0-9./-]+)|(?P<e>[^@]+@.+)"
@@ -18,7 +20,7 @@ SEGMENT = re.compile(r"(?!.*ww)(?![aow]$)(?=[\w(]).*\w")
 # An ordinary word on its own is a segment only as a value, after one of these. The last is the class of "Bearer".
 BEFORE_VALUE = ("=", ":", '"', "b")
 DIGIT, LETTERS, NOT_DIGITS, RUN = (re.compile(p) for p in ("[0-9]", r"[^\W0-9]+", "[^0-9]+", r"(.)\1+"))
-WITH_OPENING = ("x", "W", "h")
+WITH_OPENING = ("x", "W", "h", "w")
 SHAPE_LENGTH = 24
 LONGEST_LENGTH = 12
 
@@ -38,6 +40,13 @@ def is_ip_address(text: str) -> bool:
     return len(parts) == 4 and all(len(part) == 3 and part.isdecimal() and part <= "255" for part in parts)
 
 
+def is_ipv6_address(text: str) -> bool:
+    try:
+        return text.count(":") > 1 and bool(ipaddress.IPv6Address(text))
+    except ValueError:
+        return False
+
+
 def _class_of(token: str) -> str:
     # Most tokens are plain words, which need no pattern.
     if token.isalpha() and token not in ("at", "dot"):
@@ -106,7 +115,8 @@ class Passage:
             f"outline {RUN.sub(r'\1', shape)[:SHAPE_LENGTH]}",
             f"digits {min(len(digits), 20)} {numeric} {classes[0]}",
             f"luhn {numeric and 13 <= len(digits) <= 19 and ('yes' if passes_luhn(digits) else 'no')}",
-            f"octets {numeric and is_ip_address(text)}",
+            f"octets {(numeric and is_ip_address(text)) or (bool(digits) and is_ipv6_address(text))}",
+            f"closing {self.words[end - 1].lower() if digits and classes[-1] == 'W' else ''}",
             f"length {self.length(start, end)} {form}",
             self.opening(start, end),
             *edge_features(before, classes, after),

@@ -2,7 +2,8 @@
 
 Turning an entity into outside tokens gives another valid labelling. So a segment is in no best labelling if, for every
 kind, its score falls short of those tokens' even between the neighbours that favour it most. Segments without digits
-are first held against upper bounds of their score, which are cheap because they recur.
+are first held against upper bounds of their score, which are cheap because they recur. In tables of numbers, segments
+with equal features are scored once.
 """
 
 from __future__ import annotations
@@ -11,10 +12,11 @@ import re
 from ast import literal_eval
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 
+from cardiomill.llm.number_tables import table_segments
 from cardiomill.llm.semi_crf import SemiCrf, Span
 from cardiomill.llm.span_features import (
     CUE_TOKENS,
@@ -32,9 +34,11 @@ from cardiomill.llm.span_features import (
 
 # No segment holds two ordinary words in a row, so each lies within one such stretch of token classes.
 STRETCH = re.compile("w?(?:[^w]w?)++")
+TABLE = re.compile(r"[dnp\W]{40,}")
 MAY_HOLD_DIGITS = re.compile("[dpnex]")
 WORD_SHAPES = str.maketrans("bowW", "aaaa")
 LISTED_CUES = re.compile(r"(cue|cues|cue and form) \[(.*?)\](.*)")
+WITHOUT_DIGITS = ("bias", "luhn False", "octets False", "closing ")
 NO_CUE = " "
 ROUNDING = 1e-6
 REMEMBERED = 1 << 16
@@ -42,6 +46,8 @@ LONGEST_REMEMBERED_STRETCH = 24
 
 # The class before a segment, its own classes, and the class after it.
 type Setting = tuple[str, str, str]
+# A segment's start and end, and its setting if it has no digits.
+type Candidate = tuple[int, int, Setting | None]
 
 
 def _skeleton(family: str, shape: str) -> str:
@@ -81,7 +87,7 @@ class SpanSearch:
         self._bound = lru_cache(REMEMBERED)(self._bound)
         self._may_win = lru_cache(REMEMBERED)(self._may_win)
         self._at_end = lru_cache(REMEMBERED)(self._at_end)
-        self._in_short_stretch = lru_cache(REMEMBERED)(self._in_stretch)
+        self._in_short_stretch = lru_cache(REMEMBERED)(self._in_short_stretch)
 
     def _weights(self, names: Iterable[str]) -> np.ndarray:
         return self._model.weights.take([self._model.features.get(name, 0) for name in names], axis=0)
@@ -93,7 +99,7 @@ class SpanSearch:
     def _bound(self, setting: Setting) -> np.ndarray:
         """By kind, the most that a segment without digits can lead by, apart from its length, opening and cues."""
         classes = setting[1]
-        certain = ["bias", f"classes {classes}", f"digits 0 False {classes[0]}", "luhn False", "octets False"]
+        certain = [f"classes {classes}", f"digits 0 False {classes[0]}", *WITHOUT_DIGITS]
         bound = self._allowance(len(classes)) + self._weights([*certain, *edge_features(*setting)]).sum(axis=0)
         for family in ("shape", "outline"):
             whole = self._most.get((family, _skeleton(family, classes.translate(WORD_SHAPES))), 0)
@@ -132,31 +138,49 @@ class SpanSearch:
                     found.append((len(own), setting))
         return found
 
-    def _in_stretch(self, before: str, classes: str, after: str) -> list[tuple[int, int, Setting | None]]:
-        around, shift = before + classes + after, len(before)
+    def _ending_in(self, classes: str, ends: range) -> list[Candidate]:
         return [
-            (end - shift - size, end - shift, setting)
-            for end in range(shift + 1, shift + len(classes) + 1)
-            for size, setting in self._at_end(around[max(0, end - MAX_TOKENS - 1) : end], around[end : end + 1])
+            (end - size, end, setting)
+            for end in ends
+            for size, setting in self._at_end(classes[max(0, end - MAX_TOKENS - 1) : end], classes[end : end + 1])
         ]
 
+    def _in_short_stretch(self, classes: str, first: int, last: int) -> list[Candidate]:
+        return self._ending_in(classes, range(first + 1, last + 1))
+
+    def _scores_enough(self, passage: Passage, start: int, end: int) -> bool:
+        return (self._weights(passage.features(start, end)).sum(axis=0) + self._allowance(end - start)).max() >= 0
+
+    def _candidates(self, passage: Passage) -> Iterator[Candidate]:
+        classes, scores_enough = passage.classes, partial(self._scores_enough, passage)
+        for stretch in STRETCH.finditer(classes):
+            done, last = stretch.span()
+            if last - done <= LONGEST_REMEMBERED_STRETCH:
+                shift = max(done - 1, 0)
+                remembered = self._in_short_stretch(classes[shift : last + 1], done - shift, last - shift)
+                for start, end, setting in remembered:
+                    yield shift + start, shift + end, setting
+                continue
+            for table in TABLE.finditer(classes, done, last):
+                inner = range(table.start() + CUE_TOKENS + MAX_TOKENS, table.end())
+                yield from self._ending_in(classes, range(done + 1, inner.start))
+                yield from ((*each, None) for each in table_segments(passage, inner, scores_enough))
+                done = inner.stop - 1
+            yield from self._ending_in(classes, range(done + 1, last + 1))
+
     def _contenders(self, passage: Passage) -> Iterator[tuple[int, int]]:
         """The segments that may be in the best labelling, by rising end."""
-        classes, heard = passage.classes, self._marks_of(passage.words)
-        for stretch in STRETCH.finditer(classes):
-            first, last = stretch.span()
-            search = self._in_short_stretch if last - first <= LONGEST_REMEMBERED_STRETCH else self._in_stretch
-            for start, end, setting in search(classes[first - 1 : first], stretch[0], classes[last : last + 1]):
-                start, end = first + start, first + end
-                if setting:
-                    marks = heard[max(0, start - CUE_TOKENS) : start].replace(NO_CUE, "")[-2:]
-                    if not self._may_win(setting, marks):
-                        continue
-                    own = passage.length(start, end), self._model.features.get(passage.opening(start, end), 0)
-                    if not self._may_win(setting, marks, own):
-                        continue
-                if (self._weights(passage.features(start, end)).sum(axis=0) + self._allowance(end - start)).max() >= 0:
-                    yield start, end
+        heard = self._marks_of(passage.words)
+        for start, end, setting in self._candidates(passage):
+            if setting:
+                marks = heard[max(0, start - CUE_TOKENS) : start].replace(NO_CUE, "")[-2:]
+                if not self._may_win(setting, marks):
+                    continue
+                own = passage.length(start, end), self._model.features.get(passage.opening(start, end), 0)
+                if not self._may_win(setting, marks, own):
+                    continue
+            if self._scores_enough(passage, start, end):
+                yield start, end
 
     def __call__(self, text: str) -> list[Span]:
         passage, runs = Passage([*TOKEN.finditer(text)]), []

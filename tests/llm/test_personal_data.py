@@ -108,6 +108,7 @@ def test_the_tagger_finds_held_out_entities():
     assert hits > 0.94 * max(found, wanted)
 
 
+# These addresses, numbers and credentials are made up for the test.
 @pytest.mark.parametrize(
     ("text", "added"),
     [
@@ -117,6 +118,11 @@ def test_the_tagger_finds_held_out_entities():
         ("set password=00aa11bb22cc33dd44 first", [("secret", "00aa11bb22cc33dd44")]),
         ("Version 2.0 of 2019-03-14 cost $12.50 at 10:45, see page 12", []),
         ("the number 4111111111111112 fails its checksum", []),
+        ("she lives at 12 Elm Street today", [("address", "12 Elm Street")]),
+        ("in 2019 New York had 40 Big Parks", []),
+        ("host 2001:db8:85a3::8a2e:370:7334 is up at 12:30:45", [("ip", "2001:db8:85a3::8a2e:370:7334")]),
+        ("pay to DE89 3704 0044 0532 0130 00 now", [("iban", "DE89 3704 0044 0532 0130 00")]),
+        ("the password: required", []),
     ],
 )
 def test_the_tagger_adds_what_patterns_miss_and_no_more(text, added):
@@ -141,6 +147,17 @@ def test_cues_of_any_case_and_secrets_without_digits_are_found(text, kind, value
         assert [(k, whole[start:end]) for k, start, end, _ in find_spans(whole, default_tagger())] == [(kind, value)]
 
 
+def labelling_score(tagger, passage, spans):
+    segments = {passage.characters(*segment): segment for segment in passage.segments()}
+    labels, done, score = [0], 0, 0
+    for kind, *characters in spans:
+        (start, end), label = segments[*characters], tagger.kinds.index(kind)
+        score += sum(tagger.weights[tagger.features.get(name, 0), label] for name in passage.features(start, end))
+        labels, done = [*labels, *[0] * (start - done), label + 1], end
+    labels += [0] * (len(passage.tokens) - done + 1)
+    return score + tagger.transitions[labels[:-1], labels[1:]].sum()
+
+
 @pytest.mark.parametrize("noise", [0, 0.3, 1.5])
 def test_the_bounded_search_equals_decoding_the_whole_text(noise):
     random, tagger = np.random.default_rng(0), default_tagger()
@@ -156,6 +173,27 @@ def test_the_bounded_search_equals_decoding_the_whole_text(noise):
     for text in [*texts, " ".join(texts[-200:]), ""]:
         assert search(text) == tagger.decode(Passage([*TOKEN.finditer(text)]))
 
+    # In a table, many labellings have exactly the same score, so the scores are compared and not the spans.
+    numbers = [*"0 7 42 555 4111 1111 1112 10.0.0.1 10.0.0.999 555-0188 +1 4111111111111111 3.14".split(), *"(),;€"]
+    for kinds in (2, 7, len(numbers), len(numbers)):
+        table = "".join(random.choice(numbers[:kinds]) + random.choice([" ", " ", " ", "\n"]) for _ in range(150))
+        for text in (table, f"password: {table} Elm Street {table}."):
+            passage = Passage([*TOKEN.finditer(text)])
+            one_by_one = [segment for segment in passage.segments() if search._scores_enough(passage, *segment)]
+            assert [*search._contenders(passage)] == one_by_one
+            found, best = (labelling_score(tagger, passage, spans) for spans in (search(text), tagger.decode(passage)))
+            assert found == pytest.approx(best, rel=1e-12)
+
+
+@pytest.mark.parametrize(("separator", "below"), [(" ", 10), (",", 10_000)])
+def test_a_table_of_numbers_is_scored_once_per_shape(monkeypatch, separator, below):
+    numbers = [*map(str, np.random.default_rng(0).integers(below, size=20_000))]
+    text = separator.join([*numbers[:9000], "; 4111 1111 1111 1111 ;", *numbers[9000:]])
+    search, features, scored = SpanSearch(default_tagger()), Passage.features, []
+    monkeypatch.setattr(Passage, "features", lambda *segment: scored.append(1) or features(*segment))
+    assert [(kind, text[start:end]) for kind, start, end in search(text)] == [("card", "4111 1111 1111 1111")]
+    assert len(scored) < len(numbers) / 4
+
 
 @pytest.mark.filterwarnings("error")
 def test_every_span_that_the_tagger_is_trained_on_can_be_proposed():
@@ -201,7 +239,7 @@ def test_redaction_removes_whole_spans_and_nothing_else(spark):
 
 def test_odd_and_empty_tables(spark):
     docs = odd_documents(spark)
-    docs = docs.withColumn("text", F.translate("text", "0123456789", "abcdefghij"))
+    docs = docs.withColumn("text", F.replace("text", F.lit(" w"), F.lit(",")))
     found = add_personal_data(docs)
     assert found.columns == docs.columns and len(rows := found.collect()) == len(odd_rows())
     assert all(row.personal_data == [] for row in rows)
