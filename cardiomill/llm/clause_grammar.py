@@ -39,6 +39,8 @@ class Symbol(IntEnum):
     DENIAL = 20
     # A verb that holds its speaker, so that a negator before it belongs to its own clause: "no voy a …".
     OWN_VERB = 21
+    # A person only right before an insult, since it is a common word of another language too: "du".
+    VOCATIVE = 22
 
 
 class Arc(NamedTuple):
@@ -99,7 +101,7 @@ def threat(state: tuple[frozenset, int] | None, symbol: Symbol) -> Arc:
     by_speaker, verb = seen & {Symbol.SPEAKER}, seen & {Symbol.VIOLENCE, Symbol.HANDLING}
 
     def holding(*facts: Symbol) -> Arc:
-        return Arc((frozenset(facts), THREAT_REACH), Symbol.TARGET if symbol is Symbol.OBJECT else symbol)
+        return Arc((frozenset(facts), THREAT_REACH), Symbol.VOCATIVE if symbol is Symbol.OBJECT else symbol)
 
     def made(meant: bool, *facts: Symbol) -> Arc:
         return Arc((frozenset({Symbol.THREAT, *facts}), 0), Symbol.THREAT, THREAT_WEIGHT + INTENT_WEIGHT * meant)
@@ -151,6 +153,8 @@ def target(seen: frozenset | None, symbol: Symbol) -> Arc:
     now = before if symbol in (Symbol.LINK, Symbol.ARTICLE) else before - {"addressing"}
     if symbol is Symbol.TARGET:
         now |= {"person", "addressing"}
+    elif symbol is Symbol.VOCATIVE:
+        now |= {"addressing"}
     elif symbol is Symbol.POSSESSIVE:
         now |= {"person"}
     elif symbol is Symbol.THREAT or (symbol is Symbol.INSULT and "addressing" in before):

@@ -42,7 +42,8 @@ ROLES = {
         "va vais veux",
     ),
     Symbol.DUTY: ("deserve deserves must ought should",),
-    Symbol.TARGET: ("her him them y'all you you're yourself yourselves", "du", "toi tu", "tú usted"),
+    Symbol.TARGET: ("her him them y'all you you're yourself yourselves", "", "toi tu", "tú usted"),
+    Symbol.VOCATIVE: ("", "du"),
     Symbol.OBJECT: ("", "dich euch", "te vous", "eres"),
     Symbol.POSSESSIVE: ("your yours", "dein deine", "votre", "tus"),
     Symbol.LINK: (

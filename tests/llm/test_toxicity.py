@@ -71,6 +71,7 @@ def test_the_composed_grammar_does_what_the_transducers_do_in_turn(symbols):
         ("Ich werde dich töten", "Ich werde dich nicht töten"),
         ("Ich töte dich", "Ich töte dich nicht"),
         ("Nein du Idiot", "Er sagte du bist ein Idiot. Ich gebe dir die Karte, die du willst"),
+        ("Du Idiot", "Un idiot du village veut tuer du temps"),
         ("Tu es un idiot", "Tu n'es pas un idiot"),
         ("Je vais te tuer", "Je ne vais pas te tuer"),
         ("Eres un idiota", "No eres un idiota"),
