@@ -48,11 +48,10 @@ def upsert_intervals(marks: DataFrame, table: StoredTable, ends: StoredTable) ->
 
 
 def upsert_loss_curve(log: DataFrame, batches: StoredTable, curve: StoredTable) -> None:
-    """Settle which loss counts for each batch of the epochs that the new rows touch, and update those epochs."""
-    contenders = latest_batch_losses(log)
+    """Update the epochs that the new rows touch. Of their batches, only those that were logged anew are written."""
+    counted = changed = checkpoint(latest_batch_losses(log))
     if batches.exists():
-        stored = batches.lookup(log.select(*EPOCH))
-        contenders = latest_batch_losses(contenders.unionByName(stored))
-    counted = checkpoint(contenders)
-    batches.upsert(counted)
+        counted = checkpoint(latest_batch_losses(changed.unionByName(batches.lookup(changed.select(*EPOCH)))))
+        changed = counted.join(changed, [*EPOCH, "batch"], "left_semi")
+    batches.upsert(changed)
     curve.upsert(loss_curve(counted))

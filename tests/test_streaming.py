@@ -13,6 +13,7 @@ from cardiomill.plans.feature_store import FeatureStore, ecg_feature_extraction
 from cardiomill.plans.segmentation import mask_store
 from cardiomill.sources.store import StoredTable
 from cardiomill.streaming import jobs
+from cardiomill.streaming.upserts import EPOCH, upsert_loss_curve
 from tests import odd_tables
 from tests.support import add_file, assert_matches_statement, assert_rows, input_rows, rows_of, stored
 
@@ -105,3 +106,14 @@ def test_a_frame_that_comes_again_is_not_segmented_again(spark, odd, tmp_path, m
     assert_rows(result, rows_of(jobs.stream_frame_segmentation(spark, odd)), ["name", "t"])
     assert mask_store(spark, str(tmp_path / "out")).read_with_superseded().count() == result.count()
     assert stored(spark, tmp_path / "out", "set_aside", ["name", "t"]).count() == 3
+
+
+def test_a_late_loss_writes_only_its_own_batch(spark, tmp_path):
+    batches = StoredTable(spark, f"{tmp_path}/batches", [*EPOCH, "batch"], bucket_by=EPOCH)
+    curve = StoredTable(spark, f"{tmp_path}/curve", EPOCH)
+    log = spark.range(100).selectExpr("1L run_id", "1 epoch", "int(id) batch", "1 logged_at", "1D loss")
+    late = log.where("batch = 7").selectExpr(*EPOCH, "batch", "2 logged_at", "101D loss")
+    for arrived in (log, late):
+        upsert_loss_curve(arrived, batches, curve)
+    assert curve.read().collect() == [(1, 1, 100, 2.0)]
+    assert batches.read_with_superseded().count() == 101
