@@ -11,7 +11,7 @@ import math
 import re
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from cardiomill.llm.corpus import one_row_per_id, text_or_empty
 from cardiomill.llm.joins import join_by_id, join_groups
+from cardiomill.llm.range_files import FileAccess
 from cardiomill.llm.warc_ranges import BLANK_LINE, open_range
 from cardiomill.runtime import checkpoint, ship_package, task_slots
 
@@ -31,6 +32,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 BASE32_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 RECORDS = "file string, offset long, headers map<string, string>, http_headers map<string, string>, payload binary"
+CANDIDATES = "file string, offset long, successor long"
 RANGES_PER_TASK = 16
 
 
@@ -95,13 +97,13 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     return (row for batch in batches for row in zip(*batch.to_pydict().values()))
 
 
-def _find_candidates(ranges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find_candidates(access: FileAccess, ranges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each seeming record of a range: its `offset`, and `successor`, where its chain leaves the range or breaks off.
 
     Jumping pointers within the range first leaves the distributed jumps one hop per range, not one per record.
     """
     for file, start, end in _rows(ranges):
-        if hops := open_range(file, start, end).hops():
+        if hops := open_range(file, start, end, access).hops():
             offsets, successors = np.array(hops).T + start
             found = np.searchsorted(offsets, successors) % len(hops)
             pointers = np.where(offsets[found] == successors, found, np.arange(len(hops)))
@@ -130,9 +132,9 @@ def _fields(header: bytes) -> dict[str, str]:
     return {name.lower(): value.strip() for name, value in FIELD.findall(header.decode(errors="replace"))}
 
 
-def _read_records(file: str, start: int, end: int) -> Iterator[tuple]:
+def _read_records(file: str, start: int, end: int, access: FileAccess) -> Iterator[tuple]:
     """The records from a verified offset up to the first one that starts at or after `end`."""
-    archive, place = open_range(file, start, end), 0
+    archive, place = open_range(file, start, end, access), 0
     while place < end - start:
         record = archive.record_at(place)
         if not record:
@@ -148,19 +150,19 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int = 8 << 20) -> Dat
     """One row per record of the archives under `path`: `file`, `offset`, `headers`, `http_headers` and `payload`.
 
     Header names are lower-cased. The payload is the record's block without its HTTP header, if it has one. A task holds
-    one range of `range_bytes` and the end of its last record, however large the file. Tasks read through PyArrow, which
-    knows `file`, `hdfs`, `s3` and `gs` paths. A file named `*.gz` must have one gzip member per record, and its offsets
-    are those of the members.
+    one range of `range_bytes` and the end of its last record, however large the file. Tasks open the files with the
+    session's settings for their scheme (see `FileAccess`). A file named `*.gz` must have one gzip member per record,
+    and its offsets are those of the members.
 
     Records inside payloads are not returned. Empty files hold no records. A cut or damaged archive raises an error
     that names the file and the byte, since the records after it could not be told from payload.
     """
     ship_package(spark)
-    schema = to_arrow_schema(StructType.fromDDL(RECORDS))
+    schema, access = to_arrow_schema(StructType.fromDDL(RECORDS)), FileAccess.of(spark)
 
     def read(entries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in _rows(entries):
-            yield pa.record_batch([*map(list, zip(*_read_records(*entry)))], schema=schema)
+            yield pa.record_batch([*map(list, zip(*_read_records(*entry, access)))], schema=schema)
 
     files = spark.read.format("binaryFile").load(path).where("length > 0")
     starts = f"explode(sequence(0L, length - 1, {range_bytes}L)) as start"
@@ -169,7 +171,7 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int = 8 << 20) -> Dat
     count, last_start = ranges.selectExpr("count(*)", "coalesce(max(start), 0)").first()
     tasks = max(1, min(count, 2 * task_slots(spark)), math.ceil(count / RANGES_PER_TASK))
 
-    candidates = ranges.repartition(tasks).mapInArrow(_find_candidates, "file string, offset long, successor long")
+    candidates = ranges.repartition(tasks).mapInArrow(partial(_find_candidates, access), CANDIDATES)
     file_starts = ranges.where("start = 0").selectExpr("file", "start as offset")
     reached = _reachable(file_starts, checkpoint(candidates), last_start // range_bytes)
     entries = reached.withColumn("start", F.expr(f"offset - offset % {range_bytes}")).join(ranges, ["file", "start"])

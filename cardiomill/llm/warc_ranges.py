@@ -7,7 +7,7 @@ import zlib
 from abc import ABC, abstractmethod
 from typing import NamedTuple
 
-import pyarrow.fs
+from cardiomill.llm.range_files import FileAccess
 
 # Fixed by the WARC standard (ISO 28500) and by the gzip format (RFC 1952).
 BLANK_LINE = b"\r\n\r\n"
@@ -44,8 +44,8 @@ class ArchiveRange(ABC):
 
     magic: re.Pattern
 
-    def __init__(self, file: str, start: int, size: int):
-        self._system, self._path = pyarrow.fs.FileSystem.from_uri(file)
+    def __init__(self, file: str, start: int, size: int, access: FileAccess):
+        self._system, self._path = access.locate(file)
         self._start, self._size = start, size
         self._content = b""
         self._extend(size + READ_AHEAD_BYTES)
@@ -76,8 +76,8 @@ class ArchiveRange(ABC):
 class _PlainRange(ArchiveRange):
     magic = RECORD_MAGIC
 
-    def __init__(self, file: str, start: int, size: int):
-        super().__init__(file, start, size)
+    def __init__(self, file: str, start: int, size: int, access: FileAccess):
+        super().__init__(file, start, size, access)
         # A header that starts within `size` bytes ends at the first blank line after them, if not sooner.
         while self._content.find(BLANK_LINE, size) < 0 and self._extend(2 * len(self._content) - size):
             continue
@@ -120,6 +120,6 @@ class _GzipRange(ArchiveRange):
         return frame and _complete(bytes(plain), *frame, successor=place)
 
 
-def open_range(file: str, start: int, end: int) -> ArchiveRange:
+def open_range(file: str, start: int, end: int, access: FileAccess = FileAccess()) -> ArchiveRange:
     """The bytes `start` to `end` of an archive, which is taken to be gzipped if its name ends in `.gz`."""
-    return (_GzipRange if file.endswith(".gz") else _PlainRange)(file, start, end - start)
+    return (_GzipRange if file.endswith(".gz") else _PlainRange)(file, start, end - start, access)
