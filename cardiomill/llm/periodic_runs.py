@@ -20,6 +20,7 @@ from cardiomill.llm.corpus import per_chunk
 
 MIN_WORDS = 6
 MIN_REPEATS = 4
+MAX_LOOPED_SHARE = 0.2
 REPETITION = "struct<runs: array<struct<start: bigint, length: bigint, period: bigint>>, collapsed: string>"
 
 
@@ -120,3 +121,14 @@ def add_periodic_runs(docs: DataFrame, min_words: int = MIN_WORDS, min_repeats:
 def collapse_periodic_runs(docs: DataFrame, min_words: int = MIN_WORDS, min_repeats: int = MIN_REPEATS) -> DataFrame:
     """The same rows with `text` collapsed as by `add_periodic_runs`. No other column changes."""
     return docs.withColumn("text", _repetition(docs, min_words, min_repeats).collapsed)
+
+
+def drop_looping(
+    docs: DataFrame, max_share: float = MAX_LOOPED_SHARE, min_words: int = MIN_WORDS, min_repeats: int = MIN_REPEATS
+) -> DataFrame:
+    """The rows, unchanged, of which collapsing as by `add_periodic_runs` would take at most `max_share` of the bytes.
+
+    Null and blank texts stay. Each row is judged alone, so repeated rows stay or go together.
+    """
+    size, left = F.octet_length("text"), F.octet_length(_repetition(docs, min_words, min_repeats).collapsed)
+    return docs.where(F.coalesce(size - left <= max_share * size, F.lit(True)))
