@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardiomill.functions.arrow import local_rows
 from cardiomill.functions.expressions import seeded_hash, uniform
 from cardiomill.llm.corpus import per_chunk
 from cardiomill.llm.gru import PADDING, SYMBOLS, BiGru
@@ -22,6 +24,7 @@ from cardiomill.ml.descent import Adam
 UNDETERMINED = "und"
 WINDOW_BYTES = 96
 WINDOWS_PER_STEP = 256
+SAVED_MODEL = "languages array<string>, units int, parameters array<float>"
 # ASCII letters, and the bytes of all other characters that could be letters.
 IS_LETTER = np.array([chr(byte).isalpha() if byte < 128 else byte != PADDING for byte in range(SYMBOLS)], np.float32)
 
@@ -64,6 +67,35 @@ class LanguageModel:
             np.add.at(sums, owners[part], np.einsum("lpw,pw->wl", chances, IS_LETTER.take(windows[part].T)))
         return [*(sums / np.maximum(sums.sum(axis=1, keepdims=True), 1e-9))]
 
+    def word_votes(self, texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text the bytes at which its words start, and each language's probabilities summed over each word.
+
+        Only letters count. A word reaches to the end of the ASCII white space after it, and the first starts at 0.
+        """
+        windows, owners = _windows(texts)
+        symbols, borders = windows.ravel(), owners.searchsorted(np.arange(len(texts) + 1)) * WINDOW_BYTES
+        blank = (symbols == 32) | ((symbols >= 9) & (symbols <= 13)) | (symbols == PADDING)
+        starts = np.union1d(np.flatnonzero(blank[:-1] & ~blank[1:]) + 1, borders[borders < len(symbols)])
+        votes = np.zeros((len(starts), len(self.languages)), np.float32)
+        for part, chances in self._labelled(windows):
+            of_letters = (chances * IS_LETTER.take(windows[part].T)).T.reshape(-1, len(chances))
+            begin = part.start * WINDOW_BYTES
+            words = slice(starts.searchsorted(begin, "right") - 1, starts.searchsorted(begin + len(of_letters)))
+            votes[words] += np.add.reduceat(of_letters, np.maximum(starts[words] - begin, 0))
+        for border, (first, end) in zip(borders, pairwise(starts.searchsorted(borders))):
+            yield starts[first:end] - border, votes[first:end]
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new Parquet table of one row, so that later corpora need no labels."""
+        row = self.languages, self.network.inputs.shape[-1], self.network.parameters
+        local_rows(spark, SAVED_MODEL, [row]).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        languages, units, parameters = spark.read.schema(SAVED_MODEL).parquet(path).first()
+        shaped = BiGru.random(units, len(languages), np.random.default_rng(0))
+        return cls(languages, shaped.with_parameters(np.array(parameters, np.float32)))
+
 
 def _training_windows(docs: DataFrame, max_windows: int, windows_per_text: int, seed: int) -> list:
     """Rows of `lang` and `window`: random pieces of random texts, with each language's share by the root of its size.

@@ -12,11 +12,13 @@ from cardiomill.llm.corpus import new_folder, read_corpus_table, read_vocabulary
 from cardiomill.llm.exact_dedup import find_exact_duplicates
 from cardiomill.llm.jaccard_join import near_duplicate_classes
 from cardiomill.llm.language import add_language, fit_language_model
+from cardiomill.llm.language_spans import split_by_language
 from cardiomill.llm.lexicon import Lexicon, learn_lexicon
 from cardiomill.llm.mixing import plan_mixture
 from cardiomill.llm.packing import pack_documents
 from cardiomill.llm.periodic_runs import add_periodic_runs
 from cardiomill.llm.personal_data import PATTERNS, add_personal_data
+from cardiomill.llm.respelling import normalise_spelling
 from cardiomill.llm.sharding import assign_shards
 from cardiomill.llm.spelling import group_spelling_variants, word_occurrences
 from cardiomill.llm.token_counts import add_token_counts
@@ -40,6 +42,32 @@ with normalised as (
 select doc_id, keep_id, group_size, doc_id = keep_id as kept, sha256(normal) as text_sha256 from grouped
 """
 
+SPELLING_VARIANTS_SQL = """
+with recursive words as (
+    select translate(run, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') as word, count(*) as n
+    from (select unnest(regexp_extract_all(text, '[A-Za-zÀ-ÿ]+')) as run from documents)
+    where length(run) >= 5 group by 1 having count(*) >= 3
+), shortened as (
+    select word, place, word[:place - 1] || word[place + 1:] as rest
+    from (select word, unnest(generate_series(1, length(word))) as place from words)
+), pairs as (
+    select a.word, b.word as near from shortened a join shortened b using (place, rest) where a.word != b.word
+    union select word, rest from shortened where rest in (select word from words)
+    union select rest, word from shortened where rest in (select word from words)
+), nearest as (
+    select pairs.word, count(*) as n_near, first(near order by n desc, near) as near, max(n) as near_n
+    from pairs join words on near = words.word group by 1
+), forms as (
+    select word, if(near_n >= 2 * n, near, null) as form, n, coalesce(n_near, 0) as n_near,
+           if(near_n >= 2 * n, near_n, null) as form_n
+    from words left join nearest using (word)
+), roots as (
+    select word, word as root from forms where form is null
+    union all select forms.word, root from forms join roots on form = roots.word
+)
+select word, form, root, n, n_near, form_n from forms join roots using (word)
+"""
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
@@ -150,8 +178,20 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_spelling_variants(word_occurrences(_documents(spark, data_dir)))
 
 
+def respelt_documents(spark: SparkSession, data_dir: str, ratio: int = 50) -> DataFrame:
+    """The documents with each likely typo replaced: a word one edit from another that is `ratio` times as frequent."""
+    docs = _documents(spark, data_dir)
+    return normalise_spelling(docs, group_spelling_variants(word_occurrences(docs), min_count=1, ratio=ratio))
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language by a network trained on the labels. A fifth of them, chosen by id, is `held_out`."""
     docs = _documents(spark, data_dir).withColumn("held_out", F.expr("crc32(string(doc_id)) % 5 = 0"))
     scored = add_language(docs, fit_language_model(docs.where("not held_out")))
     return scored.selectExpr("doc_id", "held_out", "language.lang as lang_pred", "language.score")
+
+
+def language_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document cut into its passages of one language, by a network trained on the documents' labels."""
+    docs = _documents(spark, data_dir)
+    return split_by_language(docs, fit_language_model(docs))

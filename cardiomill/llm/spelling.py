@@ -14,7 +14,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardiomill.llm.fm_index import WordIndex
@@ -26,13 +26,16 @@ SEARCHES_PER_STEP = 4096
 MAX_TASKS = 20_000
 
 
+def folded(word: Column) -> Column:
+    """With A to Z in lower case, and no other letter."""
+    by_letter = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(word) == F.length(word), F.lower(word)).otherwise(by_letter)
+
+
 def word_occurrences(docs: DataFrame, pattern: str = LATIN_WORD) -> DataFrame:
     """`doc_id` and `word` for every match in every whole `text`, with A to Z in lower case. A null text has none."""
-    word = F.col("word")
-    by_letter = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
-    folded = F.when(F.octet_length(word) == F.length(word), F.lower(word)).otherwise(by_letter)
     matches = F.explode(F.regexp_extract_all("text", F.lit(pattern), 0))
-    return docs.select("doc_id", matches.alias("word")).withColumn("word", folded)
+    return docs.select("doc_id", matches.alias("word")).withColumn("word", folded(F.col("word")))
 
 
 def _halved(stretches: DataFrame) -> DataFrame:

@@ -1,11 +1,14 @@
+import itertools
 import random
 
 import numpy as np
 import pytest
 
 from cardiomill.llm import language, queries
+from cardiomill.llm.corpus import read_corpus_table
 from cardiomill.llm.gru import PADDING, BiGru
-from cardiomill.llm.language import add_language, fit_language_model
+from cardiomill.llm.language import LanguageModel, add_language, fit_language_model
+from cardiomill.llm.language_spans import add_language_spans, best_labelling, split_by_language
 from tests.llm.texts import by_id, documents, odd_documents
 from tests.support import input_rows
 
@@ -111,3 +114,69 @@ def test_held_out_documents(spark, small):
     found = by_id(queries.predicted_languages(spark, small))
     held = [row.lang_pred == truth[key] for key, row in found.items() if row.held_out]
     assert found.keys() == truth.keys() and len(held) > 150 and np.mean(held) > 0.95
+
+
+def test_a_saved_model_is_the_same_model(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model")
+    loaded = LanguageModel.load(spark, f"{tmp_path}/model")
+    assert loaded.languages == model.languages
+    assert np.array_equal(loaded.byte_probabilities(b"abc fed"), model.byte_probabilities(b"abc fed"))
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_the_best_labelling_is_as_good_as_the_best_of_all(seed):
+    votes, cost = np.random.default_rng(seed).integers(0, 6, (6, 3)), 1 + seed % 4
+
+    def worth(labels):
+        return votes[np.arange(6), labels].sum() - cost * np.count_nonzero(np.diff(labels))
+
+    assert worth(best_labelling(votes, cost)) == max(map(worth, itertools.product(range(3), repeat=6)))
+
+
+def test_a_word_has_the_votes_of_its_letters(model):
+    texts = [b"", b" abc  fed\n", spoken("ελ", 0, 9000).encode(), b"a" * 96, b"12", b"abc" * 20_000, b""]
+    for text, (starts, votes) in zip(texts, model.word_votes(texts), strict=True):
+        blank = [text[place : place + 1].isspace() for place in range(len(text))]
+        assert starts.tolist() == [n for n in range(len(text)) if not n or (blank[n - 1] and not blank[n])]
+        of_letters = model.byte_probabilities(text) * language.IS_LETTER[[*text]][:, None]
+        plain = [of_letters[start:end].sum(axis=0) for start, end in itertools.pairwise([*starts, len(text)])]
+        np.testing.assert_allclose(votes, np.reshape(plain, (-1, 3)), rtol=1e-3, atol=1e-4)
+
+
+def test_spans_follow_the_changes_of_language_but_not_a_loan_word(spark, model):
+    parts = [spoken("ελ", 1) + "\n", f"{spoken('up', 2)} fed {spoken('up', 3)} ", spoken("down", 4, 20_000)]
+    pieces = split_by_language(documents(spark, ["".join(parts)]), model)
+    found = sorted(pieces.collect())
+    assert [row.lang for row in found] == ["ελ", "up", "down"]
+    assert "".join(row.text for row in found) == "".join(parts)
+    assert [row.end for row in found] == [*itertools.accumulate(len(row.text) for row in found)]
+    seams = [*itertools.accumulate(map(len, parts))]
+    assert [row.end for row in found] == pytest.approx(seams, abs=language.WINDOW_BYTES)
+    assert pieces._jdf.queryExecution().sparkPlan().toString().count("on_batches(") == 1
+
+
+def test_spans_cover_odd_rows(spark, model):
+    docs = odd_documents(spark).selectExpr("*", "1 as language_spans")
+    result = add_language_spans(docs, model)
+    rows = add_language(result, model).collect()
+    assert result.columns == docs.columns and len(rows) == docs.count()
+    for row in rows:
+        starts, ends, langs, scores = zip(*row.language_spans)
+        assert (*starts, len(row.text or "")) == (0, *ends)
+        assert len(langs) > 1 or (langs[0], pytest.approx(scores[0], abs=1e-4)) == row.language[:2]
+    assert split_by_language(docs.where("false"), model).collect() == []
+    with pytest.raises(ValueError, match="switch_letters"):
+        add_language_spans(docs, model, 0)
+
+
+def test_the_seam_between_two_held_out_documents_is_found(spark, small):
+    trained = fit_language_model(read_corpus_table(spark, small, "documents").where("doc_id % 5 != 0"))
+    held = [row for row in input_rows(small, "documents") if row["doc_id"] % 5 == 0 and len(row["text"] or "") > 300]
+    pairs = [(a, b) for a, b in itertools.pairwise(held) if a["lang"] != b["lang"]]
+    found = by_id(add_language_spans(documents(spark, [f"{a['text']} {b['text']}" for a, b in pairs]), trained))
+    shares = []
+    for number, (a, b) in enumerate(pairs):
+        truth = np.repeat([a["lang"], b["lang"]], [len(a["text"]) + 1, len(b["text"])])
+        right = sum((truth[start:end] == lang).sum() for start, end, lang, _ in found[number].language_spans)
+        shares.append(right / len(truth))
+    assert len(shares) > 50 and np.mean(shares) > 0.9

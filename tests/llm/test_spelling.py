@@ -1,12 +1,13 @@
 import random
 import re
 
+import duckdb
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cardiomill.llm import spelling
+from cardiomill.llm import queries, spelling
 from cardiomill.llm.fm_index import WordIndex, suffix_array
 from cardiomill.llm.spelling import group_spelling_variants, word_occurrences
 from tests.llm import plain_texts
@@ -80,3 +81,10 @@ def test_odd_and_empty_tables(spark):
     assert group_spelling_variants(word_occurrences(docs.where("false"))).collect() == []
     with pytest.raises(ValueError, match="ratio"):
         group_spelling_variants(word_occurrences(docs), ratio=1)
+
+
+def test_the_variants_of_a_corpus_equal_their_statement(spark, small):
+    with duckdb.connect() as database:
+        database.read_parquet(f"{small}/documents.parquet").create_view("documents")
+        expected = database.sql(queries.SPELLING_VARIANTS_SQL).fetchall()
+    assert sorted(map(tuple, queries.spelling_variants(spark, small).collect())) == sorted(expected) != []
