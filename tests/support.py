@@ -140,3 +140,18 @@ def assert_matches_statement(frame, name, data_dir, keys):
         result = database.sql(statement(name))
         assert frame.columns == result.columns
         assert_rows(frame, [dict(zip(result.columns, row)) for row in result.fetchall()], keys)
+
+
+def shuffled_rows(collected):
+    """How many rows the shuffles of a DataFrame wrote when it was collected."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    collected.collect()
+    return below(collected._jdf.queryExecution().executedPlan())
