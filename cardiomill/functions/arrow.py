@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cardiomill.runtime import prepare_worker, ship_package, task_slots
+from cardiomill.runtime import prepare_session, prepare_worker, task_slots
 
 # A row function can turn a few kilobytes into several images, so its results leave the worker in small batches.
 ROWS_PER_RESULT_BATCH = 128
@@ -79,7 +79,7 @@ def map_row_batches(
     rows: DataFrame, function: Callable[..., Iterable], inputs: Sequence[str], outputs: str, keep: Sequence[str]
 ) -> DataFrame:
     """`map_rows` for a function of one or more rows at once, with a sequence per input, that gives all results."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     added = StructType.fromDDL(outputs)
     kinds = to_arrow_schema(added).types
     names = [*keep, *added.names]
@@ -103,7 +103,7 @@ def map_row_batches(
 
 def matrix_column(function: Callable[..., np.ndarray], return_type: str, *columns: str) -> Column:
     """A column computed a batch at a time from the given columns as vectors and matrices."""
-    ship_package(SparkSession.active())
+    prepare_session(SparkSession.active())
 
     def on_batch(*arrays: pa.Array) -> pa.Array:
         prepare_worker()
@@ -155,7 +155,7 @@ def reduce_partitions(
     in a tree of further stages, so what is fetched does not grow with the table. They are merged in the order of the
     partitions, so the rounding does not depend on which task finishes first.
     """
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
 
     def fold_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prepare_worker()
@@ -185,7 +185,7 @@ def fit_in_tasks(rows: DataFrame, tasks: int, fit: Callable[..., Any]) -> dict[i
 
     The caller must bound the rows of a task, since they are held in memory together.
     """
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
 
     def fit_group(group: pa.Table) -> pa.Table:
         prepare_worker()

@@ -26,6 +26,8 @@ from cardiomill.sources import files
 logger = logging.getLogger(__name__)
 
 OUTPUT_SETTING = "spark.cardiomill.output.dir"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
 MAX_BROADCAST_ROWS = 500_000
 MAX_CONCURRENT_FITS = 10
 
@@ -129,6 +131,16 @@ def prepare_worker() -> None:
             connection.setsockopt(socket.IPPROTO_TCP, socket.TCP_QUICKACK, 1)
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Ship this package, and keep the batches of Python workers small unless the session has set their size itself.
+
+    A worker holds several copies of a batch, and a chain of row functions has one worker per step and core.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, once per application."""
     context = spark.sparkContext
