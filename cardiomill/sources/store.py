@@ -8,7 +8,8 @@ older runs is left to the storage's own retention rules. An output takes one wri
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,6 +28,23 @@ DEFAULT_BUCKETS = 8
 # Readers decode up to a row group at once, so tables of images and of very wide vectors get short ones.
 IMAGES_PER_ROW_GROUP = 128
 MAX_NARROW_WIDTH = 4096
+# Such values seldom repeat whole, so a dictionary only hides their patterns from the codec.
+COMPACT = {"compression": "zstd", "parquet.enable.dictionary": False}
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES = 8
+
+
+@contextmanager
+def _open_files(spark: SparkSession, count: int) -> Iterator[None]:
+    """Let a task write to so many partitions at once. Otherwise it sorts its rows first, and spills their images."""
+    if spark.conf.get(OPEN_FILES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(OPEN_FILES_SETTING, str(count))
+    try:
+        yield
+    finally:
+        spark.conf.unset(OPEN_FILES_SETTING)
 
 
 def _numbers(spark: SparkSession, folder: str, name: str, complete: bool) -> list[int]:
@@ -115,8 +133,9 @@ class StoredTable:
             partition_by.append("bucket")
         writer = rows.write.options(**MARK_SUCCESS)
         if any(each.dataType == BinaryType() or each.metadata.get("width", 0) > MAX_NARROW_WIDTH for each in schema):
-            writer = writer.option("parquet.block.row.count.limit", IMAGES_PER_ROW_GROUP)
-        writer.parquet(path, "append", partition_by)
+            writer = writer.option("parquet.block.row.count.limit", IMAGES_PER_ROW_GROUP).options(**COMPACT)
+        with _open_files(self.spark, OPEN_FILES) if self.partition_by else nullcontext():
+            writer.parquet(path, "append", partition_by)
 
     def _scans(self, keys: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
         """The latest run, and any updates with their `upsert` number. With `keys`, only the buckets of those."""
