@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardiomill.functions.arrow import to_arrow, to_numpy
 from cardiomill.functions.expressions import array_literal, array_mean, bind
 from cardiomill.ml.base import Fitted, Learner
 from cardiomill.ml.buckets import Buckets
 from cardiomill.ml.validation import Fold, fold_numbers
 from cardiomill.operators.columns import ColumnStats, column_stats, gap_positions, with_features
 from cardiomill.operators.neighbours import bucket_neighbours, exact_neighbours, missing_cells, without_surplus_copies
-from cardiomill.runtime import checkpoint, concurrently
+from cardiomill.runtime import checkpoint, concurrently, prepare_session, prepare_worker
 
 
 @dataclass(eq=False)
@@ -98,6 +101,30 @@ class KnnImputerModel(Fitted):
         return found.join(short_cells, ["id", "j"], "left_anti").unionByName(again)
 
 
+def _entries(lists: pa.Array) -> tuple[np.ndarray, list[pa.Array]]:
+    """For all structs in some lists, the number of their list and their fields."""
+    return np.arange(len(lists)).repeat(to_numpy(lists.value_lengths().fill_null(0))), lists.flatten().flatten()
+
+
+def _filled_without(fold: int, counts: Sequence[int], means: np.ndarray, vectors: pa.Array, gaps: pa.Array) -> pa.Array:
+    """What `KnnImputerModel.fill` gives for rows that carry their `gaps`, if no donor may be of this fold."""
+    prepare_worker()
+    x, (row, (column, donors)) = to_numpy(vectors), _entries(gaps)
+    gap, (values, folds) = _entries(donors)
+    column, allowed = to_numpy(column), to_numpy(folds) != fold
+    gap, values = gap[allowed], to_numpy(values)[allowed]
+    rank = np.arange(len(gap)) - gap.searchsorted(gap)
+    given = np.full((rank.max(initial=0) + 1, len(row)), np.nan)
+    given[rank, gap] = values
+    served = ~np.isnan(given[0]) & np.isnan(x[row, column])
+    given, row, column = given[:, served], row[served], column[served]
+    filled = np.where(np.isnan(x), means, x)[:, None].repeat(len(counts), axis=1)
+    for version, first in enumerate(given[:count] for count in counts):
+        mean = np.nancumsum(first, axis=0)[-1] / (~np.isnan(first)).sum(axis=0)
+        filled[row, version, column] = mean.clip(np.fmin.reduce(first), np.fmax.reduce(first))
+    return to_arrow(filled.reshape(len(x), -1))
+
+
 @dataclass(eq=False)
 class KnnImputer(Learner):
     """Fills a gap with the mean of its column over the k nearest training rows that have that column.
@@ -124,20 +151,25 @@ class KnnImputer(Learner):
         probes = max(self.probes, levels - 1)
         return KnnImputerModel(self.k, checkpoint(buckets.assign(donors, 1)), stats, buckets, probes)
 
-    def impute_folds(self, folded: DataFrame, *counts: int) -> list[Fold]:
+    def impute_folds(self, folded: DataFrame, *counts: int, stored: bool = True) -> list[Fold]:
         """Both sides of every `fold`, as an exact imputer fitted on the other folds alone would complete them.
 
         One search serves all folds. `counts` of neighbours, up to k, are as for `KnnImputerModel.fill`.
+        Unless they are `stored`, the folds are views of one table, whose gaps every pass fills anew.
         """
         if self.approximate:
             raise ValueError("folds cannot share buckets, since those are fitted")
         donors = checkpoint(without_surplus_copies(folded.select("id", "features", "fold"), self.k))
         of_all = KnnImputerModel(self.k, donors, column_stats(folded), None, self.probes)
-        found = checkpoint(of_all.neighbours(folded))
+        gaps = F.expr("collect_list(struct(j, transform(donors, donor -> struct(donor.value, donor.fold)))) as gaps")
+        found = of_all.neighbours(folded).groupBy("id").agg(gaps)
+        shared, counts = checkpoint(folded.join(found.hint("merge"), "id", "left")), counts or [self.k]
+        prepare_session(folded.sparkSession)
 
         def impute(number: int) -> Fold:
-            model = replace(of_all, stats=column_stats(Fold.of(folded, number).fit))
-            others = found.withColumn("donors", F.expr(f"filter(donors, donor -> donor.fold != {number})"))
-            return Fold.of(checkpoint(model.fill(folded, others, *(counts or [self.k]))), number)
+            means = column_stats(Fold.of(folded, number).fit).mean
+            fill = F.arrow_udf(lambda *columns: _filled_without(number, counts, means, *columns), "array<double>")
+            filled = with_features(shared, fill("features", "gaps"), len(counts) * len(means)).select(folded.columns)
+            return Fold.of(checkpoint(filled) if stored else filled, number)
 
         return concurrently(folded.sparkSession, impute, fold_numbers(folded))

@@ -35,9 +35,10 @@ class LassoGrid:
         """`candidate`, `fold`, `y` and the held-out `prediction` of every row.
 
         One search for neighbours serves every fold and every neighbour count. A row then carries one filled version
-        per count, end to end, so that all of them share each later pass.
+        per count, end to end, so that all of them share each later pass. A fold takes too few passes to be stored.
         """
-        return per_fold(self._predict_fold, KnnImputer(max(self.neighbors)).impute_folds(folded, *self.neighbors))
+        folds = KnnImputer(max(self.neighbors)).impute_folds(folded, *self.neighbors, stored=False)
+        return per_fold(self._predict_fold, folds)
 
     def _predict_fold(self, fold: Fold) -> DataFrame:
         models = self._fit(fold.fit)
