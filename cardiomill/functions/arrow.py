@@ -27,7 +27,8 @@ MAX_FETCHED_PARTS = 8
 def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column as a vector, or as a matrix if it holds equally long lists or byte strings. Null becomes NaN."""
     if isinstance(column, pa.ChunkedArray):
-        column = column.combine_chunks()
+        in_place = column.num_chunks == 1 and pa.types.is_list(column.type)
+        column = column.chunk(0) if in_place else column.combine_chunks()
     if pa.types.is_list(column.type):
         return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), len(column[0]))
     if _is_binary(column.type):

@@ -30,10 +30,12 @@ def _steps(count: int, cells_each: int) -> list[np.ndarray]:
 class _Screen:
     """Sums of squared differences to all donors over some columns, skipping gaps, as one matrix product."""
 
-    def __init__(self, centred: np.ndarray, columns: np.ndarray | slice):
-        self.columns = columns
-        part = np.nan_to_num(centred[:, columns])
-        self.terms = np.hstack([~np.isnan(centred[:, columns]), part**2, -2 * part])
+    def __init__(self, vectors: np.ndarray, centre: np.ndarray, columns: np.ndarray | slice):
+        self.columns, self.terms = columns, np.empty((len(vectors), 3 * len(centre[columns])))
+        for step in _steps(*vectors.shape):
+            centred = vectors[step][:, columns] - centre[columns]
+            part = np.nan_to_num(centred)
+            self.terms[step] = np.hstack([~np.isnan(centred), part**2, -2 * part])
 
     def sums(self, centred: np.ndarray) -> np.ndarray:
         part = np.nan_to_num(centred[:, self.columns])
@@ -41,32 +43,41 @@ class _Screen:
 
 
 class DonorBlock:
-    """Vectors with NaN for gaps, and `gives[slot, donor]`: whether a donor can be a neighbour for that slot."""
+    """Vectors with NaN for gaps, and `gives[slot, donor]`: whether a donor can be a neighbour for that slot.
+
+    Screens are built when first needed and a few rows at a time, so that no step holds further copies of the block.
+    """
 
     def __init__(self, vectors: np.ndarray, gives: np.ndarray, folds: np.ndarray | None = None):
         self.folds = folds
         self.vectors, self.gives, self.offered = vectors, np.ascontiguousarray(gives), gives.any(axis=1)
         self.present = np.ascontiguousarray(~np.isnan(vectors.T), np.min_scalar_type(vectors.shape[1]))
         self.present_counts = self.present.sum(axis=0, dtype=self.present.dtype)
-        self.centre = np.nansum(vectors, axis=0) / np.maximum(self.present.sum(axis=1), 1)
-        centred = vectors - self.centre
-        spread = np.nansum(centred**2, axis=0)
+        steps = _steps(*vectors.shape)
+        self.centre = sum(np.nansum(vectors[step], axis=0) for step in steps) / np.maximum(self.present.sum(axis=1), 1)
+        spread = sum(np.nansum((vectors[step] - self.centre) ** 2, axis=0) for step in steps)
         widest = np.argsort(-spread)
-        needed = spread[widest].cumsum().searchsorted(SCREENED_VARIANCE * spread.sum()) + 1
-        self.coarse = _Screen(centred, widest[:needed])
+        self._screened = widest[: spread[widest].cumsum().searchsorted(SCREENED_VARIANCE * spread.sum()) + 1]
+
+    @cached_property
+    def coarse(self) -> _Screen:
+        return _Screen(self.vectors, self.centre, self._screened)
 
     @cached_property
     def fine(self) -> _Screen:
-        return _Screen(self.vectors - self.centre, slice(None))
+        return _Screen(self.vectors, self.centre, slice(None))
 
     @cached_property
     def _single_terms(self) -> np.ndarray:
         """The coarse screen in single precision, lowered by more than its rounding so that it stays a bound."""
-        present, part, squares = self._single_parts(self.vectors)
-        return np.hstack([present, squares, -2 * part], dtype=np.float32)
+        terms = np.empty((len(self.vectors), 3 * len(self._screened)), np.float32)
+        for step in _steps(*self.vectors.shape):
+            present, part, squares = self._single_parts(self.vectors[step])
+            terms[step] = np.hstack([present, squares, -2 * part])
+        return terms
 
     def _single_parts(self, x: np.ndarray) -> tuple[np.ndarray, ...]:
-        centred = x[:, self.coarse.columns] - self.centre[self.coarse.columns]
+        centred = x[:, self._screened] - self.centre[self._screened]
         part = np.nan_to_num(centred).clip(-LARGEST_SINGLE, LARGEST_SINGLE)
         return ~np.isnan(centred), part, part**2 * (1 - (3 * part.shape[1] + 8) * 2.0**-22)
 

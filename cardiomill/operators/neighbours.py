@@ -273,7 +273,18 @@ def _stored_blocks(rows: DataFrame, part: str, count: int) -> DataFrame:
 
 
 def _unpacked(packed: pa.Scalar) -> pa.Table:
-    return pa.ipc.open_stream(packed.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return _without_nulls(pa.ipc.open_stream(packed.as_buffer(), options=options).read_all())
+
+
+def _without_nulls(rows: pa.Table) -> pa.Table:
+    """The rows with NaN for the gaps in their `features`, which NumPy then reads in place instead of copying them."""
+    x, start = np.empty((len(rows), len(rows["features"][0]))), 0
+    for batch in filter(len, rows.select(["features"]).to_batches(QUERIES_PER_PRODUCT)):
+        x[start : start + len(batch)] = to_numpy(batch["features"])
+        start += len(batch)
+    vectors = pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1], pa.array(x.ravel()))
+    return rows.set_column(rows.column_names.index("features"), "features", vectors)
 
 
 def _list_schema(donors: DataFrame) -> str:
@@ -314,10 +325,11 @@ def _search_tile(queries: pa.Table, donors: pa.Table, k: int, slots: Slots) -> p
     if not len(queries) or not len(donors):
         return pa.table({})
     prepare_worker()
-    donors = donors.sort_by("id")
+    queries, donors = _without_nulls(queries), _without_nulls(donors.sort_by("id"))
     query_ids, donor_ids, vectors = to_numpy(queries["id"]), to_numpy(donors["id"]), to_numpy(queries["features"])
     limits = to_numpy(queries["farthest"])
     wanted, offered = slots(queries, donors)
+    pa.default_memory_pool().release_unused()
     whole_block, results = cache(lambda: _donor_block(donors, offered)), []
     for rows, needed in _runs_of_queries(queries, donors):
         if 2 * len(needed) > len(donors):
@@ -357,6 +369,7 @@ def _meet_block(queries: pa.Table, donors: pa.Table, runs: list, k: int, slots:
     """Improve the lists of all `runs` of queries, which the first block of donors starts."""
     vectors, limits, donor_ids = to_numpy(queries["features"]), to_numpy(queries["farthest"]), to_numpy(donors["id"])
     wanted, offered = slots(queries, donors)
+    pa.default_memory_pool().release_unused()
     block = _donor_block(donors, offered)
     for number, (rows, needed) in enumerate(_runs_of_queries(queries, donors)):
         if number == len(runs):
