@@ -28,3 +28,12 @@ def test_the_screen_in_single_precision_loses_no_donor_within_a_limit(scale):
     donors, found, crowded = DonorBlock(x, ~np.isnan(x.T)).within(x, limits, np.arange(len(x)))
     expected = [np.flatnonzero(row <= limit).tolist() for row, limit in zip(distances, limits)]
     assert [row[near < np.inf].tolist() for row, near in zip(donors, found)] == expected and not crowded.any()
+
+
+def test_tiles_never_copy_a_row_more_often_than_a_sweep_writes_it(spark):
+    x = np.random.default_rng(7).normal(size=(300, 30))
+    x[np.arange(300), np.arange(300) % 30] = np.nan
+    rows = vectors(spark, x).localCheckpoint()
+    found = exact_neighbours(rows, rows, 3, block_cells=30 * 140)
+    assert donor_ids(found) == nearest_by_brute_force(x, 3)
+    assert shuffled_rows(found) <= 4 * len(x)
