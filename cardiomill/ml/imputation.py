@@ -132,6 +132,8 @@ class KnnImputer(Learner):
     The exact search may have to compare all pairs of rows. With `approximate`, at any table size, a row meets only
     the training rows of its closest buckets, of at most about `bucket_rows` each. It visits `probes` of them, never
     more than half, and in large tables one for every doubling, so the work grows as n log n.
+
+    Without `copy_donors`, the model reads the training rows where they are. They must then be stored and not change.
     """
 
     k: int = 5
@@ -139,10 +141,12 @@ class KnnImputer(Learner):
     bucket_rows: int = 2048
     probes: int = 4
     seed: int = 42
+    copy_donors: bool = True
 
     def _fit(self, rows: DataFrame) -> KnnImputerModel:
         stats = column_stats(rows)
-        donors = checkpoint(without_surplus_copies(rows.select("id", "features"), self.k))
+        donors = without_surplus_copies(rows.select("id", "features"), self.k)
+        donors = checkpoint(donors) if self.copy_donors else donors
         if not self.approximate or not stats.n_rows:
             return KnnImputerModel(self.k, donors, stats, None, self.probes)
         n_donors = donors.count()

@@ -75,7 +75,7 @@ def polynomial_lasso_holdout(
     """
     folder = output_folder(spark, output_dir)
     split = checkpoint(assign_holdout(labelled_measurements(spark, data_dir), 0.2, seed))
-    filled = KnnImputer(3).fit(split.where("role = 'fit'")).transform(split)
+    filled = KnnImputer(3, copy_donors=False).fit(split.where("role = 'fit'")).transform(split)
     fit = filled.where("role = 'fit'")
     terms = StandardTerms.fit(fit)
     flagged = outliers.by_mixture(TermPca(terms).fit(fit).transform(fit), components=4)
